@@ -1,0 +1,56 @@
+"""Numbered JSON files in a folder, on any file system that Spark can reach."""
+
+import json
+import threading
+from bisect import bisect_left
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+# A local file system's rename replaces its target, so writers in one process take turns.
+_RENAME_LOCK = threading.Lock()
+
+
+class CommitFolder:
+    """Holds versions 1, 2, 3 and so on. A version appears whole, and is never changed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._folder = folder
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(folder).getFileSystem(hadoop_settings)
+
+    def latest(self) -> int:
+        """The newest version, or 0. It is found by bisection, however long the history."""
+        limit = 1
+        while self._exists(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, key=lambda version: not self._exists(version))
+
+    def read(self, version: int) -> dict:
+        stream = self._files.open(self._file(version))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def add(self, version: int, content: dict) -> bool:
+        """Store a version, unless another writer has taken that number."""
+        draft = self._path(f"{self._folder}/draft-{uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        with _RENAME_LOCK:
+            if not self._exists(version) and self._files.rename(draft, self._file(version)):
+                return True
+        if not self._exists(version):
+            raise OSError(f"could not write version {version} in {self._folder}")
+        return False
+
+    def _file(self, version: int):
+        return self._path(f"{self._folder}/{version:010d}.json")
+
+    def _exists(self, version: int) -> bool:
+        return self._files.exists(self._file(version))
