@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from orderstar.plans.publishing import run_analysis_reports
 from orderstar.plans.staging_load import load_staging_csv
-from orderstar.plans.star_load import build_star
+from orderstar.plans.star_load import catch_up
 from orderstar.plans.tables import create_warehouse
 from orderstar.quality.profiling import row_counts
 from orderstar.schema import CORE_TABLES
@@ -41,7 +41,7 @@ def files_to_reports(
         return dict(row_counts(loaded).collect())
 
     def build(update: Update) -> RowCounts:
-        build_star(update, update.read("staging"), calendar)
+        catch_up(update, calendar, rebuild=True)
         counts = dict(update.read("star_row_counts").collect())
         return {**counts, "rejected_rows": update.read("rejected_rows").count()}
 

@@ -40,7 +40,7 @@ def merge(update: Update, name: str, rows: DataFrame, keys: Sequence[str], rank:
     stored = update.read(name)
     columns = stored.columns
     incoming = first_per_key(rows, keys, rank, columns)
-    if not update.paths(name):
+    if not update.relative_paths(name):
         update.append(name, incoming)
         return Merged(added=update.read(name), met=stored, removed=stored)
 

@@ -41,7 +41,7 @@ def next_row_id(snapshot: Snapshot) -> int:
     used = [
         snapshot.read(table).agg(F.max(column)).first()[0]
         for table, column in ((STAGING.name, "row_id"), (MALFORMED_LINES.name, "line_id"))
-        if table in snapshot.tables and snapshot.paths(table)
+        if table in snapshot.tables and snapshot.relative_paths(table)
     ]
     return max(filter(None, used), default=0) + 1
 

@@ -77,7 +77,7 @@ def load_star_tables(
     """Write the dimensions of ``staging`` and the fact of ``fact_staging``, a part or all of it."""
     spark = update.spark
     update.create_missing(*LOADED_TABLES)
-    update.note("fact_orders", batches=[])
+    update.note("fact_orders", batches=[], staging_paths=[])
 
     def load_members(table: Table) -> None:
         update.replace(table.name, dimensions.first_rows(staging, table, table.schema.names))
@@ -180,6 +180,21 @@ def incremental_star_load(
             update.note("fact_orders", batches=[*finished, name])
 
 
+def catch_up(update: Update, calendar: Calendar = DEFAULT_CALENDAR, rebuild: bool = False) -> None:
+    """Bring the star up to date with the warehouse's own staging table.
+
+    The first call, or one with ``rebuild``, builds the star. Later calls merge just what has been
+    appended to staging since, and keep the calendar that the star was built with.
+    """
+    staged = update.relative_paths("staging")
+    merged = set(update.notes("fact_orders").get("staging_paths", []))
+    if rebuild or "bounds" not in update.notes("dim_date"):
+        build_star(update, update.read("staging"), calendar)
+    elif appended := [path for path in staged if path not in merged]:
+        merge_batch(update, update.read("staging", appended))
+    update.note("fact_orders", staging_paths=staged)
+
+
 def _store_named(update: Update, table: Table, members: DataFrame) -> None:
     names = dimensions.natural_key(table)
     update.replace(table.name, spelled(members, update.read("name_spellings"), names))

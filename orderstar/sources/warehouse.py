@@ -6,7 +6,7 @@ says which folders make up each table. Publishing means adding the next such fil
 fails or is stopped before that has changed nothing, and readers keep the state they opened.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict
@@ -46,16 +46,18 @@ class Snapshot:
     def rules(self, name: str) -> Rules:
         return Rules.from_json(self._entry(name)["rules"])
 
-    def paths(self, name: str) -> list[str]:
-        """The Parquet folders and files that hold a table, for any tool that reads Parquet."""
-        return [f"{self.root}/{path}" for path in self._entry(name)["paths"]]
+    def relative_paths(self, name: str) -> list[str]:
+        """The Parquet folders and files below the root that hold a table; one per append."""
+        return list(self._entry(name)["paths"])
 
-    def read(self, name: str) -> DataFrame:
-        paths = self.paths(name)
+    def read(self, name: str, relative_paths: Sequence[str] | None = None) -> DataFrame:
+        """A table, or the part of it at some of its paths."""
+        paths = self.relative_paths(name) if relative_paths is None else relative_paths
         if not paths:
             # The limit tells the optimizer that there are no rows, so joins to them fall away.
             return self.spark.createDataFrame([], self.schema(name)).limit(0)
-        return self.spark.read.schema(self.schema(name)).parquet(*paths)
+        reader = self.spark.read.schema(self.schema(name))
+        return reader.parquet(*[f"{self.root}/{path}" for path in paths])
 
     def _entry(self, name: str) -> dict:
         if name not in self.tables:
@@ -90,7 +92,7 @@ class Update(Snapshot):
         self._set_paths(name, [self._write(name, rows)])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._set_paths(name, [*self._entry(name)["paths"], self._write(name, rows)])
+        self._set_paths(name, [*self.relative_paths(name), self._write(name, rows)])
 
     def replace_files(self, name: str, file_names: Collection[str], rows: DataFrame) -> None:
         """Put rows in the place of some of a table's files, leaving the others as they are."""
@@ -110,7 +112,7 @@ class Update(Snapshot):
         for path in sorted({path for path, _ in _data_files(written)}):
             name = path.partition("table=")[2]
             self._check_types(name, rows)
-            self._set_paths(name, [*self._entry(name)["paths"], path])
+            self._set_paths(name, [*self.relative_paths(name), path])
 
     def note(self, name: str, **notes) -> None:
         """Record JSON values about a table. They are published together with its content."""
