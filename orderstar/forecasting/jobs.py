@@ -38,9 +38,9 @@ def predict_lateness(update: Update, star: Star, cutoff: date) -> None:
 def cluster_customers(update: Update, star: Star) -> None:
     """Store ``customer_clusters`` as of the day after the calendar ends, and their model."""
     profiles = checkpoint(segments.customer_profiles(star, star.calendar.end + timedelta(1)))
-    if profiles.isEmpty():
+    model = segments.fit_segments(profiles)
+    if model is None:
         update.store("customer_clusters", profiles.withColumn("cluster_id", F.lit(0)))
         return
-    model = segments.fit_segments(profiles)
     update.store("customer_clusters", segments.assign_segments(model, profiles))
     save_model(update, "customer_clusters", model)

@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.operators.spellings import with_match_keys
 from orderstar.sources.scratch import checkpoint
 from orderstar.star.model import Star
 from orderstar.star.slicing import slice_star
@@ -28,7 +29,7 @@ PRIOR_LINES = 10.0
 
 
 def _with_features(lines: DataFrame) -> DataFrame:
-    return lines.withColumns(
+    return with_match_keys(lines, ["shipping_mode", "market", "order_region"]).withColumns(
         {
             "schedule": F.col("days_for_shipment_scheduled").cast("string"),
             "region": F.concat_ws("/", "market", "order_region"),

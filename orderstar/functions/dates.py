@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month/day/year, one space, hour:minute, as in 1/5/2016 3:07. Zero padding is optional.
-DATE_TEXT = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} (?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z"
+DATE_TEXT = r"\A\d\d?/\d\d?/(?!0000)\d\d\d\d (?:[01]?\d|2[0-3]):[0-5]\d\z"
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,8 @@ def _plain_letters() -> dict[str, str]:
     plain = {"ς": "σ", "ı": "i"}
     for letter in map(chr, range(0x00C0, 0x2000)):
         base, *marks = unicodedata.normalize("NFD", letter)
-        if letter.islower() and marks and all(mark in _MARKS for mark in marks):
+        is_accented = letter.isalpha() and marks and all(mark in _MARKS for mark in marks)
+        if is_accented and letter == letter.lower():
             plain[letter] = base
     return plain
 

@@ -32,7 +32,8 @@ def running_totals(
         range_sums = [by_range[index][name] if index in by_range else 0 for index in ranges]
         *offsets, totals[name] = accumulate(range_sums, initial=0)
         columns[name] = F.get(F.lit(offsets), "_range") + F.sum(amount).over(so_far)
-    return ranged.withColumns(columns).drop("_range"), totals
+    # Left to itself, the window would hash several ranges into one task and none into others.
+    return ranged.repartitionById(len(ranges), "_range").withColumns(columns).drop("_range"), totals
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:

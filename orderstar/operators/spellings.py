@@ -20,8 +20,10 @@ def with_match_keys(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def exact_spellings(staging: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's distinct spellings, with match key, first ``row_id`` and ``row_count``."""
+    # Not ``unpivot``, whose copies in one plan Spark fails to recognise as the same scan.
+    names = ", ".join(f"struct('{name}' AS column_name, {name} AS spelling)" for name in columns)
     return (
-        staging.unpivot("row_id", list(columns), "column_name", "spelling")
+        staging.selectExpr("row_id", f"inline(array({names}))")
         .where("spelling IS NOT NULL")
         .groupBy("column_name", "spelling")
         .agg(F.min("row_id").alias("row_id"), F.count("*").alias("row_count"))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.dedup import first_per_key
-from orderstar.operators.joins import fits_broadcast, lookup
-from orderstar.sources.scratch import checkpoint, stored_copy
+from orderstar.operators.joins import fits_broadcast, lookup, measured
+from orderstar.sources.scratch import stored_copy
 from orderstar.sources.warehouse import Update
 
 
@@ -16,13 +16,13 @@ from orderstar.sources.warehouse import Update
 class Merged:
     """What a merge did, for keeping other tables in step.
 
-    ``added`` are the batch rows that entered the table. ``met`` are the stored rows whose key was
-    in the batch, and ``removed`` those of them that were replaced.
+    ``added`` are the batch rows that entered the table, and ``removed`` the stored rows that they
+    replaced. ``met`` has the key and ``rank`` of every stored row whose key was in the batch.
     """
 
     added: DataFrame
-    met: DataFrame
     removed: DataFrame
+    met: DataFrame
 
     def signed(self) -> DataFrame:
         """Added rows with ``sign`` 1, and removed rows with ``sign`` -1."""
@@ -34,48 +34,38 @@ def merge(update: Update, name: str, rows: DataFrame, keys: Sequence[str], rank:
     """Make a table hold, for each non-null key, the lowest-ranked of its own and the given rows.
 
     The outcome doesn't depend on how rows are divided into batches or on their order, and
-    merging the same rows again writes nothing. New keys are appended. A stored file is rewritten
+    merging the same rows again changes nothing. New keys are appended. A stored file is rewritten
     only if one of its rows is replaced.
     """
     stored = update.read(name)
-    columns = stored.columns
-    incoming = first_per_key(rows, keys, rank, columns)
+    incoming = first_per_key(rows, keys, rank, stored.columns)
     if not update.relative_paths(name):
-        update.append(name, incoming)
-        return Merged(added=update.read(name), met=stored, removed=stored)
+        return Merged(update.append(name, incoming), stored, stored.select(*keys, rank.alias("rank")))
 
+    # Who wins is decided on keys and ranks alone. Full rows are computed once, to be written.
+    offers = measured(rows.groupBy(*keys).agg(F.min(rank).alias("_offer")))
     file_name = F.col("_metadata.file_name")
-    rivals = stored.select(
-        *keys, F.struct(*columns).alias("_old"), rank.alias("_old_rank"), file_name.alias("_file")
-    )
-    if not fits_broadcast(stored):
-        incoming = stored_copy(incoming)
-        rivals = with_keys_of(rivals, incoming, keys)
-    wins = F.col("_file").isNull() | (rank < F.col("_old_rank"))
-    paired = checkpoint(incoming.join(rivals, list(keys), "left").withColumn("_wins", wins))
-    merged = Merged(
-        added=paired.where("_wins").selectExpr(*columns),
-        met=paired.where("_file IS NOT NULL").select("_old.*"),
-        removed=paired.where("_file IS NOT NULL AND _wins").select("_old.*"),
+    met = stored_copy(
+        join_batch(stored.select("*", file_name.alias("_file")), offers, keys).select(
+            *keys,
+            rank.alias("rank"),
+            F.when(F.col("_offer") < rank, F.struct("_file", *stored.columns)).alias("beaten"),
+        )
     )
-
-    # At most one row per stored file, and null for rows that replace nothing.
-    affected = {row["_file"] for row in paired.where("_wins").select("_file").distinct().collect()}
-    if outdated := affected - {None}:
-        # No key has more than two rows here, and files with disjoint key ranges can be skipped.
-        both = stored.where(file_name.isin(*outdated)).unionByName(merged.added)
-        rewritten = first_per_key(both.repartitionByRange(*keys), keys, rank)
-        update.replace_files(name, outdated, rewritten)
-    elif affected:
-        update.append(name, merged.added)
-    return merged
+    beaten, standing = met.where("beaten IS NOT NULL"), met.where("beaten IS NULL")
+    if outdated := [file for (file,) in beaten.select("beaten._file").distinct().collect()]:
+        others = stored.where(file_name.isin(outdated)).join(beaten, list(keys), "left_anti")
+        update.replace_files(name, outdated, others)
+    added = update.append(name, incoming.join(standing, list(keys), "left_anti"), skip_empty=True)
+    return Merged(added, beaten.select("beaten.*").drop("_file"), met.drop("beaten"))
 
 
-def with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in a batch that has each key once.
+def join_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join a stored table to a batch that has each key once.
 
     The batch's range of the first key reaches the Parquet scan, which skips what lies outside.
     """
-    low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-    in_range = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
-    return lookup(in_range, batch.select(*keys), keys, "left_semi")
+    if not fits_broadcast(stored):
+        low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
+        stored = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
+    return lookup(stored, batch, keys, "inner")

@@ -136,10 +136,7 @@ def merge_batch(update: Update, batch: DataFrame, calendar: Calendar = DEFAULT_C
     def merge_lines(regions: DataFrame, modes: DataFrame) -> None:
         rows = fact_rows(batch, regions, modes, calendar)
         lines = merge(update, "fact_orders", rows, LINE_KEY, F.col("row_id"))
-        # A displaced line is quarantined with the columns that the fact had kept of it.
-        displaced = lines.removed.withColumn("reason", F.lit("repeated_id"))
-        rejected = rejected_rows(batch, calendar, loaded=lines.met)
-        rejected = rejected.unionByName(displaced, allowMissingColumns=True)
+        rejected = rejected_rows(batch, calendar, lines.met.withColumnRenamed("rank", "row_id"))
         merge(update, "rejected_rows", rejected, ["row_id"], F.col("row_id"))
 
     def merge_names_and_lines() -> None:

@@ -1,8 +1,9 @@
 """Creating, appending to, reloading and compacting warehouse tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
@@ -12,6 +13,8 @@ from orderstar.schema import CORE_TABLES, SUPPORT_TABLES, TEXT, Table
 from orderstar.session import run_together
 from orderstar.sources.warehouse import SchemaMismatch, Snapshot, Update
 
+MISFIT = "a value doesn't fit the column"
+
 
 def create_warehouse(update: Update, tables: Sequence[Table] = CORE_TABLES) -> None:
     """Replace staging, the star and the quarantines by empty tables that carry their rules.
@@ -51,20 +54,32 @@ def create_views(snapshot: Snapshot) -> None:
 def append_table(update: Update, name: str, rows: DataFrame) -> None:
     """Add rows to a table without touching those it has. Nothing is deduplicated.
 
-    Raises, and so adds nothing, if the rows don't ``conform`` or would break the table's rules.
+    Adds nothing, and raises ``SchemaMismatch`` or ``ConstraintViolation``, if the rows don't
+    ``conform`` or would break the table's rules.
     """
-    update.append(name, conform(rows, update.schema(name), update.rules(name).text_limits))
-    require_valid(update, [name])
+    _write_checked(update, name, rows, update.append)
 
 
 def reload_table(update: Update, name: str, rows: DataFrame) -> None:
-    """Replace a table's whole content.
+    """Replace a table's whole content, keeping its schema and rules.
 
-    Raises, and so keeps the old content, if the rows don't ``conform`` or would break the table's
-    rules or a foreign key that points at it.
+    Keeps the old content, and raises as ``append_table`` does, if the rows don't ``conform`` or
+    would break the table's rules or a foreign key that points at it.
     """
-    update.replace(name, conform(rows, update.schema(name), update.rules(name).text_limits))
-    require_valid(update, [name])
+    _write_checked(update, name, rows, update.replace)
+
+
+def _write_checked(
+    update: Update, name: str, rows: DataFrame, write: Callable[[str, DataFrame], object]
+) -> None:
+    try:
+        with update.undo_on_error(name):
+            write(name, conform(rows, update.schema(name), update.rules(name).text_limits))
+            require_valid(update, [name])
+    except SparkRuntimeException as error:
+        if MISFIT in str(error):
+            raise SchemaMismatch(error.getMessageParameters()["errorMessage"]) from error
+        raise
 
 
 def compact_table(update: Update, name: str) -> None:
@@ -83,15 +98,19 @@ def conform(rows: DataFrame, schema: StructType, text_limits: Mapping[str, int])
     job that reads it, so checking costs no extra pass. Surplus decimal places are rounded.
     """
     if sorted(rows.columns) != sorted(schema.names):
-        missing, unknown = set(schema.names) - set(rows.columns), set(rows.columns) - set(schema.names)
-        raise SchemaMismatch(f"missing columns {sorted(missing)}, unknown columns {sorted(unknown)}")
+        missing = [name for name in schema.names if name not in rows.columns]
+        unknown = [name for name in rows.columns if name not in schema.names]
+        raise SchemaMismatch(f"missing columns {missing}, unknown columns {unknown}")
     given = rows.schema
     checked = {
         field.name: _converted(given[field.name], field, text_limits.get(field.name))
         for field in schema
         if given[field.name].dataType != field.dataType or field.name in text_limits
     }
-    return rows.withColumns(checked).selectExpr(*schema.names)
+    try:
+        return rows.withColumns(checked).selectExpr(*schema.names)
+    except AnalysisException as error:
+        raise SchemaMismatch(error.getMessage()) from error
 
 
 def _converted(given: StructField, wanted: StructField, text_limit: int | None) -> Column:
@@ -102,5 +121,4 @@ def _converted(given: StructField, wanted: StructField, text_limit: int | None)
         misfits |= converted != value
     if text_limit is not None:
         misfits |= F.length(converted) > text_limit
-    refusal = F.raise_error(f"a value doesn't fit the column {wanted.name}")
-    return F.when(misfits, refusal).otherwise(converted)
+    return F.when(misfits, F.raise_error(f"{MISFIT} {wanted.name}")).otherwise(converted)

@@ -84,25 +84,28 @@ def approx_profile(rows: DataFrame) -> DataFrame:
     One scan serves all columns, and only sketches are shuffled. Values are hashed first, since
     the sketch takes no decimals and would skip the empty string.
     """
-    partials, summaries = [], []
+    inputs, partials, summaries = [], ["count(*) AS row_count"], []
     for index, field in enumerate(rows.schema):
         name = f"`{field.name}`"
         length = f"length({name})" if isinstance(field.dataType, StringType) else "int(NULL)"
-        value_hash = f"if({name} IS NULL, NULL, xxhash64({name}))"
+        inputs += [
+            f"if({name} IS NULL, NULL, xxhash64({name})) AS hash_{index}",
+            f"{length} AS length_{index}",
+        ]
         partials += [
-            f"count_if({name} IS NULL) AS nulls_{index}",
-            f"hll_sketch_agg({value_hash}, {SKETCH_PRECISION}) AS sketch_{index}",
-            f"max({length}) AS length_{index}",
+            f"count(hash_{index}) AS values_{index}",
+            f"hll_sketch_agg(hash_{index}, {SKETCH_PRECISION}) AS sketch_{index}",
+            f"max(length_{index}) AS length_{index}",
         ]
         summaries.append(
             f"""struct('{field.name}' AS column_name,
-                       coalesce(sum(nulls_{index}), 0) AS null_count,
+                       coalesce(sum(row_count - values_{index}), 0) AS null_count,
                        hll_sketch_estimate(hll_union_agg(sketch_{index})) AS approx_distinct,
                        max(length_{index}) AS max_length)"""
         )
     return (
-        rows.withColumn("_merger", F.spark_partition_id() % SKETCH_MERGERS)
-        .groupBy("_merger")
+        rows.selectExpr(f"spark_partition_id() % {SKETCH_MERGERS} AS merger", *inputs)
+        .groupBy("merger")
         .agg(*map(F.expr, partials))
         .selectExpr(f"array({', '.join(summaries)}) AS profile")
         .select(F.inline("profile"))

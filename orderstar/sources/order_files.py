@@ -5,6 +5,8 @@ line. ``\\N`` is null, while an empty text field is the empty string. Spark's CS
 stray quotes and reads empty fields as null, so lines are split with string expressions instead.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -13,7 +15,15 @@ from pyspark.sql.types import DecimalType
 
 from orderstar.operators.joins import lookup, measured
 from orderstar.operators.numbering import running_totals
-from orderstar.schema import INPUT_SCHEMAS, SOURCE_COLUMNS, SOURCE_TYPES, TEXT_LIMITS
+from orderstar.schema import (
+    BIGINT,
+    INPUT_SCHEMAS,
+    INT,
+    SOURCE_COLUMNS,
+    SOURCE_TYPES,
+    TEXT_LIMITS,
+    TINYINT,
+)
 
 ENCODING = "ISO-8859-1"
 NULL_MARKER = r"\N"
@@ -21,6 +31,8 @@ NULL_MARKER = r"\N"
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 INTEGER = r"\A-?[0-9]++\z"
 DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+# Any number of this many digits fits the integer type.
+SAFE_DIGITS = {TINYINT: 2, INT: 9, BIGINT: 18}
 
 LINE_COLUMNS = INPUT_SCHEMAS["order_file_lines"].names
 
@@ -87,32 +99,35 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     out_of_range; broken quoting or a wrong number of fields gives just ``*:bad_layout``.
     """
     is_skipped = (F.col("line_no") == 1) | (F.col("_text") == "")
-    has_all_fields = F.size("_fields") == len(SOURCE_COLUMNS)
+    # Inlined into one generated method, the checks of 53 columns are more than the JVM will
+    # compile. A lambda takes this projection out of whole-stage code, and makes it far faster.
     field_problems = ", ".join(_problem(name) for name in SOURCE_COLUMNS)
-    outcome = (
-        F.when(F.col("_skipped"), "skipped")
-        .when(F.col("problems") != "", "rejected")
-        .otherwise("accepted")
-    )
+    problems = f"""CASE
+        WHEN _skipped OR _text RLIKE r'{_plainly_valid_line()}' THEN ''
+        WHEN size(fields) = {len(SOURCE_COLUMNS)}
+            THEN transform(array(fields), fields -> concat_ws(',', {field_problems}))[0]
+        ELSE '*:bad_layout' END"""
     return (
         lines.select(*LINE_COLUMNS, _line_text().alias("_text"))
         .withColumn("_skipped", is_skipped)
-        # Exploding a one-element array keeps Spark from repeating the split in later filters.
-        .withColumn("_fields", F.explode(F.array(F.when(~F.col("_skipped"), _fields()))))
-        .withColumn("_fields", F.when(has_all_fields, F.col("_fields")))
-        .selectExpr("*", *[_field(index, name) for index, name in enumerate(SOURCE_COLUMNS)])
+        # Exploding a one-element array keeps Spark from repeating the work in later filters.
+        .withColumn("fields", F.explode(F.array(_fields())))
         .selectExpr(
             *LINE_COLUMNS,
             *[f"{_typed(name)} AS {name}" for name in SOURCE_COLUMNS],
+            f"{problems} AS problems",
             "_skipped",
-            f"""CASE WHEN _fields IS NOT NULL THEN concat_ws(',', {field_problems})
-                     WHEN _skipped THEN '' ELSE '*:bad_layout' END AS problems""",
         )
-        .withColumn("outcome", outcome)
+        .withColumn("outcome", F.explode(F.array(_outcome())))
         .drop("_skipped")
     )
 
 
+def _outcome() -> Column:
+    rejected = F.col("problems") != ""
+    return F.when(F.col("_skipped"), "skipped").when(rejected, "rejected").otherwise("accepted")
+
+
 def _line_text() -> Column:
     """The decoded line without the carriage return of a CRLF ending."""
     content = F.expr(
@@ -138,23 +153,45 @@ def _fields() -> Column:
     )
 
 
-def _field(index: int, name: str) -> str:
+def _plainly_valid_line() -> str:
+    """A pattern for lines whose fields fit by their length alone, which is nearly all lines.
+
+    One match spares such a line the 53 separate checks. A line that doesn't match may still be
+    valid, for example with leading zeros or surplus decimal places.
+    """
+    patterns = []
+    for name, kind in SOURCE_TYPES.items():
+        if name in TEXT_LIMITS:
+            up_to_limit = f"{{0,{TEXT_LIMITS[name]}}}+"
+            patterns.append(f'(?:[^",]{up_to_limit}|"(?:[^"]|""){up_to_limit}")')
+            continue
+        if isinstance(kind, DecimalType):
+            digits = rf"\d{{1,{kind.precision - kind.scale}}}+(?:\.\d{{1,{kind.scale}}}+)?+"
+        else:
+            digits = rf"\d{{1,{SAFE_DIGITS[kind]}}}+"
+        patterns.append(f"(?:-?{digits}|{re.escape(NULL_MARKER)})?+")
+    return rf"\A{','.join(patterns)}\z"
+
+
+def _value(name: str) -> str:
+    """The text of a column's field; null for the null marker, and for an empty number."""
+    field = f"get(fields, {SOURCE_COLUMNS.index(name)})"
     nulls = f"r'{NULL_MARKER}'" if name in TEXT_LIMITS else f"r'{NULL_MARKER}', ''"
-    return f"if(_fields[{index}] IN ({nulls}), NULL, _fields[{index}]) AS {name}"
+    return f"if({field} IN ({nulls}), NULL, {field})"
 
 
 def _typed(name: str) -> str:
-    """The field in its declared type. Surplus decimal places are rounded half away from zero."""
+    """The value in its declared type. Surplus decimal places are rounded half away from zero."""
     if name in TEXT_LIMITS:
-        return name
-    return f"try_cast({name} AS {SOURCE_TYPES[name].simpleString()})"
+        return _value(name)
+    return f"try_cast({_value(name)} AS {SOURCE_TYPES[name].simpleString()})"
 
 
 def _problem(name: str) -> str:
+    value = _value(name)
     if name in TEXT_LIMITS:
-        return f"CASE WHEN length({name}) > {TEXT_LIMITS[name]} THEN '{name}:too_long' END"
+        return f"CASE WHEN length({value}) > {TEXT_LIMITS[name]} THEN '{name}:too_long' END"
     pattern = DECIMAL if isinstance(SOURCE_TYPES[name], DecimalType) else INTEGER
-    return (
-        f"CASE WHEN {name} NOT RLIKE r'{pattern}' THEN '{name}:not_a_number'"
-        f" WHEN {name} IS NOT NULL AND {_typed(name)} IS NULL THEN '{name}:out_of_range' END"
-    )
+    return f"""CASE
+        WHEN {value} NOT RLIKE r'{pattern}' THEN '{name}:not_a_number'
+        WHEN {_typed(name)} IS NULL AND {value} IS NOT NULL THEN '{name}:out_of_range' END"""

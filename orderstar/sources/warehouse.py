@@ -91,15 +91,20 @@ class Update(Snapshot):
         """Replace a table's content, keeping its schema and rules."""
         self._set_paths(name, [self._write(name, rows)])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        self._set_paths(name, [*self.relative_paths(name), self._write(name, rows)])
+    def append(self, name: str, rows: DataFrame, skip_empty: bool = False) -> DataFrame:
+        """Add rows to a table, and return them as stored."""
+        path = self._write(name, rows)
+        written = self.read(name, [path])
+        if not (skip_empty and written.isEmpty()):
+            self._set_paths(name, [*self.relative_paths(name), path])
+        return written
 
     def replace_files(self, name: str, file_names: Collection[str], rows: DataFrame) -> None:
         """Put rows in the place of some of a table's files, leaving the others as they are."""
-        if file_names:
-            files = _data_files(self.read(name))
-            self._set_paths(name, ["/".join(file) for file in files if file[1] not in file_names])
-        self.append(name, rows)
+        replaced = set(file_names)
+        files = _data_files(self.read(name))
+        self._set_paths(name, [f"{folder}/{file}" for folder, file in files if file not in replaced])
+        self.append(name, rows, skip_empty=True)
 
     def append_routed(self, rows: DataFrame, table_name: Column) -> None:
         """Append each row to the table that ``table_name`` gives it, computing the rows once.
@@ -119,6 +124,16 @@ class Update(Snapshot):
         entry = self._entry(name)
         self.tables[name] = {**entry, "notes": {**entry["notes"], **notes}}
 
+    @contextmanager
+    def undo_on_error(self, name: str) -> Iterator[None]:
+        """Take back a block's changes to one table if it raises, so the update can carry on."""
+        entry = self._entry(name)
+        try:
+            yield
+        except BaseException:
+            self.tables[name] = entry
+            raise
+
     def new_path(self, name: str) -> str:
         """An unused path below the root, for the next version of a table or a model."""
         return f"{name}/{uuid4().hex}"

@@ -20,6 +20,12 @@ from orderstar.schema import (
     Table,
 )
 
+# The calendar's English names. Formatting a date to get them would go through the time zone.
+MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
+WEEKDAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
 
 def date_spine(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """One ``full_date`` per calendar day."""
@@ -37,11 +43,11 @@ def dim_date(spine: DataFrame) -> DataFrame:
         "quarter_num": F.quarter(day),
         "quarter_name": F.concat(F.lit("Q"), F.quarter(day)),
         "month_num": F.month(day),
-        "month_name_val": F.date_format(day, "MMMM"),
+        "month_name_val": F.get(F.lit(MONTH_NAMES), F.month(day) - 1),
         "year_month": year_month(day),
         "day_num": F.dayofmonth(day),
         "weekday_num": F.weekday(day),
-        "weekday_name": F.date_format(day, "EEEE"),
+        "weekday_name": F.get(F.lit(WEEKDAY_NAMES), F.weekday(day)),
         "is_weekend": F.weekday(day) >= 5,
     }
     return spine.select(

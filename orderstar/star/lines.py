@@ -76,29 +76,38 @@ def rejected_rows(
 ) -> DataFrame:
     """Every distinct staged row that isn't a line, with the first ``reason`` that applies.
 
-    When ``staging`` is only a batch, ``loaded`` gives ``order_item_id`` and ``row_id`` of the
-    lines from earlier batches that its rows compete with.
+    Unusable rows are kept whole, so that they can be repaired. A usable row that only came too
+    late has nothing to repair and keeps just its ``row_id`` and ``order_item_id``: telling those
+    rows from the lines takes a join, which would otherwise shuffle staging at its full width.
+
+    When ``staging`` is only a batch, ``loaded`` gives these two columns of the stored lines that
+    its rows compete with. Those that lose are among the result.
     """
     arrivals = usable_rows(staging, calendar).select("order_item_id", "row_id")
     if loaded is not None:
-        arrivals = arrivals.unionByName(loaded.select("order_item_id", "row_id"))
-    contested = (
-        arrivals.groupBy("order_item_id")
-        .agg(F.min("row_id").alias("_kept_row"), F.max("row_id").alias("_last_row"))
-        .where("_kept_row < _last_row")
-        .drop("_last_row")
-    )
+        arrivals = arrivals.unionByName(loaded)
+    repeats = _later_arrivals(arrivals, like=staging).withColumn("reason", F.lit("repeated_id"))
+    return _unusable_rows(staging, calendar).unionByName(repeats, allowMissingColumns=True)
+
+
+def _unusable_rows(staging: DataFrame, calendar: Calendar) -> DataFrame:
     reason = (
         F.when(any_null(IDS), "missing_id")
         .when(any_null(["shipping_mode"]), "missing_mode")
         .when(any_null(GEOGRAPHY), "missing_geography")
         .when(any_null(["order_day", "ship_day"]), "bad_date")
         .when(~within(calendar), "outside_calendar")
-        .when(F.col("row_id") > F.col("_kept_row"), "repeated_id")
     )
-    rejected = (
-        lookup(with_dates(staging), measured(contested), LINE_KEY, like=staging)
-        .withColumn("reason", reason)
-        .where("reason IS NOT NULL")
+    unusable = with_dates(staging).withColumn("reason", reason).where("reason IS NOT NULL")
+    return unusable.selectExpr(*REJECTED_ROWS.schema.names).distinct()
+
+
+def _later_arrivals(arrivals: DataFrame, like: DataFrame) -> DataFrame:
+    contested = (
+        arrivals.groupBy("order_item_id")
+        .agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
+        .where("first_row < last_row")
+        .drop("last_row")
     )
-    return first_per_key(rejected, ["row_id"], "row_id", REJECTED_ROWS.schema.names)
+    rivals = lookup(arrivals, measured(contested), LINE_KEY, "inner", like)
+    return rivals.where("row_id > first_row").drop("first_row").distinct()

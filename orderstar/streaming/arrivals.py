@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from orderstar.sources.scratch import new_folder
 
+REPLAY_FILE_ROWS = 100_000
+
 
 def arriving_rows(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -18,14 +20,17 @@ def arriving_rows(
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """Stored rows as a stream of about equal batches, to backfill a streaming job from history.
+def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
+    """A stored Parquet table as a stream of about equal batches, to backfill a job from history.
 
-    A file is the smallest unit of a batch, so the rows are laid out in enough files first. Select
-    just the columns that the job reads, as only those are then copied.
+    A file is the smallest unit of a batch. A table with enough files is read where it lies; of
+    any other, the columns in ``schema`` are first copied into more files.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "replay")
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
-    return arriving_rows(spark, folder, rows.schema, ceil(len(files) / batches))
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < max(batches, 2):
+        batch_rows = ceil(table.count() / batches)
+        files_per_batch = ceil(batch_rows / REPLAY_FILE_ROWS) or 1
+        path = new_folder(spark, "replay")
+        table.write.option("maxRecordsPerFile", ceil(batch_rows / files_per_batch)).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    return arriving_rows(spark, path, schema, ceil(len(table.inputFiles()) / batches))

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from orderstar.functions.measures import or_zero, percentage
 from orderstar.operators.spellings import SPELLING_KEY, first_spellings, spelled, with_match_keys
-from orderstar.plans.merge import merge, with_keys_of
+from orderstar.plans.merge import join_batch, merge
 from orderstar.schema import (
     BIGINT,
     DATE,
@@ -114,7 +114,7 @@ def _order_changes(changes: DataFrame, counted: DataFrame) -> DataFrame:
         amounts.append(F.sum(sign * F.col(column)).alias(total))
         amounts.append(F.sum(F.when(F.isnotnull(column), sign)).alias(VALUE_COUNTS[total]))
     orders = stored_copy(changes.groupBy(*key).agg(*amounts))
-    earlier = with_keys_of(counted.select(*key), orders, key).groupBy(*key).count()
+    earlier = join_batch(counted.select(*key), orders.select(*key), key).groupBy(*key).count()
     before = or_zero("count")
     entered = (before + F.col("line_count") > 0).cast("long") - (before > 0).cast("long")
     counted_orders = orders.join(earlier, key, "left").withColumn("order_count", entered)

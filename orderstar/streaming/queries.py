@@ -3,33 +3,40 @@
 The input is replayed in several batches, and the result is the final state of the stored tables.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderstar.schema import SHAREABLE_COLUMNS
-from orderstar.sources.inputs import read_input, read_staging
+from orderstar.schema import INPUT_SCHEMAS, SHAREABLE_COLUMNS, schema_of
+from orderstar.sources.inputs import input_path
 from orderstar.sources.warehouse import Snapshot, Warehouse
 from orderstar.streaming import loads, monitors, stock
 from orderstar.streaming.arrivals import replay
 
 
-def _backfill(job: Callable[[DataFrame, Warehouse], StreamingQuery], rows: DataFrame) -> Snapshot:
-    warehouse = Warehouse.scratch(rows.sparkSession)
-    job(replay(rows), warehouse).awaitTermination()
+def _history(
+    spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    schema = schema_of(*columns) if columns else INPUT_SCHEMAS[name]
+    return replay(spark, input_path(folder, name), schema)
+
+
+def _backfill(job: Callable[[DataFrame, Warehouse], StreamingQuery], stream: DataFrame) -> Snapshot:
+    warehouse = Warehouse.scratch(stream.sparkSession)
+    job(stream, warehouse).awaitTermination()
     return warehouse.snapshot()
 
 
 def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the waiting order files, and account for every line of each."""
-    lines = read_input(spark, folder, "order_file_lines")
+    lines = _history(spark, folder, "order_file_lines")
     return loads.file_accounts(_backfill(loads.stream_file_ingest, lines))
 
 
 def stream_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream staging into a star, and return the keys and sales of its lines."""
-    staging = read_staging(spark, folder).selectExpr(*SHAREABLE_COLUMNS)
+    staging = _history(spark, folder, "staging_orders", SHAREABLE_COLUMNS)
     fact = _backfill(loads.stream_fact_load, staging).read("fact_orders")
     return fact.select(
         "order_item_id",
@@ -47,17 +54,17 @@ def stream_fact_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Stream staging into daily lines, orders, sales, profit and late lines."""
-    staging = read_staging(spark, folder).select(*monitors.MONITORED_COLUMNS)
+    staging = _history(spark, folder, "staging_orders", monitors.MONITORED_COLUMNS)
     return monitors.daily_kpis(_backfill(monitors.stream_daily_kpis, staging))
 
 
 def stream_late_delivery_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Stream staging into each mode's late share over sliding seven-day windows."""
-    staging = read_staging(spark, folder).select(*monitors.MONITORED_COLUMNS)
+    staging = _history(spark, folder, "staging_orders", monitors.MONITORED_COLUMNS)
     return monitors.late_delivery_windows(_backfill(monitors.stream_late_delivery_windows, staging))
 
 
 def stream_inventory_status(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the shelf counts into live stock per product and location."""
-    snapshots = read_input(spark, folder, "stock_snapshots")
+    snapshots = _history(spark, folder, "stock_snapshots")
     return stock.live_stock(_backfill(stock.stream_inventory_status, snapshots))

@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
-from orderstar.schema import COLUMN_TYPES, INPUT_SCHEMAS, SOURCE_COLUMNS
+from orderstar.plain_sql import with_definitions
+from orderstar.plans.star_load import LOADED_TABLES
+from orderstar.schema import COLUMN_TYPES, GEOGRAPHY, INPUT_SCHEMAS, SOURCE_COLUMNS
+from orderstar.sources.warehouse import Snapshot
+from orderstar.star.model import joined_fact
 
 # A valid, self-consistent order line. The email address and the password are invented.
 PLAIN_LINE = {
@@ -148,23 +152,56 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def run_sql(folder: str | Path, statement: str) -> duckdb.DuckDBPyRelation:
-    database = duckdb.connect()
-    for name in INPUT_SCHEMAS:
-        database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
-    return database.sql(statement)
+def star_content(snapshot: Snapshot) -> dict[str, list[tuple]]:
+    """All that a load stores, with names in the place of surrogate keys."""
+    tables = {table.name: snapshot.read(table.name) for table in LOADED_TABLES}
+    tables["fact_orders"] = joined_fact(snapshot, region=GEOGRAPHY, shipping=["shipping_mode"])
+    keys = ["region_key", "shipping_mode_key"]
+    return {name: sorted_rows(rows.drop(*keys)) for name, rows in tables.items()}
+
+
+def fail_on_call(monkeypatch, owner, name: str, number: int) -> list[tuple]:
+    """Make a function's call of that number do its work and then raise, like a stopped job.
+
+    Returns the list in which the arguments of all calls are recorded.
+    """
+    original, calls = getattr(owner, name), []
+
+    def interrupted(*args, **kwargs):
+        result = original(*args, **kwargs)
+        calls.append(args)
+        if len(calls) == number:
+            raise InterruptedError
+        return result
+
+    monkeypatch.setattr(owner, name, interrupted)
+    return calls
+
+
+def run_sql(folder: str | Path, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """A statement's columns, with types as Spark names them, and its rows."""
+    spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+    with duckdb.connect() as database:
+        for name in INPUT_SCHEMAS:
+            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
+        result = database.sql(statement)
+        types = [spark_names.get(str(kind).lower(), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
+
+
+def sql_rows(folder: str | Path, query: str) -> list[tuple]:
+    """The rows of a query that may use the shared definitions, such as ``lines``."""
+    return run_sql(folder, with_definitions(query))[1]
 
 
 def assert_matches_sql(
     result: DataFrame, folder: str | Path, statement: str, ordered: bool = False
 ) -> None:
     """The result has the columns, types and rows of the statement."""
-    expected = run_sql(folder, statement)
-    spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
-    types = [str(kind).lower() for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, [spark_names.get(t, t) for t in types]))
+    columns, rows = run_sql(folder, statement)
+    assert result.dtypes == columns
     arrange = list if ordered else in_order
-    assert_same_rows(arrange(rows_of(result)), arrange(expected.fetchall()))
+    assert_same_rows(arrange(rows_of(result)), arrange(rows))
 
 
 @contextmanager
