@@ -122,7 +122,7 @@ ARGUMENTS = {
     "inputs": {"help": "the folder of the input tables"},
     "table": {"help": "a table's name"},
     "statement": {"help": "a SELECT statement"},
-    "name": {"help": "a name that the command 'queries' lists", "choices": QUERIES, "metavar": "name"},
+    "name": {"help": "see the command 'queries'", "choices": QUERIES, "metavar": "name"},
     "--first-day": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.start},
     "--last-day": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.end},
     "--restart": {"action": "store_true", "help": "redo the stages that are finished"},

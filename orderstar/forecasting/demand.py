@@ -163,11 +163,10 @@ def _examples(history: DemandHistory, cases: Sequence[tuple[int, int, float]]) -
                 months = range(origin + 1)
             scale = total / max(sum(history.totals[month] for month in months), 1)
             estimates.append(f"{_units_in(months)} * {scale!r}D")
-        rows.append(
-            f"struct({origin} AS origin, {target} AS target, array({', '.join(estimates)}) AS estimates)"
-        )
+        rows.append(f"struct({origin}, {target}, array({', '.join(estimates)}))")
+    per_case = f"inline(array({', '.join(rows)})) AS (origin, target, estimates)"
     return (
-        history.series.selectExpr("*", f"inline(array({', '.join(rows)}))")
+        history.series.selectExpr("*", per_case)
         .where("first_month <= origin")
         .withColumn("actual_units", or_zero(F.get("units", "target")))
     )

@@ -57,7 +57,8 @@ def train_lateness_model(lines: DataFrame) -> tuple[PipelineModel, float | None]
     )
     total, late = examples.agg(F.sum("lines"), F.sum(F.col("lines") * F.col("label"))).first()
     # One featureless example of each outcome keeps the fit defined when the lines lack one.
-    either_outcome = lines.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1L AS lines")
+    outcomes = lines.sparkSession.range(2, numPartitions=1)
+    either_outcome = outcomes.selectExpr("id AS label", "1L AS lines")
     stages = [
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(

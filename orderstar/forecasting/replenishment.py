@@ -147,7 +147,7 @@ def plan_replenishment(
         used.unionByName(_balancing_actions(priced))
         .where("units > 0 AND action IS NOT NULL")
         .groupBy(PRODUCT, "action", "market", "from_location_id", "to_location_id", "supplier_id")
-        .agg(F.sum("units").alias("units"), F.sum(F.col("units") * F.col("unit_cost")).alias("cost"))
+        .agg(F.sum("units").alias("units"), F.expr("sum(units * unit_cost) AS cost"))
     )
 
 
@@ -211,13 +211,13 @@ def _balancing_actions(priced: DataFrame) -> DataFrame:
     pays = (F.col("source.cost") + F.col("sink.cost") < 0).eqNullSafe(True)
     route_cost = (F.col("source.freight") + F.col("sink.freight")) / 2
     unaided_cost = F.col("sink.unaided_cost")
+    to_hub = {"market": "sink.market", "destination": "sink.hub_id"}
+    transfer = _action("transfer", route_cost, source="source.location_id", **to_hub)
+    purchase = _action("purchase", unaided_cost, supplier="sink.supplier_id", **to_hub)
     at_sink = (
-        F.when(pays, _action("transfer", route_cost, "sink.market", "source.location_id", "sink.hub_id"))
-        .when(
-            F.isnotnull("sink.supplier_id"),
-            _action("purchase", unaided_cost, "sink.market", None, "sink.hub_id", "sink.supplier_id"),
-        )
-        .when(F.isnotnull("sink"), _action("shortage", unaided_cost, "sink.market"))
+        F.when(pays, transfer)
+        .when(F.isnotnull("sink.supplier_id"), purchase)
+        .when(F.isnotnull("sink"), _action("shortage", unaided_cost, market="sink.market"))
     )
     hold = _action("hold", F.col("source.holding"), source="source.location_id")
     at_source = F.when(~pays & F.isnotnull("source"), hold)
@@ -241,5 +241,5 @@ def _action(
         "to_location_id": destination,
         "supplier_id": supplier,
     }
-    fields = [(F.col(column) if column else F.lit(None)).alias(key) for key, column in route.items()]
+    fields = [F.expr(f"{column or 'NULL'} AS {key}") for key, column in route.items()]
     return F.struct(F.lit(name).alias("action"), *fields, unit_cost.alias("unit_cost"))

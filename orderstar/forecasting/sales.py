@@ -39,8 +39,9 @@ def sales_forecast(star: Star, horizon: Calendar) -> DataFrame:
         F.greatest(F.sum(weight * sales) / curve_size, F.lit(0.0)).alias("level"),
         (or_zero(F.sum(sales)) / history.day_count).alias("baseline"),
     )
+    horizon_days = F.sequence(F.lit(horizon.start), F.lit(horizon.end))
     forecast = (
-        markets.withColumn("full_date", F.explode(F.sequence(F.lit(horizon.start), F.lit(horizon.end))))
+        markets.withColumn("full_date", F.explode(horizon_days))
         # The curve has one row per calendar day.
         .join(F.broadcast(curve), "full_date")
         .join(daily, ["market", "full_date"], "left")

@@ -29,7 +29,7 @@ class Calendar:
         return (self.end - self.start).days + 1
 
     def covers(self, day: str) -> Column:
-        return F.col(day).between(self.start, self.end)
+        return F.expr(f"{day} >= DATE '{self.start}' AND {day} <= DATE '{self.end}'")
 
 
 # The span of the order history, padded to the end of the month of the last shipment.
@@ -38,10 +38,10 @@ DEFAULT_CALENDAR = Calendar(date(2015, 1, 1), date(2018, 2, 28))
 
 def parse_day(text: str) -> Column:
     """The day that a date text names; null for any other format and for impossible days."""
-    year = F.substring(F.substring_index(text, "/", -1), 1, 4)
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    iso_day = F.concat_ws("-", year, month_and_day)
-    return F.when(F.col(text).rlike(DATE_TEXT), iso_day.try_cast("date"))
+    year = f"substring(substring_index({text}, '/', -1), 1, 4)"
+    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
+    iso_day = f"concat_ws('-', {year}, {month_and_day})"
+    return F.expr(f"if({text} RLIKE r'{DATE_TEXT}', try_cast({iso_day} AS DATE), NULL)")
 
 
 def date_key(day: str) -> Column:

@@ -22,24 +22,28 @@ def _plain_letters() -> dict[str, str]:
 
 
 _PLAIN = _plain_letters()
+_ACCENTED, _BARE = "".join(_PLAIN), "".join(_PLAIN.values())
 
 
-def match_key(name: Column | str) -> Column:
+def match_key(column: str) -> Column:
     """A text that is equal for two names exactly when they differ only in case and accents.
 
     Spaces count, and null stays null. The key is an ordinary string, so it can be stored, and
     grouping by it is a hash aggregate where a collation would force a sort.
     """
-    lower = F.lower(name)
-    unaccented = F.translate(lower, "".join(_PLAIN) + _MARKS, "".join(_PLAIN.values()))
-    is_ascii = F.octet_length(name) == F.length(name)
-    return F.when(is_ascii, lower).otherwise(unaccented)
+    is_ascii = f"octet_length({column}) = length({column})"
+    unaccented = f"translate(lower({column}), '{_ACCENTED}{_MARKS}', '{_BARE}')"
+    return F.expr(f"if({is_ascii}, lower({column}), {unaccented})")
 
 
-def matches_any(name: Column | str, *choices: str) -> Column:
+def match_key_of(name: str) -> str:
+    """``match_key`` for a Python string."""
+    return name.lower().translate(str.maketrans(_ACCENTED, _BARE, _MARKS))
+
+
+def matches_any(column: str, *choices: str) -> Column:
     """Whether the name equals one of the choices, ignoring case and accents; false for null."""
-    keys = [match_key(F.lit(choice)) for choice in choices]
-    return F.coalesce(match_key(name).isin(keys), F.lit(False))
+    return match_key(column).isin(*map(match_key_of, choices)).eqNullSafe(True)
 
 
 def customer_name() -> Column:

@@ -22,6 +22,6 @@ def first_per_key(
     values = [name for name in columns if name not in keys]
     if not values:
         return rows.select(*keys).distinct().select(*columns)
-    first = F.min_by(F.struct(*values), rank).alias("_first")
+    first = F.min_by(F.expr(f"struct({', '.join(values)})"), rank).alias("_first")
     unpacked = [name if name in keys else f"_first.{name}" for name in columns]
     return rows.groupBy(*keys).agg(first).selectExpr(*unpacked)

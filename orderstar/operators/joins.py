@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.sources.scratch import stored_copy
+from orderstar.sources.scratch import checkpoint, stored_copy
 
 # A key with more than this share of the rows is spread over all tasks. At most 500 keys qualify.
 HOT_SHARE = 0.002
@@ -42,6 +42,31 @@ def lookup(
     return salted_join(rows, table, keys, how, like)
 
 
+def join_few(table: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Inner-join a table to the rows of a top-n list, which is computed first.
+
+    The list's keys become a filter that reaches the scan. So a table that is derived per key,
+    such as each customer's first row, is derived for those keys only.
+    """
+    few = checkpoint(few)
+    keys = [value for (value,) in few.select(key).collect()]
+    return table.where(F.col(key).isin(keys)).join(few, key)
+
+
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A part of a stored table that holds every row whose key is in the batch.
+
+    Joining a batch to it then doesn't shuffle the whole table. The batch's range of the first key
+    reaches the Parquet scan, and its keys filter the rest if they are few enough to broadcast.
+    """
+    if fits_broadcast(table):
+        return table
+    wanted = measured(batch.select(*keys).distinct())
+    low, high = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
+    in_range = table.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
+    return lookup(in_range, wanted, keys, "left_semi") if fits_broadcast(wanted) else in_range
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -59,9 +84,12 @@ def salted_join(
     if fits_broadcast(census):
         return rows.join(table, list(keys), how)
 
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = census.select(key_hash.alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot_hashes = census.selectExpr(f"{key_hash} AS hash").freqItems(["hash"], HOT_SHARE).first()[0]
+    if not hot_hashes:
+        return rows.join(table, list(keys), how)
+
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})")
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The partition number also tells identical rows apart, and is the same when a task is retried.
     one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)

@@ -37,9 +37,24 @@ def running_totals(
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """Add ``position``, counting from 1 in the given order, and return the row count as well."""
-    positioned, totals = running_totals(rows, order, position=F.lit(1))
-    return positioned, totals["position"]
+    """Add ``position``, counting from 1 in the given order, and return the row count as well.
+
+    Works like ``running_totals``, but each task counts its rows off as it stores them in order, so
+    reading the result takes no further shuffle.
+    """
+    ranged = checkpoint(
+        rows.orderBy(*order).selectExpr(
+            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _sequence"
+        )
+    )
+    ranges = ranged.groupBy("_range").agg(F.min("_sequence"), F.count("*")).collect()
+    shifts, row_count = {}, 0
+    for index, first_sequence, size in sorted(ranges):
+        shifts[index] = row_count + 1 - first_sequence
+        row_count += size
+    listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    positioned = ranged.selectExpr("*", f"_sequence + array({listed})[_range] AS position")
+    return positioned.drop("_range", "_sequence"), row_count
 
 
 def tile(position: Column, row_count: int, tiles: int = 4) -> Column:

@@ -1,4 +1,4 @@
-"""Merging a batch into a stored table, at a cost that follows the batch rather than the table."""
+"""Merging a batch into a stored table without rewriting the table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,65 +7,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.dedup import first_per_key
-from orderstar.operators.joins import fits_broadcast, lookup, measured
-from orderstar.sources.scratch import stored_copy
+from orderstar.operators.joins import fits_broadcast, narrowed_to
 from orderstar.sources.warehouse import Update
 
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge did, for keeping other tables in step.
-
-    ``added`` are the batch rows that entered the table, and ``removed`` the stored rows that they
-    replaced. ``met`` has the key and ``rank`` of every stored row whose key was in the batch.
-    """
+    """The batch rows that a merge ``added``, and the stored rows that it ``removed`` for them."""
 
     added: DataFrame
     removed: DataFrame
-    met: DataFrame
 
     def signed(self) -> DataFrame:
         """Added rows with ``sign`` 1, and removed rows with ``sign`` -1."""
-        added = self.added.withColumn("sign", F.lit(1))
-        return added.unionByName(self.removed.withColumn("sign", F.lit(-1)))
+        added = self.added.selectExpr("*", "1 AS sign")
+        return added.unionByName(self.removed.selectExpr("*", "-1 AS sign"))
 
 
 def merge(update: Update, name: str, rows: DataFrame, keys: Sequence[str], rank: Column) -> Merged:
     """Make a table hold, for each non-null key, the lowest-ranked of its own and the given rows.
 
     The outcome doesn't depend on how rows are divided into batches or on their order, and
-    merging the same rows again changes nothing. New keys are appended. A stored file is rewritten
-    only if one of its rows is replaced.
+    merging the same rows again changes nothing. Winning rows are appended. Of the table, only
+    keys and ranks are read, and a file is rewritten only if one of its rows is replaced.
     """
-    stored = update.read(name)
+    stored, nothing = update.read(name), update.read(name, [])
     incoming = first_per_key(rows, keys, rank, stored.columns)
     if not update.relative_paths(name):
-        return Merged(update.append(name, incoming), stored, stored.select(*keys, rank.alias("rank")))
+        return Merged(update.append(name, incoming), nothing)
 
-    # Who wins is decided on keys and ranks alone. Full rows are computed once, to be written.
-    offers = measured(rows.groupBy(*keys).agg(F.min(rank).alias("_offer")))
-    file_name = F.col("_metadata.file_name")
-    met = stored_copy(
-        join_batch(stored.select("*", file_name.alias("_file")), offers, keys).select(
-            *keys,
-            rank.alias("rank"),
-            F.when(F.col("_offer") < rank, F.struct("_file", *stored.columns)).alias("beaten"),
-        )
-    )
-    beaten, standing = met.where("beaten IS NOT NULL"), met.where("beaten IS NULL")
-    if outdated := [file for (file,) in beaten.select("beaten._file").distinct().collect()]:
-        others = stored.where(file_name.isin(outdated)).join(beaten, list(keys), "left_anti")
-        update.replace_files(name, outdated, others)
-    added = update.append(name, incoming.join(standing, list(keys), "left_anti"), skip_empty=True)
-    return Merged(added, beaten.select("beaten.*").drop("_file"), met.drop("beaten"))
+    file_name = F.expr("_metadata.file_name")
+    holders = stored.select(*keys, rank.alias("_held_rank"), file_name.alias("_held_in"))
+    # The incoming rows are sorted by key already, and neither side has a key twice.
+    contest = incoming.join(narrowed_to(holders, rows, keys).hint("merge"), list(keys), "left")
+    winners = contest.withColumn("_rank", rank).where("_held_in IS NULL OR _rank < _held_rank")
+    # Each winner is written with the file of the row that it replaces, which saves a second join.
+    path = update.write(name, winners, "_held_in")
+    written = update.spark.read.schema("_held_in string").parquet(f"{update.root}/{path}")
+    files = [file for (file,) in written.distinct().collect()]
+    if not files:
+        return Merged(nothing, nothing)
 
+    added, removed = update.read(name, [path]), nothing
+    if outdated := list(filter(None, files)):
+        old_rows = stored.where(file_name.isin(outdated))
+        removed = old_rows.join(added, list(keys), "left_semi")
+        update.detach(name, outdated)
+        update.append(name, old_rows.join(added, list(keys), "left_anti"))
+    update.attach(name, path)
+    return Merged(added, removed)
 
-def join_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join a stored table to a batch that has each key once.
 
-    The batch's range of the first key reaches the Parquet scan, which skips what lies outside.
+def upsert(update: Update, name: str, rows: DataFrame, keys: Sequence[str], rank: Column) -> None:
+    """``merge`` for callers that needn't know what changed.
+
+    While the table is small, it is simply written anew together with the batch. That takes one
+    pass, and keeps a stream from leaving a file per batch in it.
     """
-    if not fits_broadcast(stored):
-        low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-        stored = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
-    return lookup(stored, batch, keys, "inner")
+    stored = update.read(name)
+    if fits_broadcast(stored):
+        candidates = stored.unionByName(rows.selectExpr(*stored.columns))
+        update.replace(name, first_per_key(candidates, keys, rank))
+    else:
+        merge(update, name, rows, keys, rank)

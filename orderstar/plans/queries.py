@@ -78,14 +78,16 @@ def append_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reload_table(spark: SparkSession, folder: str, refreshed: str = LAST_REFRESH) -> DataFrame:
-    """Reload a fact last built at the time ``refreshed``, and compare its months before and after."""
+    """Reload a fact last built at the time ``refreshed``, and show what changed per month."""
     staging = read_staging(spark, folder)
     warehouse = Warehouse.scratch(spark)
     with warehouse.update() as before:
-        star_load.load_star_tables(before, staging, staging.where(loaded_before(refreshed)))
+        star_load.merge_dimensions(before, staging)
+        regions, modes = before.read("dim_region"), before.read("dim_shipping")
+        earlier_rows = staging.where(loaded_before(refreshed))
+        before.replace("fact_orders", fact_orders(earlier_rows, regions, modes))
     with warehouse.update() as after:
-        fact = fact_orders(staging, after.read("dim_region"), after.read("dim_shipping"))
-        tables.reload_table(after, "fact_orders", fact)
+        tables.reload_table(after, "fact_orders", fact_orders(staging, regions, modes))
     facts = before.read("fact_orders"), after.read("fact_orders")
     return _compare_months(*facts, day_of_key("order_date_key")).withColumnsRenamed(
         {"rows_before": "lines_before", "rows_after": "lines_after"}
@@ -212,7 +214,9 @@ def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def upsert_resent_lines(spark: SparkSession, folder: str, refreshed: str = LAST_REFRESH) -> DataFrame:
+def upsert_resent_lines(
+    spark: SparkSession, folder: str, refreshed: str = LAST_REFRESH
+) -> DataFrame:
     """Merge the rows that arrived since ``refreshed`` into the lines stored until then."""
     staging = read_staging(spark, folder)
     warehouse = Warehouse.scratch(spark)

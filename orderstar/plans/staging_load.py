@@ -17,17 +17,23 @@ def load_staging_csv(update: Update, path: str, loaded_at: datetime | None = Non
     bytes and the reason.
     """
     lines = read_order_lines(update.spark, path, next_row_id(update))
-    stage_lines(update, parse_lines(lines), loaded_at)
+    stage_lines(update, lines, loaded_at)
 
 
-def stage_lines(update: Update, parsed: DataFrame, loaded_at: datetime | None = None) -> None:
-    """Append the output of ``parse_lines`` to staging and to the quarantine, in one pass."""
+def stage_lines(update: Update, lines: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Parse numbered lines, and append them to staging and to the quarantine in one pass.
+
+    Returns the output of ``parse_lines`` as stored, so that accounts of it cost no second parse.
+    """
     update.create_missing(STAGING, MALFORMED_LINES)
-    accepted = F.col("outcome") == "accepted"
-    rows = _with_bookkeeping(parsed.where("outcome != 'skipped'"), loaded_at).withColumns(
-        {"raw_line": F.when(~accepted, F.col("raw_line")), "reason": F.col("problems")}
+    accepted, rejected = F.col("outcome") == "accepted", F.col("outcome") == "rejected"
+    rows = (
+        _with_bookkeeping(parse_lines(lines), loaded_at)
+        .withColumn("raw_line", F.when(rejected, F.col("raw_line")))
+        .withColumnRenamed("problems", "reason")
     )
-    update.append_routed(rows, F.when(accepted, STAGING.name).otherwise(MALFORMED_LINES.name))
+    table = F.when(accepted, STAGING.name).when(rejected, MALFORMED_LINES.name)
+    return update.append_routed(rows, table)
 
 
 def accepted_rows(lines: DataFrame, loaded_at: datetime | None = None) -> DataFrame:

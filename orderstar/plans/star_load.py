@@ -1,7 +1,7 @@
 """Loading the star: all at once from staging, or batch by batch.
 
-Both ways give the same tables apart from the values of surrogate keys, and batches can be merged
-into a star that was built at once.
+A full build is one batch merged into emptied tables. So both ways give the same tables apart from
+the values of surrogate keys, and batches can be merged into a star that was built at once.
 """
 
 import logging
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
+from orderstar.operators.joins import narrowed_to
 from orderstar.operators.spellings import SPELLING_KEY, first_spellings, spelled
-from orderstar.plans.merge import merge
+from orderstar.plans.merge import merge, upsert
 from orderstar.quality.constraints import require_valid
 from orderstar.quality.profiling import name_counts, row_counts
 from orderstar.schema import (
@@ -31,8 +32,8 @@ from orderstar.schema import (
 from orderstar.session import run_together
 from orderstar.sources.warehouse import Update, Warehouse
 from orderstar.star import dimensions
-from orderstar.star.fact import fact_orders, fact_rows
-from orderstar.star.lines import LINE_KEY, rejected_rows
+from orderstar.star.fact import fact_rows
+from orderstar.star.lines import LINE_KEY, REPEATED_ID, rejected_rows
 from orderstar.star.model import stored_calendar
 
 log = logging.getLogger(__name__)
@@ -54,11 +55,13 @@ def build_star(update: Update, staging: DataFrame, calendar: Calendar = DEFAULT_
     their rules, and ``star_row_counts`` and ``star_geo_cardinality`` summarise the load.
     """
     update.create_missing(*LOADED_TABLES)
-    run_together(
-        update.spark,
-        lambda: load_star_tables(update, staging, staging, calendar),
-        lambda: update.replace("rejected_rows", rejected_rows(staging, calendar)),
-    )
+    for table in LOADED_TABLES:
+        update.truncate(table.name)
+    update.note("dim_date", bounds=None)
+    update.note("fact_orders", batches=[], staging_paths=[])
+    merge_dimensions(update, staging, calendar)
+    _merge_lines(update, staging)
+
     star = {table.name: update.read(table.name) for table in STAR_TABLES}
     run_together(
         update.spark,
@@ -68,99 +71,71 @@ def build_star(update: Update, staging: DataFrame, calendar: Calendar = DEFAULT_
     )
 
 
-def load_star_tables(
-    update: Update,
-    staging: DataFrame,
-    fact_staging: DataFrame,
-    calendar: Calendar = DEFAULT_CALENDAR,
-) -> None:
-    """Write the dimensions of ``staging`` and the fact of ``fact_staging``, a part or all of it."""
-    spark = update.spark
-    update.create_missing(*LOADED_TABLES)
-    update.note("fact_orders", batches=[], staging_paths=[])
-
-    def load_members(table: Table) -> None:
-        update.replace(table.name, dimensions.first_rows(staging, table, table.schema.names))
-
-    def load_fact(regions: DataFrame, modes: DataFrame) -> None:
-        # Sorted by date, a file lets a date slice skip most of its pages.
-        fact = fact_orders(fact_staging, regions, modes, calendar)
-        update.replace("fact_orders", fact.sortWithinPartitions("order_date_key"))
-
-    def load_names_and_fact() -> None:
-        regions, modes, _ = run_together(
-            spark,
-            lambda: dimensions.surrogate_keys(staging, DIM_REGION),
-            lambda: dimensions.surrogate_keys(staging, DIM_SHIPPING),
-            lambda: update.replace("name_spellings", first_spellings(staging, NAME_COLUMNS)),
-        )
-        run_together(
-            spark,
-            partial(load_fact, regions, modes),
-            partial(_store_named, update, DIM_REGION, regions),
-            partial(_store_named, update, DIM_SHIPPING, modes),
-        )
-
-    run_together(
-        spark,
-        load_names_and_fact,
-        partial(load_calendar, update, calendar),
-        partial(load_members, DIM_CUSTOMER),
-        partial(load_members, DIM_PRODUCT),
-    )
-
-
 def merge_batch(update: Update, batch: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> None:
     """Merge staged rows into the star, in any order and any number of times.
 
     A row that outranks a stored one replaces it, be it a line, a customer, a product or a
-    spelling. Surrogate keys never change. ``calendar`` applies only if the star has none yet.
+    spelling. ``calendar`` applies only if the star has none yet.
     """
-    spark = update.spark
+    merge_dimensions(update, batch, calendar)
+    _merge_lines(update, batch)
+
+
+def merge_dimensions(
+    update: Update, batch: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+) -> None:
+    """Make the five dimensions cover a batch of staged rows. Surrogate keys never change."""
     update.create_missing(*LOADED_TABLES)
-    if "bounds" not in update.notes("dim_date"):
-        load_calendar(update, calendar)
-    calendar = stored_calendar(update)
 
-    def merge_members(table: Table) -> None:
-        key = table.rules.primary_key
-        merge(update, table.name, dimensions.member_rows(batch, key), [key], dimensions.member_rank())
+    def extended_keys(table: Table) -> DataFrame:
+        known = update.read(table.name) if update.relative_paths(table.name) else None
+        return dimensions.surrogate_keys(batch, table, known)
 
     def merge_spellings() -> None:
         spellings = first_spellings(batch, NAME_COLUMNS)
-        merge(update, "name_spellings", spellings, SPELLING_KEY, F.col("row_id"))
+        upsert(update, "name_spellings", spellings, SPELLING_KEY, F.col("row_id"))
 
-    def extended_keys(table: Table) -> DataFrame:
-        return dimensions.surrogate_keys(batch, table, known=update.read(table.name))
-
-    def merge_lines(regions: DataFrame, modes: DataFrame) -> None:
-        rows = fact_rows(batch, regions, modes, calendar)
-        lines = merge(update, "fact_orders", rows, LINE_KEY, F.col("row_id"))
-        rejected = rejected_rows(batch, calendar, lines.met.withColumnRenamed("rank", "row_id"))
-        merge(update, "rejected_rows", rejected, ["row_id"], F.col("row_id"))
-
-    def merge_names_and_lines() -> None:
-        regions, modes, _ = run_together(
-            spark,
-            partial(extended_keys, DIM_REGION),
-            partial(extended_keys, DIM_SHIPPING),
-            merge_spellings,
-        )
-        run_together(
-            spark,
-            partial(merge_lines, regions, modes),
-            partial(_store_named, update, DIM_REGION, regions),
-            partial(_store_named, update, DIM_SHIPPING, modes),
-        )
+    def merge_members(table: Table) -> None:
+        key = table.rules.primary_key
+        rows = dimensions.member_rows(batch, key)
+        upsert(update, table.name, rows, [key], dimensions.member_rank())
 
-    run_together(
-        spark,
-        merge_names_and_lines,
+    def ensure_calendar() -> None:
+        if not update.notes("dim_date").get("bounds"):
+            load_calendar(update, calendar)
+
+    def store_named(table: Table, members: DataFrame) -> None:
+        names = dimensions.natural_key(table)
+        update.replace(table.name, spelled(members, update.read("name_spellings"), names))
+
+    regions, modes, *_ = run_together(
+        update.spark,
+        partial(extended_keys, DIM_REGION),
+        partial(extended_keys, DIM_SHIPPING),
+        merge_spellings,
         partial(merge_members, DIM_CUSTOMER),
         partial(merge_members, DIM_PRODUCT),
+        ensure_calendar,
+    )
+    run_together(
+        update.spark,
+        partial(store_named, DIM_REGION, regions),
+        partial(store_named, DIM_SHIPPING, modes),
     )
 
 
+def _merge_lines(update: Update, batch: DataFrame) -> None:
+    """Merge a batch's lines into the fact. Its other rows, and displaced lines, are quarantined."""
+    calendar, earlier = stored_calendar(update), update.read("fact_orders").select("row_id")
+    rows = fact_rows(batch, update.read("dim_region"), update.read("dim_shipping"), calendar)
+    lines = merge(update, "fact_orders", rows, LINE_KEY, F.col("row_id"))
+
+    loaded = lines.added.select("row_id").union(narrowed_to(earlier, batch, ["row_id"]))
+    displaced = lines.removed.select("row_id", *LINE_KEY, F.lit(REPEATED_ID).alias("reason"))
+    rejected = rejected_rows(batch, calendar, loaded).unionByName(displaced, True)
+    upsert(update, "rejected_rows", rejected, ["row_id"], F.col("row_id"))
+
+
 def incremental_star_load(
     warehouse: Warehouse,
     batches: Iterable[tuple[str, DataFrame]],
@@ -185,7 +160,7 @@ def catch_up(update: Update, calendar: Calendar = DEFAULT_CALENDAR, rebuild: boo
     """
     staged = update.relative_paths("staging")
     merged = set(update.notes("fact_orders").get("staging_paths", []))
-    if rebuild or "bounds" not in update.notes("dim_date"):
+    if rebuild or not update.notes("dim_date").get("bounds"):
         build_star(update, update.read("staging"), calendar)
     elif appended := [path for path in staged if path not in merged]:
         merge_batch(update, update.read("staging", appended))

@@ -85,8 +85,8 @@ def _write_checked(
 def compact_table(update: Update, name: str) -> None:
     """Rewrite the many small files that appends and streams leave behind as few large ones."""
     rows, key = update.read(name), update.rules(name).primary_key
-    if key:
-        update.replace(name, rows.repartitionByRange(key).sortWithinPartitions(key))
+    if order := update.sort_by(name) + ([key] if key else []):
+        update.replace(name, rows.repartitionByRange(*order).sortWithinPartitions(*order))
     else:
         update.replace(name, rows.hint("rebalance"))
 

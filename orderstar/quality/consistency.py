@@ -63,7 +63,9 @@ def dimension_conflicts(staging: DataFrame) -> DataFrame:
     return customers.unionByName(products)
 
 
-def _conflicts(staging: DataFrame, dimension: str, key: str, attributes: Sequence[str]) -> DataFrame:
+def _conflicts(
+    staging: DataFrame, dimension: str, key: str, attributes: Sequence[str]
+) -> DataFrame:
     # Rows are reduced to each member's few versions before these are split by attribute.
     versions = (
         member_rows(staging, key)

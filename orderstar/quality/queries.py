@@ -58,7 +58,9 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.check_not_null(read_staging(spark, folder), REQUIRED_COLUMNS)
 
 
-def check_foreign_keys(spark: SparkSession, folder: str, refreshed: str = LAST_REFRESH) -> DataFrame:
+def check_foreign_keys(
+    spark: SparkSession, folder: str, refreshed: str = LAST_REFRESH
+) -> DataFrame:
     """Staged rows that dimensions last built at the time ``refreshed`` could not take."""
     staging = read_staging(spark, folder)
     members = dict.fromkeys(constraints.MEMBER_COLUMNS, staging.where(loaded_before(refreshed)))

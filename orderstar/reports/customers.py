@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions import measures as m
 from orderstar.functions.text import customer_name
+from orderstar.operators.joins import join_few
 from orderstar.operators.numbering import numbered, tile
 from orderstar.sources.scratch import checkpoint
 from orderstar.star.model import Star
@@ -24,9 +25,9 @@ def top_customers(star: Star, n: int = 20) -> DataFrame:
         .limit(n)
         .withColumn("sales_rank", F.rank().over(Window.orderBy(F.desc("total_sales"))))
     )
+    customers = star.customers("customer_fname", "customer_lname", "customer_segment")
     return (
-        star.customers("customer_fname", "customer_lname", "customer_segment")
-        .join(top, "customer_id")
+        join_few(customers, top, "customer_id")
         .select(
             "customer_id",
             customer_name(),

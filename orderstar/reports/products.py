@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions import measures as m
+from orderstar.operators.joins import join_few
 from orderstar.operators.numbering import numbered, running_totals, tile
 from orderstar.operators.spellings import with_match_keys
 from orderstar.star.model import Star
@@ -12,7 +13,7 @@ CATEGORY = ["category_name", "department_name"]
 
 
 def top_products(star: Star, n: int = 20) -> DataFrame:
-    """The ``n`` products with the highest sales, numbered without ties; the lowest id goes first."""
+    """The ``n`` products with the highest sales, numbered without ties, lowest id first."""
     lines = star.lines("product_card_id", "sales", "order_item_quantity")
     best_first = [F.desc("total_sales"), "product_card_id"]
     top = (
@@ -23,7 +24,7 @@ def top_products(star: Star, n: int = 20) -> DataFrame:
         .withColumn("sales_row_num", F.row_number().over(Window.orderBy(*best_first)))
     )
     products = star.products("product_name", "category_name")
-    return products.join(top, "product_card_id").orderBy("sales_row_num").limit(n)
+    return join_few(products, top, "product_card_id").orderBy("sales_row_num").limit(n)
 
 
 def product_performance(star: Star) -> DataFrame:
@@ -66,7 +67,9 @@ def velocity_segments(star: Star) -> DataFrame:
     ranked, product_count = numbered(units, [F.desc("total_units_sold"), "product_card_id"])
     quartile = F.col("velocity_quartile")
     segment = (
-        F.when(quartile == 1, "Fast-moving").when(quartile == 4, "Slow-moving").otherwise("Moderate")
+        F.when(quartile == 1, "Fast-moving")
+        .when(quartile == 4, "Slow-moving")
+        .otherwise("Moderate")
     )
     return (
         ranked.withColumn("velocity_quartile", tile(F.col("position"), product_count))

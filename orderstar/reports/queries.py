@@ -226,8 +226,9 @@ def reorder_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Store order and customer sketches per month and market, and roll them up."""
+    sketches = estimates.distinct_sketches(StagedStar.read(spark, folder))
     with Warehouse.scratch(spark).update() as update:
-        update.store("distinct_sketches", estimates.distinct_sketches(StagedStar.read(spark, folder)))
+        update.store("distinct_sketches", sketches)
     return estimates.approx_distinct_rollup(update.read("distinct_sketches"))
 
 

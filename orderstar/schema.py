@@ -178,9 +178,12 @@ class Rules:
 
 @dataclass(frozen=True)
 class Table:
+    """Each file of a table is sorted by ``sort_by``, so filters on it skip most of the file."""
+
     name: str
     schema: T.StructType
     rules: Rules = field(default_factory=Rules)
+    sort_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -276,6 +279,7 @@ FACT_ORDERS = Table(
             ForeignKey("shipping", "shipping_mode_key", "dim_shipping"),
         ),
     ),
+    sort_by=("order_date_key",),
 )
 
 STAR_TABLES = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_REGION, DIM_SHIPPING, FACT_ORDERS)

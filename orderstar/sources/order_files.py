@@ -27,8 +27,11 @@ from orderstar.schema import (
 
 ENCODING = "ISO-8859-1"
 NULL_MARKER = r"\N"
+# Lies outside Latin-1, so no field can hold it.
+SEPARATOR = "\N{SYMBOL FOR UNIT SEPARATOR}"
 # Possessive repeats keep matching linear on long or broken lines.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+LAYOUT = rf"\A(?:{FIELD},){{{len(SOURCE_COLUMNS) - 1}}}{FIELD}\z"
 INTEGER = r"\A-?[0-9]++\z"
 DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 # Any number of this many digits fits the integer type.
@@ -43,7 +46,7 @@ def is_line_table(path: str) -> bool:
 
 
 def read_order_lines(spark: SparkSession, path: str, first_id: int = 1) -> DataFrame:
-    """``line_id, file_name, line_no, raw_line`` for every line of an order file or a folder of them.
+    """``line_id, file_name, line_no, raw_line`` for each line of an order file or a folder.
 
     Lines are numbered from ``first_id``, by file and position. A path that ends in ``.parquet``
     is a table of such lines, and keeps its own ids.
@@ -104,7 +107,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     field_problems = ", ".join(_problem(name) for name in SOURCE_COLUMNS)
     problems = f"""CASE
         WHEN _skipped OR _text RLIKE r'{_plainly_valid_line()}' THEN ''
-        WHEN size(fields) = {len(SOURCE_COLUMNS)}
+        WHEN _text RLIKE r'{LAYOUT}'
             THEN transform(array(fields), fields -> concat_ws(',', {field_problems}))[0]
         ELSE '*:bad_layout' END"""
     return (
@@ -137,27 +140,26 @@ def _line_text() -> Column:
 
 
 def _fields() -> Column:
-    """The unquoted fields of ``_text``; null if its quoting is broken."""
-    text = F.col("_text")
+    """The unquoted fields of ``_text``; meaningless if its quoting is broken.
 
-    def unquoted(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
-
-    terminated = F.concat(text, F.lit(","))
-    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({FIELD}),"), 1)
-    return F.when(~text.contains('"'), F.split(text, ",")).when(
-        terminated.rlike(rf"\A(?:{FIELD},)*+\z"), F.transform(quoted_fields, unquoted)
-    )
+    Cut at its quotes, a line alternates between pieces outside and inside quoted fields. Only the
+    commas outside separate fields, and an empty piece between two inside is a doubled quote.
+    """
+    unquoted_piece = f"""CASE
+        WHEN index % 2 = 1 THEN piece
+        WHEN index > 0 AND piece = '' THEN '"'
+        ELSE replace(piece, ',', '{SEPARATOR}') END"""
+    # The added comma keeps a line's last closing quote from being followed by an empty piece.
+    pieces = f"""transform(split(_text || ',', '"'), (piece, index) -> {unquoted_piece})"""
+    quoted_fields = f"split(concat_ws('', {pieces}), '{SEPARATOR}')"
+    return F.expr(f"""if(contains(_text, '"'), {quoted_fields}, split(_text, ','))""")
 
 
 def _plainly_valid_line() -> str:
     """A pattern for lines whose fields fit by their length alone, which is nearly all lines.
 
     One match spares such a line the 53 separate checks. A line that doesn't match may still be
-    valid, for example with leading zeros or surplus decimal places.
+    valid, for example with leading zeros or a quoted number.
     """
     patterns = []
     for name, kind in SOURCE_TYPES.items():
@@ -166,7 +168,9 @@ def _plainly_valid_line() -> str:
             patterns.append(f'(?:[^",]{up_to_limit}|"(?:[^"]|""){up_to_limit}")')
             continue
         if isinstance(kind, DecimalType):
-            digits = rf"\d{{1,{kind.precision - kind.scale}}}+(?:\.\d{{1,{kind.scale}}}+)?+"
+            whole_digits = kind.precision - kind.scale
+            # Only after nothing but nines can rounding carry a number out of its range.
+            digits = rf"(?!{'9' * whole_digits})\d{{1,{whole_digits}}}+(?:\.\d++)?+"
         else:
             digits = rf"\d{{1,{SAFE_DIGITS[kind]}}}+"
         patterns.append(f"(?:-?{digits}|{re.escape(NULL_MARKER)})?+")

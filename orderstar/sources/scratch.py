@@ -5,8 +5,6 @@ deleted; give the folder an expiry policy.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +40,3 @@ def stored_copy(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the jobs of one block. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

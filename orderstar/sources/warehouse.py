@@ -10,15 +10,19 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderstar.schema import Rules, Table
 from orderstar.sources.commits import CommitFolder
 from orderstar.sources.scratch import new_folder
 
+NO_TABLE = "none"
+
 
 class SchemaMismatch(ValueError):
     """Rows don't have the columns or types of the table that they are meant for."""
@@ -46,6 +50,9 @@ class Snapshot:
     def rules(self, name: str) -> Rules:
         return Rules.from_json(self._entry(name)["rules"])
 
+    def sort_by(self, name: str) -> list[str]:
+        return list(self._entry(name)["sort_by"])
+
     def relative_paths(self, name: str) -> list[str]:
         """The Parquet folders and files below the root that hold a table; one per append."""
         return list(self._entry(name)["paths"])
@@ -73,6 +80,7 @@ class Update(Snapshot):
         self.tables[table.name] = {
             "schema": table.schema.toNullable().jsonValue(),
             "rules": asdict(table.rules),
+            "sort_by": list(table.sort_by),
             "paths": [],
             "notes": {},
         }
@@ -82,6 +90,10 @@ class Update(Snapshot):
             if table.name not in self.tables:
                 self.create(table)
 
+    def truncate(self, name: str) -> None:
+        """Empty a table, keeping its schema and rules."""
+        self._set_paths(name, [])
+
     def store(self, name: str, rows: DataFrame) -> None:
         """Create a table from a query's result, in place of any table of that name."""
         self.create(Table(name, rows.schema))
@@ -89,35 +101,50 @@ class Update(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table's content, keeping its schema and rules."""
-        self._set_paths(name, [self._write(name, rows)])
+        self._set_paths(name, [self.write(name, rows)])
 
-    def append(self, name: str, rows: DataFrame, skip_empty: bool = False) -> DataFrame:
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
-        path = self._write(name, rows)
-        written = self.read(name, [path])
-        if not (skip_empty and written.isEmpty()):
-            self._set_paths(name, [*self.relative_paths(name), path])
-        return written
-
-    def replace_files(self, name: str, file_names: Collection[str], rows: DataFrame) -> None:
-        """Put rows in the place of some of a table's files, leaving the others as they are."""
-        replaced = set(file_names)
-        files = _data_files(self.read(name))
-        self._set_paths(name, [f"{folder}/{file}" for folder, file in files if file not in replaced])
-        self.append(name, rows, skip_empty=True)
-
-    def append_routed(self, rows: DataFrame, table_name: Column) -> None:
+        path = self.write(name, rows)
+        self.attach(name, path)
+        return self.read(name, [path])
+
+    def write(self, name: str, rows: DataFrame, *extra_columns: str) -> str:
+        """Write rows for a table to a new path. They become part of it only through ``attach``."""
+        self._check_types(name, rows)
+        path = self.new_path(name)
+        rows = rows.selectExpr(*self.schema(name).names, *extra_columns)
+        if order := self.sort_by(name):
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.parquet(f"{self.root}/{path}")
+        return path
+
+    def attach(self, name: str, path: str) -> None:
+        self._set_paths(name, [*self.relative_paths(name), path])
+
+    def detach(self, name: str, file_names: Collection[str]) -> None:
+        """Take files out of a table. The other files of their folders are then listed singly."""
+        files, dropped = _data_files(self.read(name)), set(file_names)
+        folders = {folder for folder, file in files if file in dropped}
+        whole = [path for path in self.relative_paths(name) if _folder_of(path) not in folders]
+        rest = [f"{folder}/{file}" for folder, file in files if folder in folders]
+        self._set_paths(name, whole + [path for path in rest if basename(path) not in dropped])
+
+    def append_routed(self, rows: DataFrame, table_name: Column) -> DataFrame:
         """Append each row to the table that ``table_name`` gives it, computing the rows once.
 
-        ``rows`` has the columns of all those tables; each table reads only its own.
+        ``rows`` has the columns of all those tables; each table reads only its own. Returns all
+        rows as stored, also those whose table is null.
         """
         folder = f"{self.root}/load-{uuid4().hex}"
-        rows.withColumn("table", table_name).write.partitionBy("table").parquet(folder)
-        written = self.spark.read.schema(rows.schema).parquet(folder)
+        routed = rows.withColumn("table", F.coalesce(table_name, F.lit(NO_TABLE)))
+        routed.write.partitionBy("table").parquet(folder)
+        written = self.spark.read.schema(routed.schema).parquet(folder)
         for path in sorted({path for path, _ in _data_files(written)}):
-            name = path.partition("table=")[2]
-            self._check_types(name, rows)
-            self._set_paths(name, [*self.relative_paths(name), path])
+            if (name := path.partition("table=")[2]) != NO_TABLE:
+                self._check_types(name, rows)
+                self.attach(name, path)
+        return written.drop("table")
 
     def note(self, name: str, **notes) -> None:
         """Record JSON values about a table. They are published together with its content."""
@@ -138,12 +165,6 @@ class Update(Snapshot):
         """An unused path below the root, for the next version of a table or a model."""
         return f"{name}/{uuid4().hex}"
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        self._check_types(name, rows)
-        path = self.new_path(name)
-        rows.selectExpr(*self.schema(name).names).write.parquet(f"{self.root}/{path}")
-        return path
-
     def _check_types(self, name: str, rows: DataFrame) -> None:
         given = {column.name: column.dataType for column in rows.schema.toNullable()}
         wrong = [c.simpleString() for c in self.schema(name) if given.get(c.name) != c.dataType]
@@ -198,6 +219,10 @@ def _combine(before: dict, after: dict, latest: dict) -> dict:
     return untouched | {name: value for name, value in after.items() if name in changed}
 
 
+def _folder_of(path: str) -> str:
+    return "/".join(path.split("/")[:2])
+
+
 def _data_files(table: DataFrame) -> list[tuple[str, str]]:
     """Folder and name of each file. Data folders lie two levels below the root."""
     parts = [uri.rsplit("/", 3) for uri in sorted(table.inputFiles())]

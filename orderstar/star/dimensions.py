@@ -10,10 +10,8 @@ from orderstar.operators.dedup import first_per_key
 from orderstar.operators.numbering import numbered
 from orderstar.operators.spellings import first_spellings, spelled, with_match_keys
 from orderstar.schema import (
+    COLUMN_TYPES,
     CUSTOMER_ATTRIBUTES,
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_PRODUCT,
     DIM_REGION,
     DIM_SHIPPING,
     PRODUCT_ATTRIBUTES,
@@ -50,14 +48,13 @@ def dim_date(spine: DataFrame) -> DataFrame:
         "weekday_name": F.get(F.lit(WEEKDAY_NAMES), F.weekday(day)),
         "is_weekend": F.weekday(day) >= 5,
     }
-    return spine.select(
-        *[attributes[field.name].cast(field.dataType).alias(field.name) for field in DIM_DATE.schema]
-    )
+    typed = [column.cast(COLUMN_TYPES[name]).alias(name) for name, column in attributes.items()]
+    return spine.select(*typed)
 
 
 def member_rows(staging: DataFrame, key: str) -> DataFrame:
     """The staged rows that describe a customer, or a product, ready for ``member_rank``."""
-    return staging.where(f"{key} IS NOT NULL").withColumn("first_item_id", F.col("order_item_id"))
+    return staging.where(f"{key} IS NOT NULL").selectExpr("*", "order_item_id AS first_item_id")
 
 
 def member_rank() -> Column:
@@ -67,18 +64,16 @@ def member_rank() -> Column:
 
 def dim_customer(staging: DataFrame, columns: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
     """One row per customer, copied unchanged from its first row. No history is kept."""
-    return first_rows(staging, DIM_CUSTOMER, ["customer_id", *columns])
+    return _first_rows(staging, "customer_id", columns)
 
 
 def dim_product(staging: DataFrame, columns: Sequence[str] = PRODUCT_ATTRIBUTES) -> DataFrame:
     """One row per product, copied unchanged from its first row. No history is kept."""
-    return first_rows(staging, DIM_PRODUCT, ["product_card_id", *columns])
+    return _first_rows(staging, "product_card_id", columns)
 
 
-def first_rows(staging: DataFrame, dimension: Table, columns: Sequence[str]) -> DataFrame:
-    """The given columns of the customer or the product dimension."""
-    key = dimension.rules.primary_key
-    return first_per_key(member_rows(staging, key), [key], member_rank(), columns)
+def _first_rows(staging: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    return first_per_key(member_rows(staging, key), [key], member_rank(), [key, *columns])
 
 
 def natural_key(dimension: Table) -> list[str]:
@@ -104,14 +99,16 @@ def surrogate_keys(
     """
     key, names = dimension.rules.primary_key, natural_key(dimension)
     members = distinct_members(staging, dimension)
-    last_key = 0
     if known is not None:
         known = with_match_keys(known, names)
         members = members.subtract(known.select(*names))
-        last_key = known.agg(F.max(key)).first()[0] or 0
-    new, _ = numbered(members, names)
-    new = new.select((F.col("position") + last_key).cast("int").alias(key), *names)
-    return new if known is None else known.unionByName(new)
+    new, new_count = numbered(members, names)
+    if known is None:
+        return new.selectExpr(f"int(position) AS {key}", *names)
+    if not new_count:
+        return known
+    last_key = known.agg(F.max(key)).first()[0] or 0
+    return known.unionByName(new.selectExpr(f"int({last_key} + position) AS {key}", *names))
 
 
 def dim_region(staging: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import Calendar, date_key, parse_day
 from orderstar.operators.dedup import first_per_key
-from orderstar.operators.joins import lookup, measured
-from orderstar.schema import GEOGRAPHY, IDS, REJECTED_ROWS, REQUIRED_COLUMNS
+from orderstar.schema import GEOGRAPHY, IDS, REQUIRED_COLUMNS, SHAREABLE_COLUMNS
 
 LINE_KEY = ("order_item_id",)
+REPEATED_ID = "repeated_id"
 
 
 def with_dates(staging: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def within(calendar: Calendar) -> Column:
 
 def usable_rows(staging: DataFrame, calendar: Calendar) -> DataFrame:
     """The usable rows, repeats included, with their dates and delivery measures."""
-    complete = staging.where(~any_null(REQUIRED_COLUMNS))
+    complete = staging.where(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
     return with_delivery_measures(with_dates(complete).where(within(calendar)))
 
 
@@ -72,42 +72,37 @@ def order_lines(staging: DataFrame, calendar: Calendar, columns: Sequence[str])
 
 
 def rejected_rows(
-    staging: DataFrame, calendar: Calendar, loaded: DataFrame | None = None
+    staging: DataFrame, calendar: Calendar, lines: DataFrame | None = None
 ) -> DataFrame:
     """Every distinct staged row that isn't a line, with the first ``reason`` that applies.
 
     Unusable rows are kept whole, so that they can be repaired. A usable row that only came too
     late has nothing to repair and keeps just its ``row_id`` and ``order_item_id``: telling those
     rows from the lines takes a join, which would otherwise shuffle staging at its full width.
+    That join is on distinct ``row_id`` values, so no line id can make it skewed.
 
-    When ``staging`` is only a batch, ``loaded`` gives these two columns of the stored lines that
-    its rows compete with. Those that lose are among the result.
+    ``lines`` has the ``row_id`` of the loaded lines, if they are stored already.
     """
-    arrivals = usable_rows(staging, calendar).select("order_item_id", "row_id")
-    if loaded is not None:
-        arrivals = arrivals.unionByName(loaded)
-    repeats = _later_arrivals(arrivals, like=staging).withColumn("reason", F.lit("repeated_id"))
-    return _unusable_rows(staging, calendar).unionByName(repeats, allowMissingColumns=True)
+    lines = order_lines(staging, calendar, ["row_id"]) if lines is None else lines
+    details = [name for name in SHAREABLE_COLUMNS if name not in ("row_id", *LINE_KEY)]
+    judged = (
+        with_dates(staging)
+        .withColumn("fault", _fault(calendar))
+        .withColumn("details", F.expr(f"if(fault IS NULL, NULL, struct({', '.join(details)}))"))
+    )
+    return (
+        first_per_key(judged, ["row_id"], "row_id", ["row_id", *LINE_KEY, "details", "fault"])
+        .join(lines.hint("merge"), "row_id", "left_anti")
+        .selectExpr("row_id", *LINE_KEY, "details.*", f"ifnull(fault, '{REPEATED_ID}') AS reason")
+    )
 
 
-def _unusable_rows(staging: DataFrame, calendar: Calendar) -> DataFrame:
-    reason = (
+def _fault(calendar: Calendar) -> Column:
+    """Why a row isn't usable; null if it is."""
+    return (
         F.when(any_null(IDS), "missing_id")
         .when(any_null(["shipping_mode"]), "missing_mode")
         .when(any_null(GEOGRAPHY), "missing_geography")
         .when(any_null(["order_day", "ship_day"]), "bad_date")
         .when(~within(calendar), "outside_calendar")
     )
-    unusable = with_dates(staging).withColumn("reason", reason).where("reason IS NOT NULL")
-    return unusable.selectExpr(*REJECTED_ROWS.schema.names).distinct()
-
-
-def _later_arrivals(arrivals: DataFrame, like: DataFrame) -> DataFrame:
-    contested = (
-        arrivals.groupBy("order_item_id")
-        .agg(F.min("row_id").alias("first_row"), F.max("row_id").alias("last_row"))
-        .where("first_row < last_row")
-        .drop("last_row")
-    )
-    rivals = lookup(arrivals, measured(contested), LINE_KEY, "inner", like)
-    return rivals.where("row_id > first_row").drop("first_row").distinct()

@@ -18,8 +18,8 @@ from orderstar.schema import (
     Table,
     schema_of,
 )
-from orderstar.sources.order_files import number_lines, parse_lines
-from orderstar.sources.scratch import cached, stored_copy
+from orderstar.sources.order_files import number_lines
+from orderstar.sources.scratch import stored_copy
 from orderstar.sources.warehouse import Snapshot, Update, Warehouse
 from orderstar.streaming.sink import write_stream
 
@@ -45,9 +45,8 @@ def stream_file_ingest(
         outcome = F.col("outcome")
         counts = [F.count_if(outcome == value).alias(name) for name, value in LINE_COUNTS.items()]
         sales = F.sum(F.when(outcome == "accepted", F.col("sales"))).alias("accepted_sales")
-        with cached(parse_lines(batch)) as parsed:
-            stage_lines(update, parsed)
-            update.append(INGEST_LOG.name, parsed.groupBy("file_name").agg(*counts, sales))
+        parsed = stage_lines(update, batch)
+        update.append(INGEST_LOG.name, parsed.groupBy("file_name").agg(*counts, sales))
 
     return write_stream(lines, warehouse, [STAGING, MALFORMED_LINES, INGEST_LOG], ingest, interval)
 

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from orderstar.functions.measures import or_zero, percentage
+from orderstar.operators.joins import narrowed_to
 from orderstar.operators.spellings import SPELLING_KEY, first_spellings, spelled, with_match_keys
-from orderstar.plans.merge import join_batch, merge
+from orderstar.plans.merge import merge, upsert
 from orderstar.schema import (
     BIGINT,
     DATE,
@@ -26,7 +27,6 @@ from orderstar.schema import (
     schema_of,
 )
 from orderstar.session import run_together
-from orderstar.sources.scratch import stored_copy
 from orderstar.sources.warehouse import Snapshot, Update, Warehouse
 from orderstar.star.lines import LINE_KEY, usable_rows
 from orderstar.streaming.sink import write_stream
@@ -90,7 +90,8 @@ def stream_daily_kpis(
     def count_batch(update: Update, batch: DataFrame) -> None:
         counted = update.read(DAILY_KPI_LINES.name)
         changes = _line_changes(update, DAILY_KPI_LINES, usable_rows(batch, calendar))
-        totals = _added_up(update.read(DAILY_KPIS.name), _order_changes(changes, counted), ["order_day"])
+        stored = update.read(DAILY_KPIS.name)
+        totals = _added_up(stored, _order_changes(changes, counted), ["order_day"])
         sums = {name: F.when(F.col(count) > 0, F.col(name)) for name, count in VALUE_COUNTS.items()}
         update.replace(DAILY_KPIS.name, totals.withColumns(sums))
 
@@ -113,8 +114,8 @@ def _order_changes(changes: DataFrame, counted: DataFrame) -> DataFrame:
     for total, column in DAILY_SUMS.items():
         amounts.append(F.sum(sign * F.col(column)).alias(total))
         amounts.append(F.sum(F.when(F.isnotnull(column), sign)).alias(VALUE_COUNTS[total]))
-    orders = stored_copy(changes.groupBy(*key).agg(*amounts))
-    earlier = join_batch(counted.select(*key), orders.select(*key), key).groupBy(*key).count()
+    orders = changes.groupBy(*key).agg(*amounts)
+    earlier = narrowed_to(counted.select(*key), changes, key).groupBy(*key).count()
     before = or_zero("count")
     entered = (before + F.col("line_count") > 0).cast("long") - (before > 0).cast("long")
     counted_orders = orders.join(earlier, key, "left").withColumn("order_count", entered)
@@ -141,14 +142,15 @@ def stream_late_delivery_windows(
             .drop("ship_day")
         )
         stored = update.read(LATE_WINDOWS.name)
-        update.replace(LATE_WINDOWS.name, _added_up(stored, changes, ["shipping_mode", "window_start"]))
+        totals = _added_up(stored, changes, ["shipping_mode", "window_start"])
+        update.replace(LATE_WINDOWS.name, totals)
 
     def count_batch(update: Update, batch: DataFrame) -> None:
         modes = first_spellings(batch, ["shipping_mode"])
         run_together(
             update.spark,
             lambda: count_lines(update, batch),
-            lambda: merge(update, LATE_WINDOW_MODES.name, modes, SPELLING_KEY, F.col("row_id")),
+            lambda: upsert(update, LATE_WINDOW_MODES.name, modes, SPELLING_KEY, F.col("row_id")),
         )
 
     tables = [LATE_WINDOWS, LATE_WINDOW_LINES, LATE_WINDOW_MODES]

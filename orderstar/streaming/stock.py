@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderstar.operators.joins import lookup
-from orderstar.plans.merge import merge
+from orderstar.plans.merge import upsert
 from orderstar.reports.inventory import (
     LOW_STOCK_UNITS,
     SHELF,
@@ -25,10 +25,10 @@ def stream_inventory_status(
 ) -> StreamingQuery:
     """Keep every shelf's standing count. An older count that arrives late changes nothing."""
 
-    def upsert(update: Update, counts: DataFrame) -> None:
-        merge(update, CURRENT_STOCK.name, counts, SHELF, count_rank())
+    def keep_latest(update: Update, counts: DataFrame) -> None:
+        upsert(update, CURRENT_STOCK.name, counts, SHELF, count_rank())
 
-    return write_stream(valid_counts(snapshots), warehouse, [CURRENT_STOCK], upsert, interval)
+    return write_stream(valid_counts(snapshots), warehouse, [CURRENT_STOCK], keep_latest, interval)
 
 
 def live_stock(snapshot: Snapshot, low: int = LOW_STOCK_UNITS) -> DataFrame:

@@ -1,7 +1,8 @@
 """Building small inputs, and comparing results. All names and values are made up for the tests."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -204,6 +205,18 @@ def assert_matches_sql(
     assert_same_rows(arrange(rows_of(result)), arrange(rows))
 
 
+def side_by_side(request, work: Callable[[str], object]) -> dict[str, Future]:
+    """The outcome of ``work`` for the ``name`` of each selected test that uses the calling fixture.
+
+    A query on a few rows keeps about one core busy, so running several at once saves most of the
+    time. Each test still fails on its own, when it asks for its result.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

@@ -5,7 +5,7 @@ import pytest
 from orderstar import plain_sql
 from orderstar.catalog import QUERIES
 from tests.odd_inputs import odd_tables
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings, write_inputs
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings, side_by_side, write_inputs
 
 STATEMENTS = plain_sql.statements()
 ORDERED = {
@@ -26,32 +26,41 @@ ORDERED = {
 each_query = pytest.mark.parametrize("name", STATEMENTS)
 
 
-def check(spark, name, folder):
-    result = QUERIES[name](spark, str(folder))
-    assert_matches_sql(result, folder, STATEMENTS[name], ordered=name in ORDERED)
+def compare_all(request, spark, folder):
+    def compare(name):
+        result = QUERIES[name](spark, str(folder))
+        assert_matches_sql(result, folder, STATEMENTS[name], ordered=name in ORDERED)
+
+    return side_by_side(request, compare)
+
+
+@pytest.fixture(scope="module")
+def on_samples(request, spark, data_dir):
+    return compare_all(request, spark, data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="module")
-def odd_folder(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+def on_odd_rows(request, spark, tmp_path_factory):
+    folder = write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Sao_Paulo"}):
+        return compare_all(request, spark, folder)
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def on_nothing(request, spark, tmp_path_factory):
+    return compare_all(request, spark, write_inputs(tmp_path_factory.mktemp("empty")))
 
 
 @each_query
-def test_on_the_sample_tables(spark, data_dir, name):
-    check(spark, name, data_dir / "sf0.01")
+def test_on_the_sample_tables(on_samples, name):
+    on_samples[name].result()
 
 
 @each_query
-def test_on_odd_rows_without_broadcasts_in_another_time_zone(spark, odd_folder, name):
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        check(spark, name, odd_folder)
+def test_on_odd_rows_without_broadcasts_in_another_time_zone(on_odd_rows, name):
+    on_odd_rows[name].result()
 
 
 @each_query
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+def test_on_empty_tables(on_nothing, name):
+    on_nothing[name].result()

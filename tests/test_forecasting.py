@@ -1,7 +1,6 @@
 """Models beat their baselines on held-out months, never see those months, and can be reused."""
 
 import math
-from datetime import date
 
 import numpy as np
 import pytest
@@ -113,7 +112,7 @@ def test_outcomes_after_the_cutoff_have_no_influence(trained, star, name):
         "days_for_shipping_real": F.lit(99),
         "delivery_status": F.lit("Lost"),
     }
-    changed = {key: F.when(is_later, value).otherwise(F.col(key)) for key, value in outcomes.items()}
+    changed = {key: F.when(is_later, new).otherwise(F.col(key)) for key, new in outcomes.items()}
     other = run(name, StagedStar(star.staging.withColumns(changed)))
     before, after = ([row[-2] for row in sorted_rows(s.read(name))] for s in (trained[name], other))
     assert after == pytest.approx(before, rel=1e-5, abs=1e-8)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import Calendar, date_key, day_of_key, key_of, parse_day
-from orderstar.functions.text import match_key, matches_any
+from orderstar.functions.text import match_key, match_key_of, matches_any
 from orderstar.star.dimensions import date_spine, dim_date
 from tests.support import rows_of, settings
 
@@ -32,11 +32,14 @@ def evaluate(spark, expression, texts):
     ],
 )
 def test_names_match_ignoring_case_and_accents_only(spark, one, other, is_same):
-    assert (len(set(evaluate(spark, match_key, [one, other]))) == 1) == is_same
+    keys = evaluate(spark, match_key, [one, other])
+    assert (len(set(keys)) == 1) == is_same
+    assert keys == [match_key_of(one), match_key_of(other)]
 
 
 def test_every_accented_letter_matches_its_bare_letter_composed_or_not(spark):
-    decomposed = {chr(code): unicodedata.normalize("NFD", chr(code)) for code in range(0xC0, 0x2200)}
+    letters = map(chr, range(0xC0, 0x2200))
+    decomposed = {letter: unicodedata.normalize("NFD", letter) for letter in letters}
     accented = {
         letter: parts
         for letter, parts in decomposed.items()
@@ -46,11 +49,12 @@ def test_every_accented_letter_matches_its_bare_letter_composed_or_not(spark):
     assert len(bare) > 700
     assert evaluate(spark, match_key, accented) == bare
     assert evaluate(spark, match_key, accented.values()) == bare
+    assert [match_key_of(letter) for letter in accented] == bare
 
 
 def test_null_matches_nothing(spark):
-    null = F.lit(None).cast("string")
-    assert rows_of(spark.range(1).select(match_key(null), matches_any(null, ""))) == [(None, False)]
+    unnamed = spark.sql("SELECT string(NULL) AS name")
+    assert rows_of(unnamed.select(match_key("name"), matches_any("name", ""))) == [(None, False)]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -75,7 +79,8 @@ def test_date_texts_parse_exactly_when_they_name_a_real_minute(spark, ansi):
 
 def test_other_date_formats_are_invalid(spark):
     texts = ["", "1/5/16 3:07", "1/5/2016", "1/5/2016 3:7", "1/5/2016 3:07:00", "2016-01-05 3:07"]
-    texts += [" 1/5/2016 3:07", "1/5/2016 3:07\n", "1/5/2016  3:07", "001/5/2016 3:07", "１/5/2016 3:07"]
+    texts += [" 1/5/2016 3:07", "1/5/2016 3:07\n", "1/5/2016  3:07"]
+    texts += ["001/5/2016 3:07", "１/5/2016 3:07"]
     assert set(evaluate(spark, parse_day, texts)) == {None}
 
 

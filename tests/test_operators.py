@@ -79,7 +79,9 @@ def test_a_small_aggregate_of_a_large_table_is_broadcast_once_measured(spark):
         assert not fits_broadcast(measured(large))
 
 
-@pytest.mark.parametrize("builtin, hierarchies", [("rollup", ["abc"]), ("cube", ["abc", "bca", "cab"])])
+@pytest.mark.parametrize(
+    "builtin, hierarchies", [("rollup", ["abc"]), ("cube", ["abc", "bca", "cab"])]
+)
 def test_rollup_totals_equal_sparks_own(spark, builtin, hierarchies):
     rows = spark.range(3000).selectExpr(
         "pmod(hash(id, 1), 3) AS a",

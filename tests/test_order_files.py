@@ -25,7 +25,8 @@ def parse_by_hand(raw: bytes) -> tuple[str, list | None]:
     fields = next(csv.reader([text.replace("\r", "↩")])) if is_quoted_well else []
     if len(fields) != len(SOURCE_COLUMNS):
         return "*:bad_layout", None
-    checked = [convert(name, field.replace("↩", "\r")) for name, field in zip(SOURCE_COLUMNS, fields)]
+    fields = [field.replace("↩", "\r") for field in fields]
+    checked = [convert(name, field) for name, field in zip(SOURCE_COLUMNS, fields)]
     problems = [f"{name}:{found}" for name, (found, _) in zip(SOURCE_COLUMNS, checked) if found]
     return ",".join(problems), None if problems else [value for _, value in checked]
 
@@ -87,7 +88,9 @@ def test_lines_keep_their_bytes_and_positions_when_files_are_split_over_tasks(sp
         (tmp_path / name).write_bytes(b"\n".join(lines) + (b"" if name == "b.csv" else b"\n"))
     (tmp_path / "empty.csv").write_bytes(b"")
     expected = [
-        (name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)
+        (name, number, line)
+        for name, lines in files.items()
+        for number, line in enumerate(lines, 1)
     ]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         splits = raw_lines(spark.read, str(tmp_path)).select("file_block_start").distinct()

@@ -11,7 +11,7 @@ from orderstar.plans.star_load import build_star
 from orderstar.reports.sales import monthly_sales
 from orderstar.schema import REQUIRED_COLUMNS
 from orderstar.sources.inputs import read_staging
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, settings, side_by_side
 
 READ_ONLY = [
     name
@@ -20,6 +20,8 @@ READ_ONLY = [
 ]
 # These send one row per calendar month through a single task.
 MONTH_WINDOWS = {"running_sales", "sales_growth"}
+# The step of an ungrouped aggregate before its last shuffle; it merges if a count is distinct.
+ONE_ROW_PER_TASK = r"Aggregate\(keys?=\[\], functions=\[(partial|merge)_"
 
 
 def plan_of(result) -> str:
@@ -36,14 +38,19 @@ def folder(data_dir):
     return str(data_dir / "sf0.001")
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_python_no_cross_join_no_unchecked_broadcast_and_no_funnel(spark, folder, name):
+@pytest.fixture(scope="module")
+def large_plans(request, spark, folder):
     with settings(spark, AS_IF_LARGE):
-        plan = plan_of(QUERIES[name](spark, folder))
+        return side_by_side(request, lambda name: plan_of(QUERIES[name](spark, folder)))
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_no_python_no_cross_join_no_unchecked_broadcast_and_no_funnel(large_plans, name):
+    plan = large_plans[name].result()
     assert not re.search("Python|Pandas|Cartesian|Broadcast", plan)
     if name not in MONTH_WINDOWS:
         for source in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
-            assert re.search(r"Aggregate\(keys?=\[\], functions=\[partial_", source)
+            assert re.search(ONE_ROW_PER_TASK, source)
 
 
 def test_a_report_reads_only_its_own_columns_and_those_that_define_a_line(spark, folder):

@@ -61,9 +61,11 @@ def cheapest_by_trying_everything(demand: dict, stock: dict, price: float, has_s
 
 def test_the_plan_is_as_cheap_as_an_exhaustive_search(spark):
     chance = random.Random(7)
-    products = [(n, chance.choice([0.0, 2.0, 5.0, 30.0]), chance.choice([None, 9])) for n in range(150)]
-    demand = {(n, m): chance.randint(1, 4) for n in range(150) for m in FREIGHT if chance.random() < 0.6}
-    stock = {(n, at): chance.randint(0, 5) for n in range(150) for at in MARKET_OF if chance.random() < 0.5}
+    ids = range(150)
+    products = [(n, chance.choice([0.0, 2.0, 5.0, 30.0]), chance.choice([None, 9])) for n in ids]
+    demand = {(n, m): chance.randint(1, 4) for n in ids for m in FREIGHT if chance.random() < 0.6}
+    shelves = [(n, location) for n in ids for location in MARKET_OF]
+    stock = {shelf: chance.randint(0, 5) for shelf in shelves if chance.random() < 0.5}
     plan = plan_replenishment(
         spark.createDataFrame(
             [(*key, units) for key, units in demand.items()],
@@ -74,7 +76,9 @@ def test_the_plan_is_as_cheap_as_an_exhaustive_search(spark):
             "product_card_id long, location_id long, market string, on_hand int",
         ),
         spark.createDataFrame(MARKET_OF.items(), "location_id long, market string"),
-        spark.createDataFrame(products, "product_card_id long, product_price double, supplier_id long"),
+        spark.createDataFrame(
+            products, "product_card_id long, product_price double, supplier_id long"
+        ),
         spark.createDataFrame(FREIGHT.items(), "market string, freight double"),
         POLICY,
     ).collect()
@@ -88,11 +92,14 @@ def test_the_plan_is_as_cheap_as_an_exhaustive_search(spark):
             price,
             supplier is not None,
         )
-        assert sum(row.cost for row in plan if row.product_card_id == product) == pytest.approx(best)
+        planned = sum(row.cost for row in plan if row.product_card_id == product)
+        assert planned == pytest.approx(best)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-def test_the_plan_for_whole_inputs_accounts_for_all_demand_and_stock(spark, data_dir, tmp_path, tables):
+def test_the_plan_for_whole_inputs_accounts_for_all_demand_and_stock(
+    spark, data_dir, tmp_path, tables
+):
     folder = str(data_dir / "sf0.01")
     if tables != "sample":
         folder = write_inputs(tmp_path, **(odd_tables(seed=8) if tables == "odd" else {}))

@@ -159,7 +159,8 @@ def test_equal_fractions_share_a_cost_rank(spark):
     modes = ["Air", "Air", "Air", "Ground", "Courier", "Sea"]
     star = StagedStar(frame(spark, [staged(n, shipping_mode=mode) for n, mode in enumerate(modes)]))
     freight = spark.sql("VALUES (0, 0.1), (1, 0.1), (2, 0.1), (3, 0.1), (3, 0.1), (4, 0.2)")
-    ranked = logistics.shipping_mode_efficiency(star, freight.toDF("order_item_id", "shipping_cost"))
+    freight = freight.toDF("order_item_id", "shipping_cost")
+    ranked = logistics.shipping_mode_efficiency(star, freight)
     ranks = dict(rows_of(ranked, "shipping_mode", "cost_rank"))
     assert ranks == {"Air": 1, "Ground": 1, "Courier": 3, "Sea": None}
 
@@ -172,7 +173,8 @@ def test_other_statuses_can_count_as_canceled(spark, star):
 
 def test_stock_at_order_date_uses_only_counts_up_to_that_day(spark):
     day = date(2016, 1, 5)
-    star = StagedStar(frame(spark, [staged(1, order_item_quantity=8), staged(2, product_card_id=2)]))
+    rows = [staged(1, order_item_quantity=8), staged(2, product_card_id=2)]
+    star = StagedStar(frame(spark, rows))
     counts = [(1, 1, date(2001, 1, 1), 3), (1, 2, day, 4), (1, 2, day, 9)]
     counts += [(product, 1, day + timedelta(1), 50) for product in (1, 2)]
     stock = inventory.stock_at_order_date(star, frame(spark, counts, "stock_snapshots"))

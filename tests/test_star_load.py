@@ -23,7 +23,8 @@ def built(spark):
 
 
 def test_every_distinct_row_is_loaded_or_quarantined(built):
-    loaded, rejected = (rows_of(built.read(name), "row_id") for name in ("fact_orders", "rejected_rows"))
+    loaded = rows_of(built.read("fact_orders"), "row_id")
+    rejected = rows_of(built.read("rejected_rows"), "row_id")
     assert sorted(loaded + rejected) == sorted({(row["row_id"],) for row in ROWS})
     assert built.read("rejected_rows").select("reason").distinct().count() == 6
 
@@ -53,7 +54,11 @@ def test_a_rebuild_from_reordered_and_repeated_rows_is_identical(spark, built, w
 @pytest.mark.parametrize(
     "table, damage, rules",
     [
-        ("dim_date", lambda rows: rows.limit(3), {"foreign key order_date", "foreign key ship_date"}),
+        (
+            "dim_date",
+            lambda rows: rows.limit(3),
+            {"foreign key order_date", "foreign key ship_date"},
+        ),
         ("dim_customer", lambda rows: rows.where("customer_id != 7"), {"foreign key customer"}),
         ("dim_product", lambda rows: rows.where("product_card_id != 7"), {"foreign key product"}),
         ("dim_region", lambda rows: rows.limit(0), {"foreign key region"}),
@@ -64,7 +69,11 @@ def test_a_rebuild_from_reordered_and_repeated_rows_is_identical(spark, built, w
             {"unique shipping_mode"},
         ),
         ("fact_orders", lambda rows: rows.union(rows.limit(1)), {"unique order_item_id"}),
-        ("fact_orders", lambda rows: rows.replace(7, None, "customer_id"), {"not null customer_id"}),
+        (
+            "fact_orders",
+            lambda rows: rows.replace(7, None, "customer_id"),
+            {"not null customer_id"},
+        ),
     ],
 )
 def test_a_reload_that_breaks_a_rule_is_not_published(built, table, damage, rules):
@@ -105,8 +114,9 @@ def test_batches_in_the_worst_order_with_a_stop_equal_a_full_build(
     assert rule_violations(final, final.tables).isEmpty()
 
     for key, names in (("region_key", GEOGRAPHY), ("shipping_mode_key", ["shipping_mode"])):
-        assigned = {row for star in (early, StoredStar(final)) for row in rows_of(star.lines(key, *names))}
-        assert len(assigned) == len({row[0] for row in assigned}) == len({row[1:] for row in assigned})
+        stars = early, StoredStar(final)
+        pairs = {row for star in stars for row in rows_of(star.lines(key, *names))}
+        assert len(pairs) == len({row[0] for row in pairs}) == len({row[1:] for row in pairs})
 
     star_load.incremental_star_load(warehouse, [("sent again", batches[1][1])])
     for table in star_load.LOADED_TABLES:
@@ -151,7 +161,8 @@ def test_corrections_replace_lines_whole_and_can_be_repeated(spark, warehouse):
         with warehouse.update() as update:
             corrections.upsert_resent_lines(update, frame(spark, rows))
         states.append(update)
-    marked = corrections.with_merge_action(states[1].read("latest_lines"), states[0].read("latest_lines"))
+    before, after = states[0].read("latest_lines"), states[1].read("latest_lines")
+    marked = corrections.with_merge_action(after, before)
     assert sorted_rows(marked, "order_item_id", "row_id", "order_status", "merge_action") == [
         (1, 6, None, "updated"),
         (2, 2, "Fulfilled", "kept"),
@@ -174,7 +185,8 @@ def test_the_gate_publishes_or_holds_whole_loads_once(spark, warehouse):
             gate.gated_load(update, frame(spark, rows))
     assert [row.asDict() for row in warehouse.read("published_rows").collect()] == rows[:1]
     reason = "bad_date_rows,repeated_ids"
-    assert sorted_rows(warehouse.read("held_rows"), "row_id", "reason") == [(3, reason), (4, reason)]
+    held = sorted_rows(warehouse.read("held_rows"), "row_id", "reason")
+    assert held == [(3, reason), (4, reason)]
     assert sorted_rows(gate.gate_report(warehouse.snapshot())) == [
         (clean, 2, 0, 0, 0, True, 1),
         (faulty, 2, 0, 1, 1, False, 0),

@@ -106,8 +106,8 @@ def test_the_streamed_fact_has_the_lines_and_key_groups_of_the_batch_fact(spark,
 
 def test_a_displaced_line_leaves_no_trace_in_the_daily_figures(warehouse, tmp_path):
     landing = Landing(tmp_path / "landing", "staging_orders", monitors.stream_daily_kpis, warehouse)
-    lone_day = {"order_date": "1/1/2016 9:00"}
-    landing.deliver([staged(11, order_item_id=1, order_id=9), staged(12, order_item_id=2, **lone_day)])
+    alone_on_its_day = staged(12, order_item_id=2, order_date="1/1/2016 9:00")
+    landing.deliver([staged(11, order_item_id=1, order_id=9), alone_on_its_day])
     landing.run()
     assert monitors.daily_kpis(warehouse.snapshot()).count() == 2
     landing.deliver([staged(1, sales=None), staged(2, sales=None)])
@@ -143,7 +143,8 @@ def test_order_files_are_ingested_once_as_they_land(spark, warehouse, tmp_path):
 
 
 def test_a_reset_table_is_streamed_again_from_the_start(warehouse, tmp_path):
-    landing = Landing(tmp_path / "landing", "stock_snapshots", stock.stream_inventory_status, warehouse)
+    job = stock.stream_inventory_status
+    landing = Landing(tmp_path / "landing", "stock_snapshots", job, warehouse)
     landing.deliver(TABLES["stock_snapshots"])
     landing.run()
     before = sorted_rows(warehouse.read("current_stock"))

@@ -151,7 +151,6 @@ def test_a_merge_rewrites_only_the_files_with_replaced_rows(spark, tmp_path, ses
     with settings(spark, session_settings), warehouse.update() as update:
         merged = merge(update, "items", batch, ["id"], F.col("version"))
     assert sorted_rows(merged.signed()) == [(3, 4, "wins", 1), (3, 5, "old", -1), (99, 7, None, 1)]
-    assert sorted_rows(merged.met) == [(3, 5), (15, 5), (25, 5)]
     expected = stored.where("id != 3").union(merged.added)
     assert sorted_rows(warehouse.read("items")) == sorted_rows(expected)
     assert len(old_files & set(warehouse.read("items").inputFiles())) == 2
