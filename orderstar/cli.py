@@ -5,25 +5,45 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.catalog import QUERIES
+from orderstar.forecasting import jobs
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
-from orderstar.plans import publishing, tables
+from orderstar.plans import corrections, publishing, tables
 from orderstar.plans.end_to_end import files_to_reports
+from orderstar.plans.gate import gate_report, gated_load
 from orderstar.plans.staging_load import load_staging_csv
 from orderstar.plans.star_load import catch_up
 from orderstar.quality.constraints import rule_violations
+from orderstar.reports.by_name import REPORTS, run_report
+from orderstar.schema import INPUT_SCHEMAS
 from orderstar.session import build_session
 from orderstar.sources.inputs import Feeds
 from orderstar.sources.order_files import raw_lines
 from orderstar.sources.warehouse import Warehouse
-from orderstar.streaming.loads import stream_file_ingest
+from orderstar.star.model import StoredStar
+from orderstar.star.slicing import slice_star
+from orderstar.streaming import loads, monitors, stock
+from orderstar.streaming.arrivals import arriving_rows
 
 Arguments = argparse.Namespace
 
+# Each streaming job with the input table whose rows it takes.
+STREAMS = {
+    "star": (loads.stream_fact_load, "staging_orders"),
+    "daily_kpis": (monitors.stream_daily_kpis, "staging_orders"),
+    "late_windows": (monitors.stream_late_delivery_windows, "staging_orders"),
+    "current_stock": (stock.stream_inventory_status, "stock_snapshots"),
+}
+MODELS = {
+    "sales_forecast": jobs.forecast_quarter,
+    "demand_prediction": jobs.predict_demand,
+    "late_delivery_prediction": jobs.predict_lateness,
+}
+
 
 def run(args: Arguments) -> None:
     """Reset the warehouse and take order files to published reports; resumes after a stop."""
@@ -47,7 +67,7 @@ def ingest(args: Arguments) -> None:
     """Append to staging the files of a folder that haven't been ingested yet."""
     warehouse = _warehouse(args)
     lines = raw_lines(warehouse.spark.readStream, args.files)
-    stream_file_ingest(lines, warehouse, args.every).awaitTermination()
+    loads.stream_file_ingest(lines, warehouse, args.every).awaitTermination()
 
 
 def build(args: Arguments) -> None:
@@ -56,6 +76,44 @@ def build(args: Arguments) -> None:
         catch_up(update, _calendar(args), args.rebuild)
 
 
+def gate(args: Arguments) -> None:
+    """Publish each new load in staging whole, or hold it back whole."""
+    with _warehouse(args).update() as update:
+        gated_load(update, update.read("staging"), _calendar(args))
+    _deliver(gate_report(update).orderBy("loaded_at"), args)
+
+
+def correct(args: Arguments) -> None:
+    """Merge staging into the table of every line's newest version."""
+    with _warehouse(args).update() as update:
+        corrections.upsert_resent_lines(update, update.read("staging"), _calendar(args))
+
+
+def stream(args: Arguments) -> None:
+    """Keep tables up to date from the Parquet files that land in a folder."""
+    warehouse = _warehouse(args)
+    job, table = STREAMS[args.job]
+    rows = arriving_rows(warehouse.spark, args.landing, INPUT_SCHEMAS[table])
+    calendar = {"calendar": _calendar(args)} if table == "staging_orders" else {}
+    job(rows, warehouse, args.every, **calendar).awaitTermination()
+
+
+def report(args: Arguments) -> None:
+    """Run one report on the star, or on a slice of it."""
+    snapshot = _warehouse(args).snapshot()
+    star = slice_star(
+        StoredStar(snapshot),
+        first_day=args.since,
+        last_day=args.until,
+        markets=args.markets,
+        segments=args.segments,
+        categories=args.categories,
+        shipping_modes=args.modes,
+    )
+    feeds = Feeds.read(snapshot.spark, args.feeds) if args.feeds else None
+    _deliver(run_report(args.report, star, feeds), args)
+
+
 def reports(args: Arguments) -> None:
     """Publish the ten analysis reports."""
     with _warehouse(args).update() as update:
@@ -70,6 +128,26 @@ def dashboard(args: Arguments) -> None:
     _deliver(update.read("dashboard_index"), args)
 
 
+def train(args: Arguments) -> None:
+    """Learn from the orders before a day, store model and predictions, and show their error."""
+    with _warehouse(args).update() as update:
+        MODELS[args.model](update, StoredStar(update), args.cutoff)
+    _deliver(update.read(f"{args.model}_error"), args)
+
+
+def cluster(args: Arguments) -> None:
+    """Store every customer's segment, and the model that assigns it."""
+    with _warehouse(args).update() as update:
+        jobs.cluster_customers(update, StoredStar(update))
+
+
+def replenish(args: Arguments) -> None:
+    """Store next month's plan of purchases and transfers, and show its totals."""
+    with _warehouse(args).update() as update:
+        jobs.plan_inventory(update, StoredStar(update), Feeds.read(update.spark, args.inputs))
+    _deliver(update.read("inventory_plan").groupBy("action").sum("units", "cost"), args)
+
+
 def describe(args: Arguments) -> None:
     """Show every table with its keys and row count."""
     snapshot = _warehouse(args).snapshot()
@@ -98,10 +176,16 @@ def compact(args: Arguments) -> None:
         tables.compact_table(update, args.table)
 
 
+def unused(args: Arguments) -> None:
+    """Print the data folders that are no longer needed and may be deleted."""
+    for row in _warehouse(args).unused_folders(timedelta(args.keep_days)).toLocalIterator():
+        print(row.folder)
+
+
 def sql(args: Arguments) -> None:
     """Run Spark SQL over the warehouse's tables; text compares ignoring case and accents."""
     snapshot = _warehouse(args).snapshot()
-    tables.create_views(snapshot)
+    tables.create_views(snapshot, args.camel_case)
     _deliver(snapshot.spark.sql(args.statement), args)
 
 
@@ -123,8 +207,22 @@ ARGUMENTS = {
     "table": {"help": "a table's name"},
     "statement": {"help": "a SELECT statement"},
     "name": {"help": "see the command 'queries'", "choices": QUERIES, "metavar": "name"},
+    "report": {"help": ", ".join(REPORTS), "choices": REPORTS, "metavar": "report"},
+    "job": {"choices": STREAMS},
+    "landing": {"help": "the folder in which the files land"},
+    "model": {"choices": MODELS},
+    "cutoff": {"type": date.fromisoformat, "help": "the first day to predict"},
     "--first-day": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.start},
     "--last-day": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.end},
+    "--since": {"type": date.fromisoformat, "help": "the first order day to include"},
+    "--until": {"type": date.fromisoformat, "help": "the last order day to include"},
+    "--markets": {"nargs": "+"},
+    "--segments": {"nargs": "+"},
+    "--categories": {"nargs": "+"},
+    "--modes": {"nargs": "+"},
+    "--feeds": {"help": "the folder of the supplier, freight and stock tables"},
+    "--keep-days": {"type": float, "default": 7, "help": "longer than any job or reader runs"},
+    "--camel-case": {"action": "store_true", "help": "use names like FactOrders.OrderDateKey"},
     "--restart": {"action": "store_true", "help": "redo the stages that are finished"},
     "--rebuild": {"action": "store_true", "help": "build anew, for example on another calendar"},
     "--every": {"help": "keep running, and look for files at this interval, such as '1 minute'"},
@@ -132,19 +230,28 @@ ARGUMENTS = {
     "--rows": {"type": int, "default": 50, "help": "the rows to print without --output"},
 }
 CALENDAR, RESULT = ("--first-day", "--last-day"), ("--output", "--rows")
+SLICERS = ("--since", "--until", "--markets", "--segments", "--categories", "--modes")
 COMMANDS = {
     run: ("warehouse", "files", *CALENDAR, "--restart"),
     create: ("warehouse",),
     load: ("warehouse", "files"),
     ingest: ("warehouse", "files", "--every"),
     build: ("warehouse", *CALENDAR, "--rebuild"),
+    gate: ("warehouse", *CALENDAR, *RESULT),
+    correct: ("warehouse", *CALENDAR),
+    stream: ("warehouse", "job", "landing", *CALENDAR, "--every"),
+    report: ("warehouse", "report", *SLICERS, "--feeds", *RESULT),
     reports: ("warehouse", *RESULT),
     dashboard: ("warehouse", "inputs", *RESULT),
+    train: ("warehouse", "model", "cutoff", *RESULT),
+    cluster: ("warehouse",),
+    replenish: ("warehouse", "inputs", *RESULT),
     describe: ("warehouse", *RESULT),
     paths: ("warehouse", "table"),
     validate: ("warehouse",),
     compact: ("warehouse", "table"),
-    sql: ("warehouse", "statement", *RESULT),
+    unused: ("warehouse", "--keep-days"),
+    sql: ("warehouse", "statement", "--camel-case", *RESULT),
     query: ("name", "inputs", *RESULT),
     queries: (),
 }

@@ -4,13 +4,16 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from orderstar.forecasting import demand, lateness, sales, segments
+from orderstar.forecasting import demand, lateness, replenishment, sales, segments
 from orderstar.forecasting.results import save_model, store_predictions
 from orderstar.functions.dates import Calendar
+from orderstar.sources.inputs import Feeds
 from orderstar.sources.scratch import checkpoint
 from orderstar.sources.warehouse import Update
 from orderstar.star.model import Star
 
+QUARTER_DAYS = 92
+
 
 def forecast_sales(update: Update, star: Star, horizon: Calendar) -> None:
     """Store ``sales_forecast`` and its error."""
@@ -18,6 +21,11 @@ def forecast_sales(update: Update, star: Star, horizon: Calendar) -> None:
     store_predictions(update, "sales_forecast", forecast, "actual_sales", "forecast_sales")
 
 
+def forecast_quarter(update: Update, star: Star, cutoff: date) -> None:
+    """``forecast_sales`` for the quarter that starts on ``cutoff``."""
+    forecast_sales(update, star, Calendar(cutoff, cutoff + timedelta(QUARTER_DAYS - 1)))
+
+
 def predict_demand(update: Update, star: Star, cutoff: date) -> None:
     """Store ``demand_prediction`` for the three months from ``cutoff``, its error and its model."""
     history = demand.DemandHistory.before(star, cutoff)
@@ -44,3 +52,8 @@ def cluster_customers(update: Update, star: Star) -> None:
         return
     update.store("customer_clusters", segments.assign_segments(model, profiles))
     save_model(update, "customer_clusters", model)
+
+
+def plan_inventory(update: Update, star: Star, feeds: Feeds) -> None:
+    """Store next month's purchases and transfers as ``inventory_plan``."""
+    update.store("inventory_plan", replenishment.inventory_optimization(star, feeds))

@@ -56,7 +56,7 @@ def inventory_optimization(star: Star, feeds: Feeds, policy: Policy = Policy())
     stock = located_stock(feeds.stock_snapshots, feeds.stock_locations)
     locations = with_match_keys(feeds.stock_locations, ["market"])
     plan = plan_replenishment(demand, stock, locations, products, freight, policy)
-    return star.spelled(plan, "market", large=True)
+    return star.spelled_rows(plan, "market")
 
 
 def market_demand(star: Star) -> DataFrame:

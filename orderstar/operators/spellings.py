@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.text import match_key
 from orderstar.operators.dedup import first_per_key
-from orderstar.operators.joins import lookup, measured
+from orderstar.operators.joins import fits_broadcast, lookup, measured
 from orderstar.schema import NAME_SPELLINGS
 
 SPELLING_KEY = ("column_name", "match_key")
@@ -37,26 +37,38 @@ def first_spellings(staging: DataFrame, columns: Sequence[str]) -> DataFrame:
     return first_per_key(spellings, SPELLING_KEY, "row_id", NAME_SPELLINGS.schema.names)
 
 
-def spelled(
-    rows: DataFrame, spellings: DataFrame, columns: Sequence[str], *, large: bool = False
+def spelled(totals: DataFrame, spellings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn the match keys in the given columns back into names, on totals per name."""
+    names, result = _names(spellings), _prefixed(totals, columns)
+    for name in columns:
+        result = result.join(names.toDF(name, f"_{name}"), name, "left")
+    return _with_spellings(result, totals.columns, columns)
+
+
+def spelled_rows(
+    rows: DataFrame, spellings: DataFrame, columns: Sequence[str], like: DataFrame | None = None
 ) -> DataFrame:
-    """Turn the match keys in the given columns back into names.
+    """``spelled`` for rows per line or per product, which crowd onto a few names.
 
-    Pass ``large`` unless the rows are totals per name: rows per line or per product crowd onto a
-    few names, and need a join that withstands this. Keys are prefixed with their column, so that
-    the joins of all columns have the same right side and Spark computes it once.
+    If all names together are too many to broadcast, each column's are sized on their own, so that
+    a great many cities don't cost the few markets a shuffle. ``like`` is as for ``lookup``.
     """
-    names = spellings.select(F.concat_ws(":", *SPELLING_KEY).alias("name"), "spelling")
-    if large:
-        names = measured(names)
-    keyed = rows.withColumns({name: F.concat(F.lit(f"{name}:"), name) for name in columns})
-    result = keyed
+    names, result = measured(_names(spellings)), _prefixed(rows, columns)
+    census = result if like is None else _prefixed(like, columns)
     for name in columns:
-        table = names.toDF(name, f"_{name}")
-        if large:
-            result = lookup(result, table, [name], like=keyed)
-        else:
-            result = result.join(table, name, "left")
-    return result.selectExpr(
-        *[f"_{name} AS {name}" if name in columns else name for name in rows.columns]
-    )
+        own = names if fits_broadcast(names) else names.where(f"startswith(name, '{name}:')")
+        result = lookup(result, measured(own).toDF(name, f"_{name}"), [name], like=census)
+    return _with_spellings(result, rows.columns, columns)
+
+
+def _names(spellings: DataFrame) -> DataFrame:
+    """Keys are prefixed with their column, so all columns join to one table, computed once."""
+    return spellings.selectExpr("concat_ws(':', column_name, match_key) AS name", "spelling")
+
+
+def _prefixed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(f"'{name}:' || {name}") for name in columns})
+
+
+def _with_spellings(joined: DataFrame, wanted: Sequence[str], names: Sequence[str]) -> DataFrame:
+    return joined.selectExpr(*[f"_{name} AS {name}" if name in names else name for name in wanted])

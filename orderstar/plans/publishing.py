@@ -3,39 +3,65 @@
 All reports of a job read the same state of the star, and replace their earlier results together.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.reports import (
-    customers,
-    inventory,
-    logistics,
-    orders,
-    products,
-    regions,
-    sales,
-    suppliers,
-)
+from orderstar.reports.by_name import run_report
 from orderstar.schema import MONEY_TOTAL
 from orderstar.session import run_together
 from orderstar.sources.inputs import Feeds
 from orderstar.sources.warehouse import Update
 from orderstar.star.model import Star, StoredStar
 
-ANALYSIS_REPORTS = {
-    "monthly_sales": sales.monthly_sales,
-    "late_deliveries": logistics.late_deliveries,
-    "shipping_days_by_mode": logistics.shipping_days_by_mode,
-    "top_customers": customers.top_customers,
-    "top_products": products.top_products,
-    "profit_by_region": regions.profit_by_region,
-    "sales_by_category": products.sales_by_category,
-    "running_sales": sales.running_sales,
-    "sales_growth": sales.sales_growth,
-    "product_velocity": products.product_velocity,
+ANALYSIS_REPORTS = (
+    "monthly_sales",
+    "late_deliveries",
+    "shipping_days_by_mode",
+    "top_customers",
+    "top_products",
+    "profit_by_region",
+    "sales_by_category",
+    "running_sales",
+    "sales_growth",
+    "product_velocity",
+)
+
+# The five pages, each with the reports that its visuals show.
+DASHBOARD_PAGES = {
+    "executive_overview": (
+        "executive_kpis",
+        "monthly_sales",
+        "running_sales",
+        "sales_growth",
+        "profit_margin_trend",
+        "slicer_cube",
+        "profit_by_region",
+        "geo_drilldown",
+    ),
+    "logistics": (
+        "late_deliveries",
+        "shipping_days_by_mode",
+        "delivery_time_trend",
+        "shipping_costs",
+        "supplier_performance",
+        "supplier_ratings",
+    ),
+    "customers_and_products": (
+        "top_customers",
+        "top_products",
+        "sales_by_category",
+        "product_performance",
+    ),
+    "inventory_operations": (
+        "product_velocity",
+        "inventory_status",
+        "low_stock_products",
+        "inventory_distribution",
+    ),
+    "order_details": ("order_status_breakdown", "order_details"),
 }
 
 # A report's control total is the sum of the first of these columns that it has.
@@ -62,60 +88,15 @@ class TotalsDisagree(ValueError):
 
 def run_analysis_reports(update: Update) -> None:
     """Store each of the ten reports as ``report_<name>``, and their sums as ``report_totals``."""
-    star = StoredStar(update)
-    reports = {name: partial(report, star) for name, report in ANALYSIS_REPORTS.items()}
-    update.store("report_totals", _publish(update, "report", reports))
+    update.store("report_totals", _publish(update, "report", ANALYSIS_REPORTS))
     require_equal_totals(update.read("report_totals"), WHOLE_SALES_REPORTS)
 
 
-def dashboard_pages(star: Star, feeds: Feeds) -> dict[str, list[partial]]:
-    """The five pages, each with the reports that its visuals show."""
-    snapshots, locations = feeds.stock_snapshots, feeds.stock_locations
-    return {
-        "executive_overview": [
-            partial(sales.executive_kpis, star),
-            partial(sales.monthly_sales, star),
-            partial(sales.running_sales, star),
-            partial(sales.sales_growth, star),
-            partial(sales.profit_margin_trend, star),
-            partial(sales.slicer_cube, star),
-            partial(regions.profit_by_region, star),
-            partial(regions.geo_drilldown, star),
-        ],
-        "logistics": [
-            partial(logistics.late_deliveries, star),
-            partial(logistics.shipping_days_by_mode, star),
-            partial(logistics.delivery_time_trend, star),
-            partial(logistics.shipping_costs, star, feeds.line_freight),
-            partial(suppliers.supplier_performance, star, feeds.line_supplier),
-            partial(suppliers.supplier_ratings, star, feeds.line_supplier),
-        ],
-        "customers_and_products": [
-            partial(customers.top_customers, star),
-            partial(products.top_products, star),
-            partial(products.sales_by_category, star),
-            partial(products.product_performance, star),
-        ],
-        "inventory_operations": [
-            partial(products.product_velocity, star),
-            partial(inventory.inventory_status, star, snapshots),
-            partial(inventory.low_stock_products, star, snapshots),
-            partial(inventory.inventory_distribution, star, snapshots, locations),
-        ],
-        "order_details": [
-            partial(orders.order_status_breakdown, star),
-            partial(orders.order_details, star),
-        ],
-    }
-
-
 def dashboard_refresh(update: Update, feeds: Feeds) -> None:
     """Store every page's reports as ``dashboard_<name>``, and list them in ``dashboard_index``."""
-    pages = dashboard_pages(StoredStar(update), feeds)
-    page_of = {report.func.__name__: page for page, shown in pages.items() for report in shown}
-    reports = {report.func.__name__: report for shown in pages.values() for report in shown}
+    page_of = {name: page for page, shown in DASHBOARD_PAGES.items() for name in shown}
     page = F.create_map(*[F.lit(text) for pair in page_of.items() for text in pair])
-    index = _publish(update, "dashboard", reports)
+    index = _publish(update, "dashboard", page_of, feeds)
     update.store("dashboard_index", index.select(page[F.col("report_name")].alias("page"), "*"))
     require_equal_totals(update.read("dashboard_index"), WHOLE_SALES_REPORTS)
 
@@ -129,12 +110,13 @@ def require_equal_totals(totals: DataFrame, report_names: Collection[str]) -> No
 
 
 def _publish(
-    update: Update, prefix: str, reports: Mapping[str, Callable[[], DataFrame]]
+    update: Update, prefix: str, names: Collection[str], feeds: Feeds | None = None
 ) -> DataFrame:
     """Store the reports; returns ``report_name, row_count, control_total`` of what was written."""
+    star = StoredStar(update)
 
     def store(name: str) -> DataFrame:
-        update.store(f"{prefix}_{name}", reports[name]())
+        update.store(f"{prefix}_{name}", run_report(name, star, feeds))
         written = update.read(f"{prefix}_{name}")
         sums = [F.sum(column) for column in CONTROL_COLUMNS if column in written.columns]
         return written.agg(
@@ -143,5 +125,5 @@ def _publish(
             (sums[0] if sums else F.lit(None)).cast(MONEY_TOTAL).alias("control_total"),
         )
 
-    totals = run_together(update.spark, *[partial(store, name) for name in reports])
+    totals = run_together(update.spark, *[partial(store, name) for name in names])
     return reduce(DataFrame.unionByName, totals).coalesce(1)

@@ -15,6 +15,17 @@ from orderstar.sources.warehouse import SchemaMismatch, Snapshot, Update
 
 MISFIT = "a value doesn't fit the column"
 
+# The CamelCase names that keep an underscore.
+IRREGULAR_NAMES = {
+    "staging": "Staging_Orders",
+    "year_num": "Year_Num",
+    "quarter_num": "Quarter_Num",
+    "month_num": "Month_Num",
+    "month_name_val": "MonthName_Val",
+    "day_num": "Day_Num",
+    "weekday_num": "Weekday_Num",
+}
+
 
 def create_warehouse(update: Update, tables: Sequence[Table] = CORE_TABLES) -> None:
     """Replace staging, the star and the quarantines by empty tables that carry their rules.
@@ -43,12 +54,20 @@ def describe_tables(snapshot: Snapshot, names: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(describe, names))
 
 
-def create_views(snapshot: Snapshot) -> None:
-    """Offer every table to ``spark.sql``, with text that compares ignoring case and accents."""
+def create_views(snapshot: Snapshot, camel_case: bool = False) -> None:
+    """Offer every table to ``spark.sql``, with text that compares ignoring case and accents.
+
+    With ``camel_case`` the names are like FactOrders and OrderDateKey, for SQL written that way.
+    """
+
+    def styled(name: str) -> str:
+        return IRREGULAR_NAMES.get(name, name.title().replace("_", "")) if camel_case else name
+
     for name in snapshot.tables:
         texts = [field.name for field in snapshot.schema(name) if field.dataType == TEXT]
         collated = {column: F.collate(column, "UNICODE_CI_AI") for column in texts}
-        snapshot.read(name).withColumns(collated).createOrReplaceTempView(name)
+        view = snapshot.read(name).withColumns(collated)
+        view.toDF(*map(styled, view.columns)).createOrReplaceTempView(styled(name))
 
 
 def append_table(update: Update, name: str, rows: DataFrame) -> None:

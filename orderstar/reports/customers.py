@@ -1,10 +1,11 @@
-"""Who buys most, and how customers divide by recency, frequency and spend."""
+"""Who buys most, how customers divide by segment and behaviour, and whether they return."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions import measures as m
-from orderstar.functions.text import customer_name
+from orderstar.functions.dates import year_month
+from orderstar.functions.text import customer_name, match_key
 from orderstar.operators.joins import join_few
 from orderstar.operators.numbering import numbered, tile
 from orderstar.sources.scratch import checkpoint
@@ -41,6 +42,52 @@ def top_customers(star: Star, n: int = 20) -> DataFrame:
     )
 
 
+def sales_by_segment(star: Star) -> DataFrame:
+    """Buying customers, lines, sales and profit per customer segment, highest sales first.
+
+    A line counts under the segment that the customer dimension holds. Segments that differ only
+    in case or accents are one, spelled as for its lowest customer id.
+    """
+    lines = star.lines("customer_id", "sales", "order_profit_per_order")
+    return (
+        lines.groupBy("customer_id")
+        .agg(m.line_count(), m.total_sales(), m.total_profit())
+        .join(star.customers("customer_segment"), "customer_id")
+        .groupBy(match_key("customer_segment").alias("match_key"))
+        .agg(
+            F.min_by("customer_segment", "customer_id").alias("customer_segment"),
+            F.count("*").alias("customer_count"),
+            F.sum("line_count").alias("line_count"),
+            m.money_sum("total_sales").alias("total_sales"),
+            m.money_sum("total_profit").alias("total_profit"),
+        )
+        .drop("match_key")
+        .select("*", m.profit_margin_pct())
+        .orderBy(F.desc("total_sales"), "customer_segment")
+    )
+
+
+def customer_cohorts(star: Star) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered in each later month.
+
+    Lines are reduced to one row per customer and month first, so neither window ever holds more
+    rows than the calendar has months. Months in which nobody of a cohort ordered have no row.
+    """
+    months = (
+        star.lines("customer_id", "order_day", "sales")
+        .groupBy("customer_id", F.trunc("order_day", "month").alias("month"))
+        .agg(m.total_sales())
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    months_later = F.expr("(year(month) - year(cohort)) * 12 + month(month) - month(cohort)")
+    cohort_size = F.max("customer_count").over(Window.partitionBy("cohort_month"))
+    return (
+        months.groupBy(year_month("cohort").alias("cohort_month"), months_later.alias("month_no"))
+        .agg(F.count("*").alias("customer_count"), m.money_sum("total_sales").alias("total_sales"))
+        .withColumn("retention_pct", m.percentage("customer_count", cohort_size))
+    )
+
+
 def customer_activity(star: Star) -> DataFrame:
     """Per customer: ``last_order_day``, ``order_count`` and ``total_sales``, never null."""
     lines = star.lines("customer_id", "order_id", "order_day", "sales")

@@ -198,13 +198,19 @@ def located_stock(snapshots: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def market_stock_cover(
-    star: Star, snapshots: DataFrame, locations: DataFrame, as_of: date, days: int = 90
+    star: Star,
+    snapshots: DataFrame,
+    locations: DataFrame,
+    as_of: date | None = None,
+    days: int = 90,
 ) -> DataFrame:
     """How many days a market's stock of a product would last at its recent sales rate.
 
-    The rate is that of the ``days`` through ``as_of``. Products without net sales in that time
-    need no cover and are left out.
+    The rate is that of the ``days`` through ``as_of``, by default the last day with an order.
+    Products without net sales in that time need no cover and are left out.
     """
+    if as_of is None:
+        as_of = star.lines("order_day").agg(F.max("order_day")).first()[0] or star.calendar.end
     key = ["product_card_id", "market"]
     recent = slice_star(star, first_day=as_of - timedelta(days - 1), last_day=as_of)
     demand = (
@@ -220,7 +226,7 @@ def market_stock_cover(
         m.or_zero("units").alias("units_on_hand"),
         m.ratio(m.or_zero("units") * days, "recent_units").alias("days_of_cover"),
     )
-    return star.spelled(cover, "market", large=True)
+    return star.spelled_rows(cover, "market")
 
 
 def reorder_points(

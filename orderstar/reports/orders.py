@@ -1,9 +1,11 @@
-"""Order lines one by one, and by status."""
+"""Orders by status and by outcome, and their lines one by one."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderstar.functions import measures as m
 from orderstar.functions.text import customer_name, match_key
+from orderstar.operators.timeseries import per_month
 from orderstar.schema import LINE_NAMES
 from orderstar.star.model import Star
 
@@ -18,6 +20,29 @@ def order_status_breakdown(star: Star) -> DataFrame:
     return star.spelled(totals, "order_status")
 
 
+def order_fulfilment(star: Star) -> DataFrame:
+    """Per month of an order's first line: the share of orders on time, in full, and both.
+
+    A customer waits for the whole order, so this is stricter than the late share of lines. An
+    order is on time if every line is flagged as not late, and in full if no line was canceled.
+    """
+    orders = (
+        star.lines("order_id", "order_day", "is_late_delivery", "delivery_status")
+        .groupBy("order_id")
+        .agg(
+            F.min("order_day").alias("order_day"),
+            F.every(F.col("is_late_delivery").eqNullSafe(0)).alias("on_time"),
+            F.every(~m.is_canceled()).alias("in_full"),
+        )
+        .withColumn("on_time_in_full", F.col("on_time") & F.col("in_full"))
+    )
+    shares = [
+        m.percentage(F.count_if(outcome), F.count("*")).alias(f"{outcome}_pct")
+        for outcome in ("on_time", "in_full", "on_time_in_full")
+    ]
+    return per_month(orders, F.count("*").alias("order_count"), *shares).orderBy("year_month")
+
+
 def order_details(star: Star) -> DataFrame:
     """Every line with its dates, customer, product, destination, mode, statuses and measures."""
     identity = ["order_item_id", "order_id", "order_day", "ship_day"]
@@ -30,8 +55,7 @@ def order_details(star: Star) -> DataFrame:
         "sales",
         "order_profit_per_order",
     ]
-    lines = star.lines(*identity, "customer_id", "product_card_id", *LINE_NAMES, *facts)
-    lines = star.spelled(lines, *LINE_NAMES, large=True)
+    lines = star.lines(*identity, "customer_id", "product_card_id", *LINE_NAMES, *facts, named=True)
     lines = star.join_members(lines, star.products(*product))
     lines = star.join_members(
         lines, star.customers("customer_fname", "customer_lname", "customer_segment")

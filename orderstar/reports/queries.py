@@ -70,6 +70,11 @@ def daily_sales_to_date(spark: SparkSession, folder: str) -> DataFrame:
     return sales.daily_sales_to_date(StagedStar.read(spark, folder))
 
 
+def discount_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, sales and margin per band of the discount rate."""
+    return sales.discount_impact(StagedStar.read(spark, folder))
+
+
 def slicer_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures for all combinations of year, market and mode."""
     return sales.slicer_cube(StagedStar.read(spark, folder))
@@ -102,6 +107,16 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.top_customers(StagedStar.read(spark, folder))
 
 
+def sales_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, sales and margin per customer segment."""
+    return customers.sales_by_segment(StagedStar.read(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each starting month keep ordering."""
+    return customers.customer_cohorts(StagedStar.read(spark, folder))
+
+
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's recency, frequency and spend quartiles."""
     return customers.customer_rfm_scores(StagedStar.read(spark, folder))
@@ -137,6 +152,11 @@ def order_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return orders.order_status_breakdown(StagedStar.read(spark, folder))
 
 
+def order_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly share of whole orders delivered on time and in full."""
+    return orders.order_fulfilment(StagedStar.read(spark, folder))
+
+
 def order_details(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line with all that the dimensions know about it."""
     return orders.order_details(StagedStar.read(spark, folder))

@@ -1,4 +1,4 @@
-"""Sales and profit over time."""
+"""Sales and profit: in total, over time and by discount."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,6 +110,34 @@ def daily_sales_to_date(star: Star) -> DataFrame:
     return star.spelled(days.select("market", "full_date", *amounts), "market")
 
 
+def discount_impact(star: Star, band_pct: int = 5) -> DataFrame:
+    """What discounts cost and whether they move more units, per band of the discount rate.
+
+    A band is named by its upper end, so lines without a discount form the band 0. Lines whose
+    rate is unknown form a null band.
+    """
+    lines = star.lines(
+        "order_item_discount_rate",
+        "order_item_discount",
+        "order_item_quantity",
+        "sales",
+        "order_profit_per_order",
+    )
+    band = F.ceil(F.col("order_item_discount_rate") * 100 / band_pct) * band_pct
+    return (
+        lines.groupBy(band.cast("int").alias("discount_up_to_pct"))
+        .agg(
+            m.line_count(),
+            F.avg("order_item_quantity").alias("avg_units"),
+            m.total_sales(),
+            F.sum("order_item_discount").alias("total_discount"),
+            m.total_profit(),
+        )
+        .select("*", m.profit_margin_pct())
+        .orderBy("discount_up_to_pct")
+    )
+
+
 def slicer_cube(star: Star) -> DataFrame:
     """Headline figures for every setting of the year, market and mode slicers; null means all.
 

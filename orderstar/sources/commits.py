@@ -3,6 +3,7 @@
 import json
 import threading
 from bisect import bisect_left
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,14 @@ class CommitFolder:
         finally:
             stream.close()
 
+    def current_since(self, epoch_seconds: float) -> Iterator[dict]:
+        """Each version that has been the newest at some time since then."""
+        for version in range(self.latest(), 0, -1):
+            yield self.read(version)
+            written = self._files.getFileStatus(self._file(version)).getModificationTime()
+            if written <= epoch_seconds * 1000:
+                return
+
     def add(self, version: int, content: dict) -> bool:
         """Store a version, unless another writer has taken that number."""
         draft = self._path(f"{self._folder}/draft-{uuid4().hex}")

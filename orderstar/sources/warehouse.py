@@ -6,10 +6,13 @@ says which folders make up each table. Publishing means adding the next such fil
 fails or is stopped before that has changed nothing, and readers keep the state they opened.
 """
 
+import re
+import time
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict
+from datetime import timedelta
 from posixpath import basename
 from uuid import uuid4
 
@@ -22,6 +25,8 @@ from orderstar.sources.commits import CommitFolder
 from orderstar.sources.scratch import new_folder
 
 NO_TABLE = "none"
+# The random id in the name of every folder that is written.
+WRITE_ID = "[0-9a-f]{32}"
 
 
 class SchemaMismatch(ValueError):
@@ -204,6 +209,28 @@ class Warehouse:
             version, latest = self._latest()
             published = self._commits.add(version + 1, _combine(before, update.tables, latest))
 
+    def unused_folders(self, keep: timedelta) -> DataFrame:
+        """``folder, bytes`` of the data that no state within the last ``keep`` has referred to.
+
+        Replaced tables and failed jobs leave such folders behind, and deleting them is left to
+        the operator. ``keep`` must be longer than any job or reader runs.
+        """
+        cutoff = time.time() - keep.total_seconds()
+        in_use = set()
+        for tables in self._commits.current_since(cutoff):
+            in_use.update(re.findall(WRITE_ID, str(tables)))
+        used = self.spark.createDataFrame([(write_id,) for write_id in in_use], "write_id string")
+        files = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
+        below_root = f"(.*/{re.escape(basename(self.root))}/(?:[^/]+/|load-){WRITE_ID})/"
+        return (
+            files.groupBy(F.regexp_extract("path", below_root, 1).alias("folder"))
+            .agg(F.sum("length").alias("bytes"), F.max("modificationTime").alias("written"))
+            .where(f"folder != '' AND unix_millis(written) <= {cutoff * 1000}")
+            .withColumn("write_id", F.regexp_extract("folder", f"{WRITE_ID}$", 0))
+            .join(used, "write_id", "left_anti")
+            .select("folder", "bytes")
+        )
+
     def _latest(self) -> tuple[int, dict]:
         version = self._commits.latest()
         return version, self._commits.read(version) if version else {}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar, day_of_key, parse_day
 from orderstar.operators.joins import lookup, measured
-from orderstar.operators.spellings import first_spellings, spelled, with_match_keys
+from orderstar.operators.spellings import first_spellings, spelled, spelled_rows, with_match_keys
 from orderstar.schema import DIM_REGION, DIM_SHIPPING, LINE_NAMES
 from orderstar.sources.inputs import read_staging
 from orderstar.sources.warehouse import Snapshot
@@ -23,11 +23,12 @@ class Star(ABC):
     calendar: Calendar
 
     @abstractmethod
-    def lines(self, *columns: str) -> DataFrame:
+    def lines(self, *columns: str, named: bool = False) -> DataFrame:
         """One row per order line.
 
         Offers the fact's ids, date keys, statuses and measures, ``order_day``, ``ship_day``, the
-        geography columns and ``shipping_mode``.
+        geography columns and ``shipping_mode``. With ``named``, geography and mode come in their
+        kept spellings, for reports that show lines rather than group them.
         """
 
     @abstractmethod
@@ -46,9 +47,13 @@ class Star(ABC):
     def key_census(self) -> DataFrame:
         """Ids and order days about as frequent as on the lines: a plain scan to find hot keys."""
 
-    def spelled(self, rows: DataFrame, *columns: str, large: bool = False) -> DataFrame:
+    def spelled(self, totals: DataFrame, *columns: str) -> DataFrame:
         """Replace the match keys in the given columns by their kept spellings."""
-        return spelled(rows, self.spellings(*columns), columns, large=large)
+        return spelled(totals, self.spellings(*columns), columns)
+
+    def spelled_rows(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """``spelled`` for a result that has many rows per name."""
+        return spelled_rows(rows, self.spellings(*columns), columns)
 
     def join_members(self, lines: DataFrame, members: DataFrame, how: str = "left") -> DataFrame:
         """Join lines to customers or products, on the id in the first column of ``members``."""
@@ -66,9 +71,13 @@ class StagedStar(Star):
     def read(cls, spark: SparkSession, folder: str) -> "StagedStar":
         return cls(read_staging(spark, folder))
 
-    def lines(self, *columns: str) -> DataFrame:
-        lines = order_lines(self.staging, self.calendar, columns)
-        return with_match_keys(lines, [name for name in columns if name in LINE_NAMES])
+    def lines(self, *columns: str, named: bool = False) -> DataFrame:
+        names = [name for name in columns if name in LINE_NAMES]
+        lines = with_match_keys(order_lines(self.staging, self.calendar, columns), names)
+        if not (named and names):
+            return lines
+        census = with_match_keys(self.staging, names)
+        return spelled_rows(lines, self.spellings(*names), names, like=census)
 
     def customers(self, *attributes: str) -> DataFrame:
         return dimensions.dim_customer(self.staging, attributes)
@@ -96,13 +105,14 @@ class StoredStar(Star):
             {"order_day": day_of_key("order_date_key"), "ship_day": day_of_key("ship_date_key")}
         )
 
-    def lines(self, *columns: str) -> DataFrame:
+    def lines(self, *columns: str, named: bool = False) -> DataFrame:
         lines = self._fact
         for dimension in (DIM_REGION, DIM_SHIPPING):
             if wanted := [name for name in dimensions.natural_key(dimension) if name in columns]:
                 key = dimension.rules.primary_key
                 members = self.snapshot.read(dimension.name).select(key, *wanted)
-                lines = lookup(lines, with_match_keys(members, wanted), [key], like=self._fact)
+                members = members if named else with_match_keys(members, wanted)
+                lines = lookup(lines, members, [key], like=self._fact)
         return lines.select(*columns)
 
     def customers(self, *attributes: str) -> DataFrame:

@@ -45,7 +45,7 @@ class SlicedStar(Star):
         self.slicers = slicers
         self.calendar = whole.calendar
 
-    def lines(self, *columns: str) -> DataFrame:
+    def lines(self, *columns: str, named: bool = False) -> DataFrame:
         slicers = self.slicers
         conditions, members = {}, {}
         if slicers.first_day or slicers.last_day:
@@ -64,7 +64,7 @@ class SlicedStar(Star):
             in_category = matches_any("category_name", *slicers.categories)
             members["product_card_id"] = self.products("category_name").where(in_category)
 
-        lines = self.whole.lines(*dict.fromkeys([*columns, *conditions, *members]))
+        lines = self.whole.lines(*dict.fromkeys([*columns, *conditions, *members]), named=named)
         for condition in conditions.values():
             lines = lines.where(condition)
         # Products come first: they are fewer, and thin the lines before the larger join.

@@ -22,6 +22,9 @@ ORDERED = {
     "profit_margin_trend",
     "supplier_ratings",
     "files_to_reports",
+    "discount_impact",
+    "order_fulfilment",
+    "sales_by_segment",
 }
 each_query = pytest.mark.parametrize("name", STATEMENTS)
 

@@ -2,11 +2,12 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from orderstar.catalog import QUERIES
 from orderstar.cli import main
-from tests.support import HEADER, file_line, rows_of
+from tests.support import HEADER, arrow_table, file_line, rows_of, staged, write_inputs
 
 
 @pytest.fixture
@@ -57,6 +58,40 @@ def test_one_command_from_files_to_reports(run, warehouse, files):
     assert "|monthly_sales|1|20.00|" in run("reports", warehouse.root).replace(" ", "")
 
 
+def test_reports_plans_and_side_tables_on_a_built_warehouse(run, warehouse, files, tmp_path):
+    def table(command, *arguments):
+        return run(command, warehouse.root, *arguments).replace(" ", "")
+
+    feeds = write_inputs(tmp_path / "feeds", line_supplier=[(1, 5, "Tolmar")])
+    run("load", warehouse.root, files)
+    run("build", warehouse.root)
+    assert "|2016-01|10.00|2.00|1|" in table("report", "monthly_sales", "--markets", "TELUMBRA")
+    assert "|5|Tolmar|1|" in table("report", "supplier_ratings", "--feeds", feeds)
+    with pytest.raises(ValueError, match="needs the inputs line_supplier"):
+        table("report", "supplier_ratings")
+
+    statement = """
+        SELECT max(Year_Num), max(MonthName_Val), sum(OrderItemQuantity)
+        FROM FactOrders JOIN DimDate ON DateKey = ShipDateKey WHERE WeekdayName = 'saturday'"""
+    assert "|2016|January|2|" in table("sql", statement, "--camel-case")
+    assert "|2|0|0|0|true|2|" in table("gate")
+    assert "|purchase|2|0.0|" in table("replenish", feeds)
+    assert "|184|" in table("train", "sales_forecast", "2016-02-01")
+    table("correct")
+    table("cluster")
+    assert warehouse.read("latest_lines").count() == 2
+    assert warehouse.read("customer_clusters").count() == 1
+    assert table("unused") == ""
+
+
+def test_a_stream_takes_what_has_landed_and_stops(run, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(arrow_table("staging_orders", [staged(1), staged(2)]), landing / "a.parquet")
+    run("stream", warehouse.root, "daily_kpis", landing)
+    assert rows_of(warehouse.read("daily_kpis"), "line_count", "order_count") == [(2, 1)]
+
+
 def test_ready_made_queries_are_listed_and_run(run, data_dir):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(QUERIES)
     assert "fact_orders" in run("query", "create_warehouse", data_dir / "sf0.001")

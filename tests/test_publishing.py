@@ -1,10 +1,15 @@
 """Published reports, and the job that leads from files to them."""
 
+from functools import partial
+
 import pytest
 
-from orderstar import Feeds, Warehouse, plain_sql
+from orderstar import Feeds, StoredStar, Warehouse, plain_sql
 from orderstar.plans import end_to_end, publishing
 from orderstar.plans.star_load import build_star
+from orderstar.reports.by_name import REPORTS, run_report
+from orderstar.reports.inventory import market_stock_cover
+from orderstar.reports.queries import LAST_ORDER_DAY
 from orderstar.reports.sales import monthly_sales
 from orderstar.sources.inputs import read_staging
 from tests.odd_inputs import odd_tables
@@ -14,10 +19,15 @@ from tests.support import (
     fail_on_call,
     file_line,
     rows_of,
+    side_by_side,
     sorted_rows,
     write_inputs,
 )
 
+STATEMENTS = plain_sql.statements()
+ON_DASHBOARD = {name for shown in publishing.DASHBOARD_PAGES.values() for name in shown}
+OTHER_REPORTS = sorted(REPORTS.keys() & STATEMENTS.keys() - {*ON_DASHBOARD, "market_stock_cover"})
+
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
@@ -32,15 +42,38 @@ def built(spark, folder):
     return warehouse
 
 
+@pytest.fixture(scope="module")
+def from_stored_star(request, spark, folder, built):
+    star, feeds = StoredStar(built.snapshot()), Feeds.read(spark, folder)
+
+    def compare(name):
+        assert_matches_sql(run_report(name, star, feeds), folder, STATEMENTS[name])
+
+    return side_by_side(request, compare)
+
+
+@pytest.mark.parametrize("name", OTHER_REPORTS)
+def test_every_other_report_from_the_stored_star_equals_its_sql(from_stored_star, name):
+    from_stored_star[name].result()
+
+
+def test_stock_cover_looks_back_from_a_given_day_or_from_the_last_order(spark, folder, built):
+    star, feeds = StoredStar(built.snapshot()), Feeds.read(spark, folder)
+    cover = partial(market_stock_cover, star, feeds.stock_snapshots, feeds.stock_locations)
+    assert_matches_sql(cover(LAST_ORDER_DAY), folder, STATEMENTS["market_stock_cover"])
+    [(last_day,)] = sql_rows(folder, "SELECT max(order_day) FROM lines")
+    by_default = run_report("market_stock_cover", star, feeds)
+    assert sorted_rows(by_default) == sorted_rows(cover(last_day))
+
+
 def test_every_dashboard_report_from_the_stored_star_equals_its_sql(spark, folder, built):
     with built.update() as update:
         publishing.dashboard_refresh(update, Feeds.read(spark, folder))
     index = built.read("dashboard_index").collect()
     assert len({row.page for row in index}) == 5
-    statements = plain_sql.statements()
     for row in index:
         report = built.read(f"dashboard_{row.report_name}")
-        assert_matches_sql(report, folder, statements[row.report_name])
+        assert_matches_sql(report, folder, STATEMENTS[row.report_name])
         assert report.count() == row.row_count > 0
 
 
@@ -55,8 +88,7 @@ def test_a_rerun_replaces_the_reports(built):
 
 
 def test_reports_that_disagree_are_not_published(built, monkeypatch):
-    reports = publishing.ANALYSIS_REPORTS
-    monkeypatch.setitem(reports, "monthly_sales", lambda star: monthly_sales(star).limit(1))
+    monkeypatch.setitem(REPORTS, "monthly_sales", lambda star: monthly_sales(star).limit(1))
     before = built.snapshot().tables
     with pytest.raises(publishing.TotalsDisagree), built.update() as update:
         publishing.run_analysis_reports(update)

@@ -1,5 +1,6 @@
 """Publishing is all or nothing, and tables refuse what doesn't fit them."""
 
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -65,6 +66,21 @@ def test_concurrent_updates_succeed_unless_they_change_the_same_table(spark, war
     assert warehouse.read("a").count() == 4
 
 
+def test_only_folders_that_no_recent_state_needs_are_listed_as_unused(spark, prices):
+    (replaced,) = prices.snapshot().relative_paths("prices")
+    with pytest.raises(InterruptedError), prices.update() as update:
+        abandoned = update.write("prices", update.read("prices"))
+        raise InterruptedError
+    with prices.update() as update:
+        update.replace("prices", update.read("prices"))
+        update.append_routed(update.read("prices"), F.lit("prices"))
+    (Path(prices.root) / "prices" / "notes.txt").write_text("someone else's file")
+
+    assert prices.unused_folders(keep=timedelta(days=1)).isEmpty()
+    unused = sorted_rows(prices.unused_folders(keep=timedelta(0)), "folder")
+    assert unused == sorted((f"file:{prices.root}/{path}",) for path in (replaced, abandoned))
+
+
 def test_creating_again_resets_a_filled_warehouse(spark, warehouse):
     foreign = Path(warehouse.root) / "staging" / "notes.txt"
     foreign.parent.mkdir(parents=True)
