@@ -84,9 +84,11 @@ def gate(args: Arguments) -> None:
 
 
 def correct(args: Arguments) -> None:
-    """Merge staging into the table of every line's newest version."""
+    """Merge what is new in staging into the table of every line's newest version."""
     with _warehouse(args).update() as update:
-        corrections.upsert_resent_lines(update, update.read("staging"), _calendar(args))
+        update.create_missing(corrections.LATEST_LINES)
+        if (staged := update.take_new("staging", corrections.LATEST_LINES.name)) is not None:
+            corrections.upsert_resent_lines(update, staged, _calendar(args))
 
 
 def stream(args: Arguments) -> None:

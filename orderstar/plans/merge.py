@@ -50,9 +50,8 @@ def merge(update: Update, name: str, rows: DataFrame, keys: Sequence[str], rank:
 
     added, removed = update.read(name, [path]), nothing
     if outdated := list(filter(None, files)):
-        old_rows = stored.where(file_name.isin(outdated))
+        old_rows = update.detach(name, outdated)
         removed = old_rows.join(added, list(keys), "left_semi")
-        update.detach(name, outdated)
         update.append(name, old_rows.join(added, list(keys), "left_anti"))
     update.attach(name, path)
     return Merged(added, removed)

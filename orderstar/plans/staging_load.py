@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstar.schema import MALFORMED_LINES, STAGING
 from orderstar.sources.order_files import parse_lines, read_order_lines
-from orderstar.sources.warehouse import Snapshot, Update
+from orderstar.sources.warehouse import Update
 
 
 def load_staging_csv(update: Update, path: str, loaded_at: datetime | None = None) -> None:
@@ -42,14 +42,18 @@ def accepted_rows(lines: DataFrame, loaded_at: datetime | None = None) -> DataFr
     return _with_bookkeeping(accepted, loaded_at).selectExpr(*STAGING.schema.names)
 
 
-def next_row_id(snapshot: Snapshot) -> int:
-    """A number above that of every line loaded so far, so that ids keep the order of arrival."""
-    used = [
-        snapshot.read(table).agg(F.max(column)).first()[0]
-        for table, column in ((STAGING.name, "row_id"), (MALFORMED_LINES.name, "line_id"))
-        if table in snapshot.tables and snapshot.relative_paths(table)
-    ]
-    return max(filter(None, used), default=0) + 1
+def next_row_id(update: Update) -> int:
+    """A number above that of every line loaded so far, so that ids keep the order of arrival.
+
+    The highest id is remembered, so each call reads only what was written since the last.
+    """
+    update.create_missing(STAGING, MALFORMED_LINES)
+    highest = update.notes(STAGING.name).get("highest_id", 0)
+    for table, column in ((STAGING, "row_id"), (MALFORMED_LINES, "line_id")):
+        if (rows := update.take_new(table.name, STAGING.name)) is not None:
+            highest = max(highest, rows.agg(F.max(column)).first()[0] or 0)
+    update.note(STAGING.name, highest_id=highest)
+    return highest + 1
 
 
 def _with_bookkeeping(parsed: DataFrame, loaded_at: datetime | None) -> DataFrame:

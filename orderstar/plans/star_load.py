@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from orderstar.operators.joins import narrowed_to
-from orderstar.operators.spellings import SPELLING_KEY, first_spellings, spelled
+from orderstar.operators.spellings import SPELLING_KEY, first_spellings, spelled_rows
 from orderstar.plans.merge import merge, upsert
 from orderstar.quality.constraints import require_valid
 from orderstar.quality.profiling import name_counts, row_counts
@@ -23,6 +23,8 @@ from orderstar.schema import (
     DIM_PRODUCT,
     DIM_REGION,
     DIM_SHIPPING,
+    DIMENSIONS,
+    FACT_ORDERS,
     NAME_COLUMNS,
     NAME_SPELLINGS,
     REJECTED_ROWS,
@@ -38,7 +40,7 @@ from orderstar.star.model import stored_calendar
 
 log = logging.getLogger(__name__)
 
-LOADED_TABLES = (*STAR_TABLES, NAME_SPELLINGS, REJECTED_ROWS)
+LOADED_TABLES = (FACT_ORDERS, *DIMENSIONS, NAME_SPELLINGS, REJECTED_ROWS)
 
 
 def load_calendar(update: Update, calendar: Calendar) -> None:
@@ -57,8 +59,6 @@ def build_star(update: Update, staging: DataFrame, calendar: Calendar = DEFAULT_
     update.create_missing(*LOADED_TABLES)
     for table in LOADED_TABLES:
         update.truncate(table.name)
-    update.note("dim_date", bounds=None)
-    update.note("fact_orders", batches=[], staging_paths=[])
     merge_dimensions(update, staging, calendar)
     _merge_lines(update, staging)
 
@@ -101,12 +101,12 @@ def merge_dimensions(
         upsert(update, table.name, rows, [key], dimensions.member_rank())
 
     def ensure_calendar() -> None:
-        if not update.notes("dim_date").get("bounds"):
+        if "bounds" not in update.notes("dim_date"):
             load_calendar(update, calendar)
 
     def store_named(table: Table, members: DataFrame) -> None:
         names = dimensions.natural_key(table)
-        update.replace(table.name, spelled(members, update.read("name_spellings"), names))
+        update.replace(table.name, spelled_rows(members, update.read("name_spellings"), names))
 
     regions, modes, *_ = run_together(
         update.spark,
@@ -158,15 +158,8 @@ def catch_up(update: Update, calendar: Calendar = DEFAULT_CALENDAR, rebuild: boo
     The first call, or one with ``rebuild``, builds the star. Later calls merge just what has been
     appended to staging since, and keep the calendar that the star was built with.
     """
-    staged = update.relative_paths("staging")
-    merged = set(update.notes("fact_orders").get("staging_paths", []))
-    if rebuild or not update.notes("dim_date").get("bounds"):
+    if rebuild or "bounds" not in update.notes("dim_date"):
         build_star(update, update.read("staging"), calendar)
-    elif appended := [path for path in staged if path not in merged]:
-        merge_batch(update, update.read("staging", appended))
-    update.note("fact_orders", staging_paths=staged)
-
-
-def _store_named(update: Update, table: Table, members: DataFrame) -> None:
-    names = dimensions.natural_key(table)
-    update.replace(table.name, spelled(members, update.read("name_spellings"), names))
+        update.take_new("staging", "fact_orders")
+    elif (appended := update.take_new("staging", "fact_orders")) is not None:
+        merge_batch(update, appended)

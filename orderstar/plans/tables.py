@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
+from posixpath import basename
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from orderstar.session import run_together
 from orderstar.sources.warehouse import SchemaMismatch, Snapshot, Update
 
 MISFIT = "a value doesn't fit the column"
+SMALL_FILE_BYTES = 32 * 2**20
 
 # The CamelCase names that keep an underscore.
 IRREGULAR_NAMES = {
@@ -101,13 +103,18 @@ def _write_checked(
         raise
 
 
-def compact_table(update: Update, name: str) -> None:
-    """Rewrite the many small files that appends and streams leave behind as few large ones."""
-    rows, key = update.read(name), update.rules(name).primary_key
+def compact_table(update: Update, name: str, small_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Join the small files that appends and streams leave behind. Large files stay untouched."""
+    paths = [f"{update.root}/{path}" for path in update.relative_paths(name)]
+    listing = update.spark.read.load(paths, "binaryFile").where(F.col("length") < small_bytes)
+    small = [basename(path) for (path,) in listing.select("path").collect()]
+    if len(small) < 2:
+        return
+    rows, key = update.detach(name, small), update.rules(name).primary_key
     if order := update.sort_by(name) + ([key] if key else []):
-        update.replace(name, rows.repartitionByRange(*order).sortWithinPartitions(*order))
+        update.append(name, rows.repartitionByRange(*order).sortWithinPartitions(*order))
     else:
-        update.replace(name, rows.hint("rebalance"))
+        update.append(name, rows.hint("rebalance"))
 
 
 def conform(rows: DataFrame, schema: StructType, text_limits: Mapping[str, int]) -> DataFrame:
@@ -133,11 +140,12 @@ def conform(rows: DataFrame, schema: StructType, text_limits: Mapping[str, int])
 
 
 def _converted(given: StructField, wanted: StructField, text_limit: int | None) -> Column:
-    value = F.col(given.name)
-    converted = value.try_cast(wanted.dataType)
-    misfits = value.isNotNull() & converted.isNull()
+    name = given.name
+    converted = f"try_cast({name} AS {wanted.dataType.simpleString()})"
+    misfits = [f"{name} IS NOT NULL AND {converted} IS NULL"]
     if isinstance(given.dataType, FractionalType) and isinstance(wanted.dataType, IntegralType):
-        misfits |= converted != value
+        misfits.append(f"{converted} != {name}")
     if text_limit is not None:
-        misfits |= F.length(converted) > text_limit
-    return F.when(misfits, F.raise_error(f"{MISFIT} {wanted.name}")).otherwise(converted)
+        misfits.append(f"length({converted}) > {text_limit}")
+    refusal = F.raise_error(f"{MISFIT} {name}")
+    return F.when(F.expr(" OR ".join(misfits)), refusal).otherwise(F.expr(converted))

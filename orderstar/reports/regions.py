@@ -49,7 +49,7 @@ def geo_drilldown(star: Star) -> DataFrame:
         "order_count",
         m.percentage("total_sales", "parent_sales").alias("parent_share_pct"),
     )
-    return star.spelled(report, *GEOGRAPHY)
+    return star.spelled_rows(report, *GEOGRAPHY)
 
 
 def top_products_by_region(star: Star, n: int = 20) -> DataFrame:

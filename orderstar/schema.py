@@ -282,7 +282,8 @@ FACT_ORDERS = Table(
     sort_by=("order_date_key",),
 )
 
-STAR_TABLES = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_REGION, DIM_SHIPPING, FACT_ORDERS)
+DIMENSIONS = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_REGION, DIM_SHIPPING)
+STAR_TABLES = (*DIMENSIONS, FACT_ORDERS)
 CORE_TABLES = (STAGING, *STAR_TABLES)
 
 # Personal details that are copied neither into the star nor into its quarantine.

@@ -102,19 +102,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     out_of_range; broken quoting or a wrong number of fields gives just ``*:bad_layout``.
     """
     is_skipped = (F.col("line_no") == 1) | (F.col("_text") == "")
-    # Inlined into one generated method, the checks of 53 columns are more than the JVM will
-    # compile. A lambda takes this projection out of whole-stage code, and makes it far faster.
-    field_problems = ", ".join(_problem(name) for name in SOURCE_COLUMNS)
     problems = f"""CASE
         WHEN _skipped OR _text RLIKE r'{_plainly_valid_line()}' THEN ''
-        WHEN _text RLIKE r'{LAYOUT}'
-            THEN transform(array(fields), fields -> concat_ws(',', {field_problems}))[0]
+        WHEN _text RLIKE r'{LAYOUT}' THEN {_field_problems()}
         ELSE '*:bad_layout' END"""
     return (
         lines.select(*LINE_COLUMNS, _line_text().alias("_text"))
         .withColumn("_skipped", is_skipped)
         # Exploding a one-element array keeps Spark from repeating the work in later filters.
         .withColumn("fields", F.explode(F.array(_fields())))
+        # The lambda in the problems keeps this projection out of whole-stage code, where its 53
+        # conversions would make one method too large for the JVM to compile.
         .selectExpr(
             *LINE_COLUMNS,
             *[f"{_typed(name)} AS {name}" for name in SOURCE_COLUMNS],
@@ -177,25 +175,29 @@ def _plainly_valid_line() -> str:
     return rf"\A{','.join(patterns)}\z"
 
 
-def _value(name: str) -> str:
-    """The text of a column's field; null for the null marker, and for an empty number."""
-    field = f"get(fields, {SOURCE_COLUMNS.index(name)})"
-    nulls = f"r'{NULL_MARKER}'" if name in TEXT_LIMITS else f"r'{NULL_MARKER}', ''"
-    return f"if({field} IN ({nulls}), NULL, {field})"
-
-
 def _typed(name: str) -> str:
-    """The value in its declared type. Surplus decimal places are rounded half away from zero."""
-    if name in TEXT_LIMITS:
-        return _value(name)
-    return f"try_cast({_value(name)} AS {SOURCE_TYPES[name].simpleString()})"
-
-
-def _problem(name: str) -> str:
-    value = _value(name)
+    """A field in its declared type. Surplus decimal places are rounded half away from zero."""
+    field = f"get(fields, {SOURCE_COLUMNS.index(name)})"
     if name in TEXT_LIMITS:
-        return f"CASE WHEN length({value}) > {TEXT_LIMITS[name]} THEN '{name}:too_long' END"
-    pattern = DECIMAL if isinstance(SOURCE_TYPES[name], DecimalType) else INTEGER
-    return f"""CASE
-        WHEN {value} NOT RLIKE r'{pattern}' THEN '{name}:not_a_number'
-        WHEN {_typed(name)} IS NULL AND {value} IS NOT NULL THEN '{name}:out_of_range' END"""
+        return f"if({field} = r'{NULL_MARKER}', NULL, {field})"
+    number = f"try_cast({field} AS {SOURCE_TYPES[name].simpleString()})"
+    return f"if({field} IN ('', r'{NULL_MARKER}'), NULL, {number})"
+
+
+def _field_problems() -> str:
+    """The ``column:problem`` pairs of a line that has the right number of fields."""
+    columns = [
+        f"""struct('{name}' AS name,
+                   int({TEXT_LIMITS.get(name, "NULL")}) AS text_limit,
+                   {isinstance(kind, DecimalType)} AS is_decimal,
+                   {_typed(name)} IS NULL AS is_null)"""
+        for name, kind in SOURCE_TYPES.items()
+    ]
+    problem = f"""source.name || ':' || CASE
+        WHEN length(field) > source.text_limit THEN 'too_long'
+        WHEN source.text_limit IS NOT NULL OR field IN ('', r'{NULL_MARKER}') THEN NULL
+        WHEN NOT if(source.is_decimal, field RLIKE r'{DECIMAL}', field RLIKE r'{INTEGER}')
+            THEN 'not_a_number'
+        WHEN source.is_null THEN 'out_of_range' END"""
+    found = f"zip_with(array({', '.join(columns)}), fields, (source, field) -> {problem})"
+    return f"concat_ws(',', {found})"

@@ -96,8 +96,8 @@ class Update(Snapshot):
                 self.create(table)
 
     def truncate(self, name: str) -> None:
-        """Empty a table, keeping its schema and rules."""
-        self._set_paths(name, [])
+        """Empty a table and forget its notes, keeping its schema and rules."""
+        self.tables[name] = {**self._entry(name), "paths": [], "notes": {}}
 
     def store(self, name: str, rows: DataFrame) -> None:
         """Create a table from a query's result, in place of any table of that name."""
@@ -127,13 +127,30 @@ class Update(Snapshot):
     def attach(self, name: str, path: str) -> None:
         self._set_paths(name, [*self.relative_paths(name), path])
 
-    def detach(self, name: str, file_names: Collection[str]) -> None:
-        """Take files out of a table. The other files of their folders are then listed singly."""
+    def detach(self, name: str, file_names: Collection[str]) -> DataFrame:
+        """Take files out of a table and return their rows.
+
+        The other files of their folders are from then on listed one by one.
+        """
         files, dropped = _data_files(self.read(name)), set(file_names)
-        folders = {folder for folder, file in files if file in dropped}
-        whole = [path for path in self.relative_paths(name) if _folder_of(path) not in folders]
-        rest = [f"{folder}/{file}" for folder, file in files if folder in folders]
+        leaving = [path for path in files if basename(path) in dropped]
+        split = set(map(_folder_of, leaving))
+        whole = [path for path in self.relative_paths(name) if _folder_of(path) not in split]
+        rest = [path for path in files if _folder_of(path) in split]
         self._set_paths(name, whole + [path for path in rest if basename(path) not in dropped])
+        return self.read(name, leaving)
+
+    def take_new(self, name: str, consumer: str) -> DataFrame | None:
+        """The rows written to a table since the table ``consumer`` last took any, or None.
+
+        The position is a note on ``consumer``, and so is published with whatever is made of the
+        rows. Rows that were rewritten, as by compaction, count as new again.
+        """
+        paths, position = self.relative_paths(name), f"taken_from_{name}"
+        taken = set(self.notes(consumer).get(position, []))
+        self.note(consumer, **{position: sorted(set(map(_folder_of, paths)))})
+        new = [path for path in paths if _folder_of(path) not in taken]
+        return self.read(name, new) if new else None
 
     def append_routed(self, rows: DataFrame, table_name: Column) -> DataFrame:
         """Append each row to the table that ``table_name`` gives it, computing the rows once.
@@ -145,7 +162,7 @@ class Update(Snapshot):
         routed = rows.withColumn("table", F.coalesce(table_name, F.lit(NO_TABLE)))
         routed.write.partitionBy("table").parquet(folder)
         written = self.spark.read.schema(routed.schema).parquet(folder)
-        for path in sorted({path for path, _ in _data_files(written)}):
+        for path in sorted(set(map(_folder_of, _data_files(written)))):
             if (name := path.partition("table=")[2]) != NO_TABLE:
                 self._check_types(name, rows)
                 self.attach(name, path)
@@ -246,11 +263,11 @@ def _combine(before: dict, after: dict, latest: dict) -> dict:
     return untouched | {name: value for name, value in after.items() if name in changed}
 
 
-def _folder_of(path: str) -> str:
-    return "/".join(path.split("/")[:2])
+def _folder_of(relative_path: str) -> str:
+    """Data folders lie two levels below the root."""
+    return "/".join(relative_path.split("/")[:2])
 
 
-def _data_files(table: DataFrame) -> list[tuple[str, str]]:
-    """Folder and name of each file. Data folders lie two levels below the root."""
-    parts = [uri.rsplit("/", 3) for uri in sorted(table.inputFiles())]
-    return [(f"{outer}/{inner}", file_name) for _, outer, inner, file_name in parts]
+def _data_files(table: DataFrame) -> list[str]:
+    """The paths of a stored table's files, relative to the root."""
+    return sorted("/".join(uri.split("/")[-3:]) for uri in table.inputFiles())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.dates import Calendar, date_key, year_month
 from orderstar.operators.dedup import first_per_key
 from orderstar.operators.numbering import numbered
-from orderstar.operators.spellings import first_spellings, spelled, with_match_keys
+from orderstar.operators.spellings import first_spellings, spelled_rows, with_match_keys
 from orderstar.schema import (
     COLUMN_TYPES,
     CUSTOMER_ATTRIBUTES,
@@ -123,4 +123,4 @@ def dim_shipping(staging: DataFrame) -> DataFrame:
 
 def _named_members(staging: DataFrame, dimension: Table) -> DataFrame:
     names = natural_key(dimension)
-    return spelled(surrogate_keys(staging, dimension), first_spellings(staging, names), names)
+    return spelled_rows(surrogate_keys(staging, dimension), first_spellings(staging, names), names)

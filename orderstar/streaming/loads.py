@@ -10,7 +10,6 @@ from orderstar.plans.staging_load import next_row_id, stage_lines
 from orderstar.plans.star_load import LOADED_TABLES, merge_batch
 from orderstar.schema import (
     BIGINT,
-    FACT_ORDERS,
     MALFORMED_LINES,
     MONEY_TOTAL,
     SHAREABLE_COLUMNS,
@@ -71,4 +70,4 @@ def stream_fact_load(
         merge_batch(update, stored_copy(batch), calendar)
 
     rows = staged.selectExpr(*SHAREABLE_COLUMNS)
-    return write_stream(rows, warehouse, [FACT_ORDERS, *LOADED_TABLES], load, interval)
+    return write_stream(rows, warehouse, LOADED_TABLES, load, interval)

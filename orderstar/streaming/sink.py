@@ -9,9 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from orderstar.plans.tables import compact_table
 from orderstar.schema import Table
 from orderstar.sources.warehouse import Update, Warehouse
 
+# Every batch adds small files to its tables.
+BATCHES_PER_COMPACTION = 30
+
 
 def write_stream(
     stream: DataFrame,
@@ -43,6 +47,9 @@ def write_stream(
                 raise RuntimeError(f"the checkpoint {folder} of the stream into {name} was lost")
             if number > notes.get("stream_batch", -1):
                 apply_batch(update, batch)
+                if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                    for table in tables:
+                        compact_table(update, table.name)
                 update.note(name, stream_id=query_id, stream_batch=number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

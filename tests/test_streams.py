@@ -13,7 +13,7 @@ from orderstar.schema import INPUT_SCHEMAS
 from orderstar.sources.commits import CommitFolder
 from orderstar.sources.order_files import raw_lines
 from orderstar.sources.warehouse import Update
-from orderstar.streaming import loads, monitors, stock
+from orderstar.streaming import loads, monitors, sink, stock
 from orderstar.streaming.arrivals import arriving_rows, replay
 from tests.odd_inputs import odd_tables
 from tests.support import (
@@ -116,6 +116,19 @@ def test_a_displaced_line_leaves_no_trace_in_the_daily_figures(warehouse, tmp_pa
     assert rows_of(figures, "line_count", "order_count", "total_sales") == [(2, 1, None)]
 
 
+def test_a_long_stream_joins_its_small_files(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 2)
+    landing = Landing(tmp_path / "landing", "staging_orders", monitors.stream_daily_kpis, warehouse)
+    landing.deliver([staged(11)])
+    landing.deliver([staged(12)])
+    landing.run()
+    assert len(warehouse.read("daily_kpi_lines").inputFiles()) == 1
+    landing.deliver([staged(1, order_item_id=11), staged(13)])
+    landing.run()
+    assert sorted_rows(warehouse.read("daily_kpi_lines"), "row_id") == [(1,), (12,), (13,)]
+    assert rows_of(monitors.daily_kpis(warehouse.snapshot()), "line_count") == [(3,)]
+
+
 def test_order_files_are_ingested_once_as_they_land(spark, warehouse, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()

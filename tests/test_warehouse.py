@@ -152,6 +152,32 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse, rules):
     assert len(warehouse.read("ids").inputFiles()) == 1
 
 
+def test_compaction_leaves_large_files_alone(spark, warehouse):
+    with warehouse.update() as update:
+        update.create(Table("ids", schema_of(id=BIGINT)))
+        tables.compact_table(update, "ids")
+        update.append("ids", spark.range(20_000, numPartitions=2).where("id >= 9999"))
+        update.append("ids", spark.range(9999).where("id < 5"))
+        rows, files = sorted_rows(update.read("ids")), set(update.read("ids").inputFiles())
+        tables.compact_table(update, "ids", small_bytes=5000)
+    assert sorted_rows(warehouse.read("ids")) == rows
+    assert sorted(file in files for file in warehouse.read("ids").inputFiles()) == [False, True]
+
+
+def test_a_consumer_takes_each_write_once_unless_its_update_fails(spark, prices):
+    with prices.update() as update:
+        update.store("totals", spark.range(1))
+    with pytest.raises(InterruptedError), prices.update() as update:
+        update.take_new("prices", "totals")
+        raise InterruptedError
+    with prices.update() as update:
+        assert rows_of(update.take_new("prices", "totals")) == [FIRST_PRICE]
+    with prices.update() as update:
+        assert update.take_new("prices", "totals") is None
+        tables.append_table(update, "prices", spark.sql("SELECT 2 id, 'box' label, 1 price"))
+        assert rows_of(update.take_new("prices", "totals")) == [(2, "box", 1)]
+
+
 @pytest.mark.parametrize("session_settings", [{}, AS_IF_LARGE])
 def test_a_merge_rewrites_only_the_files_with_replaced_rows(spark, tmp_path, session_settings):
     warehouse = Warehouse(spark, str(tmp_path / "a folder with 100% odd characters"))
