@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,18 +31,9 @@ def rollup_totals(
 
     marks, groups = {}, []
     for number, (level, hierarchy) in enumerate(levels.items()):
-        along = Window.partitionBy("_kind", "_id").orderBy(*hierarchy)
-        is_new = F.row_number().over(along) == 1
-        for key in hierarchy[: len(level)]:
-            is_new |= ~F.lag(key).over(along).eqNullSafe(F.col(key))
-        marks[f"_new_{number}"] = is_new
-        groups.append(
-            F.struct(
-                F.lit(len(level)).alias("depth"),
-                *[(F.col(key) if key in level else F.lit(None)).alias(key) for key in keys],
-                F.col(f"_new_{number}").alias("_ids"),
-            )
-        )
+        marks[f"_new_{number}"] = _enters_group(hierarchy, len(level))
+        kept = ", ".join(key if key in level else f"NULL AS {key}" for key in keys)
+        groups.append(F.expr(f"struct({len(level)} AS depth, {kept}, _new_{number} AS _ids)"))
 
     kind = F.col("_kind")
     added_up = [F.sum(name).alias(name) for name in sums]
@@ -58,3 +49,10 @@ def rollup_totals(
         .groupBy("depth", *keys)
         .agg(*added_up, *id_counts)
     )
+
+
+def _enters_group(hierarchy: Sequence[str], depth: int) -> Column:
+    """Whether a row is its id's first within its group of the ``depth`` leading columns."""
+    along = f"OVER (PARTITION BY _kind, _id ORDER BY {', '.join(hierarchy)})"
+    changes = [f"lag({key}) {along} IS DISTINCT FROM {key}" for key in hierarchy[:depth]]
+    return F.expr(" OR ".join([f"row_number() {along} = 1", *changes]))

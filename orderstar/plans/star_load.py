@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from orderstar.operators.joins import narrowed_to
 from orderstar.operators.spellings import SPELLING_KEY, first_spellings, spelled_rows
-from orderstar.plans.merge import merge, upsert
+from orderstar.plans.merge import Merged, merge, upsert
 from orderstar.quality.constraints import require_valid
 from orderstar.quality.profiling import name_counts, row_counts
 from orderstar.schema import (
@@ -60,11 +60,12 @@ def build_star(update: Update, staging: DataFrame, calendar: Calendar = DEFAULT_
     for table in LOADED_TABLES:
         update.truncate(table.name)
     merge_dimensions(update, staging, calendar)
-    _merge_lines(update, staging)
+    loaded = _merge_lines(update, staging).added
 
     star = {table.name: update.read(table.name) for table in STAR_TABLES}
     run_together(
         update.spark,
+        lambda: update.append("rejected_rows", rejected_rows(staging, calendar, loaded)),
         lambda: require_valid(update, star),
         lambda: update.store("star_row_counts", row_counts({"staging": staging, **star})),
         lambda: update.store("star_geo_cardinality", name_counts(update.read("name_spellings"))),
@@ -75,10 +76,17 @@ def merge_batch(update: Update, batch: DataFrame, calendar: Calendar = DEFAULT_C
     """Merge staged rows into the star, in any order and any number of times.
 
     A row that outranks a stored one replaces it, be it a line, a customer, a product or a
-    spelling. ``calendar`` applies only if the star has none yet.
+    spelling; a replaced line joins the quarantine. ``calendar`` applies only if the star has none.
     """
     merge_dimensions(update, batch, calendar)
-    _merge_lines(update, batch)
+    earlier = narrowed_to(update.read("fact_orders").select("row_id"), batch, ["row_id"])
+    lines = _merge_lines(update, batch)
+
+    loaded = earlier.union(lines.added.select("row_id"))
+    displaced = lines.removed.select("row_id", *LINE_KEY, F.lit(REPEATED_ID).alias("reason"))
+    rejected = rejected_rows(batch, stored_calendar(update), loaded)
+    rejected = rejected.unionByName(displaced, allowMissingColumns=True)
+    upsert(update, "rejected_rows", rejected, ["row_id"], F.col("row_id"))
 
 
 def merge_dimensions(
@@ -124,16 +132,10 @@ def merge_dimensions(
     )
 
 
-def _merge_lines(update: Update, batch: DataFrame) -> None:
-    """Merge a batch's lines into the fact. Its other rows, and displaced lines, are quarantined."""
-    calendar, earlier = stored_calendar(update), update.read("fact_orders").select("row_id")
-    rows = fact_rows(batch, update.read("dim_region"), update.read("dim_shipping"), calendar)
-    lines = merge(update, "fact_orders", rows, LINE_KEY, F.col("row_id"))
-
-    loaded = lines.added.select("row_id").union(narrowed_to(earlier, batch, ["row_id"]))
-    displaced = lines.removed.select("row_id", *LINE_KEY, F.lit(REPEATED_ID).alias("reason"))
-    rejected = rejected_rows(batch, calendar, loaded).unionByName(displaced, True)
-    upsert(update, "rejected_rows", rejected, ["row_id"], F.col("row_id"))
+def _merge_lines(update: Update, batch: DataFrame) -> Merged:
+    regions, modes = update.read("dim_region"), update.read("dim_shipping")
+    rows = fact_rows(batch, regions, modes, stored_calendar(update))
+    return merge(update, "fact_orders", rows, LINE_KEY, F.col("row_id"))
 
 
 def incremental_star_load(

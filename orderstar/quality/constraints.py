@@ -1,10 +1,12 @@
 """Key, not-null and type rules. Parquet enforces none of them, so loads check before publishing."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from orderstar.functions.dates import Calendar
 from orderstar.operators.joins import fits_broadcast, lookup, measured
@@ -124,15 +126,14 @@ def rule_violations(snapshot: Snapshot, tables: Iterable[str]) -> DataFrame:
     Foreign keys are checked in both directions: those of the tables, and those that point at
     them. A violation is a null, a repeated key value or a key value without a dimension row.
     """
-    nothing = snapshot.spark.sql("SELECT '' AS table_name, '' AS rule LIMIT 0")
-    offenders = [
-        rows.select(F.lit(table).alias("table_name"), rule.alias("rule"))
-        for table, rule, rows in _offenders(snapshot, set(tables))
-    ]
-    return (
-        reduce(DataFrame.unionByName, offenders, nothing)
-        .groupBy("table_name", "rule")
-        .agg(F.count("*").alias("violations"))
+    tables = set(tables)
+    offenders = [*_null_offenders(snapshot, tables), *_key_offenders(snapshot, tables)]
+    nothing = snapshot.spark.sql("SELECT '' AS broken LIMIT 0")
+    counts = reduce(DataFrame.union, offenders, nothing).groupBy("broken").count()
+    return counts.selectExpr(
+        "substring_index(broken, ':', 1) AS table_name",
+        "substring_index(broken, ':', -1) AS rule",
+        "count AS violations",
     )
 
 
@@ -142,32 +143,57 @@ def require_valid(snapshot: Snapshot, tables: Iterable[str]) -> None:
         raise ConstraintViolation({(row.table_name, row.rule): row.violations for row in broken})
 
 
-def _offenders(snapshot: Snapshot, tables: set[str]) -> Iterator[tuple[str, Column, DataFrame]]:
-    for table in list(snapshot.tables):
-        rules = snapshot.rules(table)
-        foreign_keys = [key for key in rules.foreign_keys if {table, key.target} & tables]
-        if table not in tables and not foreign_keys:
-            continue
-        rows = snapshot.read(table)
-        if table in tables:
-            if nulls := {f"not null {name}": F.isnull(name) for name in rules.not_null}:
-                # Parquet's null counts let this filter skip clean row groups unread.
-                yield table, explode_true(nulls), rows.where(any_null(rules.not_null))
-            for key in filter(None, [rules.primary_key, *rules.unique]):
-                values = with_match_keys(rows, [key]) if key in NAME_COLUMNS else rows
-                yield table, F.lit(f"unique {key}"), repeated_keys(values, [key])
-        for relationship, column, target in foreign_keys:
-            members = snapshot.read(target).select(snapshot.rules(target).primary_key).toDF(column)
-            yield table, F.lit(f"foreign key {relationship}"), _missing(rows, members, column)
-
-
-def _missing(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
-    """The column's values that no member has.
-
-    An anti-join would shuffle every row to its key, hot keys included. This aggregate reduces
-    each task's rows to its distinct values first.
+def _null_offenders(snapshot: Snapshot, tables: set[str]) -> Iterator[DataFrame]:
+    """``table:rule`` for each null. Parquet's null counts let the scan skip clean row groups."""
+    for table in tables:
+        if required := snapshot.rules(table).not_null:
+            nulls = {f"{table}:not null {name}": F.isnull(name) for name in required}
+            yield snapshot.read(table).where(any_null(required)).select(explode_true(nulls))
+
+
+def _key_offenders(snapshot: Snapshot, tables: set[str]) -> Iterator[DataFrame]:
+    """``table:rule`` for each key value that several rows hold, or that is used and not held.
+
+    The values of all keys meet in one aggregate. So each table is read once, and each task
+    reduces a hot value to one row, where an anti-join would shuffle all of its rows.
     """
-    used = rows.select(column, F.lit(False).alias("_known"))
-    known = members.withColumn("_known", F.lit(True))
-    values = used.unionByName(known).groupBy(column).agg(F.max("_known").alias("_known"))
-    return values.where(f"{column} IS NOT NULL AND NOT _known")
+    foreign_keys = [
+        (table, key)
+        for table in list(snapshot.tables)
+        for key in snapshot.rules(table).foreign_keys
+        if {table, key.target} & tables
+    ]
+    involved = sorted(tables | {key.target for _, key in foreign_keys})
+    keys = [(table, column) for table in involved for column in snapshot.rules(table).keys]
+
+    columns, broken = defaultdict(list), {}
+    for key_no, (table, column) in enumerate(keys):
+        columns[table].append((column, key_no, 0))
+        if table in tables:
+            broken[f"{table}:unique {column}"] = F.expr(f"key_no = {key_no} AND holders > 1")
+    for bit, (table, (relationship, column, target)) in enumerate(foreign_keys):
+        key_no = keys.index((target, snapshot.rules(target).primary_key))
+        columns[table].append((column, key_no, 1 << bit))
+        is_missing = F.expr(f"holders = 0 AND bit_get(used_by, {bit}) = 1")
+        broken[f"{table}:foreign key {relationship}"] = is_missing
+
+    if values := [_key_values(snapshot.read(table), listed) for table, listed in columns.items()]:
+        yield (
+            reduce(DataFrame.union, values)
+            .groupBy("key_no", "number", "text")
+            .agg(F.expr("count_if(used_by = 0) AS holders"), F.bit_or("used_by").alias("used_by"))
+            .where("holders != 1")
+            .select(explode_true(broken))
+        )
+
+
+def _key_values(rows: DataFrame, columns: Sequence[tuple[str, int, int]]) -> DataFrame:
+    """One row per non-null value of each ``column, key_no, used_by``, as a number or a text."""
+    values = []
+    for column, key_no, used_by in columns:
+        is_number = isinstance(rows.schema[column].dataType, IntegralType)
+        number, text = (column, "NULL") if is_number else ("NULL", column)
+        values.append(f"{key_no}, {used_by}L, bigint({number}), string({text})")
+    names = [column for column, _, _ in columns if column in NAME_COLUMNS]
+    stacked = f"stack({len(values)}, {', '.join(values)}) AS (key_no, used_by, number, text)"
+    return with_match_keys(rows, names).selectExpr(stacked).dropna("all", subset=["number", "text"])

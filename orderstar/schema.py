@@ -165,6 +165,11 @@ class Rules:
     foreign_keys: tuple[ForeignKey, ...] = ()
     text_limits: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns in which no value may repeat."""
+        return [self.primary_key, *self.unique] if self.primary_key else list(self.unique)
+
     @classmethod
     def from_json(cls, stored: Mapping) -> "Rules":
         return cls(
