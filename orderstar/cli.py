@@ -24,6 +24,7 @@ from orderstar.session import build_session
 from orderstar.sources.inputs import Feeds
 from orderstar.sources.order_files import raw_lines
 from orderstar.sources.warehouse import Warehouse
+from orderstar.star.lines import staged_calendar
 from orderstar.star.model import StoredStar
 from orderstar.star.slicing import slice_star
 from orderstar.streaming import loads, monitors, stock
@@ -73,7 +74,8 @@ def ingest(args: Arguments) -> None:
 def build(args: Arguments) -> None:
     """Build the star from staging, or merge in what was staged since the last build."""
     with _warehouse(args).update() as update:
-        catch_up(update, _calendar(args), args.rebuild)
+        fitted = staged_calendar(update.read("staging")) if args.fit_calendar else None
+        catch_up(update, fitted or _calendar(args), args.rebuild)
 
 
 def gate(args: Arguments) -> None:
@@ -216,6 +218,7 @@ ARGUMENTS = {
     "cutoff": {"type": date.fromisoformat, "help": "the first day to predict"},
     "--first-day": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.start},
     "--last-day": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.end},
+    "--fit-calendar": {"action": "store_true", "help": "span all valid dates in staging"},
     "--since": {"type": date.fromisoformat, "help": "the first order day to include"},
     "--until": {"type": date.fromisoformat, "help": "the last order day to include"},
     "--markets": {"nargs": "+"},
@@ -238,7 +241,7 @@ COMMANDS = {
     create: ("warehouse",),
     load: ("warehouse", "files"),
     ingest: ("warehouse", "files", "--every"),
-    build: ("warehouse", *CALENDAR, "--rebuild"),
+    build: ("warehouse", *CALENDAR, "--fit-calendar", "--rebuild"),
     gate: ("warehouse", *CALENDAR, *RESULT),
     correct: ("warehouse", *CALENDAR),
     stream: ("warehouse", "job", "landing", *CALENDAR, "--every"),

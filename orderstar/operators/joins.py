@@ -9,6 +9,8 @@ from orderstar.sources.scratch import checkpoint, stored_copy
 
 # A key with more than this share of the rows is spread over all tasks. At most 500 keys qualify.
 HOT_SHARE = 0.002
+# One task merges the key counts of all others, so their number mustn't grow with the data.
+CENSUS_TASKS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -85,7 +87,8 @@ def salted_join(
         return rows.join(table, list(keys), how)
 
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = census.selectExpr(f"{key_hash} AS hash").freqItems(["hash"], HOT_SHARE).first()[0]
+    hashes = census.selectExpr(f"{key_hash} AS hash").coalesce(CENSUS_TASKS)
+    hot_hashes = hashes.freqItems(["hash"], HOT_SHARE).first()[0]
     if not hot_hashes:
         return rows.join(table, list(keys), how)
 

@@ -47,6 +47,9 @@ def test_step_by_step_from_files_to_sql(spark, run, warehouse, files, tmp_path):
     run("sql", root, statement, "--output", tmp_path / "answer")
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(2, 1)]
 
+    run("build", root, "--rebuild", "--fit-calendar")
+    assert [warehouse.read(name).count() for name in ("dim_date", "fact_orders")] == [5, 3]
+
     with warehouse.update() as update:
         update.append("dim_shipping", update.read("dim_shipping"))
     assert "dim_shipping: unique shipping_mode_key" in run("validate", root, exit_code=1)

@@ -21,6 +21,7 @@ from tests.support import (
     rows_of,
     side_by_side,
     sorted_rows,
+    sql_rows,
     write_inputs,
 )
 
