@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.reports.customers import customer_activity
@@ -24,12 +24,15 @@ def customer_profiles(star: Star, as_of: date) -> DataFrame:
 
 
 def fit_segments(profiles: DataFrame, segments: int = 5, seed: int = 1) -> PipelineModel | None:
-    """The feature scaling and the cluster centres; None if no two customers differ."""
-    if not profiles.agg(F.min(_behaviour()) < F.max(_behaviour())).first()[0]:
+    """The feature scaling and the cluster centres; None without customers."""
+    if profiles.isEmpty():
         return None
     stages = [
         StandardScaler(inputCol="behaviour", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id"),
+        # The block solver fails when fewer customers differ than there are segments.
+        KMeans(
+            k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="cluster_id"
+        ),
     ]
     return Pipeline(stages=stages).fit(_with_behaviour(profiles))
 
@@ -39,11 +42,8 @@ def assign_segments(model: PipelineModel, profiles: DataFrame) -> DataFrame:
     return model.transform(_with_behaviour(profiles)).select(*profiles.columns, "cluster_id")
 
 
-def _behaviour() -> Column:
+def _with_behaviour(profiles: DataFrame) -> DataFrame:
     """Logarithms keep a few very large customers from claiming the clusters for themselves."""
     spend = F.log1p(F.greatest("total_sales", F.lit(0)))
-    return F.array("recency_days", F.log1p("order_count"), spend)
-
-
-def _with_behaviour(profiles: DataFrame) -> DataFrame:
-    return profiles.withColumn("behaviour", array_to_vector(_behaviour()))
+    behaviour = F.array("recency_days", F.log1p("order_count"), spend)
+    return profiles.withColumn("behaviour", array_to_vector(behaviour))
