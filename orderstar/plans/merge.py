@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.dedup import first_per_key
-from orderstar.operators.joins import fits_broadcast, narrowed_to
+from orderstar.operators.joins import fits_broadcast, measured, narrowed_to
 from orderstar.sources.warehouse import Update
 
+# A large load scatters neighbouring keys over all of its files. When a merge must rewrite this
+# many, it orders them by key, so that later corrections to recent keys touch only a few.
+SCATTERED_FILES = 64
+
 
 @dataclass(frozen=True)
 class Merged:
@@ -43,18 +47,17 @@ def merge(update: Update, name: str, rows: DataFrame, keys: Sequence[str], rank:
     winners = contest.withColumn("_rank", rank).where("_held_in IS NULL OR _rank < _held_rank")
     # Each winner is written with the file of the row that it replaces, which saves a second join.
     path = update.write(name, winners, "_held_in")
-    written = update.spark.read.schema("_held_in string").parquet(f"{update.root}/{path}")
-    files = [file for (file,) in written.distinct().collect()]
+    written = update.spark.read.schema(winners.schema).parquet(f"{update.root}/{path}")
+    files = [file for (file,) in written.select("_held_in").distinct().collect()]
     if not files:
         return Merged(nothing, nothing)
 
-    added, removed = update.read(name, [path]), nothing
+    removed = nothing
     if outdated := list(filter(None, files)):
-        old_rows = update.detach(name, outdated)
-        removed = old_rows.join(added, list(keys), "left_semi")
-        update.append(name, old_rows.join(added, list(keys), "left_anti"))
+        replaced = written.where("_held_in IS NOT NULL").select(*keys)
+        removed = _take_out(update, name, measured(replaced), outdated)
     update.attach(name, path)
-    return Merged(added, removed)
+    return Merged(update.read(name, [path]), removed)
 
 
 def upsert(update: Update, name: str, rows: DataFrame, keys: Sequence[str], rank: Column) -> None:
@@ -69,3 +72,13 @@ def upsert(update: Update, name: str, rows: DataFrame, keys: Sequence[str], rank
         update.replace(name, first_per_key(candidates, keys, rank))
     else:
         merge(update, name, rows, keys, rank)
+
+
+def _take_out(update: Update, name: str, keys: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Rewrite some of a table's files without the rows of the given keys, and return those rows."""
+    old_rows = update.detach(name, files)
+    others = old_rows.join(keys, keys.columns, "left_anti")
+    if len(files) >= SCATTERED_FILES:
+        others = others.repartitionByRange(*keys.columns).sortWithinPartitions(*keys.columns)
+    update.append(name, others)
+    return old_rows.join(keys, keys.columns, "left_semi")

@@ -87,10 +87,12 @@ def check_foreign_keys(
         known = members[relationship].select(*columns).distinct()
         if names := [name for name in columns if name in LINE_NAMES]:
             known = with_match_keys(known, names).distinct()
-        found = f"_{relationship}_found"
         census = named if names else staging
-        rows = lookup(rows, measured(known.withColumn(found, F.lit(True))), columns, like=census)
-        broken[relationship] = ~any_null(columns) & F.col(found).isNull()
+        rows = lookup(rows, measured(known.withColumn("_found", F.lit(True))), columns, like=census)
+        # Judged at once, so that the later joins carry one flag in place of these columns.
+        is_broken = ~any_null(columns) & F.isnull("_found")
+        rows = rows.withColumn(f"_{relationship}", is_broken).drop("_found")
+        broken[relationship] = F.col(f"_{relationship}")
     return rows.select(
         "row_id", explode_true(broken).alias("relationship"), "order_item_id"
     ).distinct()

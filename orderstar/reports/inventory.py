@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from orderstar.functions import measures as m
 from orderstar.functions.dates import Calendar
-from orderstar.operators.dedup import first_per_key
 from orderstar.operators.joins import lookup, measured, salted_join
 from orderstar.operators.spellings import with_match_keys
 from orderstar.reports.products import velocity_segments
@@ -39,13 +38,20 @@ def daily_counts(snapshots: DataFrame) -> DataFrame:
 
 
 def count_rank() -> Column:
-    """Orders a shelf's counts: the latest day first, then the lowest count."""
-    return F.struct((-F.unix_date("snapshot_date")).alias("age"), "on_hand")
+    """Orders a shelf's counts: the latest day first, then the lowest count.
+
+    Being one number rather than a struct, it can be aggregated without sorting the counts.
+    """
+    return F.expr("on_hand - shiftleft(bigint(unix_date(snapshot_date)), 32)")
 
 
 def current_stock(snapshots: DataFrame) -> DataFrame:
     """The standing count of every product at every location where it was ever counted."""
-    return first_per_key(valid_counts(snapshots), SHELF, count_rank())
+    shelves = valid_counts(snapshots).groupBy(*SHELF)
+    return shelves.agg(
+        F.max("snapshot_date").alias("snapshot_date"),
+        F.min_by("on_hand", count_rank()).alias("on_hand"),
+    )
 
 
 def stock_status(units: str, low: int = LOW_STOCK_UNITS) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderstar import Warehouse
 from orderstar.plans import tables
-from orderstar.plans.merge import merge
+from orderstar.plans.merge import SCATTERED_FILES, merge
 from orderstar.quality.constraints import ConstraintViolation
 from orderstar.schema import BIGINT, CORE_TABLES, FACT_ORDERS, MONEY, TEXT, Rules, Table, schema_of
 from orderstar.sources.scratch import shared_folder
@@ -204,6 +204,22 @@ def test_a_merge_rewrites_only_the_files_with_replaced_rows(spark, tmp_path, ses
     assert warehouse.snapshot().tables == state
 
 
+def test_scattered_files_are_rewritten_once_and_then_only_where_keys_change(spark, warehouse):
+    def correct_the_latest(version):
+        batch = spark.range(9500, 10_000).selectExpr("id", f"{version} AS version")
+        with settings(spark, AS_IF_LARGE), warehouse.update() as update:
+            merge(update, "items", batch, ["id"], -F.col("version"))
+        return set(warehouse.read("items").inputFiles())
+
+    with warehouse.update() as update:
+        scattered = spark.range(10_000).repartition(SCATTERED_FILES, "id")
+        update.store("items", scattered.selectExpr("id", "0 AS version"))
+    first, second = correct_the_latest(1), correct_the_latest(2)
+    untouched = spark.read.parquet(*first & second).count()
+    assert untouched == 9500
+    assert sorted_rows(warehouse.read("items").groupBy("version").count()) == [(0, 9500), (2, 500)]
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     assert Warehouse.scratch(spark).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
