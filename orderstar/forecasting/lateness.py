@@ -21,6 +21,7 @@ ORDER_TIME_COLUMNS = (
     "order_region",
     "order_day",
 )
+LINE_COLUMNS = ("order_item_id", "order_date_key", "is_late_delivery", *ORDER_TIME_COLUMNS)
 FEATURES = ("shipping_mode", "schedule", "market", "region", "month", "weekday")
 # Hashing needs no pass to list the values, and gives null and unseen ones no weight.
 HASHED_FEATURES = 2**13

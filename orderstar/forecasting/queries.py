@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.forecasting import demand, jobs, replenishment
+from orderstar.forecasting import demand, jobs, lateness, replenishment
 from orderstar.functions.dates import Calendar
 from orderstar.sources.inputs import Feeds
 from orderstar.sources.warehouse import Warehouse
@@ -44,8 +44,9 @@ def late_delivery_prediction(
     spark: SparkSession, folder: str, cutoff: date = HELD_OUT_DELIVERIES
 ) -> DataFrame:
     """The predicted chance of being late beside the outcome, per recent line."""
+    star = StagedStar.read(spark, folder).keeping(*lateness.LINE_COLUMNS)
     with Warehouse.scratch(spark).update() as update:
-        jobs.predict_lateness(update, StagedStar.read(spark, folder), cutoff)
+        jobs.predict_lateness(update, star, cutoff)
     return update.read("late_delivery_prediction").drop("baseline")
 
 
@@ -58,5 +59,5 @@ def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_optimization(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's plan of what to use, move, buy, forgo and hold, with the cost of each."""
-    star, feeds = StagedStar.read(spark, folder), Feeds.read(spark, folder)
-    return replenishment.inventory_optimization(star, feeds)
+    star = StagedStar.read(spark, folder).keeping(*replenishment.LINE_COLUMNS)
+    return replenishment.inventory_optimization(star, Feeds.read(spark, folder))

@@ -31,6 +31,17 @@ from orderstar.sources.scratch import checkpoint, stored_copy
 from orderstar.star.model import Star
 
 PRODUCT = "product_card_id"
+# What demand, suppliers and freight rates are learned from.
+LINE_COLUMNS = (
+    "order_item_id",
+    PRODUCT,
+    "market",
+    "order_day",
+    "order_item_quantity",
+    "is_late_delivery",
+    "delivery_status",
+    "delivery_days",
+)
 # A product's series in one market is sparse, so it is smoothed more than its total is.
 LEVEL_WEIGHT, TREND_WEIGHT = 0.2, 0.05
 

@@ -14,6 +14,7 @@ from orderstar.operators.joins import lookup, measured
 from orderstar.operators.spellings import first_spellings, spelled, spelled_rows, with_match_keys
 from orderstar.schema import DIM_REGION, DIM_SHIPPING, LINE_NAMES
 from orderstar.sources.inputs import read_staging
+from orderstar.sources.scratch import stored_copy
 from orderstar.sources.warehouse import Snapshot
 from orderstar.star import dimensions
 from orderstar.star.lines import order_lines
@@ -66,14 +67,25 @@ class StagedStar(Star):
     def __init__(self, staging: DataFrame, calendar: Calendar = DEFAULT_CALENDAR):
         self.staging = staging
         self.calendar = calendar
+        self._kept: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "StagedStar":
         return cls(read_staging(spark, folder))
 
+    def keeping(self, *columns: str) -> "StagedStar":
+        """This star with some line columns derived once and stored, for a job that rereads them."""
+        star = StagedStar(self.staging, self.calendar)
+        star._kept = stored_copy(order_lines(self.staging, self.calendar, columns))
+        return star
+
     def lines(self, *columns: str, named: bool = False) -> DataFrame:
+        if self._kept is not None and set(columns) <= set(self._kept.columns):
+            lines = self._kept.select(*columns)
+        else:
+            lines = order_lines(self.staging, self.calendar, columns)
         names = [name for name in columns if name in LINE_NAMES]
-        lines = with_match_keys(order_lines(self.staging, self.calendar, columns), names)
+        lines = with_match_keys(lines, names)
         if not (named and names):
             return lines
         census = with_match_keys(self.staging, names)

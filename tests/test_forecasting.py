@@ -132,6 +132,13 @@ def test_models_cope_with_little_or_odd_data(spark, tmp_path, case):
     assert {row[-1] for row in clusters} <= set(range(5))
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_a_ready_made_query_returns_its_jobs_predictions(spark, tmp_path, name):
+    folder = write_inputs(tmp_path, staging_orders=SPARSE_INPUTS["odd"])
+    stored = run(name, StagedStar.read(spark, folder)).read(name).drop("baseline")
+    assert_same_rows(sorted_rows(QUERIES[name](spark, folder)), sorted_rows(stored))
+
+
 def test_the_stored_demand_model_repeats_its_predictions(trained, star):
     snapshot = trained["demand_prediction"]
     history = demand.DemandHistory.before(star, HELD_OUT_QUARTER.start)
