@@ -11,11 +11,15 @@ from orderstar.sources.scratch import checkpoint, stored_copy
 HOT_SHARE = 0.002
 # One task merges the key counts of all others, so their number mustn't grow with the data.
 CENSUS_TASKS = 10_000
+# Tables up to this size are broadcast even where Spark's automatic broadcasts are turned off.
+TINY_TABLE_SETTING, TINY_TABLE_BYTES = "spark.orderstar.tinyTableBytes", 2 * 2**20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether a table is tiny, or within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+    spark = table.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = max(threshold, int(spark.conf.get(TINY_TABLE_SETTING, str(TINY_TABLE_BYTES))))
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 

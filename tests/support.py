@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
+from orderstar.operators.joins import TINY_TABLE_SETTING
 from orderstar.plain_sql import with_definitions
 from orderstar.plans.star_load import LOADED_TABLES
 from orderstar.schema import COLUMN_TYPES, GEOGRAPHY, INPUT_SCHEMAS, SOURCE_COLUMNS
@@ -220,18 +221,22 @@ def side_by_side(request, work: Callable[[str], object]) -> dict[str, Future]:
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 # Makes small inputs take the paths of large ones: nothing is broadcast, and tasks aren't merged.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    TINY_TABLE_SETTING: "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

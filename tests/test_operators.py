@@ -5,7 +5,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderstar.operators.dedup import first_per_key
-from orderstar.operators.joins import fits_broadcast, lookup, measured
+from orderstar.operators.joins import (
+    TINY_TABLE_SETTING,
+    fits_broadcast,
+    lookup,
+    measured,
+    narrowed_to,
+)
 from orderstar.operators.numbering import numbered, running_totals, tile
 from orderstar.operators.rollup import rollup_totals
 from tests.support import AS_IF_LARGE, settings, sorted_rows
@@ -79,6 +85,19 @@ def test_a_small_aggregate_of_a_large_table_is_broadcast_once_measured(spark):
         assert not fits_broadcast(measured(large))
 
 
+def test_only_tiny_tables_are_broadcast_when_automatic_broadcasts_are_off(spark):
+    spark.conf.unset(TINY_TABLE_SETTING)
+    assert fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(1_000_000))
+
+
+@pytest.mark.parametrize("threshold, expected", [("100k", [5, 9]), ("-1", [5, 6, 7, 8, 9])])
+def test_a_large_table_is_narrowed_to_a_batchs_keys_or_their_range(spark, threshold, expected):
+    table, batch = spark.range(200_000), spark.sql("VALUES (9L), (5L), (9L), (NULL) AS batch(id)")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert [key for (key,) in sorted_rows(narrowed_to(table, batch, ["id"]))] == expected
+
+
 @pytest.mark.parametrize(
     "builtin, hierarchies", [("rollup", ["abc"]), ("cube", ["abc", "bca", "cab"])]
 )
