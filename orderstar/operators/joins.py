@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.sources.scratch import checkpoint, stored_copy
@@ -13,14 +13,23 @@ HOT_SHARE = 0.002
 CENSUS_TASKS = 10_000
 # Tables up to this size are broadcast even where Spark's automatic broadcasts are turned off.
 TINY_TABLE_SETTING, TINY_TABLE_BYTES = "spark.orderstar.tinyTableBytes", 2 * 2**20
+# A table of up to six times the broadcast limit is still broadcast to rows a thousand times its
+# size, since shuffling those would cost far more.
+LIMIT_STRETCH, WORTHWHILE_RATIO = 6, 1000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is tiny, or within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    spark = table.sparkSession
+    return _estimated_bytes(table) <= _broadcast_limit(table.sparkSession)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
     threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    limit = max(threshold, int(spark.conf.get(TINY_TABLE_SETTING, str(TINY_TABLE_BYTES))))
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return max(threshold, int(spark.conf.get(TINY_TABLE_SETTING, str(TINY_TABLE_BYTES))))
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -43,7 +52,11 @@ def lookup(
 
     ``how`` is inner, left, left_semi or left_anti. ``like`` is as for ``salted_join``.
     """
-    if fits_broadcast(table):
+    size, limit = _estimated_bytes(table), _broadcast_limit(table.sparkSession)
+    if size > limit:
+        rows_size = _estimated_bytes(rows if like is None else like)
+        limit = min(limit * LIMIT_STRETCH, rows_size // WORTHWHILE_RATIO)
+    if size <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, like)
 

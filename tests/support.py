@@ -154,6 +154,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the result has been computed, the plan that was run."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def star_content(snapshot: Snapshot) -> dict[str, list[tuple]]:
     """All that a load stores, with names in the place of surrogate keys."""
     tables = {table.name: snapshot.read(table.name) for table in LOADED_TABLES}

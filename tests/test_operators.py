@@ -14,7 +14,7 @@ from orderstar.operators.joins import (
 )
 from orderstar.operators.numbering import numbered, running_totals, tile
 from orderstar.operators.rollup import rollup_totals
-from tests.support import AS_IF_LARGE, settings, sorted_rows
+from tests.support import AS_IF_LARGE, plan_of, settings, sorted_rows
 
 
 @pytest.fixture(autouse=True)
@@ -91,6 +91,18 @@ def test_only_tiny_tables_are_broadcast_when_automatic_broadcasts_are_off(spark)
     assert not fits_broadcast(spark.range(1_000_000))
 
 
+@pytest.mark.parametrize(
+    "table_rows, row_count, is_broadcast",
+    [(100, 1000, True), (500, 1000, False), (500, 1_000_000, True), (900, 1_000_000, False)],
+)
+def test_the_broadcast_limit_stretches_a_little_for_far_larger_rows(
+    spark, table_rows, row_count, is_broadcast
+):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = lookup(spark.range(row_count), spark.range(table_rows), ["id"])
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 @pytest.mark.parametrize("threshold, expected", [("100k", [5, 9]), ("-1", [5, 6, 7, 8, 9])])
 def test_a_large_table_is_narrowed_to_a_batchs_keys_or_their_range(spark, threshold, expected):
     table, batch = spark.range(200_000), spark.sql("VALUES (9L), (5L), (9L), (NULL) AS batch(id)")

@@ -11,7 +11,7 @@ from orderstar.plans.star_load import build_star
 from orderstar.reports.sales import monthly_sales
 from orderstar.schema import REQUIRED_COLUMNS
 from orderstar.sources.inputs import read_staging
-from tests.support import AS_IF_LARGE, settings, side_by_side
+from tests.support import AS_IF_LARGE, plan_of, settings, side_by_side
 
 READ_ONLY = [
     name
@@ -24,10 +24,6 @@ MONTH_WINDOWS = {"running_sales", "sales_growth"}
 ONE_ROW_PER_TASK = r"Aggregate\(keys?=\[\], functions=\[(partial|merge)_"
 
 
-def plan_of(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def columns_read(plan: str) -> list[set[str]]:
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
     return [set(re.findall(r"(\w+)#", scan)) for scan in scans]
@@ -60,6 +56,13 @@ def test_a_report_reads_only_its_own_columns_and_those_that_define_a_line(spark,
     assert plan.count("RLIKE") == 2
 
 
+@pytest.mark.parametrize(
+    "name, key", [("top_customers", "customer_id"), ("top_products", "product_card_id")]
+)
+def test_a_top_list_reads_the_attributes_of_its_own_members_only(spark, folder, name, key):
+    assert re.search(rf"PushedFilters: \[.*In\({key}", plan_of(QUERIES[name](spark, folder)))
+
+
 @pytest.mark.parametrize(
     "name, scans",
     [
