@@ -16,6 +16,18 @@ from tests.odd_inputs import ODD_FIELDS
 from tests.support import HEADER, file_line, frame, rows_of, settings, sorted_rows, staged
 
 INTEGER_BITS = {"tinyint": 8, "int": 32, "bigint": 64}
+# Quotes at either end of a line, and fractions longer than any decimal type.
+EDGE_FIELDS = [
+    *[
+        {"payment_type": text, "shipping_mode": text}
+        for text in ['""', '""""', '","', '""","""', r'"\N"']
+    ],
+    *[
+        {"latitude": f"{whole}.{fraction}"}
+        for whole in ("0", "-998", "999")
+        for fraction in ("9" * 60, "0" * 60 + "5", "9999994" + "9" * 60, "9999995")
+    ],
+]
 
 
 def parse_by_hand(raw: bytes) -> tuple[str, list | None]:
@@ -67,6 +79,7 @@ changed_fields = st.dictionaries(st.sampled_from(SOURCE_COLUMNS), any_field, min
     suppress_health_check=list(hypothesis.HealthCheck),
 )
 @hypothesis.example(ODD_FIELDS)
+@hypothesis.example(EDGE_FIELDS)
 @hypothesis.given(st.lists(changed_fields, min_size=80, max_size=80))
 def test_parsing_equals_a_parser_written_by_hand(spark, changes):
     lines = [file_line(**fields) for fields in changes]

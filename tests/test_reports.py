@@ -6,7 +6,16 @@ import pytest
 
 from orderstar import StagedStar, StoredStar, Warehouse, slice_star
 from orderstar.plans.star_load import build_star
-from orderstar.reports import customers, inventory, logistics, products, regions, sales, suppliers
+from orderstar.reports import (
+    customers,
+    inventory,
+    logistics,
+    orders,
+    products,
+    regions,
+    sales,
+    suppliers,
+)
 from tests.support import assert_same_rows, frame, rows_of, sorted_rows, staged
 
 GEOGRAPHIES = {
@@ -103,6 +112,33 @@ def test_tied_customers_share_a_rank_but_never_add_rows(star):
     assert rows_of(customers.top_customers(star, n=1), "customer_id") == [(1,)]
 
 
+def test_cohorts_count_months_from_each_customers_first_order(star):
+    assert sorted_rows(customers.customer_cohorts(star)) == [
+        ("2015-01", 0, 1, 150, 100),
+        ("2015-01", 9, 1, 50, 100),
+        ("2015-02", 0, 1, 120, 100),
+        ("2015-02", 11, 1, 80, 100),
+        ("2015-04", 0, 1, 0, 100),
+    ]
+
+
+def test_one_late_or_canceled_line_spoils_its_whole_order(spark):
+    spoilers = [{}, {"late_delivery_risk": 1}, {"late_delivery_risk": None}]
+    spoilers.append({"delivery_status": "CANCELED"})
+    rows = [staged(order, order_id=order, **spoiler) for order, spoiler in enumerate(spoilers)]
+    rows += [staged(10 + order, order_id=order, order_date="2/1/2016 9:00") for order in range(4)]
+    fulfilment = orders.order_fulfilment(StagedStar(frame(spark, rows)))
+    assert rows_of(fulfilment) == [("2016-01", 4, 50, 75, 25)]
+
+
+def test_a_discount_band_includes_its_upper_end(spark):
+    rates = [None, "0", "0.0001", "0.05", "0.0501"]
+    rows = [staged(row_id, order_item_discount_rate=rate) for row_id, rate in enumerate(rates)]
+    impact = sales.discount_impact(StagedStar(frame(spark, rows)))
+    bands = rows_of(impact, "discount_up_to_pct", "line_count")
+    assert bands == [(None, 1), (0, 1), (5, 2), (10, 1)]
+
+
 def test_products_by_sales_and_by_units(star):
     top = rows_of(products.top_products(star), "sales_row_num", "product_card_id")
     assert top == list(enumerate([12, 10, 15, 11, 14, 13], 1))
