@@ -23,7 +23,7 @@ from orderstar.schema import INPUT_SCHEMAS
 from orderstar.session import build_session
 from orderstar.sources.inputs import Feeds
 from orderstar.sources.order_files import raw_lines
-from orderstar.sources.warehouse import Warehouse
+from orderstar.sources.warehouse import Snapshot, Warehouse
 from orderstar.star.lines import staged_calendar
 from orderstar.star.model import StoredStar
 from orderstar.star.slicing import slice_star
@@ -104,7 +104,7 @@ def stream(args: Arguments) -> None:
 
 def report(args: Arguments) -> None:
     """Run one report on the star, or on a slice of it."""
-    snapshot = _warehouse(args).snapshot()
+    snapshot = _snapshot(args)
     star = slice_star(
         StoredStar(snapshot),
         first_day=args.since,
@@ -154,20 +154,20 @@ def replenish(args: Arguments) -> None:
 
 def describe(args: Arguments) -> None:
     """Show every table with its keys and row count."""
-    snapshot = _warehouse(args).snapshot()
-    _deliver(tables.describe_tables(snapshot, sorted({"staging", *snapshot.tables})), args)
+    snapshot = _snapshot(args)
+    _deliver(tables.describe_tables(snapshot, sorted(snapshot.tables)), args)
 
 
 def paths(args: Arguments) -> None:
     """Print the Parquet paths that now hold a table, for tools that read Parquet."""
-    snapshot = _warehouse(args).snapshot()
+    snapshot = _snapshot(args)
     for path in snapshot.relative_paths(args.table):
         print(f"{snapshot.root}/{path}")
 
 
 def validate(args: Arguments) -> int:
     """Check all tables against their rules; exits with 1 if any is broken."""
-    snapshot = _warehouse(args).snapshot()
+    snapshot = _snapshot(args)
     broken = rule_violations(snapshot, snapshot.tables).collect()
     for table, rule, count in broken:
         print(f"{table}: {rule}: {count} violations")
@@ -188,7 +188,7 @@ def unused(args: Arguments) -> None:
 
 def sql(args: Arguments) -> None:
     """Run Spark SQL over the warehouse's tables; text compares ignoring case and accents."""
-    snapshot = _warehouse(args).snapshot()
+    snapshot = _snapshot(args)
     tables.create_views(snapshot, args.camel_case)
     _deliver(snapshot.spark.sql(args.statement), args)
 
@@ -289,6 +289,13 @@ def _warehouse(args: Arguments) -> Warehouse:
     return Warehouse(_session(), args.warehouse)
 
 
+def _snapshot(args: Arguments) -> Snapshot:
+    snapshot = _warehouse(args).snapshot()
+    if not snapshot.tables:
+        raise SystemExit(f"there is no warehouse at {snapshot.root}")
+    return snapshot
+
+
 def _calendar(args: Arguments) -> Calendar:
     return Calendar(args.first_day, args.last_day)
 

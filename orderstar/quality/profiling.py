@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
+from orderstar.functions.measures import SKETCH_PRECISION
 from orderstar.operators.spellings import SPELLING_KEY, exact_spellings
-from orderstar.reports.estimates import SKETCH_PRECISION
 from orderstar.schema import GEOGRAPHY, LINE_NAMES
 from orderstar.sources.scratch import checkpoint
 from orderstar.star.lines import with_dates

@@ -9,8 +9,6 @@ from orderstar.functions import measures as m
 from orderstar.operators.timeseries import per_month
 from orderstar.star.model import Star
 
-# 2^14 HyperLogLog registers: at most 8 KB per sketch, and a standard error of 0.8%.
-SKETCH_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 ORDER_VALUE_PERCENTILES = (50, 90, 99)
@@ -25,8 +23,8 @@ def distinct_sketches(star: Star) -> DataFrame:
     sketches = per_month(
         star.lines("order_day", "market", "order_id", "customer_id"),
         m.line_count(),
-        F.hll_sketch_agg("order_id", SKETCH_PRECISION).alias("order_sketch"),
-        F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("customer_sketch"),
+        F.hll_sketch_agg("order_id", m.SKETCH_PRECISION).alias("order_sketch"),
+        F.hll_sketch_agg("customer_id", m.SKETCH_PRECISION).alias("customer_sketch"),
         by=["market"],
     )
     return star.spelled(sketches, "market")

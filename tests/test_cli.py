@@ -93,6 +93,12 @@ def test_a_stream_takes_what_has_landed_and_stops(run, warehouse, tmp_path):
     pq.write_table(arrow_table("staging_orders", [staged(1), staged(2)]), landing / "a.parquet")
     run("stream", warehouse.root, "daily_kpis", landing)
     assert rows_of(warehouse.read("daily_kpis"), "line_count", "order_count") == [(2, 1)]
+    assert "daily_kpis" in run("describe", warehouse.root)
+
+
+def test_a_mistyped_folder_doesnt_pass_as_a_valid_warehouse(run, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("validate", tmp_path / "elsewhere")
 
 
 def test_ready_made_queries_are_listed_and_run(run, data_dir):

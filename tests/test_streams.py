@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from orderstar import Warehouse, plain_sql
 from orderstar.catalog import QUERIES
-from orderstar.plans.star_load import build_star
+from orderstar.plans.star_load import build_star, catch_up
 from orderstar.schema import INPUT_SCHEMAS
 from orderstar.sources.commits import CommitFolder
 from orderstar.sources.order_files import raw_lines
@@ -82,6 +82,7 @@ def test_stopped_streams_neither_lose_nor_repeat_rows(
 
 
 def test_a_streamed_star_equals_a_full_build(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 2)
     landing = Landing(tmp_path / "landing", "staging_orders", loads.stream_fact_load, warehouse)
     stream_with_stops(landing, monkeypatch)
     with Warehouse.scratch(spark).update() as built:
@@ -155,6 +156,31 @@ def test_order_files_are_ingested_once_as_they_land(spark, warehouse, tmp_path):
     ]
 
 
+def test_a_running_ingest_compacts_staging_while_the_star_catches_up(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 2)
+    folder, draft = tmp_path / "files", tmp_path / "draft"
+    folder.mkdir()
+    stream = raw_lines(spark.readStream, str(folder))
+    ingest = loads.stream_file_ingest(stream, warehouse, interval="100 milliseconds")
+    try:
+        for number in (1, 2, 3):
+            draft.write_bytes(b"\n".join([HEADER, file_line(number), b"cut off"]))
+            draft.rename(folder / f"{number}.csv")
+            ingest.processAllAvailable()
+            if number != 2:
+                with warehouse.update() as update:
+                    catch_up(update)
+    finally:
+        ingest.stop()
+    assert len(warehouse.read("staging").inputFiles()) == 2
+    for table in ("staging", "fact_orders"):
+        rows = sorted_rows(warehouse.read(table), "row_id", "order_item_id")
+        assert rows == [(2, 1), (5, 2), (8, 3)]
+    assert warehouse.read("rejected_rows").isEmpty()
+
+
 def test_a_reset_table_is_streamed_again_from_the_start(warehouse, tmp_path):
     job = stock.stream_inventory_status
     landing = Landing(tmp_path / "landing", "stock_snapshots", job, warehouse)
