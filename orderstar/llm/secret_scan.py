@@ -65,7 +65,7 @@ class MarkovModels:
         return F.aggregate(F.split(token, ""), start, step, lambda state: state.total)
 
 
-def labelled_tokens(docs: DataFrame, max_documents: int = 500, seed: int = 0) -> DataFrame:
+def labelled_tokens(docs: DataFrame, max_documents: int = 200, seed: int = 0) -> DataFrame:
     """Training rows ``token, is_random`` for a corpus that has no labelled secrets.
 
     The ordinary tokens are the words of ``max_documents`` documents and common parts of names,
@@ -117,15 +117,16 @@ def train_models(samples: DataFrame) -> MarkovModels:
 
     Unless both labels occur, the models are alike and report nothing.
     """
+    codes = F.transform(F.split("token", ""), lambda character: F.ascii(character))
     transitions = (
         samples.where("is_random IS NOT NULL")
-        .select("is_random", F.split("token", "").alias("characters"))
-        .select("is_random", F.inline(_neighbours(F.col("characters"))))
-        .where(F.col("a").isin(*ALPHABET) & F.col("b").isin(*ALPHABET))
+        .select("is_random", codes.alias("codes"))
+        .select("is_random", F.inline(_neighbours(F.col("codes"))))
+        .where("a < 128 AND b < 128")
     )
     counts = {True: {}, False: {}}
     for is_random, a, b, count in transitions.groupBy("is_random", "a", "b").count().collect():
-        counts[is_random][a, b] = count
+        counts[is_random][chr(a), chr(b)] = count
 
     log_ratios = [0.0] * 128**2
     if all(counts.values()):
