@@ -15,6 +15,8 @@ from orderstar.llm.corpus import whole_text
 
 # Working arrays are some ten times their text. A slice ends with the text that passes this size.
 SLICE_BYTES = 2 * 2**20
+# What a row weighs beside its text, so that a slice of tiny texts is bounded too.
+ROW_BYTES = 512
 
 
 def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
@@ -28,7 +30,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in _slices(batch):
                 for field, values in zip(fields, compute(part["text"]), strict=True):
                     part = part.append_column(field, pa.array(values, field.type))
                 yield part.drop_columns("text")
@@ -37,9 +39,8 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
     return rows.withColumn("text", F.make_valid_utf8(whole_text())).mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch, *columns: str) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch, each with about ``SLICE_BYTES`` in the given text columns."""
-    sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns)
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
     _, firsts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
     for first, end in pairwise([*firsts.tolist(), len(batch)]):
         yield batch.slice(first, end - first)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from orderstar.sources.inputs import input_path
 
+# 8 MB. With more ids than it has bits, the bitmap merely lets more documents on to the join.
+MAX_BITMAP_WORDS = 2**20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A corpus table with all the columns that it has."""
@@ -54,12 +57,27 @@ def uniform(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
 
 
-def bounded_sample(rows: DataFrame, id_column: str, limit: int, seed: int) -> DataFrame:
-    """The rows of at most ``limit`` ids, drawn evenly. Only the ids are read to choose them."""
-    draw = uniform(F.lit(seed), id_column)
-    identified = rows.where(F.col(id_column).isNotNull())
-    lowest = identified.select(draw.alias("draw")).orderBy("draw").limit(limit)
-    return identified.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
+def in_sample(rows: DataFrame, id_column: str, limit: int, seed: int) -> Column:
+    """A condition that at most ``limit`` of the rows' ids meet, drawn evenly. Reads only ids."""
+    draw = F.when(F.col(id_column).isNotNull(), uniform(F.lit(seed), id_column))
+    lowest = rows.select(draw.alias("draw")).dropna().orderBy("draw").limit(limit)
+    return draw <= F.lit(lowest.agg(F.max("draw")).first()[0])
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is among the stored ``ids``.
+
+    A bitmap of the hashed ids turns most other documents away before their texts are shuffled.
+    """
+    words = min(MAX_BITMAP_WORDS, ids.count() // 4 + 1)
+    hashed = F.xxhash64("doc_id")
+    word, bit = F.pmod(F.shiftright(hashed, 6), words), F.pmod(hashed, 64).cast("int")
+    marks = ids.select(word.alias("word"), bit.alias("bit"))
+    bitmap = [0] * words
+    for index, bits in marks.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))")).collect():
+        bitmap[index] = bits
+    is_marked = F.getbit(F.get(constant(bitmap, "bigint"), word.cast("int")), bit) == 1
+    return docs.where(is_marked).join(ids, "doc_id", "left_semi")
 
 
 def constant(values: list, element_type: str) -> Column:

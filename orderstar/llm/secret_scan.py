@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.llm.corpus import bounded_sample, constant, texts
+from orderstar.llm.corpus import constant, in_sample, texts
 
 ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -72,7 +72,7 @@ def labelled_tokens(docs: DataFrame, max_documents: int = 200, seed: int = 0) ->
     joined in the usual styles of identifiers. The random ones are digests of those, written in the
     usual encodings of keys. So no real secret gets into a model.
     """
-    sample = bounded_sample(texts(docs), "doc_id", max_documents, seed)
+    sample = texts(docs).where(in_sample(texts(docs), "doc_id", max_documents, seed))
     parts = F.transform(
         constant(NAME_PARTS, "string"),
         lambda part: F.struct(F.xxhash64("doc_id", part).alias("draw"), part.alias("part")),
