@@ -10,13 +10,17 @@ from orderstar.llm.exact_dedup import build_index
 from orderstar.llm.html_extraction import extract_pages
 from orderstar.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from orderstar.llm.mixing import mix_sources, repeating_weights
+from orderstar.llm.near_dedup import near_duplicate_classes
+from orderstar.llm.nearest_neighbours import build_vector_index
 from orderstar.llm.piece_encoding import encode_documents, load_vocabulary
 from orderstar.llm.secret_scan import RULE_KINDS, labelled_tokens, scan_secrets, train_models
 from orderstar.llm.sharding import assign_shards
+from orderstar.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 16
+NEIGHBOURS, QUERY_EVERY = 20, 20
 
 
 def piece_model_file(tokenizer_dir: str | None = None) -> str:
@@ -24,6 +28,16 @@ def piece_model_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels are kept for evaluation."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    return fold.eqNullSafe(1)
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
 def sentencepiece_nbest(
     spark: SparkSession, folder: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -61,6 +75,11 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near-duplicates, and whether it is the one that stays."""
+    return near_duplicate_classes(read_table(spark, folder, "documents")).drop("identity")
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many widespread lines every document loses, and a digest of what stays."""
     docs = read_table(spark, folder, "documents")
@@ -68,6 +87,14 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that has seen no held-out label."""
+    docs = read_table(spark, folder, "documents")
+    scored = score_toxicity(docs, train_toxicity(docs, training_labels(spark, folder)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's secrets: counts and a digest of those of known shape, and all spans."""
 
@@ -85,3 +112,10 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*RULE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest inner products with all embeddings, for every twentieth id."""
+    embeddings = read_table(spark, folder, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return build_vector_index(embeddings, NEIGHBOURS).search(queries, NEIGHBOURS)
