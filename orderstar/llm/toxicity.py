@@ -8,32 +8,31 @@
    training rows hide the votes, so words that keep the voters' company gain weight of their own.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from math import fsum
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.llm.corpus import constant, in_sample, texts, whole_text
-from orderstar.llm.label_model import BELIEF_WEIGHT, LabelModel, fit_label_model
+from orderstar.llm.label_model import BELIEF_WEIGHT, QUIET_BELIEF, LabelModel, fit_label_model
 from orderstar.llm.toxicity_voters import GENERAL_VOTERS, Voter, with_features, with_words
 from orderstar.sources.scratch import stored_copy
 
 THRESHOLD = 0.7
 # A telling word is mostly in toxic texts, and more so than chance explains by this many nats.
-LEAST_PRECISION, LEAST_SURPRISE = 0.8, 4.0
-MAX_CANDIDATE_WORDS = 20_000
-# How much of a toxic text is left to explain by each further word, and the least that one must.
-LEFT_TO_EXPLAIN, LEAST_EXPLAINED = 0.5, 1.5
+LEAST_PRECISION, LEAST_SURPRISE = 0.75, 6.0
+MAX_CANDIDATE_WORDS, FAMILY_WORDS = 50_000, 2
+# A word gains what earlier ones have left to explain of its toxic texts, and loses by clean ones.
+LEFT_TO_EXPLAIN, FALSE_ALARM, LEAST_GAIN = 0.75, 0.4, 1.0
 # Mined words are grouped into voters by how many toxic texts hold them.
 SUPPORT_TIERS = (0, 5, 20)
-# The weights' prior precision, and how many tasks the bounded training rows are spread over.
-RIDGE, TRAINING_TASKS = 0.05, 4
+# The penalty on the classifier's squared weights, and how often each weight is adjusted.
+RIDGE, SWEEPS = 0.02, 200
 
 
 @dataclass(frozen=True)
@@ -49,9 +48,8 @@ class ToxicityModel:
     def with_score(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by its ``score`` from 0 to 1, which nothing else affects."""
         weights = constant(self.weights, "double")
-        margin = F.aggregate(
-            _features(self.voters), F.lit(self.bias), lambda sum_, n: sum_ + F.get(weights, n)
-        )
+        features = F.concat("votes", F.transform("terms", lambda term: term + len(self.voters)))
+        margin = F.aggregate(features, F.lit(self.bias), lambda sum_, n: sum_ + F.get(weights, n))
         featured = with_features(rows, self.voters, self.vocabulary)
         score = F.round(1 / (1 + F.exp(-margin)), 6)
         return featured.withColumn("score", score).drop("votes", "terms")
@@ -86,22 +84,18 @@ def train_toxicity(
         np.array([voter.belief for voter in voters]),
     )
 
-    @F.arrow_udf("double")
-    def posterior(votes: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(_vote_matrix(votes.to_pylist(), len(voters))))
-
-    voted = with_features(sample.selectExpr("text", "text AS whole"), voters)
-    weak = voted.select(F.col("whole").alias("text"), posterior("votes").alias("label"))
-    vocabulary = sorted(set(_telling_words(weak)).union(*(voter.words for voter in voters)))
-    examples = with_features(sample, voters, vocabulary).groupBy("votes", "terms").count()
-    # Voters that never spoke in the sample keep what the label model believes of them.
-    alone = docs.sparkSession.range(-1, len(voters), numPartitions=1).selectExpr(
-        "array_remove(array(int(id)), -1)", "array()", f"{BELIEF_WEIGHT}D"
-    )
-    examples = examples.union(alone).repartition(TRAINING_TASKS)
-    weights, bias = _fit_classifier(
-        examples.withColumn("toxic", posterior("votes")), voters, len(vocabulary)
-    )
+    posteriors = _posteriors(docs.sparkSession, label_model, {tuple(row.votes) for row in tallies})
+
+    def weakly_labelled(rows: DataFrame) -> DataFrame:
+        judged = rows.join(F.broadcast(posteriors), "votes")
+        return judged.withColumn("label", F.coalesce("label", "posterior"))
+
+    voted = weakly_labelled(with_features(sample.selectExpr("*", "text AS whole"), voters))
+    telling = _telling_words(voted.selectExpr("whole AS text", "label"))
+    vocabulary = sorted(set(telling).union(*(voter.words for voter in voters)))
+    examples = weakly_labelled(with_features(sample, voters, vocabulary))
+    examples = examples.groupBy("votes", "terms", "label").count().collect()
+    *weights, bias = _fit_classifier(sorted(examples), voters, len(vocabulary))
     return ToxicityModel(voters, label_model, vocabulary, weights, bias)
 
 
@@ -139,86 +133,103 @@ def _mined_voters(labelled: DataFrame) -> list[Voter]:
 
 
 def _telling_words(rows: DataFrame) -> dict[str, int]:
-    """Words that explain which rows of a sample have a high ``label``, and how many hold each.
+    """Words that explain which rows of a sample have a high ``label``, with their support.
 
-    Any rare word of a toxic text looks telling, the more so if the text has copies. So the words
-    are chosen greedily, each for what it explains that the earlier ones haven't.
+    Any rare word of a toxic text looks telling, the more so if the text has near copies. So texts
+    with the same longest words count as one, and words are chosen greedily, each for what it
+    explains that the earlier ones haven't.
     """
     # The empty word is in every row, so its counts are the totals.
-    words = F.explode(F.array_append("words", "")).alias("word")
     counts = stored_copy(
         with_words(rows)
-        .select(words, "label")
+        .select(F.explode(F.array_append("words", "")).alias("word"), "label")
         .groupBy("word")
-        .agg(F.count_if(F.col("label") > 0.5).alias("toxic"), F.count("*").alias("holders"))
-        .where(f"word = '' OR (toxic > 1 AND toxic >= {LEAST_PRECISION} * holders)")
+        .agg(F.expr("count_if(label > 0.5) AS toxic"), F.expr("count_if(label <= 0.5) AS clean"))
+        .where(f"word = '' OR (toxic > 1 AND toxic >= {LEAST_PRECISION} * (toxic + clean))")
     )
-    prior = counts.where("word = ''").agg(F.max(F.col("toxic") / F.col("holders"))).first()[0]
+    prior = counts.where("word = ''").selectExpr("max(toxic / (toxic + clean))").first()[0]
     if not prior or prior >= LEAST_PRECISION:
         return {}
-    surprising = counts.where(_surprise(F.col("toxic"), F.col("holders"), prior) >= LEAST_SURPRISE)
-    ranked = surprising.orderBy(F.desc("toxic"), "word").limit(MAX_CANDIDATE_WORDS)
-    candidates = [row.word for row in ranked.collect()]
-
-    holders = [[] for _ in candidates]
-    toxic_rows = with_features(rows.where("label > 0.5"), (), candidates).select("terms").collect()
-    for number, (terms,) in enumerate(sorted(toxic_rows)):
-        for term in terms:
-            holders[term].append(number)
-    return {candidates[term]: len(holders[term]) for term in _cover(holders, len(toxic_rows))}
+    candidates = counts.orderBy(F.desc("toxic"), "word").limit(MAX_CANDIDATE_WORDS)
+    by_length = F.transform("words", lambda word: F.struct(-F.length(word), word))
+    family = F.xxhash64(F.slice(F.sort_array(by_length), 1, FAMILY_WORDS)).alias("family")
+    support = F.size("families")
+    found = (
+        with_words(rows.where("label > 0.5"))
+        .select(family, "words")
+        .select("family", F.explode("words").alias("word"))
+        .join(F.broadcast(candidates), "word")
+        .groupBy("word", "clean")
+        .agg(F.collect_set("family").alias("families"))
+        .where(support >= LEAST_PRECISION * (support + F.col("clean")))
+        .where(_surprise(support, F.col("clean"), prior) >= LEAST_SURPRISE)
+    )
+    return _cover(found.collect())
 
 
-def _surprise(toxic: Column, holders: Column, prior: float) -> Column:
+def _surprise(toxic: Column, clean: Column, prior: float) -> Column:
     """The log-likelihood ratio of a word's own toxic share against that of all texts."""
-    sides = ((toxic, prior), (holders - toxic, 1 - prior))
-    return sum(F.coalesce(n * F.log(n / (holders * share)), F.lit(0)) for n, share in sides)
+    sides = ((toxic, prior), (clean, 1 - prior))
+    return sum(F.coalesce(n * F.log(n / (toxic + clean) / share), F.lit(0)) for n, share in sides)
 
 
-def _cover(holders: list[list[int]], rows: int) -> list[int]:
-    """The terms that a greedy cover of the rows picks. Gains only fall, so old ones are bounds."""
-    unexplained, chosen = np.ones(rows), []
-    heap = [(-len(own), term) for term, own in enumerate(holders)]
+def _cover(candidates: list[Row]) -> dict[str, int]:
+    """A greedy cover by rows of ``word, clean, families``. A word's gain only falls over time."""
+    covered, chosen = Counter(), {}
+    heap = [(-len(families), word, clean, families) for word, clean, families in candidates]
     heapify(heap)
-    while heap and -heap[0][0] >= LEAST_EXPLAINED:
-        promised, term = heappop(heap)
-        if (gain := unexplained[holders[term]].sum()) < -promised:
-            heappush(heap, (-gain, term))
+    while heap and -heap[0][0] >= LEAST_GAIN:
+        promised, word, clean, families = heappop(heap)
+        gain = fsum(LEFT_TO_EXPLAIN ** covered[family] for family in families) - clean * FALSE_ALARM
+        if gain < -promised:
+            heappush(heap, (-gain, word, clean, families))
         else:
-            chosen.append(term)
-            unexplained[holders[term]] *= LEFT_TO_EXPLAIN
+            chosen[word] = len(families)
+            covered.update(families)
     return chosen
 
 
-def _fit_classifier(
-    examples: DataFrame, voters: Sequence[Voter], words: int
-) -> tuple[list[float], float]:
-    """Weights and bias for rows of ``votes, terms``, their ``count`` and chance to be ``toxic``."""
-    examples = stored_copy(examples)
-    shown = _features(voters)
-    words_alone = F.when(F.size("terms") > 0, F.array_except(shown, "votes")).otherwise(shown)
-    weighted = examples.select(
-        F.explode(F.array(shown, words_alone).cast("array<array<string>>")).alias("names"),
-        *["count", "toxic"],
-    ).selectExpr(
-        "names", "stack(2, 1D, count * toxic, 0D, count * (1 - toxic)) AS (label, weight)"
-    )
-    encoder = CountVectorizerModel.from_vocabulary(
-        [str(number) for number in range(len(voters) + words)], "names", "features"
-    )
-    total = 2 * examples.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(
-        weightCol="weight", regParam=RIDGE / total, standardization=False, maxIter=60
-    )
-    fitted = regression.fit(encoder.transform(weighted))
-    return fitted.coefficients.toArray().tolist(), fitted.intercept
+def _posteriors(spark: SparkSession, model: LabelModel, patterns: set[tuple]) -> DataFrame:
+    """``votes, posterior`` for the given sets of votes, whose number the voters bound."""
+    chances = model.posterior(_vote_matrix(patterns, len(model.parents))).tolist()
+    rows = [{"votes": votes, "posterior": chance} for votes, chance in zip(patterns, chances)]
+    table = constant(rows, "struct<votes: array<int>, posterior: double>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))
 
 
-def _features(voters: Sequence[Voter]) -> Column:
-    return F.concat("votes", F.transform("terms", lambda term: term + len(voters)))
+def _fit_classifier(examples: list[tuple], voters: Sequence[Voter], words: int) -> list[float]:
+    """Logistic regression on ``votes, terms, label, count``, by coordinate descent. Bias last.
 
-
-def _vote_matrix(votes: list[list[int]], voters: int) -> np.ndarray:
+    Signs of toxicity overlap, so their weights are kept from turning negative to offset others.
+    Each voter alone is an example too, so one that never spoke keeps what is believed of it.
+    """
+    rows = [([number], voter.belief, BELIEF_WEIGHT) for number, voter in enumerate(voters)]
+    rows.append(([], QUIET_BELIEF, BELIEF_WEIGHT * len(voters)))
+    for votes, terms, label, count in examples:
+        own_words = [len(voters) + term for term in terms]
+        rows += [(votes + own_words, label, count / 2), (own_words or votes, label, count / 2)]
+    holders = [[] for _ in range(len(voters) + words + 1)]
+    for number, (features, _, _) in enumerate(rows):
+        for feature in (*features, -1):
+            holders[feature].append(number)
+    holders = [np.array(own, int) for own in holders]
+    labels, counts = np.array([row[1:] for row in rows]).T
+    least = [0 if voter.belief > 0.5 else -np.inf for voter in voters] + [0] * words + [-np.inf]
+
+    weights, margins = np.zeros(len(holders)), np.zeros(len(rows))
+    for _ in range(SWEEPS):
+        for feature, own in reversed(list(enumerate(holders))):
+            chances = (1 + np.tanh(margins[own] / 2)) / 2
+            slope = counts[own] @ (labels[own] - chances) - RIDGE * weights[feature]
+            curvature = counts[own] @ (chances * (1 - chances)) + RIDGE
+            step = max(min(slope / curvature, 1), -1, least[feature] - weights[feature])
+            weights[feature] += step
+            margins[own] += step
+    return weights.tolist()
+
+
+def _vote_matrix(votes: Collection[Sequence[int]], voters: int) -> np.ndarray:
     matrix = np.zeros((len(votes), voters), bool)
     for row, spoken in enumerate(votes):
-        matrix[row, spoken] = True
+        matrix[row, list(spoken)] = True
     return matrix
