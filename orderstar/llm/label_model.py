@@ -15,6 +15,8 @@ ROUNDS = 50
 BELIEF_WEIGHT = 2.0
 # The chance of being toxic that a text without votes starts from.
 QUIET_BELIEF = 0.02
+# Weaker dependences are left out, since they could as well explain what the class should.
+LEAST_CORRELATION = 0.25
 SMOOTHING = 1e-3
 
 
@@ -72,20 +74,22 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     joint = np.einsum("cr,ari,brj->cabij", weights, sides, sides, optimize=True) + SMOOTHING
     first, second = joint.sum(axis=2, keepdims=True), joint.sum(axis=1, keepdims=True)
     independent = first * second / joint.sum(axis=(1, 2), keepdims=True)
-    parents = _strongest_tree((joint * np.log(joint / independent)).sum(axis=(0, 1, 2)))
-
     totals, spoken = weights.sum(axis=1), weights @ votes + SMOOTHING
     rates = spoken / (totals[:, None] + 2 * SMOOTHING)
+    spread = np.sqrt((spoken * (1 - rates)).sum(axis=0))
+    correlations = (joint - independent)[:, 1, 1].sum(axis=0) / np.outer(spread, spread)
+
+    parents = _strongest_tree((joint * np.log(joint / independent)).sum(axis=(0, 1, 2)))
+    parents[np.abs(correlations[parents, np.arange(len(parents))]) < LEAST_CORRELATION] = -1
     contexts = np.stack([_parent_votes(votes, parents) == state for state in (0, 1)])
     heard, met = (np.einsum("cr,arj->caj", weights, part) for part in (contexts & votes, contexts))
-    spread = np.sqrt((spoken * (1 - rates)).sum(axis=0))
     return LabelModel(
         prior=totals[1] / totals.sum(),
         parents=parents,
         chances=(heard + rates[:, None]) / (met + 1),
         precisions=spoken[1] / spoken.sum(axis=0),
         recalls=rates[1],
-        correlations=(joint - independent)[:, 1, 1].sum(axis=0) / np.outer(spread, spread),
+        correlations=correlations,
     )
 
 
