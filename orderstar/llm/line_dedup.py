@@ -101,12 +101,13 @@ def _repeats(occurrences: DataFrame, min_documents: int) -> DataFrame:
         .groupBy(*LINE_HASH)
         .agg(F.min("precedence").alias("owner"), F.count_distinct("precedence").alias("holders"))
     )
-    stream = Window.partitionBy(*LINE_HASH, "range").orderBy("precedence", "position")
-    whole = stream.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_document = Window.partitionBy(*LINE_HASH, "range").orderBy("precedence")
+    whole = by_document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         occurrences.withColumn("range", range_index(splitters, F.col("high"), F.col("precedence")))
         .repartitionById(len(splitters) + 1, "range")
-        .withColumn("holder", F.dense_rank().over(stream))
+        .sortWithinPartitions(*LINE_HASH, "range", "precedence", "position")
+        .withColumn("holder", F.dense_rank().over(by_document))
         .withColumns(
             {"first": F.first("precedence").over(whole), "seen": F.last("holder").over(whole)}
         )
