@@ -67,7 +67,7 @@ def mix_sources(
     quotas = apportion(wanted, round(total / block), shards)
     plan = targets.join(_selected_blocks(wanted, quotas, block, seed), "source_rank", "left")
 
-    order = ["origin", F.xxhash64(F.lit(seed), "doc_id"), "identity"]
+    order = [F.asc_nulls_last("origin.name"), F.xxhash64(F.lit(seed), "doc_id"), "identity"]
     ringed, _ = running_totals(sizes, order, words_so_far=F.col("size"))
     offset = F.col("words_so_far") - F.col("size") - F.col("words_before")
     drawn = lookup(ringed, stored_copy(plan), ["origin"], like=sizes).withColumn(
