@@ -24,6 +24,7 @@ from orderstar.schema import (
     TEXT_LIMITS,
     TINYINT,
 )
+from orderstar.sources.scratch import stored_copy
 
 ENCODING = "ISO-8859-1"
 NULL_MARKER = r"\N"
@@ -69,11 +70,12 @@ def raw_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
 def number_lines(raw: DataFrame, first_id: int = 1) -> DataFrame:
     """Number the output of ``raw_lines``, while many tasks share a large file.
 
-    A first pass counts the lines of every input split. The counts give each split's first
-    number, and a task numbers its own lines on from there.
+    The files are read once, and each line is stored with its place in its task. A second read might
+    pack the splits into other tasks, and give other places. The stored lines of every split are
+    counted, and the counts give each split's first number.
     """
     split = ["file_path", "file_block_start"]
-    sequenced = raw.withColumn("_sequence", F.monotonically_increasing_id())
+    sequenced = stored_copy(raw.withColumn("_sequence", F.monotonically_increasing_id()))
     sizes = sequenced.groupBy(*split).agg(
         F.count("*").alias("size"), F.min("_sequence").alias("_first_sequence")
     )

@@ -112,6 +112,16 @@ def test_lines_keep_their_bytes_and_positions_when_files_are_split_over_tasks(sp
     assert lines == [(line_id, *line) for line_id, line in enumerate(expected, 50)]
 
 
+def test_line_numbers_dont_change_when_the_cluster_grows_before_they_are_read(spark, tmp_path):
+    for name in "abcdef":
+        (tmp_path / name).write_bytes(b"\n".join([HEADER, *map(file_line, range(50))]))
+    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "2"}):
+        lines = read_order_lines(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "6"}):
+        numbers = sorted_rows(lines, "line_id", "file_name", "line_no")
+    assert numbers == [(n + 1, "abcdef"[n // 51], n % 51 + 1) for n in range(6 * 51)]
+
+
 def test_loading_files_is_lossless_and_sets_malformed_lines_aside(warehouse, tmp_path):
     good = file_line(7, product_name='"Café, 12"""', order_state="", sales="-1.005")
     bad = file_line(8, payment_type="x" * 21, late_delivery_risk=300, sales="abc")
