@@ -23,6 +23,7 @@ _BY_FEEDS = {
         sales.monthly_sales,
         sales.running_sales,
         sales.sales_growth,
+        sales.calendar_growth,
         sales.profit_margin_trend,
         sales.daily_sales_to_date,
         sales.discount_impact,
@@ -58,6 +59,7 @@ _BY_FEEDS = {
         inventory.inventory_status,
         inventory.low_stock_products,
         inventory.stock_at_order_date,
+        inventory.inventory_turnover,
         inventory.reorder_points,
     ],
     ("stock_snapshots", "stock_locations"): [

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions import measures as m
-from orderstar.functions.dates import Calendar
+from orderstar.functions.dates import Calendar, year_month
 from orderstar.operators.joins import lookup, measured, salted_join
 from orderstar.operators.spellings import with_match_keys
 from orderstar.reports.products import velocity_segments
@@ -197,10 +197,54 @@ def stock_at_order_date(star: Star, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def inventory_turnover(star: Star, snapshots: DataFrame) -> DataFrame:
+    """Per product and month: mean and closing stock, availability, units sold and turnover.
+
+    Only the days from a product's first count on are known, and only their sales count. Stock
+    levels are cut at the ends of months and weighed by their days, so no row is made per day.
+    """
+    product = "product_card_id"
+    starts = F.expr("explode(sequence(trunc(first_day, 'month'), last_day, INTERVAL 1 MONTH))")
+    days = F.datediff(F.least("last_day", F.last_day("month")), "since") + 1
+    stock = (
+        stock_levels(snapshots, star.calendar)
+        .withColumn("month", starts)
+        .withColumn("since", F.greatest("first_day", "month"))
+        .groupBy(product, "month")
+        .agg(
+            F.min("since").alias("since"),
+            F.sum(days).cast("int").alias("known_days"),
+            m.ratio(F.sum(days * F.col("units")), F.sum(days)).alias("avg_units"),
+            F.max_by("units", "since").alias("closing_units"),
+            F.sum(F.when(F.col("units") > 0, days).otherwise(0)).alias("stocked_days"),
+        )
+    )
+    sold = (
+        star.lines(product, "order_day", "order_item_quantity")
+        .groupBy(product, "order_day")
+        .agg(m.or_zero(F.sum("order_item_quantity")).alias("units"))
+        .groupBy(product, F.trunc("order_day", "month").alias("month"))
+        .agg(F.collect_list(F.struct("order_day", "units")).alias("days"))
+    )
+    known_sales = F.filter("days", lambda day: day.order_day >= F.col("since"))
+    units_sold = F.aggregate(known_sales, F.lit(0).cast("long"), lambda sum_, day: sum_ + day.units)
+    return (
+        stock.join(sold, [product, "month"], "left")
+        .select(
+            product,
+            year_month("month"),
+            *["known_days", "avg_units", "closing_units"],
+            m.percentage("stocked_days", "known_days").alias("availability_pct"),
+            m.or_zero(units_sold).alias("units_sold"),
+        )
+        .withColumn("turnover", m.ratio("units_sold", "avg_units"))
+    )
+
+
 def located_stock(snapshots: DataFrame, locations: DataFrame) -> DataFrame:
-    """Current stock at the listed locations, with the match key of the ``market`` they serve."""
+    """Current stock with the match key of the ``market`` it serves; null where none is listed."""
     markets = with_match_keys(locations.select("location_id", "market"), ["market"])
-    return lookup(current_stock(snapshots), markets, ["location_id"], "inner", like=snapshots)
+    return lookup(current_stock(snapshots), markets, ["location_id"], like=snapshots)
 
 
 def market_stock_cover(

@@ -65,6 +65,11 @@ def sales_growth(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_growth(StagedStar.read(spark, folder))
 
 
+def calendar_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth by the calendar, for every product and overall, empty months included."""
+    return sales.calendar_growth(StagedStar.read(spark, folder))
+
+
 def daily_sales_to_date(spark: SparkSession, folder: str) -> DataFrame:
     """Daily, to-date, trailing and prior-year sales per market."""
     return sales.daily_sales_to_date(StagedStar.read(spark, folder))
@@ -233,6 +238,11 @@ def stock_at_order_date(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.stock_at_order_date(*_star_and(spark, folder, "stock_snapshots"))
 
 
+def inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's monthly mean and closing stock, availability and turnover."""
+    return inventory.inventory_turnover(*_star_and(spark, folder, "stock_snapshots"))
+
+
 def market_stock_cover(spark: SparkSession, folder: str, as_of: date = LAST_ORDER_DAY) -> DataFrame:
     """Days of stock cover per product and market."""
     inputs = _star_and(spark, folder, "stock_snapshots", "stock_locations")

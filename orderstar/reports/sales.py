@@ -1,12 +1,14 @@
 """Sales and profit: in total, over time and by discount."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderstar.functions import measures as m
+from orderstar.functions.dates import year_month
 from orderstar.operators.rollup import rollup_totals
 from orderstar.operators.timeseries import every_day, per_month
 from orderstar.schema import MONEY_TOTAL
+from orderstar.sources.scratch import checkpoint
 from orderstar.star.model import Star
 
 TRAILING_DAYS = 28
@@ -51,26 +53,50 @@ def sales_growth(star: Star) -> DataFrame:
     """Month-over-month and year-over-year growth.
 
     The earlier figures are those 1 and 12 *rows* back, so a month without any line shifts them.
-    ``daily_sales_to_date`` compares by the calendar instead.
+    ``calendar_growth`` compares by the calendar instead.
     """
-    by_month = Window.orderBy("year_month")
+    return _with_growth(_month_sales(star), Window.orderBy("year_month")).orderBy("year_month")
 
-    def growth(earlier: str) -> Column:
-        return m.percentage(F.col("month_sales") - F.col(earlier), earlier)
 
-    return (
-        _month_sales(star)
-        .select(
-            "*",
-            F.lag("month_sales", 1).over(by_month).alias("prior_month_sales"),
-            F.lag("month_sales", 12).over(by_month).alias("same_month_prior_year_sales"),
-        )
+def calendar_growth(star: Star) -> DataFrame:
+    """Growth against one and twelve calendar months earlier, per product and, under null, overall.
+
+    A series runs from its first order month through the last of any product, and a month without
+    sales counts as 0. So no series has more rows than the calendar has months.
+    """
+    product, month = "product_card_id", F.trunc("order_day", "month").alias("month")
+    lines = star.lines(product, "order_day", "sales")
+    monthly = checkpoint(lines.groupBy(product, month).agg(m.money_sum("sales").alias("sales")))
+    overall = monthly.groupBy("month").agg(m.money_sum("sales").alias("sales"))
+    by_month = Window.partitionBy(product).orderBy("month")
+    before_next = F.add_months(F.lead("month").over(by_month), -1)
+    months = (
+        monthly.unionByName(overall, allowMissingColumns=True)
+        .withColumn("last", F.coalesce(before_next, monthly.agg(F.max("month")).scalar()))
+        .selectExpr(product, "sales", "posexplode(sequence(month, last, INTERVAL 1 MONTH))")
         .select(
-            "*",
-            growth("prior_month_sales").alias("mom_growth_pct"),
-            growth("same_month_prior_year_sales").alias("yoy_growth_pct"),
+            product,
+            year_month("col"),
+            m.or_zero(F.when(F.col("pos") == 0, F.col("sales"))).alias("month_sales"),
         )
-        .orderBy("year_month")
+    )
+    return _with_growth(months, Window.partitionBy(product).orderBy("year_month"))
+
+
+def _with_growth(months: DataFrame, by_month: WindowSpec) -> DataFrame:
+    """Add the ``month_sales`` of 1 and 12 rows back, and the growth since."""
+
+    def growth(earlier: str) -> Column:
+        return m.percentage(F.col("month_sales") - F.col(earlier), earlier)
+
+    return months.select(
+        "*",
+        F.lag("month_sales", 1).over(by_month).alias("prior_month_sales"),
+        F.lag("month_sales", 12).over(by_month).alias("same_month_prior_year_sales"),
+    ).select(
+        "*",
+        growth("prior_month_sales").alias("mom_growth_pct"),
+        growth("same_month_prior_year_sales").alias("yoy_growth_pct"),
     )
 
 
