@@ -48,15 +48,22 @@ LEVEL_WEIGHT, TREND_WEIGHT = 0.2, 0.05
 
 @dataclass(frozen=True)
 class Policy:
-    """Holding a unit for the month, and lacking one, cost these shares of its list price."""
+    """Holding a unit for the month, and lacking one, cost these shares of its list price.
+
+    An unknown price is taken as the mean of the known ones, or as ``default_price`` without any.
+    """
 
     holding_rate: float = 0.02
     shortage_rate: float = 1.0
     max_lead_days: float = 30
+    default_price: float = 100.0
 
 
 def inventory_optimization(star: Star, feeds: Feeds, policy: Policy = Policy()) -> DataFrame:
-    """``plan_replenishment`` with demand, suppliers and freight rates learned from the orders."""
+    """``plan_replenishment`` with demand, suppliers and freight rates learned from the orders.
+
+    ``lead_time_assumed`` marks the purchases from a supplier whose lead time is unknown.
+    """
     demand, sourcing, freight = run_together(
         feeds.stock_snapshots.sparkSession,
         lambda: market_demand(star),
@@ -67,7 +74,10 @@ def inventory_optimization(star: Star, feeds: Feeds, policy: Policy = Policy())
     stock = located_stock(feeds.stock_snapshots, feeds.stock_locations)
     locations = with_match_keys(feeds.stock_locations, ["market"])
     plan = plan_replenishment(demand, stock, locations, products, freight, policy)
-    return star.spelled_rows(plan, "market")
+    flagged = plan.join(sourcing, [PRODUCT, "supplier_id"], "left").select(
+        *plan.columns, F.coalesce("lead_time_assumed", F.lit(False)).alias("lead_time_assumed")
+    )
+    return star.spelled_rows(flagged, "market")
 
 
 def market_demand(star: Star) -> DataFrame:
@@ -81,7 +91,8 @@ def preferred_suppliers(star: Star, line_supplier: DataFrame, max_lead_days: flo
     """Per product, the most reliable of its suppliers whose mean lead time is short enough.
 
     Reliability is the share of lines delivered on time, with one good and one bad line added so
-    that a single lucky delivery doesn't outrank a long record.
+    that a single lucky delivery doesn't outrank a long record. A supplier without any known lead
+    time is assumed to be just in time, and is chosen only if none is known to be.
     """
     lines = supplied_lines(
         star, line_supplier, PRODUCT, "is_late_delivery", "delivery_status", "delivery_days"
@@ -89,11 +100,12 @@ def preferred_suppliers(star: Star, line_supplier: DataFrame, max_lead_days: flo
     is_good = (F.col("is_late_delivery") == 0) & ~m.is_canceled()
     records = lines.groupBy(PRODUCT, "supplier_id").agg(
         ((F.count_if(is_good) + 1) / (F.count("*") + 2)).alias("reliability"),
-        m.or_zero(F.avg("delivery_days")).alias("lead_days"),
+        F.coalesce(F.avg("delivery_days"), F.lit(max_lead_days)).alias("lead_days"),
+        (F.count("delivery_days") == 0).alias("lead_time_assumed"),
     )
-    in_time = records.where(F.col("lead_days") <= max_lead_days)
-    best_first = F.struct(-F.col("reliability"), "supplier_id")
-    return first_per_key(in_time, [PRODUCT], best_first, [PRODUCT, "supplier_id"])
+    in_time = records.where(F.col("lead_days") <= max_lead_days).drop("lead_days")
+    best_first = F.struct("lead_time_assumed", -F.col("reliability"), "supplier_id")
+    return first_per_key(in_time, [PRODUCT], best_first).drop("reliability")
 
 
 def freight_rates(star: Star, line_freight: DataFrame) -> DataFrame:
@@ -119,26 +131,32 @@ def plan_replenishment(
 
     Takes ``demand`` per product and market, ``on_hand`` per product, location and market, each
     location's market, each product's ``product_price`` and ``supplier_id``, and each market's
-    ``freight`` per unit. A market without a rate gets the mean of the others.
+    ``freight`` per unit. A market without a rate gets the mean of the others. So does a product
+    without a price, whose rows are marked ``price_assumed``.
 
     The actions use_stock, transfer, purchase and shortage add up to the demand of their
     ``market``. The actions use_stock, transfer and hold add up to the stock of their
     ``from_location_id``. Goods for a market go to its lowest-numbered location; a market without
-    one is supplied directly, and takes no transfers.
+    one is supplied directly, and takes no transfers. Stock at an unlisted location is held.
     """
     hubs = locations.groupBy("market").agg(F.min("location_id").alias("hub_id"))
     positions = checkpoint(_positions(demand, stock))
-    priced = lookup(positions, measured(products), [PRODUCT])
+    products = measured(products)
+    listed = locations.select("location_id", F.lit(True).alias("is_listed"))
+    priced = lookup(lookup(positions, products, [PRODUCT]), listed, ["location_id"], like=positions)
     for per_market in (hubs, freight):
         priced = lookup(priced, per_market, ["market"], like=positions)
 
-    price = F.greatest(F.col("product_price").cast("double"), F.lit(0.0))
+    price = F.when(F.col("product_price") >= 0, F.col("product_price").cast("double"))
+    is_assumed = price.isNull()
+    price = F.coalesce(price, products.agg(F.avg(price)).scalar(), F.lit(policy.default_price))
     rate = F.greatest(F.coalesce("freight", freight.agg(F.avg("freight")).scalar()), F.lit(0.0))
     buys = F.col("supplier_id").isNotNull() & (F.col("freight") <= F.col("shortage"))
     priced = checkpoint(
         priced.withColumns(
             {
                 "freight": rate,
+                "price_assumed": is_assumed,
                 "holding": price * policy.holding_rate,
                 "shortage": price * policy.shortage_rate,
             }
@@ -159,6 +177,7 @@ def plan_replenishment(
         .where("units > 0 AND action IS NOT NULL")
         .groupBy(PRODUCT, "action", "market", "from_location_id", "to_location_id", "supplier_id")
         .agg(F.sum("units").alias("units"), F.expr("sum(units * unit_cost) AS cost"))
+        .join(priced.select(PRODUCT, "price_assumed").distinct(), PRODUCT)
     )
 
 
@@ -185,7 +204,7 @@ def _balancing_actions(priced: DataFrame) -> DataFrame:
     A product's surplus units are laid end to end, cheapest first, and so are its shortfall units,
     neediest first. Cutting both rows wherever either changes owner gives stretches with one
     source and one sink. There are no more of them than the warehouse network has locations and
-    markets; shortfalls that no transfer can reach stay out of the sort.
+    markets; units that no transfer can reach stay out of the sort.
     """
     half_freight = F.col("freight") / 2
     source = F.struct(
@@ -205,7 +224,7 @@ def _balancing_actions(priced: DataFrame) -> DataFrame:
         owners = rows.where(F.col(units) > 0).withColumn(name, owner)
         return owners.select(PRODUCT, name, end.alias("end"))
 
-    ends = laid_out(priced, "source", source, "surplus").unionByName(
+    ends = laid_out(priced.where("is_listed"), "source", source, "surplus").unionByName(
         laid_out(priced.where("hub_id IS NOT NULL"), "sink", sink, "shortfall"), True
     )
     backwards = Window.partitionBy(PRODUCT).orderBy(F.desc("end"))
@@ -218,6 +237,10 @@ def _balancing_actions(priced: DataFrame) -> DataFrame:
     unreachable = priced.where("hub_id IS NULL AND shortfall > 0").select(
         PRODUCT, sink.alias("sink"), F.col("shortfall").alias("units")
     )
+    immovable = priced.where("is_listed IS NULL AND surplus > 0").select(
+        PRODUCT, source.alias("source"), F.col("surplus").alias("units")
+    )
+    stretches = stretches.unionByName(unreachable, True).unionByName(immovable, True)
 
     pays = (F.col("source.cost") + F.col("sink.cost") < 0).eqNullSafe(True)
     route_cost = (F.col("source.freight") + F.col("sink.freight")) / 2
@@ -232,9 +255,7 @@ def _balancing_actions(priced: DataFrame) -> DataFrame:
     )
     hold = _action("hold", F.col("source.holding"), source="source.location_id")
     at_source = F.when(~pays & F.isnotnull("source"), hold)
-    return stretches.unionByName(unreachable, True).select(
-        PRODUCT, F.inline(F.array(at_sink, at_source)), "units"
-    )
+    return stretches.select(PRODUCT, F.inline(F.array(at_sink, at_source)), "units")
 
 
 def _action(

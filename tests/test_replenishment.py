@@ -2,15 +2,21 @@
 
 import random
 from collections import Counter
+from datetime import date
 from functools import cache
 
 import pytest
 
 from orderstar import StagedStar
 from orderstar.catalog import QUERIES
-from orderstar.forecasting.replenishment import Policy, market_demand, plan_replenishment
+from orderstar.forecasting.replenishment import (
+    Policy,
+    market_demand,
+    plan_replenishment,
+    preferred_suppliers,
+)
 from tests.odd_inputs import odd_tables
-from tests.support import rows_of, sql_rows, write_inputs
+from tests.support import frame, rows_of, sorted_rows, sql_rows, staged, write_inputs
 
 MARKET_OF = {1: "north", 2: "north", 3: "south", 4: "east", 5: None}
 FREIGHT = {"north": 1.0, "south": 4.0, "east": 2.5, "island": 6.5}
@@ -105,11 +111,33 @@ def test_the_plan_for_whole_inputs_accounts_for_all_demand_and_stock(
         folder = write_inputs(tmp_path, **(odd_tables(seed=8) if tables == "odd" else {}))
     star = StagedStar.read(spark, folder)
     demand = rows_of(star.spelled(market_demand(star), "market"))
-    listed_stock = """
-        SELECT product_card_id, location_id, on_hand
-        FROM current_stock SEMI JOIN stock_locations USING (location_id)"""
+    all_stock = "SELECT product_card_id, location_id, on_hand FROM current_stock"
     assert_balanced(
         QUERIES["inventory_optimization"](spark, folder).collect(),
         {row[:2]: row[2] for row in demand},
-        {row[:2]: row[2] for row in sql_rows(folder, listed_stock)},
+        {row[:2]: row[2] for row in sql_rows(folder, all_stock)},
     )
+
+
+def test_an_unknown_price_is_the_mean_and_unlisted_stock_is_held(spark, tmp_path):
+    rows = [staged(1, product_price="30.00"), staged(2, product_card_id=2, product_price=None)]
+    folder = write_inputs(
+        tmp_path,
+        staging_orders=rows,
+        stock_snapshots=[(2, 99, date(2016, 1, 1), 5)],
+        stock_locations=[(1, "Main", "Norvalia")],
+    )
+    plan = QUERIES["inventory_optimization"](spark, folder)
+    assert sorted_rows(plan, "product_card_id", "action", "units", "cost", "price_assumed") == [
+        (1, "shortage", 1, 30, False),
+        (2, "hold", 5, 3, True),
+        (2, "shortage", 1, 30, True),
+    ]
+
+
+def test_an_unknown_lead_time_loses_to_a_known_one_and_is_marked(spark):
+    unknown = {"days_for_shipping_real": None}
+    rows = [staged(1, **unknown), staged(2, late_delivery_risk=1), staged(3, product_card_id=2, **unknown)]
+    suppliers = frame(spark, [(1, 5, "A"), (2, 6, "B"), (3, 5, "A")], "line_supplier")
+    chosen = preferred_suppliers(StagedStar(frame(spark, rows)), suppliers, max_lead_days=30)
+    assert sorted_rows(chosen) == [(1, 6, False), (2, 5, True)]
