@@ -5,18 +5,18 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.catalog import QUERIES
 from orderstar.forecasting import jobs
-from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
+from orderstar.functions.dates import Calendar
 from orderstar.plans import corrections, publishing, tables
 from orderstar.plans.end_to_end import files_to_reports
 from orderstar.plans.gate import gate_report, gated_load
-from orderstar.plans.staging_load import load_staging_csv
-from orderstar.plans.star_load import catch_up
+from orderstar.plans.staging_load import load_staging_csv, new_deliveries
+from orderstar.plans.star_load import catch_up, has_star
 from orderstar.quality.constraints import rule_violations
 from orderstar.reports.by_name import REPORTS, run_report
 from orderstar.schema import INPUT_SCHEMAS
@@ -25,7 +25,7 @@ from orderstar.sources.inputs import Feeds
 from orderstar.sources.order_files import raw_lines
 from orderstar.sources.warehouse import Snapshot, Warehouse
 from orderstar.star.lines import staged_calendar
-from orderstar.star.model import StoredStar
+from orderstar.star.model import StoredStar, stored_calendar
 from orderstar.star.slicing import slice_star
 from orderstar.streaming import loads, monitors, stock
 from orderstar.streaming.arrivals import arriving_rows
@@ -47,13 +47,13 @@ MODELS = {
 
 
 def run(args: Arguments) -> None:
-    """Reset the warehouse and take order files to published reports; resumes after a stop."""
+    """Replace the warehouse by order files, their star and its reports; resumes after a stop."""
     stages = files_to_reports(args.files, _warehouse(args), _calendar(args), args.restart)
     print(json.dumps(stages, indent=2))
 
 
 def create(args: Arguments) -> None:
-    """Create the warehouse, or reset staging and the star to empty tables."""
+    """Create the warehouse, or reset it to empty staging and star tables."""
     with _warehouse(args).update() as update:
         tables.create_warehouse(update)
 
@@ -72,10 +72,11 @@ def ingest(args: Arguments) -> None:
 
 
 def build(args: Arguments) -> None:
-    """Build the star from staging, or merge in what was staged since the last build."""
+    """Build the star from staging, or merge in what is new; wider bounds extend its calendar."""
     with _warehouse(args).update() as update:
-        fitted = staged_calendar(update.read("staging")) if args.fit_calendar else None
-        catch_up(update, fitted or _calendar(args), args.rebuild)
+        source = Warehouse(update.spark, args.staging).snapshot() if args.staging else update
+        fitted = staged_calendar(source.read("staging")) if args.fit_calendar else None
+        catch_up(update, fitted or _calendar(args), args.rebuild, source)
 
 
 def gate(args: Arguments) -> None:
@@ -89,7 +90,7 @@ def correct(args: Arguments) -> None:
     """Merge what is new in staging into the table of every line's newest version."""
     with _warehouse(args).update() as update:
         update.create_missing(corrections.LATEST_LINES)
-        if (staged := update.take_new("staging", corrections.LATEST_LINES.name)) is not None:
+        if (staged := new_deliveries(update, corrections.LATEST_LINES.name)) is not None:
             corrections.upsert_resent_lines(update, staged, _calendar(args))
 
 
@@ -159,9 +160,9 @@ def describe(args: Arguments) -> None:
 
 
 def paths(args: Arguments) -> None:
-    """Print the Parquet paths that now hold a table, for tools that read Parquet."""
+    """Print the folders that now hold a table, for tools that read Parquet."""
     snapshot = _snapshot(args)
-    for path in snapshot.relative_paths(args.table):
+    for path in snapshot.folders(args.table):
         print(f"{snapshot.root}/{path}")
 
 
@@ -180,12 +181,6 @@ def compact(args: Arguments) -> None:
         tables.compact_table(update, args.table)
 
 
-def unused(args: Arguments) -> None:
-    """Print the data folders that are no longer needed and may be deleted."""
-    for row in _warehouse(args).unused_folders(timedelta(args.keep_days)).toLocalIterator():
-        print(row.folder)
-
-
 def sql(args: Arguments) -> None:
     """Run Spark SQL over the warehouse's tables; text compares ignoring case and accents."""
     snapshot = _snapshot(args)
@@ -216,8 +211,8 @@ ARGUMENTS = {
     "landing": {"help": "the folder in which the files land"},
     "model": {"choices": MODELS},
     "cutoff": {"type": date.fromisoformat, "help": "the first day to predict"},
-    "--first-day": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.start},
-    "--last-day": {"type": date.fromisoformat, "default": DEFAULT_CALENDAR.end},
+    "--first-day": {"type": date.fromisoformat, "help": "of the calendar; else the star's"},
+    "--last-day": {"type": date.fromisoformat, "help": "of the calendar; else the star's"},
     "--fit-calendar": {"action": "store_true", "help": "span all valid dates in staging"},
     "--since": {"type": date.fromisoformat, "help": "the first order day to include"},
     "--until": {"type": date.fromisoformat, "help": "the last order day to include"},
@@ -226,7 +221,7 @@ ARGUMENTS = {
     "--categories": {"nargs": "+"},
     "--modes": {"nargs": "+"},
     "--feeds": {"help": "the folder of the supplier, freight and stock tables"},
-    "--keep-days": {"type": float, "default": 7, "help": "longer than any job or reader runs"},
+    "--staging": {"help": "the warehouse that holds staging, if another job keeps it"},
     "--camel-case": {"action": "store_true", "help": "use names like FactOrders.OrderDateKey"},
     "--restart": {"action": "store_true", "help": "redo the stages that are finished"},
     "--rebuild": {"action": "store_true", "help": "build anew, for example on another calendar"},
@@ -241,7 +236,7 @@ COMMANDS = {
     create: ("warehouse",),
     load: ("warehouse", "files"),
     ingest: ("warehouse", "files", "--every"),
-    build: ("warehouse", *CALENDAR, "--fit-calendar", "--rebuild"),
+    build: ("warehouse", *CALENDAR, "--fit-calendar", "--rebuild", "--staging"),
     gate: ("warehouse", *CALENDAR, *RESULT),
     correct: ("warehouse", *CALENDAR),
     stream: ("warehouse", "job", "landing", *CALENDAR, "--every"),
@@ -255,7 +250,6 @@ COMMANDS = {
     paths: ("warehouse", "table"),
     validate: ("warehouse",),
     compact: ("warehouse", "table"),
-    unused: ("warehouse", "--keep-days"),
     sql: ("warehouse", "statement", "--camel-case", *RESULT),
     query: ("name", "inputs", *RESULT),
     queries: (),
@@ -297,7 +291,14 @@ def _snapshot(args: Arguments) -> Snapshot:
 
 
 def _calendar(args: Arguments) -> Calendar:
-    return Calendar(args.first_day, args.last_day)
+    """The given bounds, or the star's. There is no default, as a wrong one would reject all rows."""
+    if args.first_day and args.last_day:
+        return Calendar(args.first_day, args.last_day)
+    snapshot = _warehouse(args).snapshot()
+    if not has_star(snapshot):
+        raise SystemExit("the warehouse has no calendar yet: give --first-day and --last-day")
+    stored = stored_calendar(snapshot)
+    return Calendar(args.first_day or stored.start, args.last_day or stored.end)
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:

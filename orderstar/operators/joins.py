@@ -1,35 +1,62 @@
 """Joining many rows to a keyed table when a few keys may hold most of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.sources.scratch import checkpoint, stored_copy
 
 # A key with more than this share of the rows is spread over all tasks. At most 500 keys qualify.
 HOT_SHARE = 0.002
-# One task merges the key counts of all others, so their number mustn't grow with the data.
-CENSUS_TASKS = 10_000
-# Tables up to this size are broadcast even where Spark's automatic broadcasts are turned off.
-TINY_TABLE_SETTING, TINY_TABLE_BYTES = "spark.orderstar.tinyTableBytes", 2 * 2**20
-# A table of up to six times the broadcast limit is still broadcast to rows a thousand times its
-# size, since shuffling those would cost far more.
-LIMIT_STRETCH, WORTHWHILE_RATIO = 6, 1000
+# It must also have been seen on this many rows, so that a unique key never does.
+LEAST_HOT_ROWS = 16
+# A census takes each task's first rows, and of the later ones ever fewer.
+CENSUS_ROWS = 5_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is tiny, or within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    return _estimated_bytes(table) <= _broadcast_limit(table.sparkSession)
+class Census:
+    """The hot keys of some rows, for all the joins that they will go through.
 
+    They are counted in one pass over a sample, when a join first needs them. ``weight`` says how
+    many rows each stands for. A wrong count changes the balance of the tasks, never a result.
+    """
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str], weight: str | None = None):
+        self.rows = rows
+        self.key_sets = [tuple(keys) for keys in key_sets]
+        self.weight = weight
+
+    def hot_hashes(self, keys: Sequence[str]) -> list[int]:
+        number = self.key_sets.index(tuple(keys))
+        return [value for key_set, value in self._hot if key_set == number]
+
+    @cached_property
+    def _hot(self) -> list[tuple[int, int]]:
+        columns = dict.fromkeys(name for keys in self.key_sets for name in keys)
+        if not self.weight and fits_broadcast(self.rows.select(*columns)):
+            return []
+        # One more key, which all rows share, counts the total.
+        hashes = ", ".join([*map(_key_hash, self.key_sets), "0L"])
+        position = f"(monotonically_increasing_id() % {2**33} + 1)"
+        counts = (
+            self.rows.selectExpr(*columns, f"{self.weight or 1} AS _weight")
+            .selectExpr("*", f"least(1D, _weight * {CENSUS_ROWS} / {position}) AS _chance")
+            .where("rand(0) < _chance")
+            .selectExpr(f"posexplode(array({hashes})) AS (key_set, hash)", "_weight", "_chance")
+            .groupBy("key_set", "hash")
+            .agg(F.sum("_weight").alias("seen"), F.expr("sum(_weight / _chance) AS estimate"))
+            .where(f"seen >= {LEAST_HOT_ROWS}")
+        )
+        top = counts.orderBy(F.desc("estimate")).take(round(len(self.key_sets) / HOT_SHARE) + 1)
+        return [(row.key_set, row.hash) for row in top if row.estimate > HOT_SHARE * top[0].estimate]
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return max(threshold, int(spark.conf.get(TINY_TABLE_SETTING, str(TINY_TABLE_BYTES))))
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -46,17 +73,13 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    like: DataFrame | None = None,
+    like: DataFrame | Census | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key: broadcast if it is small, else salted.
 
     ``how`` is inner, left, left_semi or left_anti. ``like`` is as for ``salted_join``.
     """
-    size, limit = _estimated_bytes(table), _broadcast_limit(table.sparkSession)
-    if size > limit:
-        rows_size = _estimated_bytes(rows if like is None else like)
-        limit = min(limit * LIMIT_STRETCH, rows_size // WORTHWHILE_RATIO)
-    if size <= limit:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, like)
 
@@ -72,44 +95,24 @@ def join_few(table: DataFrame, few: DataFrame, key: str) -> DataFrame:
     return table.where(F.col(key).isin(keys)).join(few, key)
 
 
-def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A part of a stored table that holds every row whose key is in the batch.
-
-    Joining a batch to it then doesn't shuffle the whole table. The batch's range of the first key
-    reaches the Parquet scan, and its keys filter the rest if they are few enough to broadcast.
-    """
-    if fits_broadcast(table):
-        return table
-    wanted = measured(batch.select(*keys).distinct())
-    low, high = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
-    in_range = table.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
-    return lookup(in_range, wanted, keys, "left_semi") if fits_broadcast(wanted) else in_range
-
-
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    like: DataFrame | None = None,
+    like: DataFrame | Census | None = None,
 ) -> DataFrame:
     """A shuffle join that splits the hot keys of ``rows`` over all shuffle partitions.
 
-    Only the hot keys' table rows are replicated. They are found in one pass over the key columns
-    of ``like``, a cheaper frame with about the same key frequencies, or else of ``rows``. A wrong
-    guess changes the balance of the tasks, never the result.
+    Only the hot keys' table rows are replicated. They are those of ``like``, which is a census or
+    a cheaper frame with about the same key frequencies, or else of ``rows``.
     """
-    census = (rows if like is None else like).select(*keys)
-    if fits_broadcast(census):
-        return rows.join(table, list(keys), how)
-
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = census.selectExpr(f"{key_hash} AS hash").coalesce(CENSUS_TASKS)
-    hot_hashes = hashes.freqItems(["hash"], HOT_SHARE).first()[0]
+    census = like if isinstance(like, Census) else Census(rows if like is None else like, keys)
+    hot_hashes = census.hot_hashes(keys)
     if not hot_hashes:
         return rows.join(table, list(keys), how)
 
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot_hashes))})")
+    is_hot = F.expr(f"{_key_hash(keys)} IN ({', '.join(map(str, hot_hashes))})")
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The partition number also tells identical rows apart, and is the same when a task is retried.
     one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -119,3 +122,7 @@ def salted_join(
         .join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
         .drop("_salt")
     )
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"

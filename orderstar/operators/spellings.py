@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.text import match_key
 from orderstar.operators.dedup import first_per_key
-from orderstar.operators.joins import fits_broadcast, lookup, measured
+from orderstar.operators.joins import Census, lookup, measured
 from orderstar.schema import NAME_SPELLINGS
 
 SPELLING_KEY = ("column_name", "match_key")
@@ -45,19 +45,12 @@ def spelled(totals: DataFrame, spellings: DataFrame, columns: Sequence[str]) ->
     return _with_spellings(result, totals.columns, columns)
 
 
-def spelled_rows(
-    rows: DataFrame, spellings: DataFrame, columns: Sequence[str], like: DataFrame | None = None
-) -> DataFrame:
-    """``spelled`` for rows per line or per product, which crowd onto a few names.
-
-    If all names together are too many to broadcast, each column's are sized on their own, so that
-    a great many cities don't cost the few markets a shuffle. ``like`` is as for ``lookup``.
-    """
+def spelled_rows(rows: DataFrame, spellings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``spelled`` for rows per place or per product, which crowd onto a few names."""
     names, result = measured(_names(spellings)), _prefixed(rows, columns)
-    census = result if like is None else _prefixed(like, columns)
+    census = Census(result, *[[name] for name in columns])
     for name in columns:
-        own = names if fits_broadcast(names) else names.where(f"startswith(name, '{name}:')")
-        result = lookup(result, measured(own).toDF(name, f"_{name}"), [name], like=census)
+        result = lookup(result, names.toDF(name, f"_{name}"), [name], like=census)
     return _with_spellings(result, rows.columns, columns)
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from orderstar.plans.merge import merge
-from orderstar.schema import SHAREABLE_COLUMNS, Rules, Table, schema_of
+from orderstar.schema import SHAREABLE_COLUMNS, Rules, Table, by_key_range, schema_of
 from orderstar.sources.warehouse import Update
 from orderstar.star.lines import LINE_KEY, usable_rows
 
-LATEST_LINES = Table("latest_lines", schema_of(*SHAREABLE_COLUMNS), Rules("order_item_id"))
+LATEST_LINES = Table(
+    "latest_lines", schema_of(*SHAREABLE_COLUMNS), Rules(*LINE_KEY), by_key_range(*LINE_KEY)
+)
 
 
 def upsert_resent_lines(
@@ -21,8 +23,8 @@ def upsert_resent_lines(
 ) -> None:
     """Insert new lines, and replace stored ones whole by their usable row that arrived last."""
     update.create_missing(LATEST_LINES)
-    newest_first = F.bitwise_not("row_id")
-    merge(update, LATEST_LINES.name, usable_rows(staging, calendar), LINE_KEY, newest_first)
+    rows, newest_first = usable_rows(staging, calendar), F.bitwise_not("row_id")
+    merge(update, LATEST_LINES.name, rows, LINE_KEY, newest_first, like=staging)
 
 
 def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """From raw order files to published reports, in stages that survive a stop."""
 
 import logging
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
+from orderstar.functions.dates import Calendar
 from orderstar.plans.publishing import run_analysis_reports
 from orderstar.plans.staging_load import load_staging_csv
 from orderstar.plans.star_load import catch_up
@@ -19,16 +20,13 @@ RowCounts = dict[str, int]
 
 
 def files_to_reports(
-    input_path: str,
-    warehouse: Warehouse,
-    calendar: Calendar = DEFAULT_CALENDAR,
-    restart: bool = False,
+    input_path: str, warehouse: Warehouse, calendar: Calendar, restart: bool = False
 ) -> dict[str, RowCounts]:
-    """Reset the warehouse, load the order files, build the star and publish the ten reports.
+    """Replace the warehouse's content by the order files, their star and its ten reports.
 
-    Each stage is published together with the record that it has finished. Called again with the
-    same files and calendar, the job continues after the last finished stage; with other input, or
-    with ``restart``, it starts over. Returns the row counts of every stage.
+    The stages work on a draft, and readers see the old content until the last has succeeded. Called
+    again with the same files and calendar, the job continues after the last finished stage; with
+    other input, or with ``restart``, it starts over. Returns the row counts of every stage.
     """
 
     def create(update: Update) -> RowCounts:
@@ -50,16 +48,20 @@ def files_to_reports(
         return dict(update.read("report_totals").select("report_name", "row_count").collect())
 
     subject = f"{_fingerprint(warehouse.spark, input_path)} {calendar.start} {calendar.end}"
-    run = warehouse.snapshot().notes("staging").get("run")
+    draft = Warehouse(warehouse.spark, warehouse.root, pointer="draft")
+    run = draft.snapshot().notes("staging").get("run")
     if restart or not run or run["subject"] != subject:
-        run = {"subject": subject, "stages": {}}
+        run = {"id": uuid4().hex, "subject": subject, "stages": {}}
 
     for stage in (create, load, build, report):
         if stage.__name__ not in run["stages"]:
-            with warehouse.update() as update:
+            with draft.update() as update:
                 run["stages"][stage.__name__] = stage(update)
                 update.note("staging", run=run)
         log.info("stage %s: %s", stage.__name__, run["stages"][stage.__name__])
+    with warehouse.update() as update:
+        if update.notes("staging").get("run") != run:
+            update.tables = draft.snapshot().tables
     return run["stages"]
 
 

@@ -17,6 +17,7 @@ from orderstar.star.lines import any_null, with_dates, within
 
 PUBLISHED_ROWS = Table("published_rows", STAGING.schema)
 HELD_ROWS = Table("held_rows", schema_of(*STAGING.schema.names, "reason"))
+LOAD_KEY = ["loaded_at"]
 VIOLATIONS = ("null_key_rows", "bad_date_rows", "repeated_ids")
 
 
@@ -44,21 +45,44 @@ def judge_loads(staging: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> Da
 
 
 def gated_load(update: Update, staging: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> None:
-    """Judge the loads not seen before, and append each to ``published_rows`` or ``held_rows``.
+    """Judge the loads that are new or have gained rows, into ``published_rows`` or ``held_rows``.
 
-    Verdicts are kept in ``load_verdicts``, and held rows name their load's violations. A missing
-    geography is no violation, but such a row isn't published.
+    Every row ends up in one of the two, once however often it is passed in. A published load that
+    a late row spoils is withdrawn. Verdicts are kept in ``load_verdicts``, and held rows name their
+    load's violations. A missing geography is no violation, but holds back that row.
     """
-    verdicts = judge_loads(staging, calendar)
-    update.create_missing(PUBLISHED_ROWS, HELD_ROWS, Table("load_verdicts", verdicts.schema))
-    verdicts = stored_copy(verdicts.join(update.read("load_verdicts"), "loaded_at", "left_anti"))
-    update.append("load_verdicts", verdicts)
+    verdict_table = Table("load_verdicts", judge_loads(staging, calendar).schema)
+    update.create_missing(PUBLISHED_ROWS, HELD_ROWS, verdict_table)
+    rows = _unsettled_rows(update, staging.selectExpr(*STAGING.schema.names))
+    verdicts = update.append("load_verdicts", judge_loads(rows, calendar))
 
     violations = F.concat_ws(",", *[F.when(F.col(name) > 0, name) for name in VIOLATIONS])
-    loads = verdicts.select("loaded_at", "published", violations.alias("reason"))
-    published = F.col("published")
-    rows = lookup(staging, loads, ["loaded_at"], "inner").where(~(published & any_null(GEOGRAPHY)))
-    update.append_routed(rows, F.when(published, PUBLISHED_ROWS.name).otherwise(HELD_ROWS.name))
+    reason = F.when(F.col("published"), "missing_geography").otherwise(violations)
+    loads = verdicts.select(*LOAD_KEY, "published", reason.alias("reason"))
+    table = F.when(F.col("published") & ~any_null(GEOGRAPHY), PUBLISHED_ROWS.name)
+    update.append_routed(lookup(rows, loads, LOAD_KEY), table.otherwise(HELD_ROWS.name))
+
+
+def _unsettled_rows(update: Update, staging: DataFrame) -> DataFrame:
+    """All rows of the loads to judge. Loads that have gained rows are taken out of the tables."""
+    revisited = update.read("load_verdicts").select(*LOAD_KEY).intersect(staging.select(*LOAD_KEY))
+    first, last = revisited.selectExpr("min(loaded_at)::string", "max(loaded_at)::string").first()
+    if first is None:
+        return staging
+
+    revisited = stored_copy(revisited)
+    gated = update.read(PUBLISHED_ROWS.name).union(update.read(HELD_ROWS.name).drop("reason"))
+    gated = gated.where(f"loaded_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
+    late = stored_copy(_of_loads(staging, revisited).exceptAll(_of_loads(gated, revisited)))
+    reopened = stored_copy(late.select(*LOAD_KEY).distinct())
+    if not reopened.isEmpty():
+        for name in (PUBLISHED_ROWS.name, HELD_ROWS.name, "load_verdicts"):
+            update.replace(name, _of_loads(update.read(name), reopened, "left_anti"))
+    return _of_loads(staging, revisited, "left_anti").union(_of_loads(gated, reopened)).union(late)
+
+
+def _of_loads(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> DataFrame:
+    return lookup(rows, loads, LOAD_KEY, how).selectExpr(*rows.columns)
 
 
 def gate_report(snapshot: Snapshot) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Merging a batch into a stored table without rewriting the table."""
+"""Merging a batch into a stored table, touching only the partitions of the batch's keys."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.dedup import first_per_key
-from orderstar.operators.joins import fits_broadcast, measured, narrowed_to
-from orderstar.sources.warehouse import Update
+from orderstar.schema import key_range
+from orderstar.sources.scratch import stored_copy
+from orderstar.sources.warehouse import Snapshot, Update, partition_of
 
-# A large load scatters neighbouring keys over all of its files. When a merge must rewrite this
-# many, it orders them by key, so that later corrections to recent keys touch only a few.
-SCATTERED_FILES = 64
+# New keys add a folder to their partition. One that has this many is written anew instead.
+MAX_FOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -28,57 +29,63 @@ class Merged:
         return added.unionByName(self.removed.selectExpr("*", "-1 AS sign"))
 
 
-def merge(update: Update, name: str, rows: DataFrame, keys: Sequence[str], rank: Column) -> Merged:
-    """Make a table hold, for each non-null key, the lowest-ranked of its own and the given rows.
-
-    The outcome doesn't depend on how rows are divided into batches or on their order, and
-    merging the same rows again changes nothing. Winning rows are appended. Of the table, only
-    keys and ranks are read, and a file is rewritten only if one of its rows is replaced.
+def merge(
+    update: Update,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    rank: Column,
+    like: DataFrame | None = None,
+) -> Merged:
+    """Make a table hold, for each key, the lowest-ranked of its own and the given rows.
+
+    Rows with a null in their key are left out. The outcome doesn't depend on how rows are divided
+    into batches or on their order, and merging the same rows again changes nothing. A partition is
+    read only if the batch has a key in its range, and rewritten only if it loses a row or has too
+    many folders. ``like`` is a cheaper frame that holds all the first keys of ``rows``.
     """
-    stored, nothing = update.read(name), update.read(name, [])
-    incoming = first_per_key(rows, keys, rank, stored.columns)
-    if not update.relative_paths(name):
+    nothing = update.read(name, [])
+    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    incoming = first_per_key(keyed, keys, rank, nothing.columns)
+    if not update.folders(name):
         return Merged(update.append(name, incoming), nothing)
 
-    file_name = F.expr("_metadata.file_name")
-    holders = stored.select(*keys, rank.alias("_held_rank"), file_name.alias("_held_in"))
-    # The incoming rows are sorted by key already, and neither side has a key twice.
-    contest = incoming.join(narrowed_to(holders, rows, keys).hint("merge"), list(keys), "left")
-    winners = contest.withColumn("_rank", rank).where("_held_in IS NULL OR _rank < _held_rank")
-    # Each winner is written with the file of the row that it replaces, which saves a second join.
-    path = update.write(name, winners, "_held_in")
-    written = update.spark.read.schema(winners.schema).parquet(f"{update.root}/{path}")
-    files = [file for (file,) in written.select("_held_in").distinct().collect()]
-    if not files:
+    rivals = near_keys(update, name, rows if like is None else like, keys[0])
+    partition = update.partition(name)
+    holders = rivals.select(*keys, rank.alias("_held_rank"), partition.alias("_held_in"))
+    contest = incoming.join(holders, list(keys), "left").withColumn("_rank", rank)
+    winners = stored_copy(contest.where("_held_in IS NULL OR _rank < _held_rank"))
+    moves = winners.select(partition, "_held_in").distinct().collect()
+    if not moves:
         return Merged(nothing, nothing)
 
-    removed = nothing
-    if outdated := list(filter(None, files)):
-        replaced = written.where("_held_in IS NOT NULL").select(*keys)
-        removed = _take_out(update, name, measured(replaced), outdated)
-    update.attach(name, path)
-    return Merged(update.read(name, [path]), removed)
+    sizes = Counter(map(partition_of, update.folders(name)))
+    losing = {old for _, old in moves if old is not None}
+    stale = losing | {new for new, _ in moves if sizes[new] >= MAX_FOLDERS}
+    folders = [folder for folder in update.folders(name) if partition_of(folder) in stale]
+    old_rows, added = update.read(name, folders), winners.select(*nothing.columns)
+    update.replace(name, old_rows.join(added, list(keys), "left_anti").unionByName(added), folders)
+    return Merged(added, old_rows.join(added, list(keys), "left_semi") if losing else nothing)
+
+
+def near_keys(snapshot: Snapshot, name: str, batch: DataFrame, key: str) -> DataFrame:
+    """A part of a table that holds every row whose ``key`` is in the batch.
+
+    That is the whole table, unless it is partitioned by ranges of that key.
+    """
+    ranges = snapshot.partition_by(name).get(key)
+    if ranges is None:
+        return snapshot.read(name)
+    touched, in_spans = key_spans(batch, key, ranges)
+    return snapshot.read(name, snapshot.folders(name, **{key: touched})).where(in_spans)
 
 
-def upsert(update: Update, name: str, rows: DataFrame, keys: Sequence[str], rank: Column) -> None:
-    """``merge`` for callers that needn't know what changed.
+def key_spans(batch: DataFrame, key: str, ranges: str | None = None) -> tuple[set[int], str]:
+    """The key ranges that a batch touches, and a filter for the span of its keys in each.
 
-    While the table is small, it is simply written anew together with the batch. That takes one
-    pass, and keeps a stream from leaving a file per batch in it.
+    The filter reaches a Parquet scan, and one old key doesn't widen it to all keys since.
     """
-    stored = update.read(name)
-    if fits_broadcast(stored):
-        candidates = stored.unionByName(rows.selectExpr(*stored.columns))
-        update.replace(name, first_per_key(candidates, keys, rank))
-    else:
-        merge(update, name, rows, keys, rank)
-
-
-def _take_out(update: Update, name: str, keys: DataFrame, files: Sequence[str]) -> DataFrame:
-    """Rewrite some of a table's files without the rows of the given keys, and return those rows."""
-    old_rows = update.detach(name, files)
-    others = old_rows.join(keys, keys.columns, "left_anti")
-    if len(files) >= SCATTERED_FILES:
-        others = others.repartitionByRange(*keys.columns).sortWithinPartitions(*keys.columns)
-    update.append(name, others)
-    return old_rows.join(keys, keys.columns, "left_semi")
+    per_range = batch.where(f"{key} IS NOT NULL").groupBy(F.expr(ranges or key_range(key)))
+    spans = per_range.agg(F.min(key), F.max(key)).collect()
+    conditions = [f"({key} >= {low} AND {key} <= {high})" for _, low, high in spans]
+    return {number for number, _, _ in spans}, " OR ".join(conditions) or "false"

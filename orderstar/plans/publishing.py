@@ -3,6 +3,7 @@
 All reports of a job read the same state of the star, and replace their earlier results together.
 """
 
+from collections import defaultdict
 from collections.abc import Collection
 from functools import partial, reduce
 
@@ -40,14 +41,18 @@ DASHBOARD_PAGES = {
         "slicer_cube",
         "profit_by_region",
         "geo_drilldown",
+        "inventory_status",
+        "supplier_performance",
     ),
     "logistics": (
         "late_deliveries",
         "shipping_days_by_mode",
         "delivery_time_trend",
         "shipping_costs",
+        "shipping_mode_efficiency",
         "supplier_performance",
         "supplier_ratings",
+        "supplier_lead_times",
     ),
     "customers_and_products": (
         "top_customers",
@@ -60,6 +65,7 @@ DASHBOARD_PAGES = {
         "inventory_status",
         "low_stock_products",
         "inventory_distribution",
+        "market_stock_cover",
     ),
     "order_details": ("order_status_breakdown", "order_details"),
 }
@@ -93,11 +99,17 @@ def run_analysis_reports(update: Update) -> None:
 
 
 def dashboard_refresh(update: Update, feeds: Feeds) -> None:
-    """Store every page's reports as ``dashboard_<name>``, and list them in ``dashboard_index``."""
-    page_of = {name: page for page, shown in DASHBOARD_PAGES.items() for name in shown}
-    page = F.create_map(*[F.lit(text) for pair in page_of.items() for text in pair])
-    index = _publish(update, "dashboard", page_of, feeds)
-    update.store("dashboard_index", index.select(page[F.col("report_name")].alias("page"), "*"))
+    """Store every page's reports as ``dashboard_<name>``, and list them in ``dashboard_index``.
+
+    A report that is on several pages is computed once, and listed for each.
+    """
+    pages_of = defaultdict(list)
+    for page, shown in DASHBOARD_PAGES.items():
+        for name in shown:
+            pages_of[name].append(page)
+    pages = F.create_map(*[F.lit(value) for pair in pages_of.items() for value in pair])
+    page = F.explode(pages[F.col("report_name")]).alias("page")
+    update.store("dashboard_index", _publish(update, "dashboard", pages_of, feeds).select(page, "*"))
     require_equal_totals(update.read("dashboard_index"), WHOLE_SALES_REPORTS)
 
 

@@ -6,6 +6,7 @@ Every result is read back from what the job stored.
 import logging
 from collections.abc import Iterator
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +34,16 @@ from orderstar.sources.inputs import (
     read_staging,
 )
 from orderstar.sources.warehouse import Warehouse
-from orderstar.star import dimensions
+from orderstar.star import dimensions, history
 from orderstar.star.fact import fact_orders
 from orderstar.star.lines import rejected_rows
 from orderstar.star.model import joined_fact
 
 log = logging.getLogger(__name__)
 
+EARLY_YEARS = Calendar(date(2015, 1, 1), date(2016, 12, 31))
+ALL_YEARS = Calendar(date(2014, 1, 1), date(2018, 12, 31))
+
 
 def create_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Create an empty warehouse for the folder's staged orders, and describe its seven tables."""
@@ -194,14 +198,12 @@ def _yearly_batches(staging: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     years = staging.select(F.year("loaded_at")).distinct().collect()
     for (year,) in sorted(years):
         in_year = ~loaded_before(f"{year:04d}-01-01") & loaded_before(f"{year + 1:04d}-01-01")
-        yield f"loaded in {year}", staging.where(in_year)
+        yield str(year), staging.where(in_year)
 
 
 def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Grow a star one year of loads at a time, and read its lines through the dimensions."""
     warehouse = Warehouse.scratch(spark)
-    with warehouse.update() as update:
-        update.create_missing(*STAR_TABLES)
     star_load.incremental_star_load(warehouse, _yearly_batches(read_staging(spark, folder)))
     attributes = {
         "customer": ["customer_segment"],
@@ -214,6 +216,43 @@ def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Grow a star one year of loads at a time, and show each table's rows and sales after each."""
+    warehouse, batches = Warehouse.scratch(spark), _yearly_batches(read_staging(spark, folder))
+    star_load.incremental_star_load(warehouse, batches, audited=True)
+    return warehouse.read("load_audit").selectExpr("int(batch) AS load_year", "* EXCEPT (batch)")
+
+
+def extend_calendar(
+    spark: SparkSession, folder: str, old: Calendar = EARLY_YEARS, new: Calendar = ALL_YEARS
+) -> DataFrame:
+    """Build a star on a short calendar, extend it, and show what became of every staged row."""
+    staging, warehouse = read_staging(spark, folder), Warehouse.scratch(spark)
+    with warehouse.update() as before:
+        star_load.build_star(before, staging, old)
+    with warehouse.update() as after:
+        star_load.extend_calendar(after, new, staging)
+
+    def states(lines: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+        loaded = lines.withColumn(name, F.lit("loaded"))
+        return loaded.unionByName(rejected.withColumnRenamed("reason", name), True)
+
+    days = {"order_date": ["full_date AS order_day"], "ship_date": ["full_date AS ship_day"]}
+    earlier = states(before.read("fact_orders"), before.read("rejected_rows"), "state_before")
+    later = states(joined_fact(after, **days), after.read("rejected_rows"), "state_after")
+    return later.join(earlier.select("row_id", "state_before"), "row_id").select(
+        *["row_id", "order_item_id", "order_item_quantity", "sales"],
+        *["state_before", "state_after", "order_day", "ship_day"],
+    )
+
+
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each product's prices, names and categories with the days on which they held."""
+    with Warehouse.scratch(spark).update() as update:
+        update.store("product_history", history.product_history(read_staging(spark, folder)))
+    return update.read("product_history")
+
+
 def upsert_resent_lines(
     spark: SparkSession, folder: str, refreshed: str = LAST_REFRESH
 ) -> DataFrame:
@@ -254,5 +293,5 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def files_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Take the waiting order files through every stage, and return the published monthly sales."""
     warehouse = Warehouse.scratch(spark)
-    end_to_end.files_to_reports(input_path(folder, "order_file_lines"), warehouse)
+    end_to_end.files_to_reports(input_path(folder, "order_file_lines"), warehouse, DEFAULT_CALENDAR)
     return warehouse.read("report_monthly_sales").orderBy("year_month")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstar.schema import MALFORMED_LINES, STAGING
 from orderstar.sources.order_files import parse_lines, read_order_lines
-from orderstar.sources.warehouse import Update
+from orderstar.sources.warehouse import Snapshot, Update
 
 
 def load_staging_csv(update: Update, path: str, loaded_at: datetime | None = None) -> None:
@@ -42,6 +42,21 @@ def accepted_rows(lines: DataFrame, loaded_at: datetime | None = None) -> DataFr
     return _with_bookkeeping(accepted, loaded_at).selectExpr(*STAGING.schema.names)
 
 
+def new_deliveries(
+    update: Update, reader: str, source: Snapshot | None = None, table: str = STAGING.name
+) -> DataFrame | None:
+    """The folders of staging that the table ``reader`` hasn't had yet, or None.
+
+    What it has had is a note on it, and so is published with whatever is made of the rows. Rows
+    that were compacted since are delivered again. ``source`` is staging's warehouse, if another.
+    """
+    source, note = source or update, f"had_from_{table}"
+    had = set(update.notes(reader).get(note, []))
+    update.note(reader, **{note: source.folders(table)})
+    new = [folder for folder in source.folders(table) if folder not in had]
+    return source.read(table, new) if new else None
+
+
 def next_row_id(update: Update) -> int:
     """A number above that of every line loaded so far, so that ids keep the order of arrival.
 
@@ -50,7 +65,7 @@ def next_row_id(update: Update) -> int:
     update.create_missing(STAGING, MALFORMED_LINES)
     highest = update.notes(STAGING.name).get("highest_id", 0)
     for table, column in ((STAGING, "row_id"), (MALFORMED_LINES, "line_id")):
-        if (rows := update.take_new(table.name, STAGING.name)) is not None:
+        if (rows := new_deliveries(update, STAGING.name, table=table.name)) is not None:
             highest = max(highest, rows.agg(F.max(column)).first()[0] or 0)
     update.note(STAGING.name, highest_id=highest)
     return highest + 1

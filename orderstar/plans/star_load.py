@@ -1,20 +1,22 @@
 """Loading the star: all at once from staging, or batch by batch.
 
 A full build is one batch merged into emptied tables. So both ways give the same tables apart from
-the values of surrogate keys, and batches can be merged into a star that was built at once.
+the values of surrogate keys, and batches can be merged into a star that was built at once. Either
+way the new rows are validated and the row counts refreshed before anything is published.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
-from orderstar.operators.joins import narrowed_to
 from orderstar.operators.spellings import SPELLING_KEY, first_spellings, spelled_rows
-from orderstar.plans.merge import Merged, merge, upsert
+from orderstar.plans.audit import LOAD_AUDIT, record_audit
+from orderstar.plans.merge import MAX_FOLDERS, Merged, key_spans, merge, near_keys
+from orderstar.plans.staging_load import new_deliveries
 from orderstar.quality.constraints import require_valid
 from orderstar.quality.profiling import name_counts, row_counts
 from orderstar.schema import (
@@ -27,29 +29,42 @@ from orderstar.schema import (
     FACT_ORDERS,
     NAME_COLUMNS,
     NAME_SPELLINGS,
+    PRIVATE_COLUMNS,
     REJECTED_ROWS,
+    SHAREABLE_COLUMNS,
+    STAGING,
     STAR_TABLES,
     Table,
 )
 from orderstar.session import run_together
-from orderstar.sources.warehouse import Update, Warehouse
+from orderstar.sources.scratch import stored_copy
+from orderstar.sources.warehouse import Snapshot, Update, Warehouse
 from orderstar.star import dimensions
+from orderstar.star.dimensions import NameUsage
 from orderstar.star.fact import fact_rows
-from orderstar.star.lines import LINE_KEY, REPEATED_ID, rejected_rows
+from orderstar.star.lines import LINE_KEY, OUTSIDE_CALENDAR, REPEATED_ID, rejected_rows
 from orderstar.star.model import stored_calendar
 
 log = logging.getLogger(__name__)
 
 LOADED_TABLES = (FACT_ORDERS, *DIMENSIONS, NAME_SPELLINGS, REJECTED_ROWS)
+MEMBER_TABLES = (DIM_CUSTOMER, DIM_PRODUCT)
 
 
 def load_calendar(update: Update, calendar: Calendar) -> None:
-    """Replace the calendar table."""
+    """Add the days of a calendar that the calendar table lacks."""
     update.create_missing(DIM_DATE)
-    update.replace("dim_date", dimensions.dim_date(dimensions.date_spine(update.spark, calendar)))
+    days = dimensions.date_spine(update.spark, calendar)
+    if has_star(update):
+        days = days.where(~stored_calendar(update).covers("full_date"))
+    update.append("dim_date", dimensions.dim_date(days))
     update.note("dim_date", bounds=[calendar.start.isoformat(), calendar.end.isoformat()])
 
 
+def has_star(snapshot: Snapshot) -> bool:
+    return "bounds" in snapshot.notes("dim_date")
+
+
 def build_star(update: Update, staging: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> None:
     """Replace the five dimensions and the fact with those that staging gives.
 
@@ -59,34 +74,35 @@ def build_star(update: Update, staging: DataFrame, calendar: Calendar = DEFAULT_
     update.create_missing(*LOADED_TABLES)
     for table in LOADED_TABLES:
         update.truncate(table.name)
-    merge_dimensions(update, staging, calendar)
-    loaded = _merge_lines(update, staging).added
-
-    star = {table.name: update.read(table.name) for table in STAR_TABLES}
+    names, lines = _merge_star(update, staging, calendar)
     run_together(
         update.spark,
-        lambda: update.append("rejected_rows", rejected_rows(staging, calendar, loaded)),
-        lambda: require_valid(update, star),
-        lambda: update.store("star_row_counts", row_counts({"staging": staging, **star})),
-        lambda: update.store("star_geo_cardinality", name_counts(update.read("name_spellings"))),
+        lambda: update.append("rejected_rows", rejected_rows(staging, calendar, lines.added)),
+        lambda: _check_and_count(update, names.row_count(), {"fact_orders": lines.added}),
     )
 
 
-def merge_batch(update: Update, batch: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> None:
+def merge_batch(
+    update: Update,
+    batch: DataFrame,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    history: DataFrame | None = None,
+) -> None:
     """Merge staged rows into the star, in any order and any number of times.
 
     A row that outranks a stored one replaces it, be it a line, a customer, a product or a
-    spelling; a replaced line joins the quarantine. ``calendar`` applies only if the star has none.
+    spelling. A replaced line joins the quarantine, whole as it is in ``history``: all rows staged
+    so far, the batch included. Without one, the batch is added to the warehouse's staging table,
+    less its private columns, and that is the history. ``calendar`` applies if the star has none.
     """
-    merge_dimensions(update, batch, calendar)
-    earlier = narrowed_to(update.read("fact_orders").select("row_id"), batch, ["row_id"])
-    lines = _merge_lines(update, batch)
-
-    loaded = earlier.union(lines.added.select("row_id"))
-    displaced = lines.removed.select("row_id", *LINE_KEY, F.lit(REPEATED_ID).alias("reason"))
-    rejected = rejected_rows(batch, stored_calendar(update), loaded)
-    rejected = rejected.unionByName(displaced, allowMissingColumns=True)
-    upsert(update, "rejected_rows", rejected, ["row_id"], F.col("row_id"))
+    update.create_missing(*LOADED_TABLES)
+    if history is None:
+        update.create_missing(STAGING)
+        withheld = dict.fromkeys(PRIVATE_COLUMNS, F.lit(None).cast("string"))
+        batch = update.append("staging", batch.withColumns(withheld))
+        history = update.read("staging")
+    _, lines = _merge_star(update, batch, calendar)
+    _settle(update, batch, lines, history)
 
 
 def merge_dimensions(
@@ -94,56 +110,45 @@ def merge_dimensions(
 ) -> None:
     """Make the five dimensions cover a batch of staged rows. Surrogate keys never change."""
     update.create_missing(*LOADED_TABLES)
+    members = [partial(_merge_members, update, batch, table) for table in MEMBER_TABLES]
+    run_together(update.spark, partial(_merge_names, update, batch, calendar), *members)
 
-    def extended_keys(table: Table) -> DataFrame:
-        known = update.read(table.name) if update.relative_paths(table.name) else None
-        return dimensions.surrogate_keys(batch, table, known)
-
-    def merge_spellings() -> None:
-        spellings = first_spellings(batch, NAME_COLUMNS)
-        upsert(update, "name_spellings", spellings, SPELLING_KEY, F.col("row_id"))
-
-    def merge_members(table: Table) -> None:
-        key = table.rules.primary_key
-        rows = dimensions.member_rows(batch, key)
-        upsert(update, table.name, rows, [key], dimensions.member_rank())
 
-    def ensure_calendar() -> None:
-        if "bounds" not in update.notes("dim_date"):
-            load_calendar(update, calendar)
+def extend_calendar(update: Update, calendar: Calendar, history: DataFrame) -> None:
+    """Widen a star's calendar, and load the quarantined rows that now fit.
 
-    def store_named(table: Table, members: DataFrame) -> None:
-        names = dimensions.natural_key(table)
-        update.replace(table.name, spelled_rows(members, update.read("name_spellings"), names))
-
-    regions, modes, *_ = run_together(
-        update.spark,
-        partial(extended_keys, DIM_REGION),
-        partial(extended_keys, DIM_SHIPPING),
-        merge_spellings,
-        partial(merge_members, DIM_CUSTOMER),
-        partial(merge_members, DIM_PRODUCT),
-        ensure_calendar,
-    )
-    run_together(
+    The outcome is that of a full build on the new calendar, but keys keep their values. The rows
+    come from the quarantine; ``history`` is as for ``merge_batch``. Bounds that would drop a
+    stored day are refused, and the present ones change nothing.
+    """
+    present = stored_calendar(update)
+    if calendar.start > present.start or calendar.end < present.end:
+        raise ValueError(f"the calendar must keep the days from {present.start} to {present.end}")
+    if calendar == present:
+        return
+    quarantine, is_waiting = update.read("rejected_rows"), F.col("reason") == OUTSIDE_CALENDAR
+    waiting = quarantine.where(is_waiting).drop("reason")
+    load_calendar(update, calendar)
+    lines, _ = run_together(
         update.spark,
-        partial(store_named, DIM_REGION, regions),
-        partial(store_named, DIM_SHIPPING, modes),
+        lambda: _merge_lines(update, waiting),
+        lambda: update.replace("rejected_rows", quarantine.where(~is_waiting)),
     )
-
-
-def _merge_lines(update: Update, batch: DataFrame) -> Merged:
-    regions, modes = update.read("dim_region"), update.read("dim_shipping")
-    rows = fact_rows(batch, regions, modes, stored_calendar(update))
-    return merge(update, "fact_orders", rows, LINE_KEY, F.col("row_id"))
+    _settle(update, waiting, lines, history)
 
 
 def incremental_star_load(
     warehouse: Warehouse,
     batches: Iterable[tuple[str, DataFrame]],
     calendar: Calendar = DEFAULT_CALENDAR,
+    audited: bool = False,
 ) -> None:
-    """Merge and publish named batches one by one, skipping those that an earlier run finished."""
+    """Merge and publish named batches one by one, skipping those that an earlier run finished.
+
+    If ``audited``, each batch is published together with its rows of the audit trail.
+    """
+    with warehouse.update() as update:
+        update.create_missing(*LOADED_TABLES, *[LOAD_AUDIT] * audited)
     for name, batch in batches:
         with warehouse.update() as update:
             finished = update.notes("fact_orders").get("batches", [])
@@ -151,17 +156,123 @@ def incremental_star_load(
                 log.info("batch %s is loaded already", name)
                 continue
             merge_batch(update, batch, calendar)
+            if audited:
+                record_audit(update, name)
             update.note("fact_orders", batches=[*finished, name])
 
 
-def catch_up(update: Update, calendar: Calendar = DEFAULT_CALENDAR, rebuild: bool = False) -> None:
-    """Bring the star up to date with the warehouse's own staging table.
+def catch_up(
+    update: Update,
+    calendar: Calendar | None = None,
+    rebuild: bool = False,
+    source: Snapshot | None = None,
+) -> None:
+    """Bring the star up to date with the staging table of its warehouse, or of ``source``.
 
-    The first call, or one with ``rebuild``, builds the star. Later calls merge just what has been
-    appended to staging since, and keep the calendar that the star was built with.
+    The first call, which needs a ``calendar``, or one with ``rebuild`` builds the star. Later calls
+    merge just what has been delivered since, and extend the star if given a wider calendar.
     """
-    if rebuild or "bounds" not in update.notes("dim_date"):
-        build_star(update, update.read("staging"), calendar)
-        update.take_new("staging", "fact_orders")
-    elif (appended := update.take_new("staging", "fact_orders")) is not None:
-        merge_batch(update, appended)
+    source, calendar = source or update, calendar or stored_calendar(update)
+    staging = source.read("staging")
+    if rebuild or not has_star(update):
+        build_star(update, staging, calendar)
+        new_deliveries(update, "fact_orders", source)
+    else:
+        extend_calendar(update, calendar, staging)
+        if (delivered := new_deliveries(update, "fact_orders", source)) is not None:
+            merge_batch(update, delivered, calendar, staging)
+    if waiting := update.read("rejected_rows").where(F.col("reason") == OUTSIDE_CALENDAR).count():
+        log.warning("%d rows lie outside the calendar, and wait for it to be extended", waiting)
+
+
+def _merge_star(update: Update, batch: DataFrame, calendar: Calendar) -> tuple[NameUsage, Merged]:
+    """The lines need only calendar and surrogate keys, so they don't wait for the members."""
+
+    def names_then_lines() -> tuple[NameUsage, Merged]:
+        names = _merge_names(update, batch, calendar)
+        return names, _merge_lines(update, batch, names)
+
+    members = [partial(_merge_members, update, batch, table) for table in MEMBER_TABLES]
+    return run_together(update.spark, names_then_lines, *members)[0]
+
+
+def _merge_members(update: Update, batch: DataFrame, table: Table) -> None:
+    key = table.rules.primary_key
+    merge(update, table.name, dimensions.member_rows(batch, key), [key], dimensions.member_rank())
+
+
+def _merge_names(update: Update, batch: DataFrame, calendar: Calendar) -> NameUsage:
+    """Merge spellings, geographies and modes, all from one scan, and see to the calendar."""
+    names, _ = run_together(
+        update.spark,
+        lambda: NameUsage(batch, NAME_COLUMNS),
+        lambda: has_star(update) or load_calendar(update, calendar),
+    )
+    tables, spellings = (DIM_REGION, DIM_SHIPPING), first_spellings(names.rows, NAME_COLUMNS)
+
+    def known(table: Table) -> DataFrame:
+        return dimensions.keyed_by_match(update.read(table.name), table)
+
+    def number(table: Table) -> DataFrame:
+        return dimensions.surrogate_keys(names.of(table), table, known(table))
+
+    merged, *numbered = run_together(
+        update.spark,
+        lambda: merge(update, "name_spellings", spellings, SPELLING_KEY, F.col("row_id")),
+        *[partial(number, table) for table in tables],
+    )
+    respelled = not merged.removed.isEmpty()
+
+    def store(table: Table, new: DataFrame) -> None:
+        columns, folders = dimensions.natural_key(table), update.folders(table.name)
+        if respelled or len(folders) >= MAX_FOLDERS:
+            everyone = known(table).unionByName(new)
+            update.replace(table.name, spelled_rows(everyone, update.read("name_spellings"), columns))
+        elif not folders or not new.isEmpty():
+            update.append(table.name, spelled_rows(new, update.read("name_spellings"), columns))
+
+    run_together(update.spark, *[partial(store, *pair) for pair in zip(tables, numbered)])
+    return names
+
+
+def _merge_lines(update: Update, batch: DataFrame, names: NameUsage | None = None) -> Merged:
+    regions, modes = update.read("dim_region"), update.read("dim_shipping")
+    rows = fact_rows(batch, regions, modes, stored_calendar(update), names and names.census)
+    return merge(update, "fact_orders", rows, LINE_KEY, F.col("row_id"), like=batch)
+
+
+def _settle(update: Update, batch: DataFrame, lines: Merged, history: DataFrame) -> None:
+    """Quarantine what a merge of lines has left out or displaced, and check what it has added."""
+    tables = (FACT_ORDERS, *MEMBER_TABLES)
+    reads = [partial(near_keys, update, t.name, batch, t.rules.primary_key) for t in tables]
+    parts = {table.name: part for table, part in zip(tables, run_together(update.spark, *reads))}
+    rejected = rejected_rows(batch, stored_calendar(update), parts["fact_orders"])
+    parts["fact_orders"] = parts["fact_orders"].join(lines.added, list(LINE_KEY), "left_semi")
+
+    def quarantine() -> None:
+        rows, ids = rejected, batch.select("row_id").union(lines.removed.select("row_id"))
+        if not lines.removed.isEmpty():
+            rows = rows.unionByName(_displaced_rows(stored_copy(lines.removed), history))
+        merge(update, "rejected_rows", rows, ["row_id"], F.isnull("loaded_at"), like=ids)
+
+    run_together(update.spark, quarantine, lambda: _check_and_count(update, history.count(), parts))
+
+
+def _displaced_rows(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Lines as they were staged, and as the fact knew them in case the history lacks them."""
+    _, in_spans = key_spans(lines, "row_id")
+    staged = history.where(in_spans).join(lines, "row_id", "left_semi")
+    both = staged.unionByName(lines, allowMissingColumns=True)
+    return both.selectExpr(*SHAREABLE_COLUMNS, f"'{REPEATED_ID}' AS reason")
+
+
+def _check_and_count(update: Update, staged_rows: int, changed: Mapping[str, DataFrame]) -> None:
+    """Validate the star, of some tables only the ``changed`` part, and store its sizes."""
+    star = {table.name: update.read(table.name) for table in STAR_TABLES}
+    staging = update.spark.sql(f"SELECT 'staging' AS table_name, {staged_rows}L AS row_count")
+    run_together(
+        update.spark,
+        lambda: require_valid(update, star, star | changed),
+        lambda: update.store("star_row_counts", staging.union(row_counts(star)).coalesce(1)),
+        lambda: update.store("star_geo_cardinality", name_counts(update.read("name_spellings"))),
+    )

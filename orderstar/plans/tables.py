@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
-from posixpath import basename
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,6 @@ from orderstar.session import run_together
 from orderstar.sources.warehouse import SchemaMismatch, Snapshot, Update
 
 MISFIT = "a value doesn't fit the column"
-SMALL_FILE_BYTES = 32 * 2**20
 
 # The CamelCase names that keep an underscore.
 IRREGULAR_NAMES = {
@@ -30,14 +28,14 @@ IRREGULAR_NAMES = {
 
 
 def create_warehouse(update: Update, tables: Sequence[Table] = CORE_TABLES) -> None:
-    """Replace staging, the star and the quarantines by empty tables that carry their rules.
+    """Reset the warehouse to empty staging, star and quarantine tables that carry their rules.
 
-    Each of ``tables`` gets an empty Parquet file, so that other tools see its schema too.
+    All other tables go, since they were derived from the old rows. Each of ``tables`` gets an
+    empty Parquet file.
     """
-    for table in (*tables, *SUPPORT_TABLES):
-        update.create(table)
-    writes = [partial(update.replace, table.name, update.read(table.name)) for table in tables]
-    run_together(update.spark, *writes)
+    update.tables.clear()
+    update.create_missing(*tables, *SUPPORT_TABLES)
+    run_together(update.spark, *[partial(update.write_schema, table.name) for table in tables])
 
 
 def describe_tables(snapshot: Snapshot, names: Sequence[str]) -> DataFrame:
@@ -103,18 +101,10 @@ def _write_checked(
         raise
 
 
-def compact_table(update: Update, name: str, small_bytes: int = SMALL_FILE_BYTES) -> None:
-    """Join the small files that appends and streams leave behind. Large files stay untouched."""
-    paths = [f"{update.root}/{path}" for path in update.relative_paths(name)]
-    listing = update.spark.read.load(paths, "binaryFile").where(F.col("length") < small_bytes)
-    small = [basename(path) for (path,) in listing.select("path").collect()]
-    if len(small) < 2:
-        return
-    rows, key = update.detach(name, small), update.rules(name).primary_key
-    if order := update.sort_by(name) + ([key] if key else []):
-        update.append(name, rows.repartitionByRange(*order).sortWithinPartitions(*order))
-    else:
-        update.append(name, rows.hint("rebalance"))
+def compact_table(update: Update, name: str, settled: int = 0) -> None:
+    """Rewrite a table as few, large files, but for its first ``settled`` folders."""
+    if folders := update.folders(name)[settled:]:
+        update.replace(name, update.read(name, folders).hint("rebalance"), folders)
 
 
 def conform(rows: DataFrame, schema: StructType, text_limits: Mapping[str, int]) -> DataFrame:

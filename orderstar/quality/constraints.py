@@ -1,7 +1,7 @@
 """Key, not-null and type rules. Parquet enforces none of them, so loads check before publishing."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from orderstar.functions.dates import Calendar
-from orderstar.operators.joins import fits_broadcast, lookup, measured
+from orderstar.operators.joins import Census, fits_broadcast, lookup, measured
 from orderstar.operators.spellings import with_match_keys
-from orderstar.schema import GEOGRAPHY, LINE_NAMES, NAME_COLUMNS
+from orderstar.schema import GEOGRAPHY, LINE_NAMES, NAME_COLUMNS, Rules
 from orderstar.sources.order_files import parse_lines
+from orderstar.sources.scratch import stored_copy
 from orderstar.sources.warehouse import Snapshot
 from orderstar.star.lines import any_null, with_dates
 
@@ -69,33 +70,53 @@ def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def check_foreign_keys(
-    staging: DataFrame, members: Mapping[str, DataFrame], calendar: Calendar
-) -> DataFrame:
+def check_foreign_keys(staging: DataFrame, known: DataFrame, calendar: Calendar) -> DataFrame:
     """``row_id, relationship, order_item_id`` wherever a staged row would break a foreign key.
 
-    ``members`` gives, per relationship in ``MEMBER_COLUMNS``, its dimension or any table that
-    holds the known members. Nulls and invalid dates are other checks' business.
+    ``known`` holds the staged rows that the dimensions were built from. Nulls and invalid dates
+    are other checks' business. The distinct keys of all relationships are compared first, so the
+    rows are joined once, and only to the keys that are missing.
+    """
+    key = ["relationship", "member"]
+    used = stored_copy(_members(staging).groupBy(*key).agg(F.count("*").alias("row_count")))
+    held = _members(known).select(*key).distinct()
+    missing = measured(used.join(held, key, "left_anti").select(*key))
+    broken = lookup(_members(staging), missing, key, "left_semi", Census(used, key, weight="row_count"))
+    dates = {"order_date": ~calendar.covers("order_day"), "ship_date": ~calendar.covers("ship_day")}
+    outside = with_dates(staging).withColumn("relationship", explode_true(dates))
+    columns = ["row_id", "relationship", "order_item_id"]
+    return broken.select(*columns).union(outside.select(*columns)).distinct()
+
+
+def _members(staging: DataFrame) -> DataFrame:
+    """Each staged row once per ``relationship`` for which it names a whole ``member``."""
+    members = [
+        f"'{relationship}', array({', '.join(columns)})::array<string>"
+        for relationship, columns in MEMBER_COLUMNS.items()
+    ]
+    stacked = f"stack({len(members)}, {', '.join(members)}) AS (relationship, member)"
+    rows = with_match_keys(staging, LINE_NAMES).selectExpr("row_id", "order_item_id", stacked)
+    return rows.where("size(array_compact(member)) = size(member)")
+
+
+def check_text_limits(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> DataFrame:
+    """Per table and limited text column: its values, the longest, and those at or over the limit.
+
+    Lengths count code points, and nothing is trimmed.
     """
-    named = with_match_keys(with_dates(staging), LINE_NAMES)
-    rows = named
-    broken = {
-        "order_date": ~calendar.covers("order_day"),
-        "ship_date": ~calendar.covers("ship_day"),
-    }
-    for relationship, columns in MEMBER_COLUMNS.items():
-        known = members[relationship].select(*columns).distinct()
-        if names := [name for name in columns if name in LINE_NAMES]:
-            known = with_match_keys(known, names).distinct()
-        census = named if names else staging
-        rows = lookup(rows, measured(known.withColumn("_found", F.lit(True))), columns, like=census)
-        # Judged at once, so that the later joins carry one flag in place of these columns.
-        is_broken = ~any_null(columns) & F.isnull("_found")
-        rows = rows.withColumn(f"_{relationship}", is_broken).drop("_found")
-        broken[relationship] = F.col(f"_{relationship}")
-    return rows.select(
-        "row_id", explode_true(broken).alias("relationship"), "order_item_id"
-    ).distinct()
+
+    def summary(table: str) -> DataFrame:
+        columns = [
+            f"""struct('{table}' AS table_name, '{name}' AS column_name, {limit} AS max_length,
+                       count({name}) AS value_count,
+                       max(length({name})) AS longest_length,
+                       count_if(length({name}) = {limit}) AS at_limit_rows,
+                       count_if(length({name}) > {limit}) AS too_long_rows)"""
+            for name, limit in rules[table].text_limits.items()
+        ]
+        return tables[table].selectExpr(f"array({', '.join(columns)}) AS all").select(F.inline("all"))
+
+    return reduce(DataFrame.union, map(summary, tables))
 
 
 def explode_true(conditions: Mapping[str, Column]) -> Column:
@@ -122,14 +143,21 @@ def check_column_domains(lines: DataFrame) -> DataFrame:
     )
 
 
-def rule_violations(snapshot: Snapshot, tables: Iterable[str]) -> DataFrame:
+def rule_violations(
+    snapshot: Snapshot, tables: Iterable[str], parts: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """``table_name, rule, violations`` for each stored rule of the tables that is broken.
 
     Foreign keys are checked in both directions: those of the tables, and those that point at
     them. A violation is a null, a repeated key value or a key value without a dimension row.
+    Of the tables in ``parts`` only those rows are looked at, such as the ones near a batch's keys.
     """
+
+    def read(name: str) -> DataFrame:
+        return parts[name] if parts and name in parts else snapshot.read(name)
+
     tables = set(tables)
-    offenders = [*_null_offenders(snapshot, tables), *_key_offenders(snapshot, tables)]
+    offenders = [*_null_offenders(snapshot, read, tables), *_key_offenders(snapshot, read, tables)]
     nothing = snapshot.spark.sql("SELECT '' AS broken LIMIT 0")
     counts = reduce(DataFrame.union, offenders, nothing).groupBy("broken").count()
     return counts.selectExpr(
@@ -139,21 +167,23 @@ def rule_violations(snapshot: Snapshot, tables: Iterable[str]) -> DataFrame:
     )
 
 
-def require_valid(snapshot: Snapshot, tables: Iterable[str]) -> None:
+def require_valid(
+    snapshot: Snapshot, tables: Iterable[str], parts: Mapping[str, DataFrame] | None = None
+) -> None:
     """Raise ``ConstraintViolation`` if the tables break any rule."""
-    if broken := rule_violations(snapshot, tables).collect():
+    if broken := rule_violations(snapshot, tables, parts).collect():
         raise ConstraintViolation({(row.table_name, row.rule): row.violations for row in broken})
 
 
-def _null_offenders(snapshot: Snapshot, tables: set[str]) -> Iterator[DataFrame]:
+def _null_offenders(snapshot: Snapshot, read: Callable, tables: set[str]) -> Iterator[DataFrame]:
     """``table:rule`` for each null. Parquet's null counts let the scan skip clean row groups."""
     for table in tables:
         if required := snapshot.rules(table).not_null:
             nulls = {f"{table}:not null {name}": F.isnull(name) for name in required}
-            yield snapshot.read(table).where(any_null(required)).select(explode_true(nulls))
+            yield read(table).where(any_null(required)).select(explode_true(nulls))
 
 
-def _key_offenders(snapshot: Snapshot, tables: set[str]) -> Iterator[DataFrame]:
+def _key_offenders(snapshot: Snapshot, read: Callable, tables: set[str]) -> Iterator[DataFrame]:
     """``table:rule`` for each key value that several rows hold, or that is used and not held.
 
     The values of all keys meet in one aggregate. So each table is read once, and each task
@@ -179,7 +209,7 @@ def _key_offenders(snapshot: Snapshot, tables: set[str]) -> Iterator[DataFrame]:
         is_missing = F.expr(f"holders = 0 AND bit_get(used_by, {bit}) = 1")
         broken[f"{table}:foreign key {relationship}"] = is_missing
 
-    if values := [_key_values(snapshot.read(table), listed) for table, listed in columns.items()]:
+    if values := [_key_values(read(table), listed) for table, listed in columns.items()]:
         yield (
             reduce(DataFrame.union, values)
             .groupBy("key_no", "number", "text")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from orderstar.functions.measures import SKETCH_PRECISION
-from orderstar.operators.spellings import SPELLING_KEY, exact_spellings
+from orderstar.operators.spellings import SPELLING_KEY, exact_spellings, with_match_keys
 from orderstar.schema import GEOGRAPHY, LINE_NAMES
 from orderstar.sources.scratch import checkpoint
 from orderstar.star.lines import with_dates
@@ -29,6 +29,29 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def member_counts(staging: DataFrame) -> DataFrame:
+    """``row_counts`` of staging and of the four dimensions that it would give, from one scan."""
+    keys = {
+        "dim_customer": ["customer_id"],
+        "dim_product": ["product_card_id"],
+        "dim_region": GEOGRAPHY,
+        "dim_shipping": ["shipping_mode"],
+    }
+    columns = [name for key in keys.values() for name in key]
+    spellings = staging.groupingSets(list(keys.values()), *columns).agg(
+        F.count("*").alias("rows"), F.expr(f"grouping({GEOGRAPHY[0]}) = 0 AS is_geography")
+    )
+    members = with_match_keys(spellings, LINE_NAMES).groupBy(*columns, "is_geography")
+    counts = {name: f"count({key[0]})" for name, key in keys.items()} | {
+        "dim_region": "count_if(is_geography)",
+        "staging": "coalesce(sum(rows) FILTER (WHERE is_geography), 0)",
+    }
+    totals = members.agg(F.sum("rows").alias("rows")).selectExpr(
+        *[f"{count} AS {name}" for name, count in counts.items()]
+    )
+    return totals.unpivot([], list(counts), "table_name", "row_count")
+
+
 def geo_cardinality(rows: DataFrame) -> DataFrame:
     """The number of distinct names in each geography column, each column counted on its own."""
     return name_counts(exact_spellings(rows, GEOGRAPHY).select(*SPELLING_KEY).distinct())

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.functions.dates import DEFAULT_CALENDAR
 from orderstar.quality import consistency, constraints, profiling
-from orderstar.schema import DIM_REGION, DIM_SHIPPING, REQUIRED_COLUMNS, SOURCE_COLUMNS
+from orderstar.schema import (
+    DIM_REGION,
+    DIM_SHIPPING,
+    FACT_ORDERS,
+    REQUIRED_COLUMNS,
+    SOURCE_COLUMNS,
+    STAR_TABLES,
+)
 from orderstar.sources.inputs import LAST_REFRESH, Feeds, loaded_before, read_input, read_staging
 from orderstar.star import dimensions
 from orderstar.star.lines import LINE_KEY
@@ -14,17 +21,11 @@ from orderstar.star.model import StagedStar
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The size of staging and of each table that a load would build from it."""
     star = StagedStar.read(spark, folder)
-    return profiling.row_counts(
-        {
-            "staging": star.staging,
-            "dim_date": dimensions.date_spine(spark, star.calendar),
-            "dim_customer": star.customers(),
-            "dim_product": star.products(),
-            "dim_region": dimensions.distinct_members(star.staging, DIM_REGION),
-            "dim_shipping": dimensions.distinct_members(star.staging, DIM_SHIPPING),
-            "fact_orders": star.lines(*LINE_KEY),
-        }
-    )
+    others = {
+        "dim_date": dimensions.date_spine(spark, star.calendar),
+        "fact_orders": star.lines(*LINE_KEY),
+    }
+    return profiling.member_counts(star.staging).union(profiling.row_counts(others))
 
 
 def geo_cardinality(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +64,23 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Staged rows that dimensions last built at the time ``refreshed`` could not take."""
     staging = read_staging(spark, folder)
-    members = dict.fromkeys(constraints.MEMBER_COLUMNS, staging.where(loaded_before(refreshed)))
-    return constraints.check_foreign_keys(staging, members, DEFAULT_CALENDAR)
+    known = staging.where(loaded_before(refreshed))
+    return constraints.check_foreign_keys(staging, known, DEFAULT_CALENDAR)
+
+
+def check_star_text_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """How close the texts that would reach the star come to their declared lengths."""
+    star = StagedStar.read(spark, folder)
+    names = dimensions.NameUsage(star.staging)
+    tables = {
+        "dim_date": dimensions.dim_date(dimensions.date_spine(spark, star.calendar)),
+        "dim_customer": dimensions.dim_customer(star.staging),
+        "dim_product": dimensions.dim_product(star.staging),
+        "dim_region": dimensions.named_members(names, DIM_REGION),
+        "dim_shipping": dimensions.named_members(names, DIM_SHIPPING),
+        "fact_orders": star.lines(*FACT_ORDERS.rules.text_limits),
+    }
+    return constraints.check_text_limits(tables, {table.name: table.rules for table in STAR_TABLES})
 
 
 def check_column_domains(spark: SparkSession, folder: str) -> DataFrame:

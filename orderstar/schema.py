@@ -181,14 +181,31 @@ class Rules:
         )
 
 
+def key_range(key: str) -> str:
+    """The range of 2^24 ids that a key lies in. Ids are issued in order, so a batch touches few.
+
+    The ranges wrap round, which bounds the number of folders however the ids are spread.
+    """
+    return f"pmod(shiftright({key}, 24), 256)"
+
+
+def by_key_range(key: str) -> dict[str, str]:
+    return {key: key_range(key)}
+
+
+def limits_of(*columns: str) -> dict[str, int]:
+    """The declared lengths of those source columns that hold text."""
+    return {name: TEXT_LIMITS[name] for name in columns if name in TEXT_LIMITS}
+
+
 @dataclass(frozen=True)
 class Table:
-    """Each file of a table is sorted by ``sort_by``, so filters on it skip most of the file."""
+    """Rows share a folder if they agree on the named integer expressions of ``partition_by``."""
 
     name: str
     schema: T.StructType
     rules: Rules = field(default_factory=Rules)
-    sort_by: tuple[str, ...] = ()
+    partition_by: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -215,20 +232,28 @@ _CALENDAR_COLUMNS = (
     "is_weekend",
 )
 DIM_DATE = Table(
-    "dim_date", schema_of(*_CALENDAR_COLUMNS), Rules("date_key", not_null=_CALENDAR_COLUMNS)
-)
-DIM_CUSTOMER = Table(
-    "dim_customer",
-    schema_of("customer_id", *CUSTOMER_ATTRIBUTES, "first_item_id", "row_id"),
-    Rules("customer_id", not_null=("customer_id",)),
-)
-DIM_PRODUCT = Table(
-    "dim_product",
-    schema_of("product_card_id", *PRODUCT_ATTRIBUTES, "first_item_id", "row_id"),
-    Rules("product_card_id", not_null=("product_card_id",)),
+    "dim_date",
+    schema_of(*_CALENDAR_COLUMNS),
+    Rules(
+        "date_key",
+        not_null=_CALENDAR_COLUMNS,
+        text_limits={"quarter_name": 2, "month_name_val": 10, "year_month": 7, "weekday_name": 10},
+    ),
 )
+
+
+def _member_table(name: str, key: str, attributes: tuple[str, ...]) -> Table:
+    rules = Rules(key, not_null=(key,), text_limits=limits_of(*attributes))
+    schema = schema_of(key, *attributes, "first_item_id", "row_id")
+    return Table(name, schema, rules, by_key_range(key))
+
+
+DIM_CUSTOMER = _member_table("dim_customer", "customer_id", CUSTOMER_ATTRIBUTES)
+DIM_PRODUCT = _member_table("dim_product", "product_card_id", PRODUCT_ATTRIBUTES)
 DIM_REGION = Table(
-    "dim_region", schema_of("region_key", *GEOGRAPHY), Rules("region_key", not_null=("region_key",))
+    "dim_region",
+    schema_of("region_key", *GEOGRAPHY),
+    Rules("region_key", not_null=("region_key",), text_limits=limits_of(*GEOGRAPHY)),
 )
 DIM_SHIPPING = Table(
     "dim_shipping",
@@ -237,6 +262,7 @@ DIM_SHIPPING = Table(
         "shipping_mode_key",
         unique=("shipping_mode",),
         not_null=("shipping_mode_key", "shipping_mode"),
+        text_limits=limits_of("shipping_mode"),
     ),
 )
 
@@ -283,8 +309,10 @@ FACT_ORDERS = Table(
             ForeignKey("region", "region_key", "dim_region"),
             ForeignKey("shipping", "shipping_mode_key", "dim_shipping"),
         ),
+        text_limits=limits_of("payment_type", "order_status", "delivery_status"),
     ),
-    sort_by=("order_date_key",),
+    # Reports choose folders by month, and merges by line id.
+    {"order_month": "order_date_key DIV 100", **by_key_range("order_item_id")},
 )
 
 DIMENSIONS = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_REGION, DIM_SHIPPING)
@@ -298,7 +326,9 @@ SHAREABLE_COLUMNS = tuple(name for name in STAGING.schema.names if name not in P
 NAME_SPELLINGS = Table(
     "name_spellings", schema_of("column_name", "match_key", "spelling", "row_id")
 )
-REJECTED_ROWS = Table("rejected_rows", schema_of(*SHAREABLE_COLUMNS, "reason"))
+REJECTED_ROWS = Table(
+    "rejected_rows", schema_of(*SHAREABLE_COLUMNS, "reason"), partition_by=by_key_range("row_id")
+)
 MALFORMED_LINES = Table(
     "malformed_lines", schema_of("line_id", "file_name", "line_no", "raw_line", "reason")
 )

@@ -1,19 +1,16 @@
 """A folder of Parquet tables that change all together or not at all.
 
 Overwriting a Parquet folder destroys the old content before the new is known to be good, and
-cannot span the tables of a star. So every write goes to a new folder, and one small JSON file
-says which folders make up each table. Publishing means adding the next such file. A job that
-fails or is stopped before that has changed nothing, and readers keep the state they opened.
+cannot span the tables of a star. So a job writes new folders, validates them, and then switches
+one pointer to them. A job that fails or is stopped before that has changed nothing.
+
+A warehouse has one writer. Jobs that run at the same time each get a warehouse of their own.
 """
 
-import re
-import time
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict
-from datetime import timedelta
-from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,22 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderstar.schema import Rules, Table
-from orderstar.sources.commits import CommitFolder
+from orderstar.sources.pointer import Pointer, names_matching
 from orderstar.sources.scratch import new_folder
 
+# A partition's folder is named by this column, which holds the partition's values joined by "_".
+PARTITION = "part"
 NO_TABLE = "none"
-# The random id in the name of every folder that is written.
-WRITE_ID = "[0-9a-f]{32}"
 
 
 class SchemaMismatch(ValueError):
     """Rows don't have the columns or types of the table that they are meant for."""
 
 
-class ConcurrentUpdate(RuntimeError):
-    """Another job changed the same tables first. Nothing was published; run the job again."""
-
-
 class Snapshot:
     """One state of the warehouse."""
 
@@ -55,21 +48,31 @@ class Snapshot:
     def rules(self, name: str) -> Rules:
         return Rules.from_json(self._entry(name)["rules"])
 
-    def sort_by(self, name: str) -> list[str]:
-        return list(self._entry(name)["sort_by"])
+    def partition_by(self, name: str) -> dict[str, str]:
+        return dict(self._entry(name)["partition_by"])
+
+    def partition(self, name: str) -> Column:
+        """The partition of a table's row, as ``partition_of`` gives it for a folder."""
+        values = [f"string({value})" for value in self.partition_by(name).values()]
+        return F.concat_ws("_", *map(F.expr, values))
+
+    def folders(self, name: str, **wanted: Collection[int]) -> list[str]:
+        """The folders below the root that hold a table, or those of some partition values."""
 
-    def relative_paths(self, name: str) -> list[str]:
-        """The Parquet folders and files below the root that hold a table; one per append."""
-        return list(self._entry(name)["paths"])
+        def is_wanted(folder: str) -> bool:
+            values = dict(zip(self.partition_by(name), partition_of(folder).split("_")))
+            return all(values.get(key) and int(values[key]) in wanted[key] for key in wanted)
 
-    def read(self, name: str, relative_paths: Sequence[str] | None = None) -> DataFrame:
-        """A table, or the part of it at some of its paths."""
-        paths = self.relative_paths(name) if relative_paths is None else relative_paths
-        if not paths:
+        return list(filter(is_wanted, self._entry(name)["folders"]))
+
+    def read(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """A table, or the part of it in some of its folders."""
+        folders = self.folders(name) if folders is None else folders
+        if not folders:
             # The limit tells the optimizer that there are no rows, so joins to them fall away.
             return self.spark.createDataFrame([], self.schema(name)).limit(0)
         reader = self.spark.read.schema(self.schema(name))
-        return reader.parquet(*[f"{self.root}/{path}" for path in paths])
+        return reader.parquet(*[f"{self.root}/{folder}" for folder in folders])
 
     def _entry(self, name: str) -> dict:
         if name not in self.tables:
@@ -85,8 +88,8 @@ class Update(Snapshot):
         self.tables[table.name] = {
             "schema": table.schema.toNullable().jsonValue(),
             "rules": asdict(table.rules),
-            "sort_by": list(table.sort_by),
-            "paths": [],
+            "partition_by": dict(table.partition_by),
+            "folders": [],
             "notes": {},
         }
 
@@ -95,78 +98,45 @@ class Update(Snapshot):
             if table.name not in self.tables:
                 self.create(table)
 
+    def write_schema(self, name: str) -> None:
+        """Give a table a Parquet file without rows, so that other tools see its schema too."""
+        folder = self.new_path(name)
+        self.read(name, []).write.parquet(f"{self.root}/{folder}")
+        self._swap(name, [], [folder])
+
     def truncate(self, name: str) -> None:
         """Empty a table and forget its notes, keeping its schema and rules."""
-        self.tables[name] = {**self._entry(name), "paths": [], "notes": {}}
+        self.tables[name] = {**self._entry(name), "folders": [], "notes": {}}
 
     def store(self, name: str, rows: DataFrame) -> None:
         """Create a table from a query's result, in place of any table of that name."""
         self.create(Table(name, rows.schema))
         self.append(name, rows)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace a table's content, keeping its schema and rules."""
-        self._set_paths(name, [self.write(name, rows)])
-
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as stored."""
-        path = self.write(name, rows)
-        self.attach(name, path)
-        return self.read(name, [path])
-
-    def write(self, name: str, rows: DataFrame, *extra_columns: str) -> str:
-        """Write rows for a table to a new path. They become part of it only through ``attach``."""
-        self._check_types(name, rows)
-        path = self.new_path(name)
-        rows = rows.selectExpr(*self.schema(name).names, *extra_columns)
-        if order := self.sort_by(name):
-            rows = rows.sortWithinPartitions(*order)
-        rows.write.parquet(f"{self.root}/{path}")
-        return path
-
-    def attach(self, name: str, path: str) -> None:
-        self._set_paths(name, [*self.relative_paths(name), path])
-
-    def detach(self, name: str, file_names: Collection[str]) -> DataFrame:
-        """Take files out of a table and return their rows.
+        written = self._write(name, rows)
+        self._swap(name, [], written)
+        return self.read(name, written)
 
-        The other files of their folders are from then on listed one by one.
-        """
-        files, dropped = _data_files(self.read(name)), set(file_names)
-        leaving = [path for path in files if basename(path) in dropped]
-        split = set(map(_folder_of, leaving))
-        whole = [path for path in self.relative_paths(name) if _folder_of(path) not in split]
-        rest = [path for path in files if _folder_of(path) in split]
-        self._set_paths(name, whole + [path for path in rest if basename(path) not in dropped])
-        return self.read(name, leaving)
-
-    def take_new(self, name: str, consumer: str) -> DataFrame | None:
-        """The rows written to a table since the table ``consumer`` last took any, or None.
-
-        The position is a note on ``consumer``, and so is published with whatever is made of the
-        rows. Rows that were rewritten, as by compaction, count as new again.
-        """
-        paths, position = self.relative_paths(name), f"taken_from_{name}"
-        taken = set(self.notes(consumer).get(position, []))
-        self.note(consumer, **{position: sorted(set(map(_folder_of, paths)))})
-        new = [path for path in paths if _folder_of(path) not in taken]
-        return self.read(name, new) if new else None
+    def replace(self, name: str, rows: DataFrame, folders: Sequence[str] | None = None) -> None:
+        """Replace a table's content, or that of some of its folders."""
+        self._swap(name, self.folders(name) if folders is None else folders, self._write(name, rows))
 
     def append_routed(self, rows: DataFrame, table_name: Column) -> DataFrame:
         """Append each row to the table that ``table_name`` gives it, computing the rows once.
 
-        ``rows`` has the columns of all those tables; each table reads only its own. Returns all
+        The tables have no partitions, and each reads only its own columns of ``rows``. Returns all
         rows as stored, also those whose table is null.
         """
-        folder = f"{self.root}/load-{uuid4().hex}"
+        folder = self.new_path("routed")
         routed = rows.withColumn("table", F.coalesce(table_name, F.lit(NO_TABLE)))
-        routed.write.partitionBy("table").parquet(folder)
-        written = self.spark.read.schema(routed.schema).parquet(folder)
-        for path in sorted(set(map(_folder_of, _data_files(written)))):
-            if (name := path.partition("table=")[2]) != NO_TABLE:
+        routed.write.partitionBy("table").parquet(f"{self.root}/{folder}")
+        for written in names_matching(self.spark, f"{self.root}/{folder}", "table="):
+            if (name := written.removeprefix("table=")) != NO_TABLE:
                 self._check_types(name, rows)
-                self.attach(name, path)
-        return written.drop("table")
+                self._swap(name, [], [f"{folder}/{written}"])
+        return self.spark.read.schema(routed.schema).parquet(f"{self.root}/{folder}").drop("table")
 
     def note(self, name: str, **notes) -> None:
         """Record JSON values about a table. They are published together with its content."""
@@ -187,21 +157,38 @@ class Update(Snapshot):
         """An unused path below the root, for the next version of a table or a model."""
         return f"{name}/{uuid4().hex}"
 
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        """Write rows for a table, and return their new folders: one per partition."""
+        self._check_types(name, rows)
+        folder, rows = self.new_path(name), rows.selectExpr(*self.schema(name).names)
+        if not self.partition_by(name):
+            rows.write.parquet(f"{self.root}/{folder}")
+            return [folder]
+        # Rebalancing gives a small partition one file, and a large one many writers.
+        rows = rows.withColumn(PARTITION, self.partition(name)).hint("rebalance", PARTITION)
+        rows.write.partitionBy(PARTITION).parquet(f"{self.root}/{folder}")
+        written = names_matching(self.spark, f"{self.root}/{folder}", f"{PARTITION}=")
+        return [f"{folder}/{partition}" for partition in written]
+
     def _check_types(self, name: str, rows: DataFrame) -> None:
         given = {column.name: column.dataType for column in rows.schema.toNullable()}
         wrong = [c.simpleString() for c in self.schema(name) if given.get(c.name) != c.dataType]
         if wrong:
             raise SchemaMismatch(f"rows for {name} lack {', '.join(wrong)}")
 
-    def _set_paths(self, name: str, paths: list[str]) -> None:
-        self.tables[name] = {**self._entry(name), "paths": paths}
+    def _swap(self, name: str, old: Collection[str], new: Sequence[str]) -> None:
+        gone = set(old)
+        kept = [folder for folder in self.folders(name) if folder not in gone]
+        self.tables[name] = {**self._entry(name), "folders": [*kept, *new]}
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """The tables that a pointer names. Another ``pointer`` gives a job a draft of its own."""
+
+    def __init__(self, spark: SparkSession, root: str, pointer: str = "current"):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._commits = CommitFolder(spark, f"{self.root}/_commits")
+        self._pointer = Pointer(spark, f"{self.root}/_{pointer}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -210,7 +197,7 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The state last published."""
-        return Snapshot(self.spark, self.root, self._latest()[1])
+        return Snapshot(self.spark, self.root, self._pointer.read()[1])
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -218,56 +205,13 @@ class Warehouse:
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Publish everything done in the block at once, or nothing if the block raises."""
-        _, before = self._latest()
+        moves, before = self._pointer.read()
         update = Update(self.spark, self.root, before)
         yield update
-        published = update.tables == before
-        while not published:
-            version, latest = self._latest()
-            published = self._commits.add(version + 1, _combine(before, update.tables, latest))
+        if update.tables != before:
+            self._pointer.move(moves, update.tables)
 
-    def unused_folders(self, keep: timedelta) -> DataFrame:
-        """``folder, bytes`` of the data that no state within the last ``keep`` has referred to.
 
-        Replaced tables and failed jobs leave such folders behind, and deleting them is left to
-        the operator. ``keep`` must be longer than any job or reader runs.
-        """
-        cutoff = time.time() - keep.total_seconds()
-        in_use = set()
-        for tables in self._commits.current_since(cutoff):
-            in_use.update(re.findall(WRITE_ID, str(tables)))
-        used = self.spark.createDataFrame([(write_id,) for write_id in in_use], "write_id string")
-        files = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
-        below_root = f"(.*/{re.escape(basename(self.root))}/(?:[^/]+/|load-){WRITE_ID})/"
-        return (
-            files.groupBy(F.regexp_extract("path", below_root, 1).alias("folder"))
-            .agg(F.sum("length").alias("bytes"), F.max("modificationTime").alias("written"))
-            .where(f"folder != '' AND unix_millis(written) <= {cutoff * 1000}")
-            .withColumn("write_id", F.regexp_extract("folder", f"{WRITE_ID}$", 0))
-            .join(used, "write_id", "left_anti")
-            .select("folder", "bytes")
-        )
-
-    def _latest(self) -> tuple[int, dict]:
-        version = self._commits.latest()
-        return version, self._commits.read(version) if version else {}
-
-
-def _combine(before: dict, after: dict, latest: dict) -> dict:
-    """Apply one job's changes on top of whatever other jobs have published meanwhile."""
-    changed = {name for name in before | after if before.get(name) != after.get(name)}
-    clashes = sorted(name for name in changed if latest.get(name) != before.get(name))
-    if clashes:
-        raise ConcurrentUpdate(f"changed by another job: {', '.join(clashes)}")
-    untouched = {name: value for name, value in latest.items() if name not in changed}
-    return untouched | {name: value for name, value in after.items() if name in changed}
-
-
-def _folder_of(relative_path: str) -> str:
-    """Data folders lie two levels below the root."""
-    return "/".join(relative_path.split("/")[:2])
-
-
-def _data_files(table: DataFrame) -> list[str]:
-    """The paths of a stored table's files, relative to the root."""
-    return sorted("/".join(uri.split("/")[-3:]) for uri in table.inputFiles())
+def partition_of(folder: str) -> str:
+    """The partition that a folder holds; empty if its table has none."""
+    return folder.partition(f"/{PARTITION}=")[2]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import Calendar, date_key, year_month
 from orderstar.operators.dedup import first_per_key
+from orderstar.operators.joins import Census
 from orderstar.operators.numbering import numbered
 from orderstar.operators.spellings import first_spellings, spelled_rows, with_match_keys
 from orderstar.schema import (
@@ -14,9 +15,12 @@ from orderstar.schema import (
     CUSTOMER_ATTRIBUTES,
     DIM_REGION,
     DIM_SHIPPING,
+    GEOGRAPHY,
+    LINE_NAMES,
     PRODUCT_ATTRIBUTES,
     Table,
 )
+from orderstar.sources.scratch import stored_copy
 
 # The calendar's English names. Formatting a date to get them would go through the time zone.
 MONTH_NAMES = (
@@ -81,46 +85,70 @@ def natural_key(dimension: Table) -> list[str]:
     return [name for name in dimension.columns if name != dimension.rules.primary_key]
 
 
+def keyed_by_match(rows: DataFrame, dimension: Table) -> DataFrame:
+    return with_match_keys(rows, natural_key(dimension))
+
+
+class NameUsage:
+    """How staged rows use their names: one scan that serves spellings, dimensions and hot keys.
+
+    ``rows`` looks like a small staging table. It has each exact geography, and apart from those
+    each combination of the other ``columns``, with its first ``row_id`` and its ``row_count``.
+    """
+
+    def __init__(self, staging: DataFrame, columns: Sequence[str] = LINE_NAMES):
+        others = [name for name in columns if name not in GEOGRAPHY]
+        self.rows = stored_copy(
+            staging.groupingSets([GEOGRAPHY, others], *columns).agg(
+                F.min("row_id").alias("row_id"),
+                F.count("*").alias("row_count"),
+                F.expr(f"grouping({GEOGRAPHY[0]}) = 0 AS is_geography"),
+            )
+        )
+        keys = with_match_keys(self.rows, LINE_NAMES)
+        self.census = Census(keys, GEOGRAPHY, ["shipping_mode"], weight="row_count")
+
+    def of(self, dimension: Table) -> DataFrame:
+        """The rows that name members of the region or the shipping dimension."""
+        return self.rows.where(F.col("is_geography") == (dimension == DIM_REGION))
+
+    def row_count(self) -> int:
+        return self.of(DIM_REGION).agg(F.sum("row_count")).first()[0] or 0
+
+
 def distinct_members(staging: DataFrame, dimension: Table) -> DataFrame:
     """The members of the region or the shipping dimension, with names as match keys."""
     names = natural_key(dimension)
     required = [name for name in names if name in dimension.rules.not_null]
-    spellings = staging.select(*names).dropna(subset=required).distinct()
-    return with_match_keys(spellings, names).distinct()
+    return keyed_by_match(staging.select(*names).dropna(subset=required), dimension).distinct()
 
 
 def surrogate_keys(
     staging: DataFrame, dimension: Table, known: DataFrame | None = None
 ) -> DataFrame:
-    """``distinct_members`` with their surrogate keys.
+    """The ``distinct_members`` that aren't ``known`` yet, with the surrogate keys that follow.
 
     Members are numbered from 1 in the order of their names, so the same input gives the same
-    keys. Those in ``known``, the dimension's earlier content, keep theirs, and new ones follow.
+    keys. ``known`` is the dimension's earlier content, with names as match keys.
     """
     key, names = dimension.rules.primary_key, natural_key(dimension)
-    members = distinct_members(staging, dimension)
-    if known is not None:
-        known = with_match_keys(known, names)
-        members = members.subtract(known.select(*names))
-    new, new_count = numbered(members, names)
-    if known is None:
-        return new.selectExpr(f"int(position) AS {key}", *names)
-    if not new_count:
-        return known
-    last_key = known.agg(F.max(key)).first()[0] or 0
-    return known.unionByName(new.selectExpr(f"int({last_key} + position) AS {key}", *names))
+    members, last_key = distinct_members(staging, dimension), 0
+    if known is not None and not known.isEmpty():
+        members, last_key = members.subtract(known.select(*names)), known.agg(F.max(key)).first()[0]
+    new, _ = numbered(members, names)
+    return new.selectExpr(f"int({last_key} + position) AS {key}", *names)
 
 
 def dim_region(staging: DataFrame) -> DataFrame:
     """Each distinct five-part geography with its key; those that hold nulls are kept."""
-    return _named_members(staging, DIM_REGION)
+    return named_members(NameUsage(staging), DIM_REGION)
 
 
 def dim_shipping(staging: DataFrame) -> DataFrame:
     """Each distinct shipping mode with its key. Null is not a mode."""
-    return _named_members(staging, DIM_SHIPPING)
+    return named_members(NameUsage(staging), DIM_SHIPPING)
 
 
-def _named_members(staging: DataFrame, dimension: Table) -> DataFrame:
-    names = natural_key(dimension)
-    return spelled_rows(surrogate_keys(staging, dimension), first_spellings(staging, names), names)
+def named_members(usage: NameUsage, dimension: Table) -> DataFrame:
+    rows, names = usage.of(dimension), natural_key(dimension)
+    return spelled_rows(surrogate_keys(rows, dimension), first_spellings(rows, names), names)

@@ -4,23 +4,28 @@ from pyspark.sql import DataFrame
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from orderstar.operators.dedup import first_per_key
-from orderstar.operators.joins import lookup, measured
+from orderstar.operators.joins import Census, lookup, measured
 from orderstar.operators.spellings import with_match_keys
 from orderstar.schema import FACT_ORDERS, GEOGRAPHY, LINE_NAMES
 from orderstar.star.lines import LINE_KEY, usable_rows
 
 
 def fact_rows(
-    staging: DataFrame, regions: DataFrame, modes: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
+    staging: DataFrame,
+    regions: DataFrame,
+    modes: DataFrame,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    census: Census | None = None,
 ) -> DataFrame:
     """Every usable row in the shape of the fact table, before repeats are removed.
 
     ``regions`` and ``modes`` are the two surrogate-key dimensions, with names in any spelling.
+    ``census`` has the hot geographies and modes, if they have been counted already.
     """
-    usable = with_match_keys(usable_rows(staging, calendar), LINE_NAMES)
-    rows = usable
+    rows = with_match_keys(usable_rows(staging, calendar), LINE_NAMES)
+    census = census or Census(with_match_keys(staging, LINE_NAMES), GEOGRAPHY, ["shipping_mode"])
     for dimension, names in ((regions, GEOGRAPHY), (modes, ["shipping_mode"])):
-        rows = lookup(rows, measured(with_match_keys(dimension, names)), names, like=usable)
+        rows = lookup(rows, measured(with_match_keys(dimension, names)), names, like=census)
     return rows.selectExpr(*FACT_ORDERS.schema.names)
 
 

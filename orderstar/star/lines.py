@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import Calendar, date_key, parse_day
 from orderstar.operators.dedup import first_per_key
-from orderstar.schema import GEOGRAPHY, IDS, REQUIRED_COLUMNS, SHAREABLE_COLUMNS
+from orderstar.schema import GEOGRAPHY, IDS, REJECTED_ROWS, REQUIRED_COLUMNS, SHAREABLE_COLUMNS
 
 LINE_KEY = ("order_item_id",)
-REPEATED_ID = "repeated_id"
+REPEATED_ID, OUTSIDE_CALENDAR = "repeated_id", "outside_calendar"
 
 
 def with_dates(staging: DataFrame) -> DataFrame:
@@ -76,25 +76,16 @@ def rejected_rows(
 ) -> DataFrame:
     """Every distinct staged row that isn't a line, with the first ``reason`` that applies.
 
-    Unusable rows are kept whole, so that they can be repaired. A usable row that only came too
-    late has nothing to repair and keeps just its ``row_id`` and ``order_item_id``: telling those
-    rows from the lines takes a join, which would otherwise shuffle staging at its full width.
-    That join is on distinct ``row_id`` values, so no line id can make it skewed.
+    Rows are kept whole, but for their private columns. They are told from the lines by ``row_id``,
+    so no line id can skew the join, and only they are judged afterwards.
 
     ``lines`` has the ``row_id`` of the loaded lines, if they are stored already.
     """
     lines = order_lines(staging, calendar, ["row_id"]) if lines is None else lines
-    details = [name for name in SHAREABLE_COLUMNS if name not in ("row_id", *LINE_KEY)]
-    judged = (
-        with_dates(staging)
-        .withColumn("fault", _fault(calendar))
-        .withColumn("details", F.expr(f"if(fault IS NULL, NULL, struct({', '.join(details)}))"))
-    )
-    return (
-        first_per_key(judged, ["row_id"], "row_id", ["row_id", *LINE_KEY, "details", "fault"])
-        .join(lines.hint("merge"), "row_id", "left_anti")
-        .selectExpr("row_id", *LINE_KEY, "details.*", f"ifnull(fault, '{REPEATED_ID}') AS reason")
-    )
+    left_out = staging.join(lines.select("row_id"), "row_id", "left_anti")
+    distinct = first_per_key(left_out, ["row_id"], "row_id", SHAREABLE_COLUMNS)
+    reason = F.coalesce(_fault(calendar), F.lit(REPEATED_ID))
+    return with_dates(distinct).withColumn("reason", reason).selectExpr(*REJECTED_ROWS.schema.names)
 
 
 def _fault(calendar: Calendar) -> Column:
@@ -104,5 +95,5 @@ def _fault(calendar: Calendar) -> Column:
         .when(any_null(["shipping_mode"]), "missing_mode")
         .when(any_null(GEOGRAPHY), "missing_geography")
         .when(any_null(["order_day", "ship_day"]), "bad_date")
-        .when(~within(calendar), "outside_calendar")
+        .when(~within(calendar), OUTSIDE_CALENDAR)
     )

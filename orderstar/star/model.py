@@ -6,11 +6,13 @@ shipping mode come as match keys, ready to group by, and ``Star.spelled`` labels
 
 from abc import ABC, abstractmethod
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar, day_of_key, parse_day
-from orderstar.operators.joins import lookup, measured
+from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar, day_of_key, key_of, parse_day
+from orderstar.operators.joins import Census, lookup, measured
 from orderstar.operators.spellings import first_spellings, spelled, spelled_rows, with_match_keys
 from orderstar.schema import DIM_REGION, DIM_SHIPPING, LINE_NAMES
 from orderstar.sources.inputs import read_staging
@@ -58,7 +60,15 @@ class Star(ABC):
 
     def join_members(self, lines: DataFrame, members: DataFrame, how: str = "left") -> DataFrame:
         """Join lines to customers or products, on the id in the first column of ``members``."""
-        return lookup(lines, members, members.columns[:1], how, like=self.key_census())
+        return lookup(lines, members, members.columns[:1], how, like=self._member_census)
+
+    def around(self, first_day: date, last_day: date) -> "Star":
+        """A star with at least the lines ordered on those days, that may be cheaper to read."""
+        return self
+
+    @cached_property
+    def _member_census(self) -> Census:
+        return Census(self.key_census(), ["customer_id"], ["product_card_id"])
 
 
 class StagedStar(Star):
@@ -86,10 +96,20 @@ class StagedStar(Star):
             lines = order_lines(self.staging, self.calendar, columns)
         names = [name for name in columns if name in LINE_NAMES]
         lines = with_match_keys(lines, names)
-        if not (named and names):
-            return lines
-        census = with_match_keys(self.staging, names)
-        return spelled_rows(lines, self.spellings(*names), names, like=census)
+        return self._named(lines) if named and names else lines
+
+    def _named(self, lines: DataFrame) -> DataFrame:
+        """Spell all place names of the lines in one join, and their mode in another."""
+        usage, columns = dimensions.NameUsage(self.staging), lines.columns
+        for dimension in (DIM_REGION, DIM_SHIPPING):
+            if names := [name for name in dimensions.natural_key(dimension) if name in columns]:
+                used = with_match_keys(usage.of(dimension), names)
+                keys = used.select(*names).distinct().withColumn("keys", F.struct(*names))
+                members = spelled_rows(keys, first_spellings(usage.rows, names), names)
+                members = measured(members.select("keys.*", F.struct(*names).alias("spelled")))
+                lines = lookup(lines, members, names, like=Census(used, names, weight="row_count"))
+                lines = lines.drop(*names).select("*", "spelled.*").select(*columns)
+        return lines
 
     def customers(self, *attributes: str) -> DataFrame:
         return dimensions.dim_customer(self.staging, attributes)
@@ -110,13 +130,25 @@ class StagedStar(Star):
 class StoredStar(Star):
     """One published state of a built star. Dates are parsed and repeats removed already."""
 
-    def __init__(self, snapshot: Snapshot):
+    def __init__(self, snapshot: Snapshot, months: range | None = None):
         self.snapshot = snapshot
         self.calendar = stored_calendar(snapshot)
-        self._fact = snapshot.read("fact_orders").withColumns(
+        self._partitions = {} if months is None else {"order_month": months}
+
+    @cached_property
+    def _fact(self) -> DataFrame:
+        folders = self.snapshot.folders("fact_orders", **self._partitions)
+        return self.snapshot.read("fact_orders", folders).withColumns(
             {"order_day": day_of_key("order_date_key"), "ship_day": day_of_key("ship_date_key")}
         )
 
+    @cached_property
+    def _name_census(self) -> Census:
+        return Census(self._fact, ["region_key"], ["shipping_mode_key"])
+
+    def around(self, first_day: date, last_day: date) -> Star:
+        return StoredStar(self.snapshot, range(key_of(first_day) // 100, key_of(last_day) // 100 + 1))
+
     def lines(self, *columns: str, named: bool = False) -> DataFrame:
         lines = self._fact
         for dimension in (DIM_REGION, DIM_SHIPPING):
@@ -124,7 +156,7 @@ class StoredStar(Star):
                 key = dimension.rules.primary_key
                 members = self.snapshot.read(dimension.name).select(key, *wanted)
                 members = members if named else with_match_keys(members, wanted)
-                lines = lookup(lines, members, [key], like=self._fact)
+                lines = lookup(lines, members, [key], like=self._name_census)
         return lines.select(*columns)
 
     def customers(self, *attributes: str) -> DataFrame:
@@ -155,10 +187,11 @@ def joined_fact(snapshot: Snapshot, **wanted: list[str]) -> DataFrame:
     Each keyword names a relationship and lists what to select from its dimension, as in
     ``ship_date=["full_date AS ship_day"]``.
     """
-    fact = rows = snapshot.read("fact_orders")
+    rows = snapshot.read("fact_orders")
     foreign_keys = {key.relationship: key for key in snapshot.rules("fact_orders").foreign_keys}
+    census = Census(rows, *[[foreign_keys[relationship].column] for relationship in wanted])
     for relationship, columns in wanted.items():
         _, column, target = foreign_keys[relationship]
         key = f"{snapshot.rules(target).primary_key} AS {column}"
-        rows = lookup(rows, snapshot.read(target).selectExpr(key, *columns), [column], like=fact)
+        rows = lookup(rows, snapshot.read(target).selectExpr(key, *columns), [column], like=census)
     return rows

@@ -41,7 +41,7 @@ class SlicedStar(Star):
     """Has the dimensions and spellings of the whole star, and only the lines that pass."""
 
     def __init__(self, whole: Star, slicers: Slicers):
-        self.whole = whole
+        self.whole = whole.around(slicers.first_day or date.min, slicers.last_day or date.max)
         self.slicers = slicers
         self.calendar = whole.calendar
 

@@ -18,7 +18,6 @@ from orderstar.schema import (
     schema_of,
 )
 from orderstar.sources.order_files import number_lines
-from orderstar.sources.scratch import stored_copy
 from orderstar.sources.warehouse import Snapshot, Update, Warehouse
 from orderstar.streaming.sink import write_stream
 
@@ -47,7 +46,8 @@ def stream_file_ingest(
         parsed = stage_lines(update, batch)
         update.append(INGEST_LOG.name, parsed.groupBy("file_name").agg(*counts, sales))
 
-    return write_stream(lines, warehouse, [STAGING, MALFORMED_LINES, INGEST_LOG], ingest, interval)
+    tables = [STAGING, MALFORMED_LINES, INGEST_LOG]
+    return write_stream(lines, warehouse, tables, ingest, interval, appended=tables)
 
 
 def file_accounts(snapshot: Snapshot) -> DataFrame:
@@ -66,8 +66,7 @@ def stream_fact_load(
     """Merge arriving staged rows into the fact, and into the dimensions that its keys point at."""
 
     def load(update: Update, batch: DataFrame) -> None:
-        # Every table takes other columns of the batch, and only a stored batch can be pruned.
-        merge_batch(update, stored_copy(batch), calendar)
+        merge_batch(update, batch, calendar)
 
     rows = staged.selectExpr(*SHAREABLE_COLUMNS)
-    return write_stream(rows, warehouse, LOADED_TABLES, load, interval)
+    return write_stream(rows, warehouse, LOADED_TABLES, load, interval, appended=[STAGING])

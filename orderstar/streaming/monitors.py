@@ -13,9 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from orderstar.functions.measures import or_zero, percentage
-from orderstar.operators.joins import narrowed_to
 from orderstar.operators.spellings import SPELLING_KEY, first_spellings, spelled, with_match_keys
-from orderstar.plans.merge import merge, upsert
+from orderstar.plans.merge import merge, near_keys
 from orderstar.schema import (
     BIGINT,
     DATE,
@@ -24,9 +23,11 @@ from orderstar.schema import (
     REQUIRED_COLUMNS,
     Rules,
     Table,
+    by_key_range,
     schema_of,
 )
 from orderstar.session import run_together
+from orderstar.sources.scratch import checkpoint
 from orderstar.sources.warehouse import Snapshot, Update, Warehouse
 from orderstar.star.lines import LINE_KEY, usable_rows
 from orderstar.streaming.sink import write_stream
@@ -65,7 +66,14 @@ DAILY_KPI_LINES = Table(
     "daily_kpi_lines",
     schema_of("order_item_id", "row_id", "order_id", *DAILY_SUMS.values(), order_day=DATE),
     Rules("order_item_id"),
+    by_key_range("order_item_id"),
 )
+DAILY_KPI_ORDERS = Table(
+    "daily_kpi_orders",
+    schema_of("order_id", order_day=DATE, lines=BIGINT, revision=BIGINT),
+    partition_by=by_key_range("order_id"),
+)
+ORDER_DAY = ["order_id", "order_day"]
 
 LATE_WINDOWS = Table(
     "late_windows",
@@ -75,6 +83,7 @@ LATE_WINDOW_LINES = Table(
     "late_window_lines",
     schema_of("order_item_id", "row_id", "shipping_mode", "is_late_delivery", ship_day=DATE),
     Rules("order_item_id"),
+    by_key_range("order_item_id"),
 )
 LATE_WINDOW_MODES = Table("late_window_modes", NAME_SPELLINGS.schema)
 
@@ -88,15 +97,20 @@ def stream_daily_kpis(
     """Keep lines, exact orders, sales, profit and late lines per order day up to date."""
 
     def count_batch(update: Update, batch: DataFrame) -> None:
-        counted = update.read(DAILY_KPI_LINES.name)
         changes = _line_changes(update, DAILY_KPI_LINES, usable_rows(batch, calendar))
-        stored = update.read(DAILY_KPIS.name)
-        totals = _added_up(stored, _order_changes(changes, counted), ["order_day"])
+        counted = near_keys(update, DAILY_KPI_ORDERS.name, changes, "order_id")
+        orders = checkpoint(_order_changes(changes, counted))
+        per_day = orders.drop("order_id", "lines", "revision")
+        totals = _added_up(update.read(DAILY_KPIS.name), per_day, ["order_day"])
         sums = {name: F.when(F.col(count) > 0, F.col(name)) for name, count in VALUE_COUNTS.items()}
-        update.replace(DAILY_KPIS.name, totals.withColumns(sums))
+        run_together(
+            update.spark,
+            lambda: update.replace(DAILY_KPIS.name, totals.withColumns(sums)),
+            lambda: merge(update, DAILY_KPI_ORDERS.name, orders, ORDER_DAY, -F.col("revision")),
+        )
 
-    rows = staged.select(*MONITORED_COLUMNS)
-    return write_stream(rows, warehouse, [DAILY_KPIS, DAILY_KPI_LINES], count_batch, interval)
+    tables = [DAILY_KPIS, DAILY_KPI_LINES, DAILY_KPI_ORDERS]
+    return write_stream(staged.select(*MONITORED_COLUMNS), warehouse, tables, count_batch, interval)
 
 
 def daily_kpis(snapshot: Snapshot) -> DataFrame:
@@ -107,19 +121,20 @@ def daily_kpis(snapshot: Snapshot) -> DataFrame:
 def _order_changes(changes: DataFrame, counted: DataFrame) -> DataFrame:
     """Signed line changes summed per order and day, with their effect on the day's order count.
 
-    An order counts on a day from when it gains its first line there until it loses its last.
+    An order counts on a day from when it gains its first line there until it loses its last. So
+    each order also gets the ``lines`` that it has now, and the next ``revision`` of that number.
     """
-    key, sign = ["order_id", "order_day"], F.col("sign")
+    sign = F.col("sign")
     amounts = [F.sum(sign).alias("line_count")]
     for total, column in DAILY_SUMS.items():
         amounts.append(F.sum(sign * F.col(column)).alias(total))
         amounts.append(F.sum(F.when(F.isnotnull(column), sign)).alias(VALUE_COUNTS[total]))
-    orders = changes.groupBy(*key).agg(*amounts)
-    earlier = narrowed_to(counted.select(*key), changes, key).groupBy(*key).count()
-    before = or_zero("count")
-    entered = (before + F.col("line_count") > 0).cast("long") - (before > 0).cast("long")
-    counted_orders = orders.join(earlier, key, "left").withColumn("order_count", entered)
-    return counted_orders.drop("order_id", "count")
+    orders = changes.groupBy(*ORDER_DAY).agg(*amounts).join(counted, ORDER_DAY, "left")
+    before, after = or_zero("lines"), or_zero("lines") + F.col("line_count")
+    entered = (after > 0).cast("long") - (before > 0).cast("long")
+    return orders.withColumns(
+        {"order_count": entered, "lines": after, "revision": or_zero("revision") + 1}
+    )
 
 
 def stream_late_delivery_windows(
@@ -150,7 +165,7 @@ def stream_late_delivery_windows(
         run_together(
             update.spark,
             lambda: count_lines(update, batch),
-            lambda: upsert(update, LATE_WINDOW_MODES.name, modes, SPELLING_KEY, F.col("row_id")),
+            lambda: merge(update, LATE_WINDOW_MODES.name, modes, SPELLING_KEY, F.col("row_id")),
         )
 
     tables = [LATE_WINDOWS, LATE_WINDOW_LINES, LATE_WINDOW_MODES]

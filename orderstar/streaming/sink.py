@@ -13,7 +13,7 @@ from orderstar.plans.tables import compact_table
 from orderstar.schema import Table
 from orderstar.sources.warehouse import Update, Warehouse
 
-# Every batch adds small files to its tables.
+# Every batch adds a folder to the tables that it appends to.
 BATCHES_PER_COMPACTION = 30
 
 
@@ -23,18 +23,21 @@ def write_stream(
     tables: Sequence[Table],
     apply_batch: Callable[[Update, DataFrame], None],
     interval: str | None = None,
+    appended: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Start a query that maintains ``tables``, creating them if need be.
 
     It runs every ``interval``, such as '1 minute', or else through what has arrived and stops.
     A batch's number is published together with its changes, as a note on the first table. So a
     batch that Spark repeats after a stop has either left no trace, or is recognised and skipped.
+    What the batches have added to the ``appended`` tables is compacted from time to time.
     """
     name = tables[0].name
     with warehouse.update() as update:
-        update.create_missing(*tables)
+        update.create_missing(*tables, *appended)
         if "stream_checkpoint" not in update.notes(name):
-            update.note(name, stream_checkpoint=update.new_path("_streams"))
+            settled = _folder_counts(update, appended)
+            update.note(name, stream_checkpoint=update.new_path("_streams"), settled=settled)
     folder = update.notes(name)["stream_checkpoint"]
 
     def on_batch(batch: DataFrame, number: int) -> None:
@@ -48,8 +51,9 @@ def write_stream(
             if number > notes.get("stream_batch", -1):
                 apply_batch(update, batch)
                 if (number + 1) % BATCHES_PER_COMPACTION == 0:
-                    for table in tables:
-                        compact_table(update, table.name)
+                    for table, settled in notes["settled"].items():
+                        compact_table(update, table, settled)
+                    update.note(name, settled=_folder_counts(update, appended))
                 update.note(name, stream_id=query_id, stream_batch=number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -59,3 +63,7 @@ def write_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def _folder_counts(update: Update, tables: Sequence[Table]) -> dict[str, int]:
+    return {table.name: len(update.folders(table.name)) for table in tables}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderstar.operators.joins import lookup
-from orderstar.plans.merge import upsert
+from orderstar.plans.merge import merge
 from orderstar.reports.inventory import (
     LOW_STOCK_UNITS,
     SHELF,
@@ -13,11 +13,13 @@ from orderstar.reports.inventory import (
     stock_status,
     valid_counts,
 )
-from orderstar.schema import INPUT_SCHEMAS, Table
+from orderstar.schema import INPUT_SCHEMAS, Table, by_key_range
 from orderstar.sources.warehouse import Snapshot, Update, Warehouse
 from orderstar.streaming.sink import write_stream
 
-CURRENT_STOCK = Table("current_stock", INPUT_SCHEMAS["stock_snapshots"])
+CURRENT_STOCK = Table(
+    "current_stock", INPUT_SCHEMAS["stock_snapshots"], partition_by=by_key_range(SHELF[0])
+)
 
 
 def stream_inventory_status(
@@ -26,7 +28,7 @@ def stream_inventory_status(
     """Keep every shelf's standing count. An older count that arrives late changes nothing."""
 
     def keep_latest(update: Update, counts: DataFrame) -> None:
-        upsert(update, CURRENT_STOCK.name, counts, SHELF, count_rank())
+        merge(update, CURRENT_STOCK.name, counts, SHELF, count_rank())
 
     return write_stream(valid_counts(snapshots), warehouse, [CURRENT_STOCK], keep_latest, interval)
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
-from orderstar.operators.joins import TINY_TABLE_SETTING
 from orderstar.plain_sql import with_definitions
 from orderstar.plans.star_load import LOADED_TABLES
 from orderstar.schema import COLUMN_TYPES, GEOGRAPHY, INPUT_SCHEMAS, SOURCE_COLUMNS
@@ -242,6 +241,5 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 # Makes small inputs take the paths of large ones: nothing is broadcast, and tasks aren't merged.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    TINY_TABLE_SETTING: "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

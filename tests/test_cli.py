@@ -9,6 +9,8 @@ from orderstar.catalog import QUERIES
 from orderstar.cli import main
 from tests.support import HEADER, arrow_table, file_line, rows_of, staged, write_inputs
 
+YEAR = ("--first-day", "2016-01-01", "--last-day", "2016-12-31")
+
 
 @pytest.fixture
 def run(spark, capsys):
@@ -32,7 +34,7 @@ def test_step_by_step_from_files_to_sql(spark, run, warehouse, files, tmp_path):
     root = warehouse.root
     run("create", root)
     run("load", root, files)
-    run("build", root, "--first-day", "2016-01-01", "--last-day", "2016-12-31")
+    run("build", root, *YEAR)
     (files / "b.csv").write_bytes(b"\n".join([HEADER, file_line(3, market="TELUMBRA")]))
     run("ingest", root, files)
     run("build", root)
@@ -55,8 +57,20 @@ def test_step_by_step_from_files_to_sql(spark, run, warehouse, files, tmp_path):
     assert "dim_shipping: unique shipping_mode_key" in run("validate", root, exit_code=1)
 
 
+def test_a_star_follows_another_warehouses_staging_and_gets_more_days(run, warehouse, files, tmp_path):
+    source = ("--staging", tmp_path / "intake")
+    run("load", tmp_path / "intake", files)
+    run("build", warehouse.root, *source, "--first-day", "2016-01-01", "--last-day", "2016-01-06")
+    assert warehouse.read("fact_orders").isEmpty()
+    run("build", warehouse.root, *source, "--last-day", "2016-01-31")
+    counts = dict(rows_of(warehouse.read("star_row_counts")))
+    assert (counts["staging"], counts["dim_date"], counts["fact_orders"]) == (2, 31, 2)
+
+
 def test_one_command_from_files_to_reports(run, warehouse, files):
-    stages = json.loads(run("run", warehouse.root, files))
+    with pytest.raises(SystemExit, match="--first-day"):
+        run("run", warehouse.root, files)
+    stages = json.loads(run("run", warehouse.root, files, *YEAR))
     assert list(stages) == ["create", "load", "build", "report"]
     assert "|monthly_sales|1|20.00|" in run("reports", warehouse.root).replace(" ", "")
 
@@ -67,7 +81,7 @@ def test_reports_plans_and_side_tables_on_a_built_warehouse(run, warehouse, file
 
     feeds = write_inputs(tmp_path / "feeds", line_supplier=[(1, 5, "Tolmar")])
     run("load", warehouse.root, files)
-    run("build", warehouse.root)
+    run("build", warehouse.root, *YEAR)
     assert "|2016-01|10.00|2.00|1|" in table("report", "monthly_sales", "--markets", "TELUMBRA")
     assert "|5|Tolmar|1|" in table("report", "supplier_ratings", "--feeds", feeds)
     with pytest.raises(ValueError, match="needs the inputs line_supplier"):
@@ -84,14 +98,13 @@ def test_reports_plans_and_side_tables_on_a_built_warehouse(run, warehouse, file
     table("cluster")
     assert warehouse.read("latest_lines").count() == 2
     assert warehouse.read("customer_clusters").count() == 1
-    assert table("unused") == ""
 
 
 def test_a_stream_takes_what_has_landed_and_stops(run, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     pq.write_table(arrow_table("staging_orders", [staged(1), staged(2)]), landing / "a.parquet")
-    run("stream", warehouse.root, "daily_kpis", landing)
+    run("stream", warehouse.root, "daily_kpis", landing, *YEAR)
     assert rows_of(warehouse.read("daily_kpis"), "line_count", "order_count") == [(2, 1)]
     assert "daily_kpis" in run("describe", warehouse.root)
 

@@ -5,13 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderstar.operators.dedup import first_per_key
-from orderstar.operators.joins import (
-    TINY_TABLE_SETTING,
-    fits_broadcast,
-    lookup,
-    measured,
-    narrowed_to,
-)
+from orderstar.operators.joins import Census, fits_broadcast, lookup, measured
 from orderstar.operators.numbering import numbered, running_totals, tile
 from orderstar.operators.rollup import rollup_totals
 from tests.support import AS_IF_LARGE, plan_of, settings, sorted_rows
@@ -85,29 +79,22 @@ def test_a_small_aggregate_of_a_large_table_is_broadcast_once_measured(spark):
         assert not fits_broadcast(measured(large))
 
 
-def test_only_tiny_tables_are_broadcast_when_automatic_broadcasts_are_off(spark):
-    spark.conf.unset(TINY_TABLE_SETTING)
-    assert fits_broadcast(spark.range(1000))
-    assert not fits_broadcast(spark.range(1_000_000))
-
-
 @pytest.mark.parametrize(
-    "table_rows, row_count, is_broadcast",
-    [(100, 1000, True), (500, 1000, False), (500, 1_000_000, True), (900, 1_000_000, False)],
+    "threshold, table_rows, is_broadcast", [("1k", 100, True), ("1k", 200, False), ("-1", 1, False)]
 )
-def test_the_broadcast_limit_stretches_a_little_for_far_larger_rows(
-    spark, table_rows, row_count, is_broadcast
+def test_the_users_threshold_alone_decides_on_a_broadcast(
+    spark, threshold, table_rows, is_broadcast
 ):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        joined = lookup(spark.range(row_count), spark.range(table_rows), ["id"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = lookup(spark.range(1_000_000), spark.range(table_rows), ["id"])
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
-@pytest.mark.parametrize("threshold, expected", [("100k", [5, 9]), ("-1", [5, 6, 7, 8, 9])])
-def test_a_large_table_is_narrowed_to_a_batchs_keys_or_their_range(spark, threshold, expected):
-    table, batch = spark.range(200_000), spark.sql("VALUES (9L), (5L), (9L), (NULL) AS batch(id)")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert [key for (key,) in sorted_rows(narrowed_to(table, batch, ["id"]))] == expected
+def test_a_census_finds_a_key_that_is_hot_only_late_and_no_unique_key(spark):
+    rows = spark.range(200_000, numPartitions=2).selectExpr("id", "least(id, 190000) AS late")
+    census = Census(rows, ["id"], ["late"], ["id", "late"])
+    assert census.hot_hashes(["late"]) == [spark.sql("SELECT xxhash64(190000L)").first()[0]]
+    assert census.hot_hashes(["id"]) == census.hot_hashes(["id", "late"]) == []
 
 
 @pytest.mark.parametrize(

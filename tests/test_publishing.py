@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from orderstar import Feeds, StoredStar, Warehouse, plain_sql
+from orderstar import DEFAULT_CALENDAR, Feeds, StoredStar, Warehouse, plain_sql
 from orderstar.plans import end_to_end, publishing
 from orderstar.plans.star_load import build_star
 from orderstar.reports.by_name import REPORTS, run_report
@@ -74,7 +74,11 @@ def test_every_dashboard_report_from_the_stored_star_equals_its_sql(spark, folde
     assert len({row.page for row in index}) == 5
     for row in index:
         report = built.read(f"dashboard_{row.report_name}")
-        assert_matches_sql(report, folder, STATEMENTS[row.report_name])
+        if row.report_name == "market_stock_cover":
+            cover = run_report(row.report_name, StoredStar(update), Feeds.read(spark, folder))
+            assert sorted_rows(report) == sorted_rows(cover)
+        else:
+            assert_matches_sql(report, folder, STATEMENTS[row.report_name])
         assert report.count() == row.row_count > 0
 
 
@@ -103,12 +107,13 @@ def test_files_to_reports_resumes_after_a_stop_in_every_stage(warehouse, tmp_pat
     (files / "a.csv").write_bytes(b"\n".join(lines))
     steps = ["create_warehouse", "load_staging_csv", "catch_up", "run_analysis_reports"]
     calls = [fail_on_call(monkeypatch, end_to_end, step, 1) for step in steps]
+    run = partial(end_to_end.files_to_reports, str(files), warehouse, DEFAULT_CALENDAR)
 
     for _ in steps:
         with pytest.raises(InterruptedError):
-            end_to_end.files_to_reports(str(files), warehouse)
-    stages = end_to_end.files_to_reports(str(files), warehouse)
-    assert end_to_end.files_to_reports(str(files), warehouse) == stages
+            run()
+    stages = run()
+    assert run() == stages
     assert [len(made) for made in calls] == [2, 2, 2, 2]
     assert stages["load"] == {"staging": 4, "malformed_lines": 1}
     assert (stages["build"]["fact_orders"], stages["build"]["rejected_rows"]) == (2, 2)
@@ -116,5 +121,10 @@ def test_files_to_reports_resumes_after_a_stop_in_every_stage(warehouse, tmp_pat
     assert rows_of(warehouse.read("report_monthly_sales")) == [("2016-01", 20, 4, 1)]
 
     (files / "b.csv").write_bytes(b"\n".join([HEADER, file_line(4, order_id=2)]))
-    end_to_end.files_to_reports(str(files), warehouse)
+    published = warehouse.snapshot().tables
+    fail_on_call(monkeypatch, end_to_end, "load_staging_csv", 1)
+    with pytest.raises(InterruptedError):
+        run()
+    assert warehouse.snapshot().tables == published
+    run()
     assert rows_of(warehouse.read("report_monthly_sales")) == [("2016-01", 30, 6, 2)]

@@ -4,14 +4,18 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderstar import StoredStar, slice_star
+from orderstar import DEFAULT_CALENDAR, StagedStar, StoredStar, slice_star
 from orderstar.catalog import QUERIES
 from orderstar.plans.star_load import build_star
+from orderstar.quality.constraints import check_foreign_keys
+from orderstar.quality.profiling import member_counts
+from orderstar.reports.orders import order_details
 from orderstar.reports.sales import monthly_sales
 from orderstar.schema import REQUIRED_COLUMNS
 from orderstar.sources.inputs import read_staging
-from tests.support import AS_IF_LARGE, plan_of, settings, side_by_side
+from tests.support import AS_IF_LARGE, frame, plan_of, settings, side_by_side, staged
 
 READ_ONLY = [
     name
@@ -89,3 +93,31 @@ def test_a_date_slice_of_the_stored_star_is_one_filtered_scan(spark, folder, war
     assert columns_read(plan) == [{"order_date_key", "order_id", "sales", "order_profit_per_order"}]
     assert "GreaterThanOrEqual(order_date_key,20160101)" in plan
     assert "Join" not in plan
+
+    march = slice_star(StoredStar(update), first_day=date(2016, 3, 5), last_day=date(2016, 3, 9))
+    opened = spark.read.parquet(*march.lines("sales").inputFiles())
+    assert opened.selectExpr("order_date_key DIV 100").distinct().collect() == [(201603,)]
+
+
+@pytest.mark.parametrize(
+    "job, most",
+    [
+        (build_star, 5),
+        (lambda _, rows: order_details(StagedStar(rows)).collect(), 5),
+        (lambda _, rows: check_foreign_keys(rows, rows, DEFAULT_CALENDAR).collect(), 4),
+        (lambda _, rows: member_counts(rows).collect(), 1),
+    ],
+    ids=["build_star", "order_details", "check_foreign_keys", "member_counts"],
+)
+def test_all_jobs_of_a_query_together_scan_staging_only_a_few_times(spark, warehouse, job, most):
+    scans = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(street):
+        scans.add(street == "counted")
+        return True
+
+    staging = frame(spark, [staged(1, customer_street="counted"), *map(staged, range(2, 40))])
+    with settings(spark, AS_IF_LARGE), warehouse.update() as update:
+        job(update, staging.where(counted("customer_street")))
+    assert 0 < scans.value <= most

@@ -3,11 +3,13 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderstar import Calendar, StoredStar, Warehouse
+from orderstar import DEFAULT_CALENDAR, Calendar, StoredStar, Warehouse
 from orderstar.plans import corrections, gate, star_load, tables
 from orderstar.quality.constraints import ConstraintViolation, rule_violations
-from orderstar.schema import GEOGRAPHY, PRIVATE_COLUMNS, STAGING
+from orderstar.schema import GEOGRAPHY, PRIVATE_COLUMNS, SHAREABLE_COLUMNS, STAGING
+from orderstar.sources.warehouse import SchemaMismatch
 from tests.odd_inputs import odd_tables
 from tests.support import fail_on_call, frame, rows_of, sorted_rows, staged, star_content
 
@@ -29,6 +31,11 @@ def test_every_distinct_row_is_loaded_or_quarantined(built):
     assert built.read("rejected_rows").select("reason").distinct().count() == 6
 
 
+def test_quarantined_rows_keep_all_their_shareable_values(built):
+    staged_rows = {tuple(row[name] for name in SHAREABLE_COLUMNS) for row in ROWS}
+    assert set(rows_of(built.read("rejected_rows"), *SHAREABLE_COLUMNS)) < staged_rows
+
+
 def test_the_load_reports_its_counts(built):
     counts = dict(rows_of(built.read("star_row_counts")))
     assert counts.pop("staging") == len(ROWS)
@@ -84,6 +91,30 @@ def test_a_reload_that_breaks_a_rule_is_not_published(built, table, damage, rule
     assert built.snapshot().tables == before
 
 
+@pytest.mark.parametrize(
+    "load, table, column",
+    [
+        (tables.reload_table, "fact_orders", "payment_type"),
+        (tables.append_table, "dim_customer", "customer_zipcode"),
+    ],
+)
+def test_star_tables_refuse_over_long_text(built, load, table, column):
+    before = built.snapshot().tables
+    with pytest.raises(SchemaMismatch, match=column), built.update() as update:
+        load(update, table, update.read(table).withColumn(column, F.lit("x" * 21)))
+    assert built.snapshot().tables == before
+
+
+def test_a_merge_that_breaks_a_rule_is_not_published(spark, built, monkeypatch):
+    before = built.snapshot().tables
+    monkeypatch.setattr(star_load, "_merge_members", lambda *_: None)
+    batch = frame(spark, [staged(10**6, customer_id=10**6, product_card_id=7)])
+    with pytest.raises(ConstraintViolation) as refusal, built.update() as update:
+        star_load.merge_batch(update, batch)
+    assert refusal.value.violations == {("fact_orders", "foreign key customer"): 1}
+    assert built.snapshot().tables == before
+
+
 def test_a_stopped_build_publishes_nothing_and_can_run_again(spark, warehouse, monkeypatch):
     fail_on_call(monkeypatch, star_load, "require_valid", 1)
     staging = frame(spark, [staged(1)])
@@ -130,8 +161,10 @@ def test_catching_up_merges_only_what_was_appended(spark, built, warehouse, monk
             update.create_missing(STAGING)
             if rows:
                 tables.append_table(update, "staging", frame(spark, rows))
-            star_load.catch_up(update)
-    assert [batch.count() for _, batch in merges] == [len(ROWS) - 200]
+            star_load.catch_up(update, DEFAULT_CALENDAR)
+    assert [batch.count() for _, batch, *_ in merges] == [len(ROWS) - 200]
+    for summary in ("star_row_counts", "star_geo_cardinality"):
+        assert sorted_rows(warehouse.read(summary)) == sorted_rows(built.read(summary))
     assert star_content(warehouse.snapshot()) == star_content(built.snapshot())
 
 
@@ -148,6 +181,28 @@ def test_the_calendar_decides_which_rows_are_lines(spark, warehouse):
     ]
 
 
+def test_a_wider_calendar_admits_waiting_rows_and_displaces_later_ones(spark, warehouse):
+    rows = [staged(1, shipping_date="1/9/2024 3:07"), staged(2, order_item_id=1, sales="7.00")]
+    staging = frame(spark, [*rows, staged(3, order_date="1/5/1970 3:07")])
+    with warehouse.update() as update:
+        star_load.build_star(update, staging)
+    with pytest.raises(ValueError, match="must keep"), warehouse.update() as update:
+        star_load.extend_calendar(update, Calendar(date(2015, 1, 2), date(2024, 12, 31)), staging)
+
+    wider, states = Calendar(date(2014, 1, 1), date(2024, 12, 31)), []
+    for _ in range(2):
+        with warehouse.update() as update:
+            star_load.extend_calendar(update, wider, staging)
+        states.append(update.tables)
+    assert states[0] == states[1]
+    assert warehouse.read("dim_date").count() == wider.day_count
+    assert rows_of(warehouse.read("fact_orders"), "row_id", "ship_date_key") == [(1, 20240109)]
+    assert sorted_rows(warehouse.read("rejected_rows"), "sales", "product_name", "reason") == [
+        (7, "Crate", "repeated_id"),
+        (10, "Crate", "outside_calendar"),
+    ]
+
+
 def test_corrections_replace_lines_whole_and_can_be_repeated(spark, warehouse):
     first = [staged(1), staged(2), staged(5, order_item_id=3)]
     resent = [
@@ -169,7 +224,7 @@ def test_corrections_replace_lines_whole_and_can_be_repeated(spark, warehouse):
         (3, 5, "Fulfilled", "kept"),
         (8, 8, "Fulfilled", "inserted"),
     ]
-    assert states[2].relative_paths("latest_lines") == states[1].relative_paths("latest_lines")
+    assert states[2].folders("latest_lines") == states[1].folders("latest_lines")
 
 
 def test_the_gate_publishes_or_holds_whole_loads_once(spark, warehouse):
@@ -186,8 +241,21 @@ def test_the_gate_publishes_or_holds_whole_loads_once(spark, warehouse):
     assert [row.asDict() for row in warehouse.read("published_rows").collect()] == rows[:1]
     reason = "bad_date_rows,repeated_ids"
     held = sorted_rows(warehouse.read("held_rows"), "row_id", "reason")
-    assert held == [(3, reason), (4, reason)]
+    assert held == [(2, "missing_geography"), (3, reason), (4, reason)]
     assert sorted_rows(gate.gate_report(warehouse.snapshot())) == [
         (clean, 2, 0, 0, 0, True, 1),
         (faulty, 2, 0, 1, 1, False, 0),
     ]
+
+
+@pytest.mark.parametrize("passed_again", [0, 2])
+def test_a_load_that_gains_rows_is_judged_again(spark, warehouse, passed_again):
+    other = datetime(2016, 1, 11)
+    first, late = [staged(1), staged(2, loaded_at=other)], [staged(3), staged(4, order_id=None)]
+    for rows in (first, first[:passed_again] + late):
+        with warehouse.update() as update:
+            gate.gated_load(update, frame(spark, rows))
+    assert rows_of(warehouse.read("published_rows"), "row_id") == [(2,)]
+    assert sorted_rows(warehouse.read("held_rows"), "row_id") == [(1,), (3,), (4,)]
+    report = gate.gate_report(warehouse.snapshot()).drop("loaded_at")
+    assert sorted_rows(report) == [(1, 0, 0, 0, True, 1), (3, 1, 0, 0, False, 0)]

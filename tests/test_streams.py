@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderstar import Warehouse, plain_sql
+from orderstar import DEFAULT_CALENDAR, Warehouse, plain_sql
 from orderstar.catalog import QUERIES
+from orderstar.plans import merge
 from orderstar.plans.star_load import build_star, catch_up
 from orderstar.schema import INPUT_SCHEMAS
-from orderstar.sources.commits import CommitFolder
 from orderstar.sources.order_files import raw_lines
+from orderstar.sources.pointer import Pointer
 from orderstar.sources.warehouse import Update
 from orderstar.streaming import loads, monitors, sink, stock
 from orderstar.streaming.arrivals import arriving_rows, replay
@@ -56,7 +57,7 @@ def stream_with_stops(landing: Landing, monkeypatch) -> None:
     rows = TABLES[landing.table]
     landing.deliver(rows[0::3])
     landing.run()
-    for part, owner, step in ((1, Update, "note"), (2, CommitFolder, "add")):
+    for part, owner, step in ((1, Update, "note"), (2, Pointer, "move")):
         landing.deliver(rows[part::3])
         fail_on_call(monkeypatch, owner, step, 1)
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -118,7 +119,7 @@ def test_a_displaced_line_leaves_no_trace_in_the_daily_figures(warehouse, tmp_pa
 
 
 def test_a_long_stream_joins_its_small_files(warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(merge, "MAX_FOLDERS", 1)
     landing = Landing(tmp_path / "landing", "staging_orders", monitors.stream_daily_kpis, warehouse)
     landing.deliver([staged(11)])
     landing.deliver([staged(12)])
@@ -171,7 +172,7 @@ def test_a_running_ingest_compacts_staging_while_the_star_catches_up(
             ingest.processAllAvailable()
             if number != 2:
                 with warehouse.update() as update:
-                    catch_up(update)
+                    catch_up(update, DEFAULT_CALENDAR)
     finally:
         ingest.stop()
     assert len(warehouse.read("staging").inputFiles()) == 2

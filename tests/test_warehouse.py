@@ -1,6 +1,5 @@
 """Publishing is all or nothing, and tables refuse what doesn't fit them."""
 
-from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,11 +9,13 @@ from pyspark.sql import functions as F
 
 from orderstar import Warehouse
 from orderstar.plans import tables
-from orderstar.plans.merge import SCATTERED_FILES, merge
+from orderstar.plans.merge import MAX_FOLDERS, merge
+from orderstar.plans.staging_load import new_deliveries
 from orderstar.quality.constraints import ConstraintViolation
 from orderstar.schema import BIGINT, CORE_TABLES, FACT_ORDERS, MONEY, TEXT, Rules, Table, schema_of
+from orderstar.sources.pointer import ConcurrentUpdate
 from orderstar.sources.scratch import shared_folder
-from orderstar.sources.warehouse import ConcurrentUpdate, SchemaMismatch
+from orderstar.sources.warehouse import SchemaMismatch
 from tests.support import AS_IF_LARGE, frame, rows_of, settings, sorted_rows, staged
 
 PRICES = Table(
@@ -22,6 +23,9 @@ PRICES = Table(
     schema_of(id=BIGINT, label=TEXT, price=MONEY),
     Rules("id", not_null=("id",), text_limits={"label": 5}),
 )
+ITEMS = Table(
+    "items", schema_of(id=BIGINT, version=BIGINT, label=TEXT), partition_by={"id": "id DIV 10"}
+)
 FIRST_PRICE = (1, "crate", Decimal("2.50"))
 
 
@@ -54,31 +58,17 @@ def test_a_reader_keeps_the_state_that_it_opened(spark, prices):
     assert Warehouse(spark, prices.root).snapshot().notes("prices") == {"resets": 12}
 
 
-def test_concurrent_updates_succeed_unless_they_change_the_same_table(spark, warehouse):
-    with warehouse.update() as slow, warehouse.update() as quick:
-        slow.store("a", spark.range(1))
-        quick.store("b", spark.range(2))
-    assert set(warehouse.snapshot().tables) == {"a", "b"}
-
+def test_a_second_writer_is_refused_unless_it_has_a_pointer_of_its_own(spark, warehouse):
     with pytest.raises(ConcurrentUpdate), warehouse.update() as slow, warehouse.update() as quick:
         slow.store("a", spark.range(3))
-        quick.store("a", spark.range(4))
-    assert warehouse.read("a").count() == 4
-
-
-def test_only_folders_that_no_recent_state_needs_are_listed_as_unused(spark, prices):
-    (replaced,) = prices.snapshot().relative_paths("prices")
-    with pytest.raises(InterruptedError), prices.update() as update:
-        abandoned = update.write("prices", update.read("prices"))
-        raise InterruptedError
-    with prices.update() as update:
-        update.replace("prices", update.read("prices"))
-        update.append_routed(update.read("prices"), F.lit("prices"))
-    (Path(prices.root) / "prices" / "notes.txt").write_text("someone else's file")
+        quick.store("b", spark.range(4))
+    assert set(warehouse.snapshot().tables) == {"b"}
 
-    assert prices.unused_folders(keep=timedelta(days=1)).isEmpty()
-    unused = sorted_rows(prices.unused_folders(keep=timedelta(0)), "folder")
-    assert unused == sorted((f"file:{prices.root}/{path}",) for path in (replaced, abandoned))
+    draft = Warehouse(spark, warehouse.root, pointer="draft")
+    with draft.update() as slow, warehouse.update() as quick:
+        slow.store("b", spark.range(1))
+        quick.store("b", spark.range(2))
+    assert (draft.read("b").count(), warehouse.read("b").count()) == (1, 2)
 
 
 def test_creating_again_resets_a_filled_warehouse(spark, warehouse):
@@ -88,6 +78,7 @@ def test_creating_again_resets_a_filled_warehouse(spark, warehouse):
     with warehouse.update() as update:
         tables.create_warehouse(update)
         tables.append_table(update, "staging", frame(spark, [staged(1)]))
+        update.store("derived", update.read("staging"))
     with warehouse.update() as update:
         tables.create_warehouse(update)
 
@@ -102,9 +93,10 @@ def test_creating_again_resets_a_filled_warehouse(spark, warehouse):
         ("fact_orders", 24, "order_item_id", 6, 0),
     ]
     assert snapshot.rules("fact_orders") == FACT_ORDERS.rules
-    (path,) = snapshot.relative_paths("fact_orders")
+    (path,) = snapshot.folders("fact_orders")
     assert spark.read.parquet(f"{warehouse.root}/{path}").schema == FACT_ORDERS.schema
     assert foreign.exists()
+    assert "derived" not in snapshot.tables
 
 
 def test_append_matches_by_name_converts_and_leaves_old_files_alone(spark, prices):
@@ -152,72 +144,77 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse, rules):
     assert len(warehouse.read("ids").inputFiles()) == 1
 
 
-def test_compaction_leaves_large_files_alone(spark, warehouse):
+def test_compaction_leaves_settled_folders_alone(spark, warehouse):
     with warehouse.update() as update:
         update.create(Table("ids", schema_of(id=BIGINT)))
         tables.compact_table(update, "ids")
-        update.append("ids", spark.range(20_000, numPartitions=2).where("id >= 9999"))
-        update.append("ids", spark.range(9999).where("id < 5"))
-        rows, files = sorted_rows(update.read("ids")), set(update.read("ids").inputFiles())
-        tables.compact_table(update, "ids", small_bytes=5000)
-    assert sorted_rows(warehouse.read("ids")) == rows
-    assert sorted(file in files for file in warehouse.read("ids").inputFiles()) == [False, True]
+        for start in (0, 10, 20):
+            update.append("ids", spark.range(start, start + 10))
+        before = update.folders("ids")
+        tables.compact_table(update, "ids", settled=1)
+    assert sorted_rows(warehouse.read("ids")) == [(number,) for number in range(30)]
+    assert [folder in before for folder in update.folders("ids")] == [True, False]
 
 
 def test_a_consumer_takes_each_write_once_unless_its_update_fails(spark, prices):
     with prices.update() as update:
         update.store("totals", spark.range(1))
     with pytest.raises(InterruptedError), prices.update() as update:
-        update.take_new("prices", "totals")
+        new_deliveries(update, "totals", table="prices")
         raise InterruptedError
     with prices.update() as update:
-        assert rows_of(update.take_new("prices", "totals")) == [FIRST_PRICE]
+        assert rows_of(new_deliveries(update, "totals", table="prices")) == [FIRST_PRICE]
     with prices.update() as update:
-        assert update.take_new("prices", "totals") is None
+        assert new_deliveries(update, "totals", table="prices") is None
         tables.append_table(update, "prices", spark.sql("SELECT 2 id, 'box' label, 1 price"))
-        assert rows_of(update.take_new("prices", "totals")) == [(2, "box", 1)]
+        assert rows_of(new_deliveries(update, "totals", table="prices")) == [(2, "box", 1)]
 
 
 @pytest.mark.parametrize("session_settings", [{}, AS_IF_LARGE])
-def test_a_merge_rewrites_only_the_files_with_replaced_rows(spark, tmp_path, session_settings):
+def test_a_merge_neither_reads_nor_rewrites_untouched_partitions(spark, tmp_path, session_settings):
     warehouse = Warehouse(spark, str(tmp_path / "a folder with 100% odd characters"))
-    stored = spark.range(30, numPartitions=3).selectExpr("id", "5L AS version", "'old' AS label")
+    stored = spark.range(50, numPartitions=3).selectExpr("id", "5L AS version", "'old' AS label")
     batch = spark.sql(
-        """VALUES (3L, 4L, 'wins'), (3L, 9L, 'loses'), (15L, 6L, 'loses'), (25L, 5L, 'old'),
-                  (99L, 7L, NULL), (99L, 7L, NULL) AS batch(id, version, label)"""
+        """VALUES (3L, 4L, 'wins'), (3L, 9L, 'loses'), (15L, 6L, 'loses'), (45L, 5L, 'old'),
+                  (99L, 7L, NULL), (99L, 7L, NULL), (NULL, 1L, 'no key') AS t(id, version, label)"""
     )
-    with warehouse.update() as update:
-        update.store("items", stored)
-    old_files = set(warehouse.read("items").inputFiles())
-
-    with settings(spark, session_settings), warehouse.update() as update:
-        merged = merge(update, "items", batch, ["id"], F.col("version"))
+    with warehouse.update() as before:
+        before.create(ITEMS)
+        before.append("items", stored)
+    # Deliberately corrupted for the test: reading these files would fail the merge.
+    untouched = [Path(warehouse.root, folder) for folder in before.folders("items", id=[2, 3])]
+    content = {file: file.read_bytes() for folder in untouched for file in folder.glob("part-*")}
+    assert len(content) == 2
+    for file in content:
+        file.write_bytes(b"not Parquet")
+
+    with settings(spark, session_settings), warehouse.update() as after:
+        merged = merge(after, "items", batch, ["id"], F.col("version"))
     assert sorted_rows(merged.signed()) == [(3, 4, "wins", 1), (3, 5, "old", -1), (99, 7, None, 1)]
+    assert set(before.folders("items")) - set(after.folders("items")) == {
+        *before.folders("items", id=[0])
+    }
+    for file, data in content.items():
+        file.write_bytes(data)
     expected = stored.where("id != 3").union(merged.added)
     assert sorted_rows(warehouse.read("items")) == sorted_rows(expected)
-    assert len(old_files & set(warehouse.read("items").inputFiles())) == 2
 
-    state = warehouse.snapshot().tables
     with settings(spark, session_settings), warehouse.update() as update:
         assert merge(update, "items", batch, ["id"], F.col("version")).signed().isEmpty()
         merge(update, "items", batch.where("id < 0"), ["id"], F.col("version"))
-    assert warehouse.snapshot().tables == state
+    assert warehouse.snapshot().tables == after.tables
 
 
-def test_scattered_files_are_rewritten_once_and_then_only_where_keys_change(spark, warehouse):
-    def correct_the_latest(version):
-        batch = spark.range(9500, 10_000).selectExpr("id", f"{version} AS version")
-        with settings(spark, AS_IF_LARGE), warehouse.update() as update:
-            merge(update, "items", batch, ["id"], -F.col("version"))
-        return set(warehouse.read("items").inputFiles())
+def test_a_partition_that_keeps_growing_is_joined_into_one_folder(spark, warehouse):
+    def item(number):
+        return spark.sql(f"SELECT {number}L AS id, 0L AS version, '' AS label")
 
     with warehouse.update() as update:
-        scattered = spark.range(10_000).repartition(SCATTERED_FILES, "id")
-        update.store("items", scattered.selectExpr("id", "0 AS version"))
-    first, second = correct_the_latest(1), correct_the_latest(2)
-    untouched = spark.read.parquet(*first & second).count()
-    assert untouched == 9500
-    assert sorted_rows(warehouse.read("items").groupBy("version").count()) == [(0, 9500), (2, 500)]
+        update.create(ITEMS)
+        for number in range(MAX_FOLDERS):
+            update.append("items", item(number))
+        merge(update, "items", item(9), ["id"], F.col("version"))
+    assert (len(update.folders("items")), update.read("items").count()) == (1, MAX_FOLDERS + 1)
 
 
 def test_scratch_data_goes_to_the_configured_folder(spark):
