@@ -193,7 +193,7 @@ def test_a_wider_calendar_admits_waiting_rows_and_displaces_later_ones(spark, wa
     for _ in range(2):
         with warehouse.update() as update:
             star_load.extend_calendar(update, wider, staging)
-        states.append(update.tables)
+        states.append(warehouse.snapshot().tables)
     assert states[0] == states[1]
     assert warehouse.read("dim_date").count() == wider.day_count
     assert rows_of(warehouse.read("fact_orders"), "row_id", "ship_date_key") == [(1, 20240109)]
