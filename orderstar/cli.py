@@ -291,7 +291,7 @@ def _snapshot(args: Arguments) -> Snapshot:
 
 
 def _calendar(args: Arguments) -> Calendar:
-    """The given bounds, or the star's. There is no default, as a wrong one would reject all rows."""
+    """The given bounds, or the star's. A default could silently reject all rows."""
     if args.first_day and args.last_day:
         return Calendar(args.first_day, args.last_day)
     snapshot = _warehouse(args).snapshot()

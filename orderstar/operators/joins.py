@@ -50,7 +50,8 @@ class Census:
             .where(f"seen >= {LEAST_HOT_ROWS}")
         )
         top = counts.orderBy(F.desc("estimate")).take(round(len(self.key_sets) / HOT_SHARE) + 1)
-        return [(row.key_set, row.hash) for row in top if row.estimate > HOT_SHARE * top[0].estimate]
+        hot = [row for row in top if row.estimate > HOT_SHARE * top[0].estimate]
+        return [(row.key_set, row.hash) for row in hot]
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -109,7 +109,8 @@ def dashboard_refresh(update: Update, feeds: Feeds) -> None:
             pages_of[name].append(page)
     pages = F.create_map(*[F.lit(value) for pair in pages_of.items() for value in pair])
     page = F.explode(pages[F.col("report_name")]).alias("page")
-    update.store("dashboard_index", _publish(update, "dashboard", pages_of, feeds).select(page, "*"))
+    index = _publish(update, "dashboard", pages_of, feeds)
+    update.store("dashboard_index", index.select(page, "*"))
     require_equal_totals(update.read("dashboard_index"), WHOLE_SALES_REPORTS)
 
 

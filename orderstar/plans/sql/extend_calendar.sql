@@ -11,7 +11,8 @@ WITH faults AS (
             WHEN year(least(order_day, ship_day)) < first_year
                 OR year(greatest(order_day, ship_day)) > last_year THEN 'outside_calendar'
         END AS fault
-    FROM dated, (VALUES (false, 2015, 2016), (true, 2014, 2018)) AS t(is_after, first_year, last_year)
+    FROM dated,
+        (VALUES (false, 2015, 2016), (true, 2014, 2018)) AS t(is_after, first_year, last_year)
 ),
 states AS (
     SELECT *,

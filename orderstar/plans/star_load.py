@@ -225,11 +225,12 @@ def _merge_names(update: Update, batch: DataFrame, calendar: Calendar) -> NameUs
 
     def store(table: Table, new: DataFrame) -> None:
         columns, folders = dimensions.natural_key(table), update.folders(table.name)
+        kept = update.read("name_spellings")
         if respelled or len(folders) >= MAX_FOLDERS:
             everyone = known(table).unionByName(new)
-            update.replace(table.name, spelled_rows(everyone, update.read("name_spellings"), columns))
+            update.replace(table.name, spelled_rows(everyone, kept, columns))
         elif not folders or not new.isEmpty():
-            update.append(table.name, spelled_rows(new, update.read("name_spellings"), columns))
+            update.append(table.name, spelled_rows(new, kept, columns))
 
     run_together(update.spark, *[partial(store, *pair) for pair in zip(tables, numbered)])
     return names

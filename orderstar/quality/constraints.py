@@ -81,7 +81,8 @@ def check_foreign_keys(staging: DataFrame, known: DataFrame, calendar: Calendar)
     used = stored_copy(_members(staging).groupBy(*key).agg(F.count("*").alias("row_count")))
     held = _members(known).select(*key).distinct()
     missing = measured(used.join(held, key, "left_anti").select(*key))
-    broken = lookup(_members(staging), missing, key, "left_semi", Census(used, key, weight="row_count"))
+    census = Census(used, key, weight="row_count")
+    broken = lookup(_members(staging), missing, key, "left_semi", census)
     dates = {"order_date": ~calendar.covers("order_day"), "ship_date": ~calendar.covers("ship_day")}
     outside = with_dates(staging).withColumn("relationship", explode_true(dates))
     columns = ["row_id", "relationship", "order_item_id"]
@@ -114,7 +115,8 @@ def check_text_limits(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules
                        count_if(length({name}) > {limit}) AS too_long_rows)"""
             for name, limit in rules[table].text_limits.items()
         ]
-        return tables[table].selectExpr(f"array({', '.join(columns)}) AS all").select(F.inline("all"))
+        listed = tables[table].selectExpr(f"array({', '.join(columns)}) AS columns")
+        return listed.select(F.inline("columns"))
 
     return reduce(DataFrame.union, map(summary, tables))
 

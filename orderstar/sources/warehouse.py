@@ -121,7 +121,8 @@ class Update(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, folders: Sequence[str] | None = None) -> None:
         """Replace a table's content, or that of some of its folders."""
-        self._swap(name, self.folders(name) if folders is None else folders, self._write(name, rows))
+        old = self.folders(name) if folders is None else folders
+        self._swap(name, old, self._write(name, rows))
 
     def append_routed(self, rows: DataFrame, table_name: Column) -> DataFrame:
         """Append each row to the table that ``table_name`` gives it, computing the rows once.

@@ -147,7 +147,8 @@ class StoredStar(Star):
         return Census(self._fact, ["region_key"], ["shipping_mode_key"])
 
     def around(self, first_day: date, last_day: date) -> Star:
-        return StoredStar(self.snapshot, range(key_of(first_day) // 100, key_of(last_day) // 100 + 1))
+        months = range(key_of(first_day) // 100, key_of(last_day) // 100 + 1)
+        return StoredStar(self.snapshot, months)
 
     def lines(self, *columns: str, named: bool = False) -> DataFrame:
         lines = self._fact

@@ -57,7 +57,7 @@ def test_step_by_step_from_files_to_sql(spark, run, warehouse, files, tmp_path):
     assert "dim_shipping: unique shipping_mode_key" in run("validate", root, exit_code=1)
 
 
-def test_a_star_follows_another_warehouses_staging_and_gets_more_days(run, warehouse, files, tmp_path):
+def test_a_star_follows_another_warehouse_and_gets_more_days(run, warehouse, files, tmp_path):
     source = ("--staging", tmp_path / "intake")
     run("load", tmp_path / "intake", files)
     run("build", warehouse.root, *source, "--first-day", "2016-01-01", "--last-day", "2016-01-06")

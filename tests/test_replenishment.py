@@ -137,7 +137,11 @@ def test_an_unknown_price_is_the_mean_and_unlisted_stock_is_held(spark, tmp_path
 
 def test_an_unknown_lead_time_loses_to_a_known_one_and_is_marked(spark):
     unknown = {"days_for_shipping_real": None}
-    rows = [staged(1, **unknown), staged(2, late_delivery_risk=1), staged(3, product_card_id=2, **unknown)]
+    rows = [
+        staged(1, **unknown),
+        staged(2, late_delivery_risk=1),
+        staged(3, product_card_id=2, **unknown),
+    ]
     suppliers = frame(spark, [(1, 5, "A"), (2, 6, "B"), (3, 5, "A")], "line_supplier")
     chosen = preferred_suppliers(StagedStar(frame(spark, rows)), suppliers, max_lead_days=30)
     assert sorted_rows(chosen) == [(1, 6, False), (2, 5, True)]

@@ -166,7 +166,7 @@ example(
 )
 example(
     "load_audit",
-    [staged(5), staged(5), staged(1, order_item_id=5, loaded_at=LATER, sales="3.00", customer_id=2)],
+    [staged(5), staged(5), staged(1, order_item_id=5, loaded_at=LATER, sales=3, customer_id=2)],
     [
         *[(2016, "dim_customer", 1, 1, None), (2017, "dim_customer", 2, 1, None)],
         *[(2016, "fact_orders", 1, 1, 10), (2017, "fact_orders", 1, 0, 3)],
@@ -376,7 +376,10 @@ example(
     [staged(1), ordered(2, "1/22/2016", order_item_quantity=6), ordered(3, "2/3/2016")],
     [(1, "2016-01", 10, 3.0, 0, 50.0, 6, 2.0), (1, "2016-02", 29, 0.0, 0, 0.0, 1, None)],
     where="year_month < '2016-03'",
-    stock_snapshots=[(1, 1, jan(22), 4), (1, 2, jan(26), 10), (1, 1, jan(27), 0), (1, 2, jan(27), 0)],
+    stock_snapshots=[
+        *[(1, 1, jan(22), 4), (1, 1, jan(27), 0)],
+        *[(1, 2, jan(26), 10), (1, 2, jan(27), 0)],
+    ],
 )
 example(
     "reorder_points",
