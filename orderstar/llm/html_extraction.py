@@ -256,7 +256,7 @@ def _select(body: Node) -> tuple[list[Node], float]:
 
 
 def _region(node: Node) -> Node:
-    """The article around a node, or else its container: a paragraph or list is never taken alone."""
+    """The article around a node, or else its container: a paragraph is never taken alone."""
     wanted = {"article"} if node.in_article else CONTAINERS
     return next(outer for outer in node.path_to_body() if outer.tag in wanted)
 

@@ -126,7 +126,7 @@ def build_vector_index(
     cell_rows: int = 32_768,
     seed: int = 0,
 ) -> VectorIndex:
-    """Index every ``usable`` row of ``vec_id, embedding``, tuned to ``recall`` of the ``k`` nearest.
+    """Index every ``usable`` row of ``vec_id, embedding``, for a ``recall`` of the k nearest.
 
     Only the tuning uses a sample: ``sample_queries`` of the rows, searched against all rows.
     """

@@ -1,4 +1,4 @@
-"""The lattice of all ways to cut text into pieces: forward Viterbi scores and backward A* search."""
+"""All ways to cut text into pieces, with forward Viterbi scores and backward A* search."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass

@@ -26,7 +26,8 @@ WITH split AS (
     GROUP BY key
     HAVING count(DISTINCT doc_id) >= 3
 ), judged AS (
-    SELECT *, coalesce(doc_id <> owner, false) AS dropped FROM keyed LEFT JOIN widespread USING (key)
+    SELECT *, coalesce(doc_id <> owner, false) AS dropped
+    FROM keyed LEFT JOIN widespread USING (key)
 )
 SELECT doc_id,
        count(*) AS n_lines,

@@ -33,9 +33,15 @@ class HashTables:
 
     @classmethod
     def draw(
-        cls, dimensions: int, radius: float, shape: tuple[int, int], width: float, sets: int, seed: int
+        cls,
+        dimensions: int,
+        radius: float,
+        shape: tuple[int, int],
+        width: float,
+        sets: int,
+        seed: int,
     ) -> "HashTables":
-        """Random tables of ``shape`` (tables, functions), with ``sets`` buckets to probe in each."""
+        """Random tables of ``shape`` (tables, functions), each probed in ``sets`` buckets."""
         random = np.random.default_rng(seed)
         perturbations = _perturbation_sets(shape[1], sets)
         return cls(
@@ -82,7 +88,7 @@ def fit_tables(
     recall: float,
     seed: int,
 ) -> HashTables:
-    """The most selective tables, and their fewest probes, that find that share of the neighbours."""
+    """The most selective tables, and their fewest probes, that reach the ``recall``."""
     pairs = zip(lifted_queries(queries), neighbours)
     distances = np.concatenate([np.linalg.norm(lifted(n, radius) - q, axis=1) for q, n in pairs])
     width = max(LEAST_WIDTH, RELATIVE_WIDTH * np.quantile(distances, recall))

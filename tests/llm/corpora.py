@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """
-    bucket copies count draws identity keep_id kept key label origin owner position range rank repeat
-    row runs score shard size slot spans taken target tie votes weight words
+    bucket copies count draws identity keep_id kept key label origin owner position range rank
+    repeat row runs score shard size slot spans taken target tie votes weight words
 """.split()
 DOCUMENT_COLUMNS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
@@ -30,7 +30,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def prose(seed: object, words: int) -> str:
     chance = random.Random(str(seed))
     syllables = "an ber cal den el for gan hol in jor ka lim mo nor os pel ra sen ti ul ver".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def assert_native(result: DataFrame) -> None:

@@ -12,7 +12,7 @@ from tests.support import in_order, sorted_rows
 
 LONG = "long " * 400_000
 ODD_ROWS = [
-    *enumerate([None, "", " ", "a", "A", "a ", "é", "é", LONG + "x", LONG + "y", LONG + "x"]),
+    *enumerate([None, "", " ", "a", "A", "a ", "é", "e\u0301", LONG + "x", LONG + "y", LONG + "x"]),
     *[(20, "twice"), (20, "twice"), (21, "one text"), (21, "another text")],
     *[(None, "a"), (None, "no id"), (-(2**63), "ends"), (2**63 - 1, "ends")],
 ]

@@ -26,7 +26,8 @@ LAYOUTS = {
     "wrapped": f'<form><div class="has-sidebar"><div>{STORY}</div>'
     f'<div class="sidebar">{prose(4, 40)}</div></div></form>',
     "interrupted": f"<article><header>{HEADLINE}</header><div>{PARAGRAPHS}<div class='ad'>Buy</div>"
-    f"<form>Sign up</form><p hidden>No</p><div style='display: none'>No</div>{LINKS}</div></article>",
+    f"<form>Sign up</form><p hidden>No</p><div style='display: none'>No</div>"
+    f"{LINKS}</div></article>",
     "headline apart": f"<div>{LINKS}</div><div>{HEADLINE}<div>{PARAGRAPHS}</div></div>",
     "in parts": f"<div>{LINKS}</div><div class='part'>{HEADLINE}<p>{BLOCKS[1]}<p>{BLOCKS[2]}</div>"
     f"<div>Buy</div><div class='part'><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div>",
@@ -67,7 +68,8 @@ def test_density_follows_the_published_formula():
     st.lists(
         st.sampled_from(
             "<p> </p> <a/href=x> </a> <div/class=ad> <div> </div> <article> </article> <li> <td> "
-            "</table> <h1> </h2> <form> <br/> <svg> </body> <!-- <![ <? < &#x110000; & words".split()
+            "</table> <h1> </h2> <form> <br/> <svg> </body> <!-- <![ <? < "
+            "&#x110000; & words".split()
         )
     )
 )
@@ -78,8 +80,8 @@ def test_no_tag_soup_is_refused(parts):
 def test_every_row_gets_its_whole_text(spark):
     deep, long = "<div>" * 20_000 + "deep", "<article>" + "<p>more words" * 50_000
     rows = [(1, None, None), (2, "u", ""), (3, "u", deep), (4, "u", long), *[(None, "u", "x")] * 2]
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
-    pages = pages.selectExpr("*", "'other' AS text", "'other' AS article")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages = with_clashing_columns(pages).selectExpr("*", "'other' AS text", "'other' AS article")
     assert sorted_rows(extract_pages(pages)) == [
         *[(None, "u", "x")] * 2,
         *[(1, None, ""), (2, "u", ""), (3, "u", "deep")],

@@ -15,8 +15,9 @@ TWENTY, NINETEEN = "é" * 19 + "😀", "😀" * 19
 
 def odd_rows():
     chance = random.Random(1)
-    variants = [NOTICE, NOTICE.upper(), f" \t{NOTICE}\r", f" {NOTICE}", NOTICE, NOTICE]
-    pool = [*variants * 20, TWENTY, TWENTY.upper(), NINETEEN, "", *(prose(n, 6) for n in range(200))]
+    variants = [NOTICE, NOTICE.upper(), f" \t{NOTICE}\r", f"\u00a0{NOTICE}", NOTICE, NOTICE]
+    pool = [*variants * 20, TWENTY, TWENTY.upper(), NINETEEN, ""]
+    pool += [prose(n, 6) for n in range(200)]
     rows = [(n, "\n".join(chance.choices(pool, k=chance.randint(1, 9)))) for n in range(-5, 200)]
     return rows + [
         *[(200, None), (201, ""), (202, "\n\n"), (None, NOTICE)],

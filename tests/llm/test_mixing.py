@@ -21,7 +21,7 @@ ROWS = [
     (400, prose("tiny", 300), "a tiny one"),
     (401, None, "wordless"),
     (402, " \t\r\n", "wordless"),
-    (403, "one word\vand\ftwo\tmore", "news"),
+    (403, "one\u00a0word\vand\ftwo\tmore", "news"),
     (404, "word " * 5_000, "web"),
     (None, "no id", "news"),
     *[(405, "said twice", "news")] * 2,
@@ -52,7 +52,8 @@ def test_quotas_equal_dealing_block_by_block(spark, targets, blocks):
     for block in range(blocks):
         winner = max(range(len(targets)), key=lambda n: Fraction(targets[n], 2 * seats[n] + 1))
         seats[winner] += 1
-        expected[winner, next(shard for shard in range(3) if block < blocks * (shard + 1) // 3)] += 1
+        shard = next(shard for shard in range(3) if block < blocks * (shard + 1) // 3)
+        expected[winner, shard] += 1
     claims = spark.createDataFrame(enumerate(map(float, targets)), "source_rank int, target double")
     quotas = apportion(claims, blocks, shards=3).collect()
     assert Counter({(row.source_rank, row.shard): row.blocks for row in quotas}) == expected
@@ -71,7 +72,8 @@ def test_sources_get_their_capped_targets(mix):
     targets = targets_by_resharing(sizes, {name: n % 3 + 1 for n, name in enumerate(names)})
     assert targets["a tiny one"] == 900
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert taken[row.source] == pytest.approx(row.target, rel=0.005)
         laps = taken[row.source] // max(row.source_size, 1)
         assert laps * row.size <= row.taken <= min(3, laps + 1) * row.size

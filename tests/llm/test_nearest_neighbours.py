@@ -13,7 +13,8 @@ from tests.support import AS_IF_LARGE, settings, sorted_rows
 
 
 def embeddings(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return with_clashing_columns(table)
 
 
 def clustered(count: int) -> np.ndarray:
@@ -36,7 +37,8 @@ def test_recall_is_high_and_scores_are_exact(spark, lengths):
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
     assert [row[3] for row in found] == pytest.approx([products[row[0], row[2]] for row in found])
-    recall = np.mean([(products[query] > products[query, n]).sum() < 10 for query, _, n, _ in found])
+    nearer = [(products[query] > products[query, n]).sum() for query, _, n, _ in found]
+    recall = np.mean(np.array(nearer) < 10)
     assert recall >= 0.9
     if lengths == "equal":
         assert index.recall(queries, 10) == pytest.approx(recall)

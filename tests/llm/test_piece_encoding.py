@@ -23,7 +23,7 @@ TEXTS = [
     "the the the the",
     "  two  spaces\r\n\ttabs      ",
     "naïve Привет 你好 ① 🦩 \x00",
-    "<s> <0x41> ▁marked",
+    "<s> <0x41> \u2581marked",
     "a" * 300,
     *(prose(n, 40) for n in range(10)),
 ]
@@ -50,7 +50,7 @@ def ranked(spark, vocabulary):
 
 def test_scores_equal_a_search_that_keeps_the_best_at_every_place(ranked, vocabulary, library):
     ordinary = range(library.piece_to_id("<0xFF>") + 1, len(library))
-    scores = {library.id_to_piece(n).replace("▁", " "): vocabulary.scores[n] for n in ordinary}
+    scores = {library.id_to_piece(n).replace("\u2581", " "): vocabulary.scores[n] for n in ordinary}
     byte_score = vocabulary.scores[library.piece_to_id("<0x00>")]
     for text in TEXTS:
         spaced, best = f" {text}", [[0.0]]
@@ -73,7 +73,8 @@ def test_segmentations_are_distinct_rightly_scored_and_decode_exactly(ranked, vo
 
 
 def test_a_text_is_encoded_alike_in_any_company(spark, vocabulary, ranked):
-    alone = all_segmentations(encode_documents(documents(spark, [(1, TEXTS[2])]), vocabulary, N_BEST))
+    docs = documents(spark, [(1, TEXTS[2])])
+    alone = all_segmentations(encode_documents(docs, vocabulary, N_BEST))
     assert sorted_rows(alone, "rank", "ids") == [(row.rank, row.ids) for row in ranked[TEXTS[2]]]
 
 
@@ -100,13 +101,14 @@ def test_odd_rows_round_trip(spark, vocabulary):
         *[(None, True, 3, True)] * 2,
         *[(1, False, 0, True), (2, False, 0, True), (3, True, 3, True), (4, True, 3, True)],
     ]
-    assert rows_of(encode_documents(documents(spark, rows[:1]), vocabulary)) == [(1, [], 0, [], True)]
+    only_null = encode_documents(documents(spark, rows[:1]), vocabulary)
+    assert rows_of(only_null) == [(1, [], 0, [], True)]
     assert encode_documents(documents(spark, []), vocabulary, n_best=1).collect() == []
 
 
 def test_any_ids_can_be_decoded(spark, vocabulary, library):
-    hello, half_a_character = library.piece_to_id("▁Hello"), library.piece_to_id("<0xC3>")
+    hello, half_a_character = library.piece_to_id("\u2581Hello"), library.piece_to_id("<0xC3>")
     lists = [None, [library.bos_id(), hello, library.eos_id()], [hello, None, -4, half_a_character]]
     encoded = spark.createDataFrame(enumerate(lists), "n int, ids array<int>")
     decoded = sorted_rows(decode_documents(encoded, vocabulary), "n", "text")
-    assert decoded == [(0, ""), (1, "Hello"), (2, "Hello ⁇  ⁇ �")]
+    assert decoded == [(0, ""), (1, "Hello"), (2, "Hello \u2047  \u2047 \ufffd")]

@@ -22,7 +22,8 @@ ODD = [
 def write_tables(spark, folder, rows):
     labels = [(row[0], int(row in TOXIC)) for row in rows[::2]]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
 
 
 def test_each_stage_hands_on_what_it_keeps(spark, tmp_path):

@@ -21,7 +21,8 @@ def folder(data_dir):
 
 
 def columns_of(folder, name, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet").select(columns).to_pydict().values()))
+    table = pq.read_table(f"{folder}/{name}.parquet").select(columns)
+    return list(zip(*table.to_pydict().values()))
 
 
 @pytest.mark.parametrize(
@@ -86,10 +87,11 @@ def test_toxicity_is_accurate_on_held_out_labels(spark, data_dir):
 
 
 def test_nine_in_ten_true_neighbours_are_found(spark, folder):
-    vectors = np.array([v for _, v in sorted(columns_of(folder, "embeddings", "vec_id", "embedding"))])
+    rows = sorted(columns_of(folder, "embeddings", "vec_id", "embedding"))
+    vectors = np.array([vector for _, vector in rows])
     products = vectors @ vectors.T
     np.fill_diagonal(products, -np.inf)
-    truth = {(n, other) for n in range(0, len(vectors), 20) for other in products[n].argsort()[-20:]}
+    truth = {(n, other) for n, _ in rows[::20] for other in products[n].argsort()[-20:]}
     found = rows_of(queries.nearest_neighbours(spark, folder), "query_id", "vec_id")
     assert len(found) == len(truth)
     assert len(truth.intersection(found)) >= 0.9 * len(truth)

@@ -19,7 +19,7 @@ RULES = {
     "hex": ("([0-9a-f]+)", 24),
 }
 FRAGMENTS = [
-    *["token", "Secret", "API_KEY", "apikey", "passwd", "toKen", "=", ":", " = ", '"', "'"],
+    *["token", "Secret", "API_KEY", "apikey", "passwd", "to\u212aen", "=", ":", " = ", '"', "'"],
     *["AKIA", "EXAMPLE0", "abcdef012345", "abcde", "x", "😀", "é", " ", "\n", "token=", "0" * 23],
 ]
 NAMES = [

@@ -27,7 +27,8 @@ def corpus(insults: list[str]) -> list[tuple[int, str]]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labels = [(n, int(is_toxic(n))) for n in range(600)] + [(None, 1), (601, None), (9999, 1), (0, 0)]
+    labels = [(n, int(is_toxic(n))) for n in range(600)]
+    labels += [(None, 1), (601, None), (9999, 1), (0, 0)]
     known = spark.createDataFrame(labels, "doc_id long, toxic int")
     return train_toxicity(documents(spark, corpus([*SLANG, "idiot"])), known)
 
@@ -45,7 +46,8 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     true_precisions = [toxic[spoke].mean() for spoke in votes.T]
     assert model.precisions == pytest.approx(true_precisions, abs=0.08)
     assert model.correlations[4, 5] > 0.95 and abs(model.correlations[0, 4]) < 0.1
-    echoes, two_good_voters = model.posterior(np.array([[0] * 4 + [1] * 3, [1] * 2 + [0] * 5], bool))
+    cases = np.array([[0, 0, 0, 0, 1, 1, 1], [1, 1, 0, 0, 0, 0, 0]], bool)
+    echoes, two_good_voters = model.posterior(cases)
     assert echoes < 0.1 and two_good_voters > 0.8
 
 
@@ -58,7 +60,8 @@ def test_held_out_documents_are_judged_rightly(spark, model):
 def test_without_labels_the_classifier_reaches_beyond_its_voters(spark):
     general = ["idiot", "moron", "loser", "scum", "pathetic", "worthless"]
     model = train_toxicity(documents(spark, corpus([*general, SLANG[0]])))
-    scores = dict(rows_of(score_toxicity(documents(spark, enumerate(["idiot", SLANG[0], ""])), model)))
+    docs = documents(spark, enumerate(["idiot", SLANG[0], ""]))
+    scores = dict(rows_of(score_toxicity(docs, model)))
     assert scores[0] >= THRESHOLD
     assert scores[1] > 2 * scores[2]
 
