@@ -72,7 +72,8 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     links: int = 0
-    has_landmark: bool = False
+    has_article: bool = False
+    has_headline: bool = False
     furniture: bool = False
     density: float = 0.0
     density_sum: float = 0.0
@@ -187,13 +188,15 @@ def _count(nodes: list[Node]) -> None:
     for node in reversed(nodes):
         node.chars += node.own_chars
         node.link_chars += node.own_chars * node.in_link
-        node.has_landmark |= node.tag in ("article", "h1", "main")
+        node.has_article |= node.tag in ("article", "main")
+        node.has_headline |= node.tag == "h1"
         if parent := node.parent:
             parent.chars += node.chars
             parent.link_chars += node.link_chars
             parent.tags += node.tags + 1
             parent.links += node.links + (node.in_link and node.tag == "a")
-            parent.has_landmark |= node.has_landmark
+            parent.has_article |= node.has_article
+            parent.has_headline |= node.has_headline
 
 
 def _weigh(nodes: list[Node]) -> None:
@@ -215,14 +218,16 @@ def _is_furniture(node: Node, body: Node) -> bool:
     marks = (node.names & FURNITURE_NAMES) | ({node.tag} & FURNITURE)
     if node.in_article:
         marks -= {"header"}
-    if not marks or node.tag in ("main", "h1"):
+    if not marks or node.tag in ("main", "h1") or (node.tag == "article" and node.has_headline):
         return False
     if node.tag not in BLOCKS and node.parent.tag not in CONTAINERS:
         return False
+    if node.tag in FURNITURE - {"form"}:
+        return True
     # A form or a "has-sidebar" class may wrap the whole page, article and all.
-    may_wrap = node.tag not in FURNITURE - {"form"} and not marks & COMMENT_NAMES
     is_most = 2 * (node.chars - node.link_chars) > body.chars - body.link_chars
-    return not (may_wrap and is_most and (node.has_landmark or node.chars == body.chars))
+    holds_story = node.has_headline or (node.has_article and not marks & COMMENT_NAMES)
+    return not (is_most and (holds_story or node.chars == body.chars))
 
 
 def _select(body: Node) -> tuple[list[Node], float]:

@@ -23,6 +23,8 @@ LAYOUTS = {
     f"<div><h3>More</h3>{LINKS}</div></div><div>{prose(5, 8)}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{prose(5, 8)}</table>",
     "comments": f'<div>{STORY}</div><div id="userComments">{CHATTER}</div>',
+    "tagged": f'<article class="tag-social comments-open">{STORY}</article>'
+    f'<section class="comments"><article>{CHATTER}</article></section>',
     "wrapped": f'<form><div class="has-sidebar"><div>{STORY}</div>'
     f'<div class="sidebar">{prose(4, 40)}</div></div></form>',
     "interrupted": f"<article><header>{HEADLINE}</header><div>{PARAGRAPHS}<div class='ad'>Buy</div>"
