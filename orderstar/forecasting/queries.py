@@ -7,9 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.forecasting import demand, jobs, lateness, replenishment
+from orderstar.forecasting import demand, jobs, lateness, purchasing, replenishment
 from orderstar.functions.dates import Calendar
-from orderstar.sources.inputs import Feeds
+from orderstar.operators.spellings import with_match_keys
+from orderstar.reports.inventory import current_stock
+from orderstar.sources.inputs import Feeds, read_input
 from orderstar.sources.warehouse import Warehouse
 from orderstar.star.model import StagedStar
 
@@ -61,3 +63,17 @@ def inventory_optimization(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's plan of what to use, move, buy, forgo and hold, with the cost of each."""
     star = StagedStar.read(spark, folder).keeping(*replenishment.LINE_COLUMNS)
     return replenishment.inventory_optimization(star, Feeds.read(spark, folder))
+
+
+def purchase_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Next quarter's cheapest purchases and transfers, given actual offers, lanes and costs."""
+    star, feeds = StagedStar.read(spark, folder), Feeds.read(spark, folder)
+    locations = with_match_keys(feeds.stock_locations, ["market"])
+    plan = purchasing.purchase_plan(
+        replenishment.market_demand(star, purchasing.PLANNED_MONTHS),
+        current_stock(feeds.stock_snapshots),
+        read_input(spark, folder, "supplier_offers"),
+        read_input(spark, folder, "inventory_costs"),
+        purchasing.cheapest_routes(locations, read_input(spark, folder, "transfer_rates")),
+    )
+    return star.spelled_rows(plan, "market")

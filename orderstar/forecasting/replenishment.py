@@ -80,10 +80,10 @@ def inventory_optimization(star: Star, feeds: Feeds, policy: Policy = Policy())
     return star.spelled_rows(flagged, "market")
 
 
-def market_demand(star: Star) -> DataFrame:
-    """Next month's ``demand`` per product and market, in whole units."""
+def market_demand(star: Star, months: int = 1) -> DataFrame:
+    """The ``demand`` per product and market in whole units, for so many months like the next."""
     smoothed = product_demand_smoothing(star, LEVEL_WEIGHT, TREND_WEIGHT, [PRODUCT, "market"])
-    demand = F.round("next_month_units").cast("long").alias("demand")
+    demand = F.round(F.col("next_month_units") * months).cast("long").alias("demand")
     return smoothed.select(PRODUCT, "market", demand).where("demand > 0")
 
 

@@ -101,7 +101,7 @@ NAME_COLUMNS = (*LINE_NAMES, "order_status", "delivery_status", "category_name",
 # Columns that record where a stored row came from, rather than anything about an order.
 BOOKKEEPING_TYPES = {"row_id": BIGINT, "loaded_at": T.TimestampNTZType(), "first_item_id": BIGINT}
 
-# Columns that the warehouse derives, and those of the supplier, freight and stock feeds.
+# Columns that the warehouse derives, and those of the supplier, freight, stock and cost feeds.
 OTHER_TYPES = {
     "date_key": INT,
     "full_date": DATE,
@@ -136,6 +136,14 @@ OTHER_TYPES = {
     "location_name": TEXT,
     "snapshot_date": DATE,
     "on_hand": INT,
+    "offer_id": BIGINT,
+    "unit_price": MONEY,
+    "max_units": INT,
+    "holding_cost": MONEY,
+    "shortage_cost": MONEY,
+    "from_location_id": BIGINT,
+    "to_location_id": BIGINT,
+    "unit_cost": MONEY,
 }
 
 COLUMN_TYPES = SOURCE_TYPES | dict.fromkeys(TEXT_LIMITS, TEXT) | BOOKKEEPING_TYPES | OTHER_TYPES
@@ -341,4 +349,9 @@ INPUT_SCHEMAS = {
     "line_freight": schema_of("order_item_id", "shipping_cost"),
     "stock_snapshots": schema_of("product_card_id", "location_id", "snapshot_date", "on_hand"),
     "stock_locations": schema_of("location_id", "location_name", "market"),
+    "supplier_offers": schema_of(
+        "offer_id", "product_card_id", "supplier_id", "location_id", "unit_price", "max_units"
+    ),
+    "inventory_costs": schema_of("product_card_id", "holding_cost", "shortage_cost"),
+    "transfer_rates": schema_of("from_location_id", "to_location_id", "unit_cost"),
 }
