@@ -34,6 +34,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Sequence], columns:
                 for field, values in zip(fields, compute(part["text"]), strict=True):
                     part = part.append_column(field, pa.array(values, field.type))
                 yield part.drop_columns("text")
+            pa.default_memory_pool().release_unused()
 
     schema = StructType(rows.drop("text").schema.fields + added.fields)
     return rows.withColumn("text", F.make_valid_utf8(whole_text())).mapInArrow(run, schema)

@@ -90,8 +90,7 @@ def train_toxicity(
         judged = rows.join(F.broadcast(posteriors), "votes")
         return judged.withColumn("label", F.coalesce("label", "posterior"))
 
-    voted = weakly_labelled(with_features(sample.selectExpr("*", "text AS whole"), voters))
-    telling = _telling_words(voted.selectExpr("whole AS text", "label"))
+    telling = _telling_words(weakly_labelled(with_words(sample, voters)))
     vocabulary = sorted(set(telling).union(*(voter.words for voter in voters)))
     examples = weakly_labelled(with_features(sample, voters, vocabulary))
     examples = examples.groupBy("votes", "terms", "label").count().collect()
@@ -124,7 +123,7 @@ def _with_labels(corpus: DataFrame, labels: DataFrame | None, limit: int, seed:
 
 
 def _mined_voters(labelled: DataFrame) -> list[Voter]:
-    support = _telling_words(labelled)
+    support = _telling_words(with_words(labelled))
     tiers = {}
     for word, holders in support.items():
         tiers.setdefault(max(least for least in SUPPORT_TIERS if least <= holders), []).append(word)
@@ -133,7 +132,7 @@ def _mined_voters(labelled: DataFrame) -> list[Voter]:
 
 
 def _telling_words(rows: DataFrame) -> dict[str, int]:
-    """Words that explain which rows of a sample have a high ``label``, with their support.
+    """The ``words`` that explain which rows of a sample have a high ``label``, with their support.
 
     Any rare word of a toxic text looks telling, the more so if the text has near copies. So texts
     with the same longest words count as one, and words are chosen greedily, each for what it
@@ -141,8 +140,7 @@ def _telling_words(rows: DataFrame) -> dict[str, int]:
     """
     # The empty word is in every row, so its counts are the totals.
     counts = stored_copy(
-        with_words(rows)
-        .select(F.explode(F.array_append("words", "")).alias("word"), "label")
+        rows.select(F.explode(F.array_append("words", "")).alias("word"), "label")
         .groupBy("word")
         .agg(F.expr("count_if(label > 0.5) AS toxic"), F.expr("count_if(label <= 0.5) AS clean"))
         .where(f"word = '' OR (toxic > 1 AND toxic >= {LEAST_PRECISION} * (toxic + clean))")
@@ -155,7 +153,7 @@ def _telling_words(rows: DataFrame) -> dict[str, int]:
     family = F.xxhash64(F.slice(F.sort_array(by_length), 1, FAMILY_WORDS)).alias("family")
     support = F.size("families")
     found = (
-        with_words(rows.where("label > 0.5"))
+        rows.where("label > 0.5")
         .select(family, "words")
         .select("family", F.explode("words").alias("word"))
         .join(F.broadcast(candidates), "word")

@@ -1,6 +1,6 @@
 """Cheap, fallible rules that vote on whether a text is toxic. This module lists offensive words."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,47 +59,53 @@ GENERAL_VOTERS = (
 )
 
 
-def with_words(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its distinct ``words``, as the voters see them."""
+def with_words(rows: DataFrame, voters: Sequence[Voter] = ()) -> DataFrame:
+    """Replace ``text`` by its ``votes``, as for ``with_features``, and its distinct ``words``."""
 
     def listed(part: pa.Array) -> list[pa.Array]:
         owners, words = _words(part)
         coded = words.dictionary_encode()
         codes = _distinct_per_text(owners, coded.indices.to_numpy(), len(part))
-        return [pa.ListArray.from_arrays(codes.offsets, coded.dictionary.take(codes.values))]
+        distinct = pa.ListArray.from_arrays(codes.offsets, coded.dictionary.take(codes.values))
+        return [_votes(part, owners, words, voters), distinct]
 
-    return map_texts(rows, listed, "words array<string>")
+    return map_texts(rows, listed, "votes array<int>, words array<string>")
 
 
 def with_features(
     rows: DataFrame, voters: Sequence[Voter], vocabulary: Sequence[str] = ()
 ) -> DataFrame:
     """Replace ``text`` by its ``votes`` and ``terms``: sorted places in the two sequences."""
-    known = [*vocabulary, *sorted(set().union(*(v.words for v in voters)) - set(vocabulary))]
-    listed = [np.array([word in voter.words for word in known], bool) for voter in voters]
+    known = list(set(vocabulary).union(*(voter.words for voter in voters)))
 
     def features(part: pa.Array) -> list[pa.Array]:
         owners, words = _words(part)
-        places = pc.index_in(words, pa.array(known, words.type)).fill_null(-1).to_numpy()
-        found = _distinct_per_text(owners[places >= 0], places[places >= 0], len(part))
-        owners, places = found.value_parent_indices().to_numpy(), found.values.to_numpy()
-
-        votes = np.zeros((len(part), len(voters)), bool)
-        for number, voter in enumerate(voters):
-            if voter.pattern:
-                votes[:, number] = pc.match_substring_regex(part, voter.pattern)
-            else:
-                hits = np.bincount(owners[listed[number][places]], minlength=len(part))
-                votes[:, number] = hits >= voter.at_least
-        is_term = places < len(vocabulary)
-        return [
-            _distinct_per_text(*np.nonzero(votes), len(part)),
-            _distinct_per_text(owners[is_term], places[is_term], len(part)),
-        ]
+        is_known = pc.is_in(words, pa.array(known, words.type)).to_numpy(zero_copy_only=False)
+        owners, words = owners[is_known], words.filter(is_known)
+        return [_votes(part, owners, words, voters), _found(owners, words, vocabulary, len(part))]
 
     return map_texts(rows, features, "votes array<int>, terms array<int>")
 
 
+def _votes(
+    part: pa.Array, owners: np.ndarray, words: pa.Array, voters: Sequence[Voter]
+) -> pa.Array:
+    votes = np.zeros((len(part), len(voters)), bool)
+    for number, voter in enumerate(voters):
+        if voter.pattern:
+            votes[:, number] = pc.match_substring_regex(part, voter.pattern)
+        else:
+            hits = _found(owners, words, voter.words, len(part)).value_lengths()
+            votes[:, number] = hits.to_numpy() >= voter.at_least
+    return _distinct_per_text(*np.nonzero(votes), len(part))
+
+
+def _found(owners: np.ndarray, words: pa.Array, sought: Iterable[str], texts: int) -> pa.ListArray:
+    """For each text, the places of the sought words that it holds."""
+    places = pc.index_in(words, pa.array(list(sought), words.type)).fill_null(-1).to_numpy()
+    return _distinct_per_text(owners[places >= 0], places[places >= 0], texts)
+
+
 def _words(part: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return split_words(pc.replace_substring_regex(part, NOT_IN_A_WORD, " "))
 
