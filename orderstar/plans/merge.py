@@ -42,7 +42,7 @@ def merge(
     Rows with a null in their key are left out. The outcome doesn't depend on how rows are divided
     into batches or on their order, and merging the same rows again changes nothing. A partition is
     read only if the batch has a key in its range, and rewritten only if it loses a row or has too
-    many folders. ``like`` is a cheaper frame that holds all the first keys of ``rows``.
+    many folders. ``like`` is a cheaper frame that spans the key ranges of ``rows``.
     """
     nothing = update.read(name, [])
     keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))

@@ -6,7 +6,7 @@ way the new rows are validated and the row counts refreshed before anything is p
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -78,7 +78,7 @@ def build_star(update: Update, staging: DataFrame, calendar: Calendar = DEFAULT_
     run_together(
         update.spark,
         lambda: update.append("rejected_rows", rejected_rows(staging, calendar, lines.added)),
-        lambda: _check_and_count(update, names.row_count(), {"fact_orders": lines.added}),
+        lambda: _check_and_count(update, names.row_count, {"fact_orders": lines.added}),
     )
 
 
@@ -251,12 +251,15 @@ def _settle(update: Update, batch: DataFrame, lines: Merged, history: DataFrame)
     parts["fact_orders"] = parts["fact_orders"].join(lines.added, list(LINE_KEY), "left_semi")
 
     def quarantine() -> None:
-        rows, ids = rejected, batch.select("row_id").union(lines.removed.select("row_id"))
+        rows, like = rejected, batch
         if not lines.removed.isEmpty():
-            rows = rows.unionByName(_displaced_rows(stored_copy(lines.removed), history))
-        merge(update, "rejected_rows", rows, ["row_id"], F.isnull("loaded_at"), like=ids)
+            displaced = stored_copy(_displaced_rows(lines.removed, history))
+            rows, like = rows.unionByName(displaced), like.unionByName(displaced, True)
+        # A row may be there already without its load time, if the history once lacked it.
+        like = like.selectExpr("row_id", "explode(array(loaded_at, NULL)) AS loaded_at")
+        merge(update, "rejected_rows", rows, ["row_id"], F.isnull("loaded_at"), like)
 
-    run_together(update.spark, quarantine, lambda: _check_and_count(update, history.count(), parts))
+    run_together(update.spark, quarantine, lambda: _check_and_count(update, history.count, parts))
 
 
 def _displaced_rows(lines: DataFrame, history: DataFrame) -> DataFrame:
@@ -267,13 +270,19 @@ def _displaced_rows(lines: DataFrame, history: DataFrame) -> DataFrame:
     return both.selectExpr(*SHAREABLE_COLUMNS, f"'{REPEATED_ID}' AS reason")
 
 
-def _check_and_count(update: Update, staged_rows: int, changed: Mapping[str, DataFrame]) -> None:
+def _check_and_count(
+    update: Update, count_staged: Callable[[], int], changed: Mapping[str, DataFrame]
+) -> None:
     """Validate the star, of some tables only the ``changed`` part, and store its sizes."""
     star = {table.name: update.read(table.name) for table in STAR_TABLES}
-    staging = update.spark.sql(f"SELECT 'staging' AS table_name, {staged_rows}L AS row_count")
+
+    def counts() -> DataFrame:
+        staging = update.spark.sql(f"SELECT 'staging', {count_staged()}L")
+        return staging.toDF("table_name", "row_count").union(row_counts(star)).coalesce(1)
+
     run_together(
         update.spark,
         lambda: require_valid(update, star, star | changed),
-        lambda: update.store("star_row_counts", staging.union(row_counts(star)).coalesce(1)),
+        lambda: update.store("star_row_counts", counts()),
         lambda: update.store("star_geo_cardinality", name_counts(update.read("name_spellings"))),
     )

@@ -334,8 +334,11 @@ SHAREABLE_COLUMNS = tuple(name for name in STAGING.schema.names if name not in P
 NAME_SPELLINGS = Table(
     "name_spellings", schema_of("column_name", "match_key", "spelling", "row_id")
 )
+# Row ids rise with the time of their load but have wide gaps, so load months are their ranges.
 REJECTED_ROWS = Table(
-    "rejected_rows", schema_of(*SHAREABLE_COLUMNS, "reason"), partition_by=by_key_range("row_id")
+    "rejected_rows",
+    schema_of(*SHAREABLE_COLUMNS, "reason"),
+    partition_by={"row_id": "coalesce(year(loaded_at) * 100 + month(loaded_at), 0)"},
 )
 MALFORMED_LINES = Table(
     "malformed_lines", schema_of("line_id", "file_name", "line_no", "raw_line", "reason")

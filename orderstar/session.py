@@ -14,6 +14,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

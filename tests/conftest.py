@@ -16,9 +16,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The suite is thousands of tiny jobs, which start faster with these two settings.
+            # The suite is thousands of tiny jobs, which start faster with these four settings.
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.buffer.pageSize": "1m",
+            "spark.hadoop.mapreduce.fileoutputcommitter.algorithm.version": "2",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
