@@ -98,8 +98,10 @@ def _repeats(occurrences: DataFrame, min_documents: int) -> DataFrame:
     # One row per splitter.
     seams = (
         occurrences.where(f"high IN ({', '.join(str(high) for high, _ in splitters) or 'NULL'})")
+        .select(*LINE_HASH, "precedence")
+        .distinct()
         .groupBy(*LINE_HASH)
-        .agg(F.min("precedence").alias("owner"), F.count_distinct("precedence").alias("holders"))
+        .agg(F.min("precedence").alias("owner"), F.count("*").alias("holders"))
     )
     by_document = Window.partitionBy(*LINE_HASH, "range").orderBy("precedence")
     whole = by_document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
