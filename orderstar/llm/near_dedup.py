@@ -25,7 +25,7 @@ from orderstar.operators.joins import lookup
 from orderstar.sources.scratch import stored_copy
 
 # In sizing blocks a document counts as this many shingles at least, which bounds their pairs.
-LEAST_LOAD = 1_000
+LEAST_LOAD = 2_000
 # Overlaps are summed over so many shingles at a time.
 MATRIX_COLUMNS = 4_096
 TILE = ["pivot", "one_block", "other_block"]
@@ -65,7 +65,8 @@ def near_duplicate_classes(
 
     columns = "fingerprint binary, signature binary, size bigint"
     sketches = stored_copy(map_texts(texts(docs, identity()), sketch, columns))
-    distinct = sketches.groupBy("fingerprint", "signature", "size").agg(_smallest_id("doc_id"))
+    same_bag = sketches.groupBy("fingerprint", "signature", "size")
+    distinct = stored_copy(same_bag.agg(_smallest_id("doc_id")))
     members = stored_copy(_neighbourhoods(distinct.dropna(), bands, band_size))
     candidates = with_ids(texts(docs), members.select("doc_id"))
     bags = stored_copy(map_texts(candidates, occurrences, "bag array<bigint>"))
@@ -80,11 +81,8 @@ def near_duplicate_classes(
         seated = _open_tiles(_without_loners(crowds, bags, threshold), classes, block_shingles)
         classes = connected_components(classes.union(_verified_links(seated, bags, threshold)))
 
-    by_bag = (
-        sketches.groupBy("fingerprint")
-        .agg(_smallest_id("node"))
-        .join(classes, "node", "left")
-        .selectExpr("fingerprint", "coalesce(parent, node) AS class_id")
+    by_bag = distinct.join(classes, F.col("doc_id") == F.col("node"), "left").selectExpr(
+        "fingerprint", "coalesce(parent, doc_id) AS class_id"
     )
     return lookup(sketches, by_bag, ["fingerprint"]).selectExpr(
         "doc_id", "class_id", "doc_id <=> class_id AS kept", "identity"
