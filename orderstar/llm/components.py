@@ -18,19 +18,21 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     ``links`` is a stored table of ``node`` and a smaller ``parent``. In each round, every task
     turns its links into stars, and then every link skips to its parent's parent. That halves long
-    chains. Links are dealt by their larger end, so the hub of a huge star is never a hot key.
+    chains. Links are then dealt by their larger end, so the hub of a huge star is no hot key.
     """
-    tasks = links.count() // links_per_task + 2
+    tasks = links.count() // links_per_task + 1
+    links = links.coalesce(tasks)
     while True:
-        links = stored_copy(links.repartition(tasks, "node").mapInArrow(_contract, LINK_COLUMNS))
+        links = stored_copy(links.mapInArrow(_contract, LINK_COLUMNS))
         as_node = links.selectExpr("node AS id", "1 AS parents", "0 AS is_parent")
         roles = as_node.union(links.selectExpr("parent", "0", "1")).groupBy("id")
         if not roles.agg(F.expr("sum(parents) + max(is_parent) AS n")).where("n > 1").count():
             return links
         above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        links = links.join(above, "parent", "left").selectExpr(
+        skipped = links.join(above, "parent", "left").selectExpr(
             "node", "coalesce(grandparent, parent) AS parent"
         )
+        links = skipped.repartition(tasks, "node")
 
 
 def stars(one_end: np.ndarray, other_end: np.ndarray) -> pa.Table:
