@@ -10,10 +10,10 @@ furniture count in the page's totals, but add nothing to a sum and are never out
 """
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from math import e, log
 
 import pyarrow as pa
@@ -22,6 +22,22 @@ from pyspark.sql import functions as F
 
 from orderstar.llm.batches import map_texts
 
+# Markup that is never closed runs to the end of the page, as in browsers. So no match is tried
+# twice, whereas ``html.parser`` takes minutes for some broken pages of 100 KB.
+IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+MARKUP = re.compile(
+    rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+            | (?P<raw>script|style|textarea|title)(?=[\s/>]){IN_TAG}(?<!/)>
+              .*?(?:</(?P=raw)\b[^>]*>?|\Z)
+            | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{IN_TAG})>?
+            | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*))?""")
+SELF_CLOSING = {"/", " /", "\n/", '"/', "'/"}
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 # HTML elements by what they mean for the text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set(
@@ -93,8 +109,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and the blocks
     are joined by line feeds. Null, empty and textless pages give the empty string. Broken markup
-    is mended, at any length and depth. Of equally dense regions all are kept. Rows are extracted
-    on their own, whatever their ids, and nothing is shuffled.
+    is mended in linear time, at any length and depth. Of equally dense regions all are kept. Rows
+    are extracted on their own, whatever their ids, and nothing is shuffled.
     """
 
     def extract(htmls: pa.Array) -> list[list[str]]:
@@ -122,65 +138,64 @@ def composite_density(
     return chars / tags * log(chars / max(link_chars, 1) * tags / max(links, 1), log(linkage + e))
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """The visible elements of a page, each after its parent. The first is the body."""
 
     def __init__(self):
-        super().__init__()
         self.nodes = [Node("body")]
-        self.open = self.nodes[0]
-        self.open_tags = Counter()
+        self.open = self.nodes[:]
+        self.open_depths: dict[str, list[int]] = defaultdict(list)
 
     def build(self, html: str) -> list[Node]:
-        # The parser rejects unknown marked sections, which browsers take for comments.
-        self.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
-        self.close()
+        html, done = DECIMAL_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")), 0
+        for markup in MARKUP.finditer(html):
+            self._add_text(html[done : markup.start()])
+            done, tag = markup.end(), (markup["tag"] or "").lower()
+            if tag in ("", "html", "head", "body"):
+                continue
+            if not markup["slash"]:
+                self._start(tag, markup["attributes"])
+            if markup["slash"] or markup["attributes"][-2:] in SELF_CLOSING:
+                self._end(HEADINGS if tag in HEADINGS else (tag,))
+        self._add_text(html[done:])
         return self.nodes
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
-            return
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self._end({"p"}, UNSEEN)
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
-        parent, given = self.open, dict(attrs)
+        parent = self.open[-1]
+        given = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
         node = Node(tag, parent, unseen=parent.unseen or tag in UNSEEN)
         node.in_link = parent.in_link or (tag == "a" and "href" in given)
         node.in_article = parent.in_article or tag == "article"
         if given:
-            labels = " ".join(given.get(name) or "" for name in ("class", "id", "role"))
+            labels = " ".join(given.get(name, "") for name in ("class", "id", "role"))
             node.names = frozenset(word.lower() for word in NAME_WORD.findall(labels))
-            node.unseen |= "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or ""))
+            node.unseen |= "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
         if not node.unseen:
             parent.content.append(node)
             self.nodes.append(node)
         if tag not in VOID:
-            self.open = node
-            self.open_tags[tag] += 1
+            self.open_depths[tag].append(len(self.open))
+            self.open.append(node)
 
-    def handle_endtag(self, tag: str) -> None:
-        self._end(HEADINGS if tag in HEADINGS else (tag,), ())
+    def _add_text(self, escaped: str) -> None:
+        if escaped and not (node := self.open[-1]).unseen:
+            text = unescape(escaped)
+            node.content.append(text)
+            node.own_chars += len(text.strip())
 
-    def handle_data(self, data: str) -> None:
-        if not self.open.unseen:
-            self.open.content.append(data)
-            self.open.own_chars += len(data.strip())
-
-    def _end(self, tags, limits) -> None:
+    def _end(self, tags: Iterable[str], limits: Iterable[str] = ()) -> None:
         """End the innermost open element with one of the tags, and all that is open inside it."""
-        if not any(self.open_tags.get(tag) for tag in tags):
-            return
-        ended = []
-        for node in self.open.path_to_body():
-            ended.append(node.tag)
-            if node.tag in tags:
-                for tag in ended:
-                    self.open_tags[tag] -= 1
-                self.open = node.parent
-                return
-            if node.tag in limits:
-                return
+        if (depth := self._innermost(tags)) and depth > self._innermost(limits):
+            while len(self.open) > depth:
+                self.open_depths[self.open.pop().tag].pop()
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """How deep the innermost open element with one of the tags lies; 0 if there is none."""
+        return max([depths[-1] for tag in tags if (depths := self.open_depths.get(tag))], default=0)
 
 
 def _count(nodes: list[Node]) -> None:

@@ -1,6 +1,7 @@
 """The article is found in many layouts. All pages are made up for the tests."""
 
 from math import e, log
+from time import process_time
 
 import hypothesis
 import pytest
@@ -53,12 +54,34 @@ def test_the_article_and_nothing_else_is_extracted(layout):
         ("<div><p>tied</p></div><div><p>rows</p></div>", "tied\nrows"),
         ("<![odd[ x ]]></div></p><p>mended", "mended"),
         (f"<nav>{LINKS}</nav><script>alert(1)", ""),
+        ("<P title='a > b' CLASS=x>1 < 2 <!--> <?php ?>holds</P><!-- never closed", "1 < 2 holds"),
+        ('<title>a <b c</TITLE><script src="x"/><div class="ad" /><p>seen<a href="cut', "seen"),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="endless references"),
     ],
 )
 def test_blocks_are_decoded_and_tidied(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "opening, repeated",
+    [
+        ("", "<a "),
+        ("", "<!--"),
+        ("", "<script "),
+        ("", "<b c='"),
+        ("<b ", " "),
+        ("<style>", "</styl"),
+        ("<p><button>", "<div>a"),
+        pytest.param("<ul><li><ul>" + "<span>" * 50_000, "<li></li>", id="deep list"),
+    ],
+)
+def test_broken_markup_doesnt_stall_a_task(opening, repeated):
+    start = process_time()
+    assert main_text(f"<article>{STORY}</article>{opening}{repeated * 50_000}") == "\n".join(BLOCKS)
+    assert process_time() - start < 10
+
+
 def test_density_follows_the_published_formula():
     expected = 100 / 4 * log(100 / 20 * 4 / 2) / log(log(100 / 80 * 20 + 0.1 * 100 + e))
     assert composite_density(100, 4, 20, 2, 0.1) == pytest.approx(expected)
