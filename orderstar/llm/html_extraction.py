@@ -59,7 +59,8 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, {"dl"})),
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
 }
-# Words in a class, id or role that mark furniture.
+# Attributes that name an element, and the words in them that mark furniture.
+NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
 COMMENT_NAMES = set("comment comments commentlist discussion disqus replies reply respond".split())
 FURNITURE_NAMES = COMMENT_NAMES.union(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs"
@@ -68,6 +69,13 @@ FURNITURE_NAMES = COMMENT_NAMES.union(
     " share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar"
     " widget".split()
 )
+# With one of these words, as in "entry-header", a header is the article's own.
+STORY_NAMES = set("article entry post story".split())
+# Classes such as "has-sidebar" or "tag-social" say what is near an element, not what it is.
+MODIFIER_CLASS = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_][\w-]*")
+COMMENTS_TITLE = re.compile(
+    r"(?:\d+ |reader )?(?:comments|replies)(?: \(\d+\))?|leave a (?:comment|reply)", re.IGNORECASE
+)
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A further region continues the article if its density sum is this share of the greatest.
@@ -171,7 +179,7 @@ class _TreeBuilder:
         node.in_link = parent.in_link or (tag == "a" and "href" in given)
         node.in_article = parent.in_article or tag == "article"
         if given:
-            labels = " ".join(given.get(name, "") for name in ("class", "id", "role"))
+            labels = MODIFIER_CLASS.sub("", " ".join(given.get(n, "") for n in NAMING_ATTRIBUTES))
             node.names = frozenset(word.lower() for word in NAME_WORD.findall(labels))
             node.unseen |= "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
         if not node.unseen:
@@ -231,18 +239,32 @@ def _weigh(nodes: list[Node]) -> None:
 
 def _is_furniture(node: Node, body: Node) -> bool:
     marks = (node.names & FURNITURE_NAMES) | ({node.tag} & FURNITURE)
-    if node.in_article:
+    if node.in_article or node.names & STORY_NAMES:
         marks -= {"header"}
+    if _is_titled_comments(node):
+        marks |= {"comments"}
     if not marks or node.tag in ("main", "h1") or (node.tag == "article" and node.has_headline):
         return False
     if node.tag not in BLOCKS and node.parent.tag not in CONTAINERS:
         return False
     if node.tag in FURNITURE - {"form"}:
         return True
-    # A form or a "has-sidebar" class may wrap the whole page, article and all.
-    is_most = 2 * (node.chars - node.link_chars) > body.chars - body.link_chars
+    # A form or a "sidebar-layout" class may wrap the whole page, article and all.
+    prose, page_prose = node.chars - node.link_chars, body.chars - body.link_chars
+    is_all = node.chars == body.chars or (node.tag == "form" and prose == page_prose)
     holds_story = node.has_headline or (node.has_article and not marks & COMMENT_NAMES)
-    return not (is_most and (holds_story or node.chars == body.chars))
+    return not (2 * prose > page_prose and (holds_story or is_all))
+
+
+def _is_titled_comments(node: Node) -> bool:
+    """Whether a section opens with a heading such as "12 comments"."""
+    if node.tag not in ("div", "section") or node.own_chars:
+        return False
+    first = next((item for item in node.content if isinstance(item, Node)), node)
+    if first.tag not in HEADINGS - {"h1"}:
+        return False
+    title = "".join(item for item in first.content if isinstance(item, str))
+    return bool(COMMENTS_TITLE.fullmatch(" ".join(title.split())))
 
 
 def _select(body: Node) -> tuple[list[Node], float]:
@@ -266,7 +288,8 @@ def _select(body: Node) -> tuple[list[Node], float]:
         node = waiting.pop()
         is_twin = node.parent is main.parent and node.names and node.names == main.names
         is_large = densest[node].density_sum >= CONTINUATION_SHARE * best.density_sum
-        if node is main or (node.tag == "h1" and node.parent is main.parent and not node.links):
+        is_title = node.tag == "h1" or (node.has_headline and node.names & STORY_NAMES)
+        if node is main or (is_title and node.parent is main.parent and not node.links):
             regions.append(node)
         elif node in above:
             waiting.extend(reversed(node.children()))

@@ -34,6 +34,14 @@ LAYOUTS = {
     "headline apart": f"<div>{LINKS}</div><div>{HEADLINE}<div>{PARAGRAPHS}</div></div>",
     "in parts": f"<div>{LINKS}</div><div class='part'>{HEADLINE}<p>{BLOCKS[1]}<p>{BLOCKS[2]}</div>"
     f"<div>Buy</div><div class='part'><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div>",
+    "titled comments": f"<div>{STORY}</div><div> <h3>6 Comments</h3>{CHATTER}</div>",
+    "comments inside": f"<article>{STORY}<section><h2>Comments</h2><article>{CHATTER}</article>"
+    "</section><div itemprop='comment'>First!</div></article>",
+    "entry": f"<div>{LINKS}</div><div><header class='entry-header'>{HEADLINE}</header>"
+    f"<div class='entry-content'>{PARAGRAPHS}</div></div>",
+    "modifier": f"<div class='page with-sidebar'><div><h2>{BLOCKS[0]}</h2>{PARAGRAPHS}</div>"
+    f"<div class='sidebar'>{prose(4, 40)}</div></div><footer>Imprint</footer>",
+    "all in a form": f"<a href='#top'>Skip</a><form><div><h2>{BLOCKS[0]}</h2>{PARAGRAPHS}</div>",
     "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join(BLOCKS)}</div>",
     "never closed": f"<nav>{LINKS}</nav><article>{STORY.replace('</p>', '<b>')}<footer>Imprint",
 }
