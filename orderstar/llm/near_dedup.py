@@ -5,10 +5,10 @@
    buckets with the same smallest id form a neighbourhood, so every candidate pair lies in one.
 3. A neighbourhood is cut into blocks of bounded size. Within a block the multiset overlaps are
    computed exactly, and only a spanning forest of the links is emitted, never the pairs.
-4. A neighbourhood of several blocks is a crowd. Its members that have ended up in its largest class
-   needn't meet again, and those with too many shingles of their own can't have a link. The rest
-   meet everyone, a pair of blocks per task. So nothing is capped, and a huge crowd costs linear
-   time if its members are alike or share only boilerplate.
+4. A neighbourhood of several blocks is a crowd, whose members meet again a pair of blocks at a
+   time. Spared are two members of its largest class, and two that have too many shingles of their
+   own to be linked. So nothing is capped, and a huge crowd costs linear time if its members are
+   alike, fill in one template, or are separate edits of one original.
 """
 
 import numpy as np
@@ -29,6 +29,8 @@ LEAST_LOAD = 2_000
 # Overlaps are summed over so many shingles at a time.
 MATRIX_COLUMNS = 4_096
 TILE = ["pivot", "one_block", "other_block"]
+# A crowd member's side is the sum of its traits. Two that share a trait needn't be compared.
+IN_LARGEST_CLASS, ALOOF, SIDES = 1, 2, 4
 
 
 def near_duplicate_classes(
@@ -123,44 +125,57 @@ def _neighbourhoods(sketches: DataFrame, bands: int, band_size: int) -> DataFram
 
 
 def _without_loners(crowds: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Drop those who share too little of their bag with all others in crowds together."""
-    shingles = bags.join(crowds, "doc_id", "left_semi").selectExpr(
-        "doc_id", "size(bag) AS size", "xxhash64(bag) AS version", "explode(bag) AS shingle"
+    """Drop those who share too little of their bag with all others in crowds, and mark the aloof.
+
+    Shingles that nobody else has add to a union and never to an overlap. A member is ``aloof`` if
+    a partner with as many of them as itself would miss the threshold. Of two aloof members one is
+    such a partner to the other, so they have no link.
+    """
+    version = ["doc_id", "size", "version"]
+    crowded = bags.join(crowds, "doc_id", "left_semi").selectExpr(
+        "doc_id", "size(bag) AS size", "xxhash64(bag) AS version", "bag"
     )
     owned = (
-        shingles.groupBy("shingle")
-        .agg(*[F.min(name).alias(name) for name in shingles.columns[:3]], F.count("*").alias("n"))
-        .where("n = 1")
+        crowded.select(*version, F.explode("bag").alias("shingle"))
+        .groupBy("shingle")
+        .agg(*[F.min(name).alias(name) for name in version], F.count("*").alias("own"))
+        .where("own = 1")
+        .drop("shingle")
+        .unionByName(crowded.select(*version, F.lit(0).alias("own")))
+    )
+    per_text = owned.groupBy(*version).agg(F.sum("own").alias("own"))
+    fewest = per_text.groupBy("doc_id", "size").agg(F.min("own").alias("own"))
+    size, own = F.col("size"), F.col("own")
+    return (
+        crowds.join(fewest, ["doc_id", "size"])
+        .where((size - own) / size >= threshold)
+        .withColumn("aloof", (size - own) / (size + own) < threshold)
     )
-    loners = owned.groupBy("doc_id", "size", "version").count()
-    loners = loners.where((F.col("size") - F.col("count")) / F.col("size") < threshold)
-    return crowds.join(loners, ["doc_id", "size"], "left_anti")
 
 
 def _open_tiles(crowds: DataFrame, classes: DataFrame, block_shingles: int) -> DataFrame:
-    """Seat every two members of a crowd at one tile, unless both are in its largest class.
+    """Seat every two members of a crowd at one tile, unless they share a trait.
 
-    The others fill the first ``outer`` blocks, and the largest class the remaining ones.
+    Each side has blocks of its own, whose numbers leave that side when divided by ``SIDES``.
     """
     classed = stored_copy(
         crowds.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").selectExpr(
-            "pivot", "doc_id", "size", "coalesce(parent, doc_id) AS class_id"
+            "pivot", "doc_id", "size", "aloof", "coalesce(parent, doc_id) AS class_id"
         )
     )
     weight = F.struct("count", "class_id")
     largest = classed.groupBy("pivot", "class_id").count().groupBy("pivot")
     largest = largest.agg(F.max(weight).class_id.alias("largest"))
-    inside = F.col("class_id") == F.col("largest")
-    sided = stored_copy(lookup(classed, largest, ["pivot"]).withColumn("inside", inside))
-    counts = sided.groupBy("pivot").agg(
-        _blocks(~F.col("inside"), block_shingles).alias("outer"),
-        _blocks(F.col("inside"), block_shingles).alias("inner"),
-    )
+    traits = F.expr(f"IF(class_id = largest, {IN_LARGEST_CLASS}, 0) + IF(aloof, {ALOOF}, 0)")
+    sided = stored_copy(lookup(classed, largest, ["pivot"]).withColumn("side", traits))
+    per_side = [_blocks(F.col("side") == side, block_shingles) for side in range(SIDES)]
+    counts = sided.groupBy("pivot").agg(F.array(*per_side).alias("blocks"))
     return (
-        lookup(sided, counts.where("outer > 0"), ["pivot"], "inner")
-        .withColumn("draw", F.xxhash64("pivot", "doc_id"))
-        .withColumn("own", F.expr("IF(inside, outer + pmod(draw, inner), pmod(draw, outer))"))
-        .withColumn("met", F.expr("explode(sequence(0, IF(inside, outer, outer + inner) - 1))"))
+        lookup(sided, counts, ["pivot"])
+        .withColumn("own", F.expr(f"side + {SIDES} * pmod(xxhash64(pivot, doc_id), blocks[side])"))
+        .select("*", F.posexplode("blocks").alias("facing", "filled"))
+        .where("(side & facing) = 0 AND filled > 0")
+        .withColumn("met", F.expr(f"explode(sequence(facing, {SIDES} * filled - 1, {SIDES}L))"))
         .withColumns({"one_block": F.least("own", "met"), "other_block": F.greatest("own", "met")})
     )
 

@@ -88,6 +88,20 @@ def test_alike_members_and_mere_boilerplate_dont_meet_again(spark, monkeypatch):
     assert [seated.isEmpty() for seated, *_ in rounds] == [False, True]
 
 
+@pytest.mark.parametrize("with_template", [False, True])
+def test_a_crowd_just_below_the_threshold_costs_linear_time(spark, monkeypatch, with_template):
+    # Two filled-in forms have a similarity of 0.77, and each has 0.87 with the bare template.
+    template = prose("template", 104)
+    rows = [(n, template + "".join(f" {n}.{word}" for word in range(15))) for n in range(200)]
+    rows += [(200, template)] * with_template
+    passes = fail_on_call(monkeypatch, near_dedup, "_verified_links", 0)
+    classes = near_duplicate_classes(documents(spark, rows), block_shingles=10_000)
+    assert sorted_rows(classes, "doc_id", "class_id") == classes_of_all_pairs(rows)
+    assert classes.where("kept").count() == (1 if with_template else 200)
+    seats = passes[1][0].where("doc_id < 200").groupBy("pivot", "doc_id").count()
+    assert seats.where("count > 1").isEmpty()
+
+
 def test_dropping_near_copies_leaves_one_whole_row_per_class(spark):
     text = prose(1, 200)
     rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (None, text), (None, "lone"), (9, None)]
