@@ -20,8 +20,9 @@ from xxhash import xxh3_128_digest
 from orderstar.llm.bag_minhash import GOLDEN, shingle_bags, signatures
 from orderstar.llm.batches import map_texts, offsets_of, spans
 from orderstar.llm.components import LINK_COLUMNS, connected_components, stars
-from orderstar.llm.corpus import identity, pick_documents, texts, with_ids
+from orderstar.llm.corpus import identity, pick_documents, shuffle_partitions, texts, with_ids
 from orderstar.operators.joins import lookup
+from orderstar.operators.numbering import running_totals
 from orderstar.sources.scratch import stored_copy
 
 # In sizing blocks a document counts as this many shingles at least, which bounds their pairs.
@@ -76,12 +77,13 @@ def near_duplicate_classes(
     sizes = stored_copy(members.groupBy("pivot").agg(_blocks(F.lit(True), block_shingles)))
     block = F.pmod(F.xxhash64("pivot", "doc_id"), "blocks")
     seated = lookup(members, sizes, ["pivot"]).withColumns(dict.fromkeys(TILE[1:], block))
-    classes = connected_components(_verified_links(seated, bags, threshold))
+    classes = connected_components(_verified_links(seated, bags, threshold, block_shingles))
 
     if not (crowded := sizes.where("blocks > 1")).isEmpty():
         crowds = stored_copy(lookup(members, crowded, ["pivot"], "left_semi"))
         seated = _open_tiles(_without_loners(crowds, bags, threshold), classes, block_shingles)
-        classes = connected_components(classes.union(_verified_links(seated, bags, threshold)))
+        links = _verified_links(seated, bags, threshold, block_shingles)
+        classes = connected_components(classes.union(links))
 
     by_bag = distinct.join(classes, F.col("doc_id") == F.col("node"), "left").selectExpr(
         "fingerprint", "coalesce(parent, doc_id) AS class_id"
@@ -101,10 +103,15 @@ def _smallest_id(name: str) -> Column:
     return F.min("doc_id").alias(name)
 
 
+def _load(block_shingles: int) -> Column:
+    """How much of a block a member takes up."""
+    return F.least(F.greatest("size", F.lit(LEAST_LOAD)), F.lit(block_shingles))
+
+
 def _blocks(counted: Column, block_shingles: int) -> Column:
     """How many blocks the counted members of a group fill."""
-    load = F.least(F.greatest("size", F.lit(LEAST_LOAD)), F.lit(block_shingles))
-    return F.ceil(F.sum(F.when(counted, load).otherwise(0)) / block_shingles).alias("blocks")
+    load = F.sum(F.when(counted, _load(block_shingles)).otherwise(0))
+    return F.ceil(load / block_shingles).alias("blocks")
 
 
 def _neighbourhoods(sketches: DataFrame, bands: int, band_size: int) -> DataFrame:
@@ -180,15 +187,31 @@ def _open_tiles(crowds: DataFrame, classes: DataFrame, block_shingles: int) -> D
     )
 
 
-def _verified_links(seated: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """A spanning forest of the true links among the documents at each tile."""
+def _verified_links(
+    seated: DataFrame, bags: DataFrame, threshold: float, block_shingles: int
+) -> DataFrame:
+    """A spanning forest of the true links among the documents at each tile.
+
+    Most tiles hold two documents and a few hold hundreds. Hashing would give some tasks several of
+    the full ones, so the tiles are lined up and cut into runs of equal load.
+    """
 
     def verify(tile: pa.Table) -> pa.Table:
         ids = tile["doc_id"].to_numpy()
         one, other = _similar_pairs(tile["bag"].combine_chunks(), threshold)
         return stars(ids[one], ids[other])
 
-    tiles = seated.select(*TILE, "doc_id").join(bags, "doc_id").groupBy(*TILE)
+    loads = seated.groupBy(*TILE).agg(F.sum(_load(block_shingles)).alias("load"))
+    lined_up, totals = running_totals(loads, [F.xxhash64(*TILE), *TILE], so_far=F.col("load"))
+    per_task = max(block_shingles, totals["so_far"] // shuffle_partitions(bags.sparkSession) + 1)
+    tasks = lined_up.selectExpr(*TILE, f"int((so_far - load) DIV {per_task}) AS task")
+    tiles = (
+        seated.select(*TILE, "doc_id")
+        .join(tasks, TILE)
+        .join(bags, "doc_id")
+        .repartitionById(totals["so_far"] // per_task + 1, "task")
+        .groupBy("task", *TILE)
+    )
     return stored_copy(tiles.applyInArrow(verify, LINK_COLUMNS))
 
 
