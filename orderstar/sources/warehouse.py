@@ -161,7 +161,8 @@ class Update(Snapshot):
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         """Write rows for a table, and return their new folders: one per partition."""
         self._check_types(name, rows)
-        folder, rows = self.new_path(name), rows.selectExpr(*self.schema(name).names)
+        quoted = [f"`{column.replace('`', '``')}`" for column in self.schema(name).names]
+        folder, rows = self.new_path(name), rows.selectExpr(*quoted)
         if not self.partition_by(name):
             rows.write.parquet(f"{self.root}/{folder}")
             return [folder]

@@ -225,3 +225,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_stored_result_may_have_any_column_names(spark, warehouse):
+    names = ["two words", "a.b", "tick`", "1 + 1"]
+    with warehouse.update() as update:
+        update.store("odd_names", spark.sql("SELECT 1, 2, 3, 4").toDF(*names))
+    assert warehouse.read("odd_names").first().asDict() == dict(zip(names, (1, 2, 3, 4)))
