@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.operators.joins import lookup
 from orderstar.sources.scratch import stored_copy
 
 LINK_COLUMNS = "node bigint, parent bigint"
@@ -18,7 +19,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     ``links`` is a stored table of ``node`` and a smaller ``parent``. In each round, every task
     turns its links into stars, and then every link skips to its parent's parent. That halves long
-    chains. Links are then dealt by their larger end, so the hub of a huge star is no hot key.
+    chains. The hub of a huge star is salted in that step, and links are then dealt by their larger
+    end, so no task gets all of them.
     """
     tasks = links.count() // links_per_task + 1
     links = links.coalesce(tasks)
@@ -28,11 +30,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         roles = as_node.union(links.selectExpr("parent", "0", "1")).groupBy("id")
         if not roles.agg(F.expr("sum(parents) + max(is_parent) AS n")).where("n > 1").count():
             return links
-        above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        skipped = links.join(above, "parent", "left").selectExpr(
-            "node", "coalesce(grandparent, parent) AS parent"
-        )
-        links = skipped.repartition(tasks, "node")
+        links = to_grandparents(links).repartition(tasks, "node")
+
+
+def to_grandparents(links: DataFrame) -> DataFrame:
+    """Every link, moved on to the smallest parent of its parent if that has one."""
+    above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+    skipped = lookup(links, above, ["parent"])
+    return skipped.selectExpr("node", "coalesce(grandparent, parent) AS parent")
 
 
 def stars(one_end: np.ndarray, other_end: np.ndarray) -> pa.Table:

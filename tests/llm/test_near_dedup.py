@@ -6,10 +6,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderstar.llm import near_dedup
 from orderstar.llm.bag_minhash import Bags, signatures
-from orderstar.llm.components import connected_components
+from orderstar.llm.components import connected_components, to_grandparents
 from orderstar.llm.near_dedup import drop_near_copies, near_duplicate_classes
 from tests.llm.corpora import documents, prose
 from tests.support import AS_IF_LARGE, fail_on_call, settings, sorted_rows
@@ -122,3 +123,12 @@ def test_a_long_shuffled_chain_and_a_star_are_components(spark):
     table = spark.createDataFrame(links, "node long, parent long")
     found = sorted_rows(connected_components(table, links_per_task=200))
     assert found == [(n, n // 300 * 300) for n in range(400) if n % 300]
+
+
+def test_the_links_of_a_huge_star_are_spread_over_the_tasks(spark):
+    links = spark.range(1, 8001, 1, 8).selectExpr("id AS node", "least(id - 1, 1) AS parent")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        tasks = to_grandparents(links).groupBy(F.spark_partition_id(), "parent").count().collect()
+    assert {task.parent for task in tasks} == {0}
+    assert sum(task["count"] for task in tasks) == 8000
+    assert max(task["count"] for task in tasks) < 4500
