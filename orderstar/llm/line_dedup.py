@@ -54,8 +54,6 @@ def keep_bitmaps(
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Per input row: ``doc_id, n_lines, n_dropped``, and the ``text`` of the lines that stay."""
-    keeps = F.flatten(F.transform("runs", lambda length, run: F.array_repeat(run % 2 == 0, length)))
-    kept = F.zip_with(F.split("text", "\n"), keeps, lambda line, keep: F.when(keep, line))
     dropped = F.transform("runs", lambda length, run: length * (run % 2))
     return (
         texts(docs, identity())
@@ -64,11 +62,27 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
             "doc_id",
             F.col("n_lines").cast("long"),
             F.aggregate(dropped, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_dropped"),
-            F.array_join(kept, "\n").alias("text"),
+            _kept_text().alias("text"),
         )
     )
 
 
+def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
+    """Every input row with all its columns, and as ``text`` the lines that ``keep_bitmaps`` keeps.
+
+    A null text, and one that loses all its lines, becomes empty. No other column changes.
+    """
+    packed = texts(docs, identity(), F.struct("*").alias("row"))
+    judged = packed.join(keep_bitmaps(docs, min_length, min_documents), "identity")
+    return judged.select(F.col("row").withField("text", _kept_text()).alias("row")).select("row.*")
+
+
+def _kept_text() -> Column:
+    keeps = F.flatten(F.transform("runs", lambda length, run: F.array_repeat(run % 2 == 0, length)))
+    kept = F.zip_with(F.split("text", "\n"), keeps, lambda line, keep: F.when(keep, line))
+    return F.array_join(kept, "\n")
+
+
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
     """The lines that are long enough to compare, and a row without a hash at each text's end."""
     lines = F.array_append(F.split("text", "\n"), F.lit(None).cast("string"))

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from orderstar.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from orderstar.llm.line_dedup import apply_bitmaps, drop_repeated_lines, keep_bitmaps
 from tests.llm.corpora import assert_native, documents, prose
 from tests.support import AS_IF_LARGE, in_order, settings, sorted_rows
 
@@ -67,3 +67,17 @@ def test_bitmaps_are_runs_of_kept_and_dropped_lines(spark):
 def test_no_documents_have_no_lines(spark):
     docs = documents(spark, [])
     assert apply_bitmaps(docs, keep_bitmaps(docs)).collect() == []
+
+
+def test_whole_rows_lose_nothing_but_their_repeated_lines(spark):
+    notice = "Subscribe to our weekly newsletter"
+    rows = [(1, f"one\n{notice}\ntwo", "a"), (2, notice, None), (3, notice, "c"), (4, None, "d")]
+    docs = documents(spark, [*rows, rows[0], (None, notice, "e")])
+    kept = drop_repeated_lines(docs)
+    assert kept.dtypes == docs.dtypes
+    assert sorted_rows(kept, "doc_id", "text", "source") == [
+        *[(None, notice, "e"), (1, "one\ntwo", "a"), (1, "one\ntwo", "a")],
+        *[(2, "", None), (3, notice, "c"), (4, "", "d")],
+    ]
+    assert set(sorted_rows(kept, "row", "runs", "identity")) == {("row", "runs", "identity")}
+    assert_native(kept)
