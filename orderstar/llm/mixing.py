@@ -6,8 +6,8 @@ highest quotient target / (2 * blocks so far + 1), and the shards fill up in tur
 shard a whole number of blocks from each source. A source serves its quotas from a seeded block
 onwards, round the ring, so no word is repeated before all others have been used.
 
-Everything is a DataFrame expression, and no text is shuffled. The windows without a partition hold
-one row per source.
+Everything is a DataFrame expression, and no text is shuffled to plan a mix. The windows without a
+partition hold one row per source.
 """
 
 from collections.abc import Mapping
@@ -21,7 +21,7 @@ from orderstar.operators.joins import lookup
 from orderstar.operators.numbering import running_totals
 from orderstar.sources.scratch import stored_copy
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD, GAP = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]*"
 # Blocks shrink until the smallest target is this many of them, so that rounding hardly matters.
 LEAST_BLOCKS = 200
 
@@ -90,6 +90,24 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     return pick_documents(docs, mix.groupBy("identity").agg(times.alias("copies")))
 
 
+def mixed_passages(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The ``mix`` word for word: per draw its ``shard, doc_id, source, first_word, words, text``.
+
+    Texts are cut where a shard's blocks end, so every shard gets exactly its quotas. A passage
+    keeps the white space after each of its words. Texts without words give no row.
+    """
+    wording = texts(docs, identity()).drop("doc_id").dropDuplicates(["identity"])
+    spaced = F.regexp_extract_all("text", F.lit(WORD + GAP), 0).alias("spaced")
+    passage = F.expr("array_join(slice(spaced, int(first_word + 1), int(words)), '') AS text")
+    return (
+        mix.where("taken > 0")
+        .join(wording, "identity")
+        .select("doc_id", "source", "draws", spaced)
+        .select("doc_id", "source", "spaced", F.inline("draws"))
+        .select("shard", "doc_id", "source", "first_word", "words", passage)
+    )
+
+
 def apportion(targets: DataFrame, blocks: int, shards: int) -> DataFrame:
     """Deal ``blocks`` to rows of ``source_rank`` and a positive ``target``, by highest quotient.
 

@@ -10,6 +10,7 @@ from orderstar.llm.mixing import (
     listed_weights,
     mix_sources,
     mixed_documents,
+    mixed_passages,
     repeating_weights,
 )
 from tests.llm.corpora import assert_native, documents, prose
@@ -123,3 +124,19 @@ def test_unlisted_sources_stay_out_and_caps_may_shrink_the_mix(spark):
 def test_nothing_is_taken_from_nothing(spark, rows):
     mix = mix_sources(documents(spark, rows), repeating_weights(1))
     assert sorted_rows(mix, "size", "source_size", "target", "taken") == [(0, 0, 0, 0)] * len(rows)
+
+
+def test_passages_hold_exactly_the_words_that_are_drawn(spark):
+    rows = [(n, prose(n, 40 + n).replace("a ", "a\n\t"), "ab"[n % 2]) for n in range(30)]
+    rows += [rows[0], (None, " no id ", None), (40, None, "a"), (41, prose("long", 3000), "a")]
+    docs, wording = documents(spark, rows), {doc_id: text for doc_id, text, _ in rows}
+    mix = mix_sources(docs, repeating_weights(1, 2), shards=4)
+    passages, per_shard = mixed_passages(docs, mix), Counter()
+    for row in passages.collect():
+        assert row.text in wording[row.doc_id]
+        assert row.text.split() == wording[row.doc_id].split()[row.first_word :][: row.words]
+        per_shard[row.shard] += len(row.text.split())
+    total = sum(row.taken for row in mix.collect())
+    assert per_shard.total() == total
+    assert dict(per_shard) == pytest.approx(dict.fromkeys(range(4), total / 4), abs=2)
+    assert_native(passages)
