@@ -6,6 +6,9 @@ are called. A null text is an empty one, and an empty table stays empty. Rows th
 its text leave the exact deduplication as one; the mix then repeats documents on purpose.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.llm.corpus import read_table
@@ -15,7 +18,9 @@ from orderstar.llm.near_dedup import drop_near_copies
 from orderstar.llm.piece_encoding import encode_documents, load_vocabulary
 from orderstar.llm.queries import SHARDS, SOURCE_WEIGHTS, piece_model_file, training_labels
 from orderstar.llm.toxicity import drop_toxic, train_toxicity
+from orderstar.session import build_session
 from orderstar.sources.scratch import stored_copy
+from orderstar.sources.warehouse import Warehouse
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored_copy(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(warehouse: Warehouse, sf_dir: str) -> dict[str, int]:
+    """Keep every stage's result as a table of the warehouse, and return their row counts.
+
+    A stage is published whole or not at all. One that has been published from the same input files
+    is skipped, so a run that was stopped resumes at the stage where it was.
+    """
+    spark = warehouse.spark
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    inputs, counts = [_files_digest(docs), _files_digest(labels)], {"documents": docs.count()}
+    for name, stage in STAGES:
+        with warehouse.update() as update:
+            if update.notes(name).get("inputs") != inputs:
+                update.store(name, stage(spark, docs, sf_dir))
+                update.note(name, inputs=inputs)
+        docs = update.read(name)
+        counts[name] = docs.count()
+    return counts
+
+
+def _files_digest(table: DataFrame) -> int | None:
+    """Changes when a file with rows is added to the table, removed or written anew."""
+    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    return table.selectExpr(f"bit_xor(DISTINCT {file})").first()[0]
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("warehouse", help="where the stages are kept; the same one resumes a run")
+    options = parser.parse_args(arguments)
+    counts = publish(Warehouse(build_session(), options.warehouse), options.tables)
+    for name, rows in counts.items():
+        print(f"{name}: {rows} rows")
+
+
+if __name__ == "__main__":
+    main()
