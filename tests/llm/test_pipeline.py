@@ -48,3 +48,32 @@ def test_each_stage_hands_on_what_it_keeps(spark, tmp_path):
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_and_new_documents_start_it_again(
+    spark, tmp_path, warehouse, monkeypatch, capsys
+):
+    calls = []
+
+    def dropping(doc_id: int):
+        def stage(_spark, docs, _folder):
+            calls.append(doc_id)
+            if calls == [0, 1]:
+                return docs.selectExpr("IF(doc_id = 30, raise_error('lost'), doc_id) AS doc_id")
+            return docs.where(f"doc_id != {doc_id}")
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", dropping(0)), ("two", dropping(1))])
+    write_tables(spark, tmp_path, CLEAN)
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.publish(warehouse, str(tmp_path))
+    assert list(warehouse.snapshot().tables) == ["one"]
+
+    corpus_pipeline.main([str(tmp_path), warehouse.root])
+    assert capsys.readouterr().out.endswith("documents: 60 rows\none: 59 rows\ntwo: 58 rows\n")
+    assert calls == [0, 1, 1]
+
+    documents(spark, ODD).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.publish(warehouse, str(tmp_path))["two"] == 58 + len(ODD)
+    assert calls == [0, 1, 1, 0, 1]
