@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
-from orderstar.operators.spellings import SPELLING_KEY, first_spellings, spelled_rows
 from orderstar.plans.audit import LOAD_AUDIT, record_audit
-from orderstar.plans.merge import MAX_FOLDERS, Merged, key_spans, merge, near_keys
+from orderstar.plans.merge import Merged, key_spans, merge, near_keys
+from orderstar.plans.name_load import NAMED_TABLES, NameLoad, load_names
 from orderstar.plans.staging_load import new_deliveries
 from orderstar.quality.constraints import require_valid
 from orderstar.quality.profiling import name_counts, row_counts
@@ -23,11 +23,8 @@ from orderstar.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
-    DIM_REGION,
-    DIM_SHIPPING,
     DIMENSIONS,
     FACT_ORDERS,
-    NAME_COLUMNS,
     NAME_SPELLINGS,
     PRIVATE_COLUMNS,
     REJECTED_ROWS,
@@ -111,7 +108,9 @@ def merge_dimensions(
     """Make the five dimensions cover a batch of staged rows. Surrogate keys never change."""
     update.create_missing(*LOADED_TABLES)
     members = [partial(_merge_members, update, batch, table) for table in MEMBER_TABLES]
-    run_together(update.spark, partial(_merge_names, update, batch, calendar), *members)
+    run_together(
+        update.spark, lambda: _number_names(update, batch, calendar).store_dimensions(), *members
+    )
 
 
 def extend_calendar(update: Update, calendar: Calendar, history: DataFrame) -> None:
@@ -186,11 +185,14 @@ def catch_up(
 
 
 def _merge_star(update: Update, batch: DataFrame, calendar: Calendar) -> tuple[NameUsage, Merged]:
-    """The lines need only calendar and surrogate keys, so they don't wait for the members."""
+    """The lines need only calendar and surrogate keys, so they wait for no dimension's files."""
 
     def names_then_lines() -> tuple[NameUsage, Merged]:
-        names = _merge_names(update, batch, calendar)
-        return names, _merge_lines(update, batch, names)
+        names = _number_names(update, batch, calendar)
+        lines, _ = run_together(
+            update.spark, partial(_merge_lines, update, batch, names), names.store_dimensions
+        )
+        return names.usage, lines
 
     members = [partial(_merge_members, update, batch, table) for table in MEMBER_TABLES]
     return run_together(update.spark, names_then_lines, *members)[0]
@@ -201,44 +203,20 @@ def _merge_members(update: Update, batch: DataFrame, table: Table) -> None:
     merge(update, table.name, dimensions.member_rows(batch, key), [key], dimensions.member_rank())
 
 
-def _merge_names(update: Update, batch: DataFrame, calendar: Calendar) -> NameUsage:
-    """Merge spellings, geographies and modes, all from one scan, and see to the calendar."""
+def _number_names(update: Update, batch: DataFrame, calendar: Calendar) -> NameLoad:
+    """Give the batch's new geographies and modes their keys, and see to the calendar."""
     names, _ = run_together(
         update.spark,
-        lambda: NameUsage(batch, NAME_COLUMNS),
+        lambda: load_names(update, batch),
         lambda: has_star(update) or load_calendar(update, calendar),
     )
-    tables, spellings = (DIM_REGION, DIM_SHIPPING), first_spellings(names.rows, NAME_COLUMNS)
-
-    def known(table: Table) -> DataFrame:
-        return dimensions.keyed_by_match(update.read(table.name), table)
-
-    def number(table: Table) -> DataFrame:
-        return dimensions.surrogate_keys(names.of(table), table, known(table))
-
-    merged, *numbered = run_together(
-        update.spark,
-        lambda: merge(update, "name_spellings", spellings, SPELLING_KEY, F.col("row_id")),
-        *[partial(number, table) for table in tables],
-    )
-    respelled = not merged.removed.isEmpty()
-
-    def store(table: Table, new: DataFrame) -> None:
-        columns, folders = dimensions.natural_key(table), update.folders(table.name)
-        kept = update.read("name_spellings")
-        if respelled or len(folders) >= MAX_FOLDERS:
-            everyone = known(table).unionByName(new)
-            update.replace(table.name, spelled_rows(everyone, kept, columns))
-        elif not folders or not new.isEmpty():
-            update.append(table.name, spelled_rows(new, kept, columns))
-
-    run_together(update.spark, *[partial(store, *pair) for pair in zip(tables, numbered)])
     return names
 
 
-def _merge_lines(update: Update, batch: DataFrame, names: NameUsage | None = None) -> Merged:
-    regions, modes = update.read("dim_region"), update.read("dim_shipping")
-    rows = fact_rows(batch, regions, modes, stored_calendar(update), names and names.census)
+def _merge_lines(update: Update, batch: DataFrame, names: NameLoad | None = None) -> Merged:
+    """Without ``names``, the stored dimensions must cover the batch already."""
+    regions, modes = (names.members(t) if names else update.read(t.name) for t in NAMED_TABLES)
+    rows = fact_rows(batch, regions, modes, stored_calendar(update), names and names.usage.census)
     return merge(update, "fact_orders", rows, LINE_KEY, F.col("row_id"), like=batch)
 
 
