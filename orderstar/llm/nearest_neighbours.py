@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstar.llm.batches import offsets_of, spans
+from orderstar.llm.batches import offsets_of
 from orderstar.llm.corpus import in_sample
 from orderstar.llm.pstable_tables import HashTables, fit_tables, single_bucket
+from orderstar.llm.reranking import Bucketed, best_candidates
 from orderstar.operators.joins import lookup
 from orderstar.sources.scratch import stored_copy
 
@@ -99,7 +100,7 @@ class VectorIndex:
             )
 
         def rerank(key: tuple, rows: pa.Table, asking: pa.Table) -> pa.Table:
-            found = _rerank(rows, asking, dimensions, k)
+            found = best_candidates(_bucketed(rows, dimensions), _bucketed(asking, dimensions), k)
             part = np.full(len(asking), key[1].as_py() // MERGE_FAN_IN)
             return pa.table({"query_id": asking["vec_id"], "part": part, "found": found})
 
@@ -192,31 +193,9 @@ def _routed(vectors: DataFrame, buckets_of, dimensions: int, cells: int) -> Data
     return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, {visits}")
 
 
-def _rerank(rows: pa.Table, queries: pa.Table, dimensions: int, k: int) -> pa.ListArray:
-    """For each query, the best ``k`` of the rows in the buckets that it probes."""
-    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows, dimensions)
-    held = rows["buckets"].combine_chunks()
-    order = held.flatten().to_numpy().argsort()
-    keys, holders = held.flatten().to_numpy()[order], held.value_parent_indices().to_numpy()[order]
-
-    probed = queries["buckets"].combine_chunks()
-    bounds = offsets_of(probed.value_lengths().to_numpy())
-    firsts, ends = (keys.searchsorted(probed.flatten(), side) for side in ("left", "right"))
-    costs, nearest = [np.zeros(0)], [ids[:0]]
-    asking = zip(queries["vec_id"].to_numpy(), _matrix(queries, dimensions), bounds, bounds[1:])
-    for query_id, query, low, high in asking:
-        met = np.sort(holders[spans(firsts[low:high], ends[low:high] - firsts[low:high])])
-        met = met[(np.diff(met, prepend=-1) > 0) & (ids[met] != query_id)]
-        # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-        cost = -np.einsum("ij,j->i", vectors.take(met, axis=0), query)
-        if len(met) > k:
-            within = cost <= np.partition(cost, k - 1)[k - 1]
-            met, cost = met[within], cost[within]
-        best = np.lexsort((ids[met], cost))[:k]
-        costs.append(cost[best])
-        nearest.append(ids[met[best]])
-    found = pa.StructArray.from_arrays(map(np.concatenate, (costs, nearest)), ["cost", "vec_id"])
-    return pa.ListArray.from_arrays(np.cumsum([len(own) for own in costs]), found)
+def _bucketed(visits: pa.Table, dimensions: int) -> Bucketed:
+    ids, buckets = visits["vec_id"].to_numpy(), visits["buckets"].combine_chunks()
+    return Bucketed(ids, _matrix(visits, dimensions), buckets)
 
 
 def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:

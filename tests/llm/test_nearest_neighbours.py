@@ -3,11 +3,13 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderstar.llm.nearest_neighbours import build_vector_index
 from orderstar.llm.pstable_tables import HashTables, lifted_queries
+from orderstar.llm.reranking import Bucketed, best_candidates
 from tests.llm.corpora import with_clashing_columns
 from tests.support import AS_IF_LARGE, settings, sorted_rows
 
@@ -83,3 +85,22 @@ def test_all_adjacent_buckets_are_probed_from_the_nearest_to_the_farthest():
         gaps = positions[table] - np.clip(positions[table], slots, slots + 1)
         costs[(slots * tables.multipliers[table]).sum() + table] = (gaps**2).sum()
     assert tables.probe_sequences(query)[0].tolist() == sorted(costs, key=costs.get)
+
+
+@pytest.mark.parametrize("pairs_at_once", [1, 500, 10**6])
+@pytest.mark.parametrize("row_count, query_count", [(400, 60), (0, 3), (3, 0)])
+def test_the_shortlist_loses_no_candidate_and_no_tie(row_count, query_count, pairs_at_once):
+    chance = np.random.default_rng(6)
+    vectors = chance.standard_normal((20, 33))[chance.integers(20, size=400)]
+    vectors[::2] *= 1 + 2.0**-52 * chance.integers(3, size=(200, 1))
+
+    def bucketed(count: int, buckets: int) -> Bucketed:
+        lists = [chance.permutation(buckets)[: 1 + n % 3].tolist() for n in range(count)]
+        return Bucketed(-np.arange(count), vectors[:count], pa.array(lists, pa.list_(pa.int64())))
+
+    rows, queries, expected = bucketed(row_count, 4), bucketed(query_count, 6), []
+    for query_id, query, probed in zip(queries.ids, queries.vectors, queries.buckets.to_pylist()):
+        scored = zip(-np.einsum("ij,j->i", rows.vectors, query), rows.ids, rows.buckets.to_pylist())
+        met = [(cost, n) for cost, n, held in scored if n != query_id and set(held) & set(probed)]
+        expected.append([{"cost": cost, "vec_id": n} for cost, n in sorted(met)[:3]])
+    assert best_candidates(rows, queries, 3, pairs_at_once).to_pylist() == expected
