@@ -1,8 +1,9 @@
 """Approximate search for the largest inner products, by multiprobe p-stable hashing.
 
 The buckets of all tables are dealt over cells of bounded size. A vector goes to the cells of its
-buckets, and a query only to those of the buckets that it probes, so the shuffle is linear in both.
-A cell with too many vectors or queries is split into a grid. Candidates are scored exactly on the
+buckets, and a query only to those of the buckets that it probes. Cells are as large as a task can
+comfortably hold, since a query is sent to, and answered from, every cell that it visits. A cell
+with too many vectors or queries is split into a grid. Candidates are scored exactly on the
 original vectors, and each query's best from all tables are merged.
 
 The tables are tuned for a wanted recall on a sample of queries whose true neighbours are found by
@@ -26,8 +27,14 @@ from orderstar.llm.reranking import Bucketed, best_candidates
 from orderstar.operators.joins import lookup
 from orderstar.sources.scratch import stored_copy
 
-# A cell takes one query for so many vectors, because a query brings its list of buckets.
-VECTORS_PER_QUERY = 8
+# 64 MB of vectors in double precision. A short vector weighs more than its components.
+CELL_COMPONENTS, LEAST_COMPONENTS = 2**23, 64
+# Buckets differ in size, so cells are planned with room to spare and few have to be split.
+CELL_FILL = 0.8
+# Cells are made up to so many times smaller, to give every core some.
+CELL_SHRINK = 4
+# A query takes a vector's room in a cell, and as much again for so many of its buckets there.
+BUCKETS_PER_VECTOR = 32
 ROUTED_AT_ONCE = 256
 MERGE_FAN_IN = 64
 GRID = ["cell", "row_part", "query_part"]
@@ -72,39 +79,46 @@ class VectorIndex:
         hits, wanted = truth.agg(F.count("hit"), F.count("*")).first()
         return hits / wanted if wanted else 1.0
 
+    def _cell_count(self) -> int:
+        needed = self.rows * len(self.tables.offsets) / (self.cell_rows * CELL_FILL)
+        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
+        return ceil(max(1, needed, min(needed * CELL_SHRINK, cores)))
+
     def _best_found(self, queries: DataFrame, k: int) -> DataFrame:
-        tables, dimensions = self.tables, self.dimensions
-        cells = max(1, ceil(self.rows * len(tables.offsets) / self.cell_rows))
+        tables, dimensions, cells = self.tables, self.dimensions, self._cell_count()
         # Of equal vectors only the first can be among the nearest, or is the query itself.
-        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        # Their hash leads, because it is much cheaper to sort by.
+        equal = Window.partitionBy(F.xxhash64("embedding"), "embedding")
+        copy = F.row_number().over(equal.orderBy("vec_id"))
         eligible = self.vectors.withColumn("copy", copy).where(f"copy <= {k + 1}").drop("copy")
-        members = stored_copy(_routed(eligible, tables.buckets, dimensions, cells))
-        visitors = stored_copy(_routed(queries, tables.probe_sequences, dimensions, cells))
+        members = _visits(stored_copy(_routed(eligible, tables.buckets, dimensions, cells)))
+        # A query has thousands of buckets, too many for rows that are read thousands at a time.
+        visitors = stored_copy(_visits(_routed(queries, tables.probe_sequences, dimensions, cells)))
 
-        def parts(routed: DataFrame, limit: int, name: str) -> DataFrame:
-            per_cell = routed.select(F.explode("visits.cell").alias("cell")).groupBy("cell")
-            return per_cell.agg(F.ceil(F.count("*") / limit).alias(name))
+        def parts(visits: DataFrame, room: Column, name: str) -> DataFrame:
+            return visits.groupBy("cell").agg(F.ceil(F.sum(room) / self.cell_rows).alias(name))
 
         grid = stored_copy(
-            parts(members, self.cell_rows, "row_parts").join(
-                parts(visitors, ceil(self.cell_rows / VECTORS_PER_QUERY), "query_parts"), "cell"
+            parts(members, F.lit(1), "row_parts").join(
+                parts(visitors, 1 + F.size("buckets") / BUCKETS_PER_VECTOR, "query_parts"), "cell"
             )
         )
+        tiles = grid.agg(F.sum(grid.row_parts * grid.query_parts)).first()[0] or 1
 
-        def seated(routed: DataFrame, own: str, other: str) -> DataFrame:
-            visits = routed.select("vec_id", "embedding", F.inline("visits"))
-            return lookup(visits, grid, ["cell"], "inner").select(
+        def seated(visits: DataFrame, own: str, other: str) -> DataFrame:
+            seats = lookup(visits, grid, ["cell"], "inner").select(
                 *visits.columns,
                 F.pmod(F.xxhash64("vec_id"), f"{own}s").alias(own),
                 F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
             )
+            return seats.repartition(2 * tiles, *GRID)
 
         def rerank(key: tuple, rows: pa.Table, asking: pa.Table) -> pa.Table:
             found = best_candidates(_bucketed(rows, dimensions), _bucketed(asking, dimensions), k)
             part = np.full(len(asking), key[1].as_py() // MERGE_FAN_IN)
             return pa.table({"query_id": asking["vec_id"], "part": part, "found": found})
 
-        best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("found")))), 1, k)
+        best = _merged(F.collect_list("found"), k, len(tables.offsets))
         return (
             seated(members, "row_part", "query_part")
             .groupBy(*GRID)
@@ -124,19 +138,22 @@ def build_vector_index(
     tables: int = 12,
     probes_per_table: int = 256,
     sample_queries: int = 200,
-    cell_rows: int = 32_768,
+    cell_rows: int | None = None,
     seed: int = 0,
 ) -> VectorIndex:
     """Index every ``usable`` row of ``vec_id, embedding``, for a ``recall`` of the k nearest.
 
     Only the tuning uses a sample: ``sample_queries`` of the rows, searched against all rows.
+    A task holds ``cell_rows`` vectors at a time, by default 64 MB of them; no result depends on it.
     """
     vectors = stored_copy(usable(embeddings))
     norm = F.aggregate("embedding", F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
     rows, dimensions, radius = vectors.agg(
         F.count("*"), F.max(F.size("embedding")), F.max(norm)
     ).first()
-    index = VectorIndex(vectors, rows, dimensions or 1, single_bucket(dimensions or 1), cell_rows)
+    dimensions = dimensions or 1
+    cell_rows = cell_rows or ceil(CELL_COMPONENTS / max(dimensions, LEAST_COMPONENTS))
+    index = VectorIndex(vectors, rows, dimensions, single_bucket(dimensions), cell_rows)
     if rows < 2:
         return index
 
@@ -193,6 +210,10 @@ def _routed(vectors: DataFrame, buckets_of, dimensions: int, cells: int) -> Data
     return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, {visits}")
 
 
+def _visits(routed: DataFrame) -> DataFrame:
+    return routed.select("vec_id", "embedding", F.inline("visits"))
+
+
 def _bucketed(visits: pa.Table, dimensions: int) -> Bucketed:
     ids, buckets = visits["vec_id"].to_numpy(), visits["buckets"].combine_chunks()
     return Bucketed(ids, _matrix(visits, dimensions), buckets)
@@ -207,6 +228,15 @@ def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
     return np.ascontiguousarray(matrix[:, :dimensions])
 
 
+def _merged(lists: Column, k: int, tables: int) -> Column:
+    """The best ``k`` distinct entries of lists that hold each at most once per table.
+
+    ``array_distinct`` compares all pairs of structs, so it gets only the entries that can matter.
+    """
+    leading = F.slice(F.sort_array(F.flatten(lists)), 1, k * tables)
+    return F.slice(F.array_distinct(leading), 1, k)
+
+
 def _ranked(found: DataFrame) -> DataFrame:
     return found.select("query_id", F.posexplode("found")).selectExpr(
         "query_id", "pos + 1 AS rank", "col.vec_id AS vec_id", "0 - col.cost AS score"

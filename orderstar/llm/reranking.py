@@ -2,6 +2,7 @@
 
 A bucket meets all its visitors in one matrix product. That is fast, but rounds differently from row
 to row. So it only draws up a shortlist, which is then scored such that equal vectors tie exactly.
+Each query has a floor that rises with what it finds, so most candidates cost one comparison.
 """
 
 from collections.abc import Iterator
@@ -10,11 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from orderstar.llm.batches import offsets_of, spans
+from orderstar.llm.batches import offsets_of
 
-# 32 MB of scores. A run of queries ends with the one whose candidates pass this number.
-PAIRS_AT_ONCE = 2**22
+# 2 MB of scores, which stay in the processor's cache until they are compared.
+PAIRS_AT_ONCE = 2**18
+SCORED_AT_ONCE = 1024
 
 
 class Bucketed(NamedTuple):
@@ -32,48 +35,105 @@ def best_candidates(
 
     A cost is the negated inner product. Lists are sorted by cost, and then by id.
     """
-    # A row is met once for each of its buckets, and one row may be the query itself.
-    shortlist = (k + 1) * int(rows.buckets.value_lengths().to_numpy().max(initial=1))
-    rounding = 4 * rows.vectors.shape[1] * np.finfo(float).eps * np.abs(rows.vectors).max(initial=0)
-    costs, nearest = [np.zeros(0)], [rows.ids[:0]]
-    meetings = _candidates(rows, queries, pairs_at_once)
-    for query_id, query, (met, rough) in zip(queries.ids, queries.vectors, meetings, strict=True):
-        if len(met) > shortlist:
-            least = np.partition(rough, -shortlist)[-shortlist] - rounding * np.abs(query).sum()
-            met = met[~(rough < least)]
-        met = np.unique(met[rows.ids[met] != query_id])
-        cost = -np.einsum("ij,j->i", rows.vectors.take(met, axis=0), query)
-        best = np.lexsort((rows.ids[met], cost))[:k]
-        costs.append(cost[best])
-        nearest.append(rows.ids[met[best]])
-    found = pa.StructArray.from_arrays(map(np.concatenate, (costs, nearest)), ["cost", "vec_id"])
-    return pa.ListArray.from_arrays(np.cumsum([len(own) for own in costs]), found)
-
-
-def _candidates(
-    rows: Bucketed, queries: Bucketed, pairs_at_once: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per query, the places of the rows in its buckets, and its inner products up to rounding."""
-    held = rows.buckets.flatten().to_numpy()
-    order = held.argsort()
-    keys, holders = held[order], rows.buckets.value_parent_indices().to_numpy()[order]
-    probed, askers = queries.buckets.flatten(), queries.buckets.value_parent_indices().to_numpy()
-    firsts, ends = (keys.searchsorted(probed, side) for side in ("left", "right"))
-    askers, firsts, sizes = (column[ends > firsts] for column in (askers, firsts, ends - firsts))
-    bounds, places = askers.searchsorted(np.arange(len(queries.ids) + 1)), offsets_of(sizes)
-
-    for first, end in _runs(places[bounds[:-1]] // pairs_at_once):
-        low, high = bounds[first], bounds[end]
-        met = holders[spans(firsts[low:high], sizes[low:high])]
-        products, by_bucket = np.empty(len(met)), low + firsts[low:high].argsort()
-        for run in _runs(firsts[by_bucket]):
-            visits = by_bucket[slice(*run)]
-            slots = places[visits, None] - places[low] + np.arange(sizes[visits[0]])
-            products[slots] = queries.vectors[askers[visits]] @ rows.vectors[met[slots[0]]].T
-        for start, stop in pairwise(places[bounds[first : end + 1]] - places[low]):
-            yield met[start:stop], products[start:stop]
-
-
-def _runs(ascending: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Where each run of equal values begins and ends."""
-    return pairwise([*np.unique(ascending, return_index=True)[1].tolist(), len(ascending)])
+    shortlist = _Shortlist(rows, queries, k)
+    for members, visitors in _meetings(rows, queries):
+        vectors, step = rows.vectors[members].T, max(1, pairs_at_once // len(members))
+        for first in range(0, len(visitors), step):
+            askers = visitors[first : first + step]
+            shortlist.offer(askers, members, queries.vectors.take(askers, axis=0) @ vectors)
+    askers, met, scores = shortlist.best()
+    found = pa.StructArray.from_arrays([-scores, rows.ids[met]], ["cost", "vec_id"])
+    return pa.ListArray.from_arrays(askers.searchsorted(np.arange(len(queries.ids) + 1)), found)
+
+
+class _Pairs(NamedTuple):
+    """The places of queries, those of the rows that they met, and their inner products."""
+
+    askers: np.ndarray
+    met: np.ndarray
+    scores: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Pairs":
+        return _Pairs(*[column[chosen] for column in self])
+
+    def ranks(self) -> np.ndarray:
+        """Each pair's place among those of its query. The pairs must be sorted by query."""
+        return np.arange(len(self.askers)) - offsets_of(np.bincount(self.askers))[self.askers]
+
+
+class _Shortlist:
+    """The pairs that can still be among a query's best ``k``: a few times ``k`` per query."""
+
+    def __init__(self, rows: Bucketed, queries: Bucketed, k: int):
+        self.rows, self.queries, self.k = rows, queries, k
+        largest = max(rows.vectors.max(initial=0), -rows.vectors.min(initial=0))
+        rounding = 4 * rows.vectors.shape[1] * np.finfo(float).eps * largest
+        self.slack = rounding * np.abs(queries.vectors).sum(axis=1)
+        self.floors = np.full(len(queries.ids), -np.inf)
+        self.wanted = k * len(queries.ids)
+        self._hold(_Pairs(np.zeros(0, int), np.zeros(0, int), np.zeros(0)))
+
+    def offer(self, askers: np.ndarray, members: np.ndarray, products: np.ndarray) -> None:
+        """List those of a bucket's ``products``, by asker and member, that reach the floor."""
+        # One member may be the query itself.
+        if len(members) > (enough := self.k + 1):
+            fresh = np.isneginf(self.floors[askers])
+            self._raise_floors(askers[fresh], np.partition(products[fresh], -enough)[:, -enough])
+        hits = np.flatnonzero(~(products < self.floors[askers, None]))
+        asker, member = np.divmod(hits, len(members))
+        self.parts.append(_Pairs(askers[asker], members[member], products.take(hits)))
+        self.size += len(hits)
+        if self.size > 3 * self.wanted:
+            self._hold(self._thinned())
+            if self.size > 2 * self.wanted:
+                self._hold(self.best())
+
+    def best(self) -> _Pairs:
+        """Each query's best ``k`` by exact score and then by id, in that order."""
+        pairs = self._thinned()
+        for first in range(0, len(pairs.met), SCORED_AT_ONCE):
+            part = slice(first, first + SCORED_AT_ONCE)
+            met, asking = self.rows.vectors[pairs.met[part]], pairs.askers[part]
+            pairs.scores[part] = np.einsum("ij,ij->i", met, self.queries.vectors[asking])
+        pairs = pairs.take(np.lexsort((self.rows.ids[pairs.met], -pairs.scores, pairs.askers)))
+        return pairs.take(pairs.ranks() < self.k)
+
+    def _thinned(self) -> _Pairs:
+        """The distinct pairs that are within rounding of their query's ``k``-th best."""
+        pairs = _Pairs(*map(np.concatenate, zip(*self.parts)))
+        codes = pairs.askers * len(self.rows.ids) + pairs.met
+        order = codes.argsort()
+        pairs = pairs.take(order[np.diff(codes[order], prepend=-1) > 0])
+        pairs = pairs.take(self.rows.ids[pairs.met] != self.queries.ids[pairs.askers])
+        # Sorting query and place as one number is several times faster than sorting by two keys.
+        by_score, count = (-pairs.scores).argsort(), len(pairs.met)
+        places = np.sort(pairs.askers[by_score] * count + np.arange(count)) % max(count, 1)
+        pairs = pairs.take(by_score[places])
+        last = pairs.take(pairs.ranks() == self.k - 1)
+        self._raise_floors(last.askers, last.scores)
+        return pairs.take(~(pairs.scores < self.floors[pairs.askers]))
+
+    def _raise_floors(self, askers: np.ndarray, scores: np.ndarray) -> None:
+        self.floors[askers] = np.fmax(self.floors[askers], scores - self.slack[askers])
+
+    def _hold(self, pairs: _Pairs) -> None:
+        self.parts, self.size = [pairs], len(pairs.met)
+
+
+def _meetings(rows: Bucketed, queries: Bucketed) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The places of each probed bucket's rows and queries, fullest first to raise floors early."""
+    members = dict(_by_bucket(rows.buckets, queries.buckets))
+    visits = _by_bucket(queries.buckets, rows.buckets)
+    meetings = [(members[bucket], visitors) for bucket, visitors in visits]
+    return sorted(meetings, key=lambda meeting: -len(meeting[0]))
+
+
+def _by_bucket(lists: pa.ListArray, others: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that ``others`` have too, with the places of the lists that hold it."""
+    is_shared = pc.is_in(lists.flatten(), pc.unique(others.flatten()))
+    buckets = lists.flatten().filter(is_shared).to_numpy()
+    order = buckets.argsort()
+    places = lists.value_parent_indices().filter(is_shared).to_numpy()[order]
+    keys, firsts = np.unique(buckets[order], return_index=True)
+    for key, (first, end) in zip(keys.tolist(), pairwise([*firsts.tolist(), len(places)])):
+        yield key, places[first:end]

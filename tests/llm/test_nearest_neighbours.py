@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderstar.llm.nearest_neighbours import build_vector_index
+from orderstar.llm.nearest_neighbours import _merged, build_vector_index
 from orderstar.llm.pstable_tables import HashTables, lifted_queries
 from orderstar.llm.reranking import Bucketed, best_candidates
 from tests.llm.corpora import with_clashing_columns
-from tests.support import AS_IF_LARGE, settings, sorted_rows
+from tests.support import AS_IF_LARGE, settings, shuffled_bytes, sorted_rows
 
 
 def embeddings(spark, rows):
@@ -104,3 +104,28 @@ def test_the_shortlist_loses_no_candidate_and_no_tie(row_count, query_count, pai
         met = [(cost, n) for cost, n, held in scored if n != query_id and set(held) & set(probed)]
         expected.append([{"cost": cost, "vec_id": n} for cost, n in sorted(met)[:3]])
     assert best_candidates(rows, queries, 3, pairs_at_once).to_pylist() == expected
+
+
+def test_a_crowd_of_equal_scores_is_cut_by_id():
+    ids, one_bucket = np.arange(500)[::-1], pa.array([[7]] * 500, pa.list_(pa.int64()))
+    rows = Bucketed(ids, np.column_stack((np.ones(500), ids)), one_bucket)
+    queries = Bucketed(np.array([1, 900]), np.array([[2.0, 0], [3.0, 0]]), one_bucket[:2])
+    assert best_candidates(rows, queries, 2).to_pylist() == [
+        [{"cost": -2.0, "vec_id": 0}, {"cost": -2.0, "vec_id": 2}],
+        [{"cost": -3.0, "vec_id": 0}, {"cost": -3.0, "vec_id": 1}],
+    ]
+
+
+def test_vectors_that_every_table_finds_crowd_out_no_other(spark):
+    lists = F.array_repeat(F.expr("transform(sequence(1, 9), n -> struct(-n AS cost, n))"), 12)
+    assert spark.range(1).select(_merged(lists, 3, 12)["n"]).first()[0] == [9, 8, 7]
+
+
+def test_vectors_are_not_shuffled_again_for_queries_that_fit_their_cell(spark):
+    table = embeddings(spark, enumerate(clustered(1000).tolist()))
+    index = build_vector_index(table, k=1, sample_queries=5, cell_rows=1100).exhaustive()
+    few, many = (
+        shuffled_bytes(spark, lambda: index.search(table.where(f"vec_id < {count}"), 1).collect())
+        for count in (10, 1000)
+    )
+    assert many < 3 * few

@@ -158,6 +158,19 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes all jobs of some work write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
 def star_content(snapshot: Snapshot) -> dict[str, list[tuple]]:
     """All that a load stores, with names in the place of surrogate keys."""
     tables = {table.name: snapshot.read(table.name) for table in LOADED_TABLES}
