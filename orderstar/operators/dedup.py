@@ -25,3 +25,13 @@ def first_per_key(
     first = F.min_by(F.expr(f"struct({', '.join(values)})"), rank).alias("_first")
     unpacked = [name if name in keys else f"_first.{name}" for name in columns]
     return rows.groupBy(*keys).agg(first).selectExpr(*unpacked)
+
+
+def without_repeats(
+    rows: DataFrame, keys: Sequence[str], rank: Column | str, repeated: Column
+) -> DataFrame:
+    """``first_per_key`` for wide rows whose keys are mostly unique.
+
+    ``repeated`` is a screen for the keys that aren't, and only rows that pass it are shuffled.
+    """
+    return rows.where(~repeated).unionByName(first_per_key(rows.where(repeated), keys, rank))

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import Calendar, date_key, parse_day
-from orderstar.operators.dedup import first_per_key
-from orderstar.schema import GEOGRAPHY, IDS, REJECTED_ROWS, REQUIRED_COLUMNS, SHAREABLE_COLUMNS
+from orderstar.operators.dedup import first_per_key, without_repeats
+from orderstar.operators.joins import measured
+from orderstar.operators.screening import may_repeat
+from orderstar.schema import GEOGRAPHY, IDS, REJECTED_ROWS, REQUIRED_COLUMNS
 
 LINE_KEY = ("order_item_id",)
 REPEATED_ID, OUTSIDE_CALENDAR = "repeated_id", "outside_calendar"
@@ -72,20 +74,33 @@ def order_lines(staging: DataFrame, calendar: Calendar, columns: Sequence[str])
 
 
 def rejected_rows(
-    staging: DataFrame, calendar: Calendar, lines: DataFrame | None = None
+    staging: DataFrame,
+    calendar: Calendar,
+    lines: DataFrame | None = None,
+    contested: Column | None = None,
 ) -> DataFrame:
     """Every distinct staged row that isn't a line, with the first ``reason`` that applies.
 
-    Rows are kept whole, but for their private columns. They are told from the lines by ``row_id``,
-    so no line id can skew the join, and only they are judged afterwards.
+    Rows are kept whole, but for their private columns. A faulty row shows that by itself, and a
+    usable one can only be left out if another has its line id. Just those are joined to the lines,
+    and by ``row_id``, so that no line id can skew the join.
 
-    ``lines`` has the ``row_id`` of the loaded lines, if they are stored already.
+    ``lines`` are the loaded lines, if they are stored already. ``contested`` is a screen for the
+    line ids that several usable rows have, if one has been made already.
     """
-    lines = order_lines(staging, calendar, ["row_id"]) if lines is None else lines
-    left_out = staging.join(lines.select("row_id"), "row_id", "left_anti")
-    distinct = first_per_key(left_out, ["row_id"], "row_id", SHAREABLE_COLUMNS)
-    reason = F.coalesce(_fault(calendar), F.lit(REPEATED_ID))
-    return with_dates(distinct).withColumn("reason", reason).selectExpr(*REJECTED_ROWS.schema.names)
+    if contested is None:
+        others = [] if lines is None else [lines.join(staging, "row_id", "left_anti")]
+        contested = may_repeat(LINE_KEY, staging, *others)
+    if lines is None:
+        winners = order_lines(staging.where(contested), calendar, ["row_id"])
+    else:
+        winners = lines.where(contested).select("row_id")
+    judged = with_dates(staging).withColumn("reason", _fault(calendar))
+    is_faulty = F.isnotnull("reason")
+    suspects = measured(judged.where(is_faulty | contested).selectExpr(*REJECTED_ROWS.schema.names))
+    outranked = suspects.where(~is_faulty).join(winners, "row_id", "left_anti")
+    left_out = suspects.where(is_faulty).union(outranked.withColumn("reason", F.lit(REPEATED_ID)))
+    return without_repeats(left_out, ["row_id"], "row_id", may_repeat(["row_id"], suspects))
 
 
 def _fault(calendar: Calendar) -> Column:
