@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.dedup import first_per_key
+from orderstar.operators.screening import may_repeat
 from orderstar.schema import key_range
 from orderstar.sources.scratch import stored_copy
 from orderstar.sources.warehouse import Snapshot, Update, partition_of
@@ -18,10 +19,14 @@ MAX_FOLDERS = 8
 
 @dataclass(frozen=True)
 class Merged:
-    """The batch rows that a merge ``added``, and the stored rows that it ``removed`` for them."""
+    """The batch rows that a merge ``added``, and the stored rows that it ``removed`` for them.
+
+    ``contested`` is a screen for the keys that several rows have competed for.
+    """
 
     added: DataFrame
     removed: DataFrame
+    contested: Column
 
     def signed(self) -> DataFrame:
         """Added rows with ``sign`` 1, and removed rows with ``sign`` -1."""
@@ -36,6 +41,7 @@ def merge(
     keys: Sequence[str],
     rank: Column,
     like: DataFrame | None = None,
+    few_repeats: bool = False,
 ) -> Merged:
     """Make a table hold, for each key, the lowest-ranked of its own and the given rows.
 
@@ -43,29 +49,39 @@ def merge(
     into batches or on their order, and merging the same rows again changes nothing. A partition is
     read only if the batch has a key in its range, and rewritten only if it loses a row or has too
     many folders. ``like`` is a cheaper frame that spans the key ranges of ``rows``.
+
+    ``few_repeats`` suits rows that are cheap to read again, and whose keys are mostly unique and
+    new. The keys are then compared first, and only rows that may have a rival are compared whole.
     """
     nothing = update.read(name, [])
     keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    incoming = first_per_key(keyed, keys, rank, nothing.columns)
-    if not update.folders(name):
-        return Merged(update.append(name, incoming), nothing)
-
-    rivals = near_keys(update, name, rows if like is None else like, keys[0])
-    partition = update.partition(name)
+    is_empty = not update.folders(name)
+    rivals = nothing if is_empty else near_keys(update, name, like or rows, keys[0])
+    contested = may_repeat(keys, keyed, rivals) if few_repeats else F.lit(True)
+    unrivalled = keyed.where(~contested).selectExpr(*nothing.columns)
+    incoming = first_per_key(keyed.where(contested), keys, rank, nothing.columns)
+    if is_empty:
+        return Merged(update.append(name, unrivalled.union(incoming)), nothing, contested)
+
+    partition, rivals = update.partition(name), rivals.where(contested)
     holders = rivals.select(*keys, rank.alias("_held_rank"), partition.alias("_held_in"))
     contest = incoming.join(holders, list(keys), "left").withColumn("_rank", rank)
     winners = stored_copy(contest.where("_held_in IS NULL OR _rank < _held_rank"))
-    moves = winners.select(partition, "_held_in").distinct().collect()
+    arrivals = unrivalled.select(partition, F.lit(None))
+    moves = winners.select(partition, "_held_in").union(arrivals).distinct().collect()
     if not moves:
-        return Merged(nothing, nothing)
+        return Merged(nothing, nothing, contested)
 
     sizes = Counter(map(partition_of, update.folders(name)))
     losing = {old for _, old in moves if old is not None}
     stale = losing | {new for new, _ in moves if sizes[new] >= MAX_FOLDERS}
     folders = [folder for folder in update.folders(name) if partition_of(folder) in stale]
-    old_rows, added = update.read(name, folders), winners.select(*nothing.columns)
-    update.replace(name, old_rows.join(added, list(keys), "left_anti").unionByName(added), folders)
-    return Merged(added, old_rows.join(added, list(keys), "left_semi") if losing else nothing)
+    old_rows, winners = update.read(name, folders), winners.selectExpr(*nothing.columns)
+    challenged, added = old_rows.where(contested), unrivalled.union(winners)
+    changed = challenged.join(winners, list(keys), "left_anti").unionByName(added)
+    update.replace(name, old_rows.where(~contested).unionByName(changed), folders)
+    removed = challenged.join(winners, list(keys), "left_semi") if losing else nothing
+    return Merged(added, removed, contested)
 
 
 def near_keys(snapshot: Snapshot, name: str, batch: DataFrame, key: str) -> DataFrame:

@@ -72,9 +72,10 @@ def build_star(update: Update, staging: DataFrame, calendar: Calendar = DEFAULT_
     for table in LOADED_TABLES:
         update.truncate(table.name)
     names, lines = _merge_star(update, staging, calendar)
+    rejected = partial(rejected_rows, staging, calendar, lines.added, lines.contested)
     run_together(
         update.spark,
-        lambda: update.append("rejected_rows", rejected_rows(staging, calendar, lines.added)),
+        lambda: update.append("rejected_rows", rejected()),
         lambda: _check_and_count(update, names.row_count, {"fact_orders": lines.added}),
     )
 
@@ -217,7 +218,8 @@ def _merge_lines(update: Update, batch: DataFrame, names: NameLoad | None = None
     """Without ``names``, the stored dimensions must cover the batch already."""
     regions, modes = (names.members(t) if names else update.read(t.name) for t in NAMED_TABLES)
     rows = fact_rows(batch, regions, modes, stored_calendar(update), names and names.usage.census)
-    return merge(update, "fact_orders", rows, LINE_KEY, F.col("row_id"), like=batch)
+    rows = stored_copy(rows)
+    return merge(update, "fact_orders", rows, LINE_KEY, F.col("row_id"), few_repeats=True)
 
 
 def _settle(update: Update, batch: DataFrame, lines: Merged, history: DataFrame) -> None:
@@ -225,13 +227,13 @@ def _settle(update: Update, batch: DataFrame, lines: Merged, history: DataFrame)
     tables = (FACT_ORDERS, *MEMBER_TABLES)
     reads = [partial(near_keys, update, t.name, batch, t.rules.primary_key) for t in tables]
     parts = {table.name: part for table, part in zip(tables, run_together(update.spark, *reads))}
-    rejected = rejected_rows(batch, stored_calendar(update), parts["fact_orders"])
-    parts["fact_orders"] = parts["fact_orders"].join(lines.added, list(LINE_KEY), "left_semi")
+    loaded = parts["fact_orders"]
+    parts["fact_orders"] = loaded.join(lines.added, list(LINE_KEY), "left_semi")
 
     def quarantine() -> None:
-        rows, like = rejected, batch
+        rows, like = rejected_rows(batch, stored_calendar(update), loaded, lines.contested), batch
         if not lines.removed.isEmpty():
-            displaced = stored_copy(_displaced_rows(lines.removed, history))
+            displaced = stored_copy(_displaced_rows(lines.removed, history.where(lines.contested)))
             rows, like = rows.unionByName(displaced), like.unionByName(displaced, True)
         # A row may be there already without its load time, if the history once lacked it.
         like = like.selectExpr("row_id", "explode(array(loaded_at, NULL)) AS loaded_at")

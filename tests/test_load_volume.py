@@ -61,3 +61,7 @@ def test_a_screen_passes_every_repeated_key_however_full_it_is(spark, monkeypatc
 
 def test_the_quarantine_is_found_without_shuffling_loaded_rows(spark, folder):
     assert times_shuffled(spark, folder, "rejected_lines") < 0.25
+
+
+def test_extending_the_calendar_shuffles_only_rows_that_change_their_state(spark, folder):
+    assert times_shuffled(spark, folder, "extend_calendar") < 0.25
