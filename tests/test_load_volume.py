@@ -65,3 +65,7 @@ def test_the_quarantine_is_found_without_shuffling_loaded_rows(spark, folder):
 
 def test_extending_the_calendar_shuffles_only_rows_that_change_their_state(spark, folder):
     assert times_shuffled(spark, folder, "extend_calendar") < 0.25
+
+
+def test_the_dashboard_is_refreshed_without_shuffling_whole_rows(spark, folder):
+    assert times_shuffled(spark, folder, "dashboard_refresh") < 0.25
