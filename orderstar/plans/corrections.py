@@ -24,7 +24,7 @@ def upsert_resent_lines(
     """Insert new lines, and replace stored ones whole by their usable row that arrived last."""
     update.create_missing(LATEST_LINES)
     rows, newest_first = usable_rows(staging, calendar), F.bitwise_not("row_id")
-    merge(update, LATEST_LINES.name, rows, LINE_KEY, newest_first, like=staging)
+    merge(update, LATEST_LINES.name, rows, LINE_KEY, newest_first, like=staging, few_repeats=True)
 
 
 def with_merge_action(after: DataFrame, before: DataFrame) -> DataFrame:

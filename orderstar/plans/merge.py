@@ -79,7 +79,7 @@ def merge(
     old_rows, winners = update.read(name, folders), winners.selectExpr(*nothing.columns)
     challenged, added = old_rows.where(contested), unrivalled.union(winners)
     changed = challenged.join(winners, list(keys), "left_anti").unionByName(added)
-    update.replace(name, old_rows.where(~contested).unionByName(changed), folders)
+    update.replace(name, changed, folders, keeping=~contested)
     removed = challenged.join(winners, list(keys), "left_semi") if losing else nothing
     return Merged(added, removed, contested)
 

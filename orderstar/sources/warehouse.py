@@ -24,6 +24,8 @@ from orderstar.sources.scratch import new_folder
 # A partition's folder is named by this column, which holds the partition's values joined by "_".
 PARTITION = "part"
 NO_TABLE = "none"
+# Rows in smaller files are gathered anew whenever their partition is rewritten.
+SMALL_FILE_BYTES = 2**20
 
 
 class SchemaMismatch(ValueError):
@@ -119,10 +121,25 @@ class Update(Snapshot):
         self._swap(name, [], written)
         return self.read(name, written)
 
-    def replace(self, name: str, rows: DataFrame, folders: Sequence[str] | None = None) -> None:
-        """Replace a table's content, or that of some of its folders."""
-        old = self.folders(name) if folders is None else folders
-        self._swap(name, old, self._write(name, rows))
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        folders: Sequence[str] | None = None,
+        keeping: Column | None = None,
+    ) -> None:
+        """Replace a table's content, or that of some of its folders.
+
+        Old rows that meet ``keeping`` stay. They are grouped by partition already, so they are
+        copied without a shuffle, unless their files are small.
+        """
+        old, arranged = self.folders(name) if folders is None else folders, None
+        if keeping is not None and old:
+            kept = self.read(name, old).where(keeping)
+            is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+            rows = self._fitted(name, rows).union(kept.where(is_small))
+            arranged = kept.where(~is_small)
+        self._swap(name, old, self._write(name, rows, arranged))
 
     def append_routed(self, rows: DataFrame, table_name: Column) -> DataFrame:
         """Append each row to the table that ``table_name`` gives it, computing the rows once.
@@ -158,20 +175,29 @@ class Update(Snapshot):
         """An unused path below the root, for the next version of a table or a model."""
         return f"{name}/{uuid4().hex}"
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
-        """Write rows for a table, and return their new folders: one per partition."""
-        self._check_types(name, rows)
-        quoted = [f"`{column.replace('`', '``')}`" for column in self.schema(name).names]
-        folder, rows = self.new_path(name), rows.selectExpr(*quoted)
+    def _write(self, name: str, rows: DataFrame, arranged: DataFrame | None = None) -> list[str]:
+        """Write rows for a table, and return their new folders: one per partition.
+
+        ``arranged`` are further rows, of which each task holds few partitions.
+        """
+        folder, rows = self.new_path(name), self._fitted(name, rows)
         if not self.partition_by(name):
+            rows = rows if arranged is None else rows.union(arranged)
             rows.write.parquet(f"{self.root}/{folder}")
             return [folder]
         # Rebalancing gives a small partition one file, and a large one many writers.
         rows = rows.withColumn(PARTITION, self.partition(name)).hint("rebalance", PARTITION)
+        if arranged is not None:
+            rows = rows.union(arranged.withColumn(PARTITION, self.partition(name)))
         rows.write.partitionBy(PARTITION).parquet(f"{self.root}/{folder}")
         written = names_matching(self.spark, f"{self.root}/{folder}", f"{PARTITION}=")
         return [f"{folder}/{partition}" for partition in written]
 
+    def _fitted(self, name: str, rows: DataFrame) -> DataFrame:
+        self._check_types(name, rows)
+        quoted = [f"`{column.replace('`', '``')}`" for column in self.schema(name).names]
+        return rows.selectExpr(*quoted)
+
     def _check_types(self, name: str, rows: DataFrame) -> None:
         given = {column.name: column.dataType for column in rows.schema.toNullable()}
         wrong = [c.simpleString() for c in self.schema(name) if given.get(c.name) != c.dataType]

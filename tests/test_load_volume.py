@@ -69,3 +69,8 @@ def test_extending_the_calendar_shuffles_only_rows_that_change_their_state(spark
 
 def test_the_dashboard_is_refreshed_without_shuffling_whole_rows(spark, folder):
     assert times_shuffled(spark, folder, "dashboard_refresh") < 0.25
+
+
+def test_an_upsert_shuffles_a_row_once_and_not_again_when_it_is_kept(spark, folder, monkeypatch):
+    monkeypatch.setattr("orderstar.sources.warehouse.SMALL_FILE_BYTES", PADDING, raising=False)
+    assert times_shuffled(spark, folder, "upsert_resent_lines") < 1.25
