@@ -74,3 +74,7 @@ def test_the_dashboard_is_refreshed_without_shuffling_whole_rows(spark, folder):
 def test_an_upsert_shuffles_a_row_once_and_not_again_when_it_is_kept(spark, folder, monkeypatch):
     monkeypatch.setattr("orderstar.sources.warehouse.SMALL_FILE_BYTES", PADDING, raising=False)
     assert times_shuffled(spark, folder, "upsert_resent_lines") < 1.25
+
+
+def test_a_stream_is_loaded_without_shuffling_whole_rows(spark, folder):
+    assert times_shuffled(spark, folder, "stream_fact_load") < 0.25
