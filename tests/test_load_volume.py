@@ -78,3 +78,7 @@ def test_an_upsert_shuffles_a_row_once_and_not_again_when_it_is_kept(spark, fold
 
 def test_a_stream_is_loaded_without_shuffling_whole_rows(spark, folder):
     assert times_shuffled(spark, folder, "stream_fact_load") < 0.25
+
+
+def test_the_star_is_built_without_shuffling_whole_rows(spark, folder):
+    assert times_shuffled(spark, folder, "build_star") < 0.25
