@@ -82,3 +82,7 @@ def test_a_stream_is_loaded_without_shuffling_whole_rows(spark, folder):
 
 def test_the_star_is_built_without_shuffling_whole_rows(spark, folder):
     assert times_shuffled(spark, folder, "build_star") < 0.25
+
+
+def test_reports_are_published_without_shuffling_whole_rows(spark, folder):
+    assert times_shuffled(spark, folder, "run_analysis_reports") < 0.25
