@@ -90,3 +90,7 @@ def test_reports_are_published_without_shuffling_whole_rows(spark, folder):
 
 def test_an_audited_load_shuffles_no_whole_rows_that_it_loads(spark, folder):
     assert times_shuffled(spark, folder, "load_audit") < 0.25
+
+
+def test_batches_are_merged_without_shuffling_whole_rows(spark, folder):
+    assert times_shuffled(spark, folder, "incremental_star_load") < 0.25
