@@ -15,7 +15,7 @@ from orderstar.schema import MONEY_TOTAL
 from orderstar.session import run_together
 from orderstar.sources.inputs import Feeds
 from orderstar.sources.warehouse import Update
-from orderstar.star.model import StoredStar
+from orderstar.star.model import SharingStar
 
 ANALYSIS_REPORTS = (
     "monthly_sales",
@@ -126,7 +126,7 @@ def _publish(
     update: Update, prefix: str, names: Collection[str], feeds: Feeds | None = None
 ) -> DataFrame:
     """Store the reports; returns ``report_name, row_count, control_total`` of what was written."""
-    star = StoredStar(update)
+    star = SharingStar(update)
 
     def store(name: str) -> DataFrame:
         update.store(f"{prefix}_{name}", run_report(name, star, feeds))

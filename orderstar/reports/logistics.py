@@ -12,6 +12,8 @@ from orderstar.reports.regions import REGION
 from orderstar.star.model import Star
 
 DATE_ROLES = {"order": "order_day", "ship": "ship_day"}
+EFFICIENCY_COLUMNS = (*REGION, "shipping_mode", "delivery_days", "is_late_delivery")
+COSTED_COLUMNS = (*EFFICIENCY_COLUMNS, "sales")
 
 
 def late_deliveries(star: Star) -> DataFrame:
@@ -118,6 +120,13 @@ def line_costs(line_freight: DataFrame) -> DataFrame:
     return charges.groupBy("order_item_id").agg(F.sum("shipping_cost").alias("line_cost"))
 
 
+def costed_lines(star: Star, line_freight: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of every line, and its ``line_cost``; null if it wasn't billed."""
+    costs, key = line_costs(line_freight), "order_item_id"
+    joined = star.joined_lines(lambda lines: lines.join(costs, key, "left"), key, *columns)
+    return joined.select(*columns, "line_cost")
+
+
 def _cost_per_line() -> Column:
     """The mean cost of billed lines. Dividing whole cents makes equal fractions equal doubles."""
     return m.ratio(F.sum("line_cost") * 100, F.count("line_cost") * 100).alias("cost_per_line")
@@ -126,8 +135,8 @@ def _cost_per_line() -> Column:
 def shipping_costs(star: Star, line_freight: DataFrame) -> DataFrame:
     """Freight cost of the billed lines per mode: in total, per line and as a share of sales."""
     totals = (
-        star.lines("order_item_id", "shipping_mode", "sales")
-        .join(line_costs(line_freight), "order_item_id")
+        star.shared(costed_lines, line_freight, ["shipping_mode", "sales"], COSTED_COLUMNS)
+        .where("line_cost IS NOT NULL")
         .groupBy("shipping_mode")
         .agg(
             F.count("*").alias("billed_lines"),
@@ -146,8 +155,7 @@ def shipping_mode_efficiency(star: Star, line_freight: DataFrame) -> DataFrame:
     cheapest_first = Window.partitionBy(*REGION).orderBy(F.asc_nulls_last("cost_per_line"))
     cost_rank = F.when(F.col("cost_per_line").isNotNull(), F.rank().over(cheapest_first))
     modes = (
-        star.lines("order_item_id", *names, "delivery_days", "is_late_delivery")
-        .join(line_costs(line_freight), "order_item_id", "left")
+        star.shared(costed_lines, line_freight, EFFICIENCY_COLUMNS, COSTED_COLUMNS)
         .groupBy(*names)
         .agg(
             m.line_count(),

@@ -55,12 +55,14 @@ def order_details(star: Star) -> DataFrame:
         "sales",
         "order_profit_per_order",
     ]
-    lines = star.lines(*identity, "customer_id", "product_card_id", *LINE_NAMES, *facts, named=True)
-    lines = star.join_members(lines, star.products(*product))
-    lines = star.join_members(
-        lines, star.customers("customer_fname", "customer_lname", "customer_segment")
-    )
-    return lines.select(
+    customers = star.customers("customer_fname", "customer_lname", "customer_segment")
+
+    def with_members(lines: DataFrame) -> DataFrame:
+        """Products have the longer texts, so they come last."""
+        return star.join_members(star.join_members(lines, customers), star.products(*product))
+
+    columns = [*identity, "customer_id", "product_card_id", *LINE_NAMES, *facts]
+    return star.joined_lines(with_members, *columns, named=True).select(
         *identity,
         "customer_id",
         customer_name(),

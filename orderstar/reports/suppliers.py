@@ -11,6 +11,8 @@ from orderstar.functions import measures as m
 from orderstar.star.model import Star
 
 LEAD_TIME_PERCENTILES = (50, 90, 99)
+SCORED_COLUMNS = ("is_late_delivery", "delivery_status", "delivery_days")
+SUPPLIED_COLUMNS = ("order_day", *SCORED_COLUMNS)
 
 
 def supplied_lines(star: Star, line_supplier: DataFrame, *columns: str) -> DataFrame:
@@ -28,9 +30,7 @@ def supplier_names(line_supplier: DataFrame) -> DataFrame:
 def _scorecards(
     star: Star, line_supplier: DataFrame, canceled_statuses: tuple[str, ...]
 ) -> DataFrame:
-    lines = supplied_lines(
-        star, line_supplier, "is_late_delivery", "delivery_status", "delivery_days"
-    )
+    lines = star.shared(supplied_lines, line_supplier, SCORED_COLUMNS, SUPPLIED_COLUMNS)
     counts = lines.groupBy("supplier_id").agg(
         m.line_count(),
         F.count_if(F.col("is_late_delivery") == 0).alias("on_time_lines"),
@@ -87,7 +87,7 @@ def supplier_lead_times(star: Star, line_supplier: DataFrame) -> DataFrame:
     """
     group = ["supplier_id", "order_year"]
     histogram = (
-        supplied_lines(star, line_supplier, "order_day", "delivery_days")
+        star.shared(supplied_lines, line_supplier, ["order_day", "delivery_days"], SUPPLIED_COLUMNS)
         .where("delivery_days IS NOT NULL")
         .groupBy("supplier_id", F.year("order_day").alias("order_year"), "delivery_days")
         .agg(F.count("*").alias("lines"))

@@ -5,8 +5,10 @@ shipping mode come as match keys, ready to group by, and ``Star.spelled`` labels
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +64,21 @@ class Star(ABC):
         """Join lines to customers or products, on the id in the first column of ``members``."""
         return lookup(lines, members, members.columns[:1], how, like=self._member_census)
 
+    def joined_lines(
+        self, join: Callable[[DataFrame], DataFrame], *columns: str, named: bool = False
+    ) -> DataFrame:
+        """``lines`` after a ``join`` that keeps their columns and uses neither geography nor mode.
+
+        A star that has keys for those names adds the names last, so the join doesn't shuffle them.
+        """
+        return join(self.lines(*columns, named=named))
+
+    def shared(
+        self, join: Callable, feed: DataFrame, columns: Sequence[str], among: Sequence[str]
+    ) -> DataFrame:
+        """``join(self, feed, *columns)``, of which other reports need columns ``among`` those."""
+        return join(self, feed, *columns)
+
     def around(self, first_day: date, last_day: date) -> "Star":
         """A star with at least the lines ordered on those days, that may be cheaper to read."""
         return self
@@ -151,14 +168,23 @@ class StoredStar(Star):
         return StoredStar(self.snapshot, months)
 
     def lines(self, *columns: str, named: bool = False) -> DataFrame:
-        lines = self._fact
+        return self._with_names(self._fact, columns, named).select(*columns)
+
+    def joined_lines(
+        self, join: Callable[[DataFrame], DataFrame], *columns: str, named: bool = False
+    ) -> DataFrame:
+        keys = [key for key in ("region_key", "shipping_mode_key") if key not in columns]
+        narrow = self._fact.select(*[name for name in columns if name not in LINE_NAMES], *keys)
+        return self._with_names(join(narrow), columns, named).drop(*keys)
+
+    def _with_names(self, lines: DataFrame, columns: Sequence[str], named: bool) -> DataFrame:
         for dimension in (DIM_REGION, DIM_SHIPPING):
             if wanted := [name for name in dimensions.natural_key(dimension) if name in columns]:
                 key = dimension.rules.primary_key
                 members = self.snapshot.read(dimension.name).select(key, *wanted)
                 members = members if named else with_match_keys(members, wanted)
                 lines = lookup(lines, members, [key], like=self._name_census)
-        return lines.select(*columns)
+        return lines
 
     def customers(self, *attributes: str) -> DataFrame:
         return self.snapshot.read("dim_customer").select("customer_id", *attributes)
@@ -174,6 +200,24 @@ class StoredStar(Star):
         return self._fact
 
 
+class SharingStar(StoredStar):
+    """A stored star for many reports at once, which joins its lines to each feed only once."""
+
+    def __init__(self, snapshot: Snapshot):
+        super().__init__(snapshot)
+        self._locks: dict[tuple, Lock] = {}
+        self._joined: dict[tuple, DataFrame] = {}
+
+    def shared(
+        self, join: Callable, feed: DataFrame, columns: Sequence[str], among: Sequence[str]
+    ) -> DataFrame:
+        key = (join, feed, *among)
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._joined:
+                self._joined[key] = stored_copy(join(self, feed, *among))
+        return self._joined[key].drop(*[name for name in among if name not in columns])
+
+
 def stored_calendar(snapshot: Snapshot) -> Calendar:
     """The bounds that the warehouse's calendar table was built with."""
     bounds = snapshot.notes("dim_date").get("bounds")
