@@ -7,7 +7,7 @@ deleted; give the folder an expiry policy.
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,9 +34,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that compresses with fast Zstandard, unless the session names a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+    writer = rows.write.option("compression", codec)
+    return writer.option("parquet.compression.codec.zstd.level", 1)
+
+
 def stored_copy(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers can prune its columns and know its size."""
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
+    parquet_writer(rows).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from orderstar.schema import Rules, Table
 from orderstar.sources.pointer import Pointer, names_matching
-from orderstar.sources.scratch import new_folder
+from orderstar.sources.scratch import new_folder, parquet_writer
 
 # A partition's folder is named by this column, which holds the partition's values joined by "_".
 PARTITION = "part"
@@ -149,7 +149,7 @@ class Update(Snapshot):
         """
         folder = self.new_path("routed")
         routed = rows.withColumn("table", F.coalesce(table_name, F.lit(NO_TABLE)))
-        routed.write.partitionBy("table").parquet(f"{self.root}/{folder}")
+        parquet_writer(routed).partitionBy("table").parquet(f"{self.root}/{folder}")
         for written in names_matching(self.spark, f"{self.root}/{folder}", "table="):
             if (name := written.removeprefix("table=")) != NO_TABLE:
                 self._check_types(name, rows)
@@ -183,13 +183,13 @@ class Update(Snapshot):
         folder, rows = self.new_path(name), self._fitted(name, rows)
         if not self.partition_by(name):
             rows = rows if arranged is None else rows.union(arranged)
-            rows.write.parquet(f"{self.root}/{folder}")
+            parquet_writer(rows).parquet(f"{self.root}/{folder}")
             return [folder]
         # Rebalancing gives a small partition one file, and a large one many writers.
         rows = rows.withColumn(PARTITION, self.partition(name)).hint("rebalance", PARTITION)
         if arranged is not None:
             rows = rows.union(arranged.withColumn(PARTITION, self.partition(name)))
-        rows.write.partitionBy(PARTITION).parquet(f"{self.root}/{folder}")
+        parquet_writer(rows).partitionBy(PARTITION).parquet(f"{self.root}/{folder}")
         written = names_matching(self.spark, f"{self.root}/{folder}", f"{PARTITION}=")
         return [f"{folder}/{partition}" for partition in written]
 

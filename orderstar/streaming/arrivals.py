@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderstar.sources.scratch import new_folder
+from orderstar.sources.scratch import new_folder, parquet_writer
 
 REPLAY_FILE_ROWS = 100_000
 
@@ -30,7 +30,7 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3)
     if len(table.inputFiles()) < max(batches, 2):
         batch_rows = ceil(table.count() / batches)
         files_per_batch = ceil(batch_rows / REPLAY_FILE_ROWS) or 1
-        path = new_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", ceil(batch_rows / files_per_batch)).parquet(path)
+        path, file_rows = new_folder(spark, "replay"), ceil(batch_rows / files_per_batch)
+        parquet_writer(table).option("maxRecordsPerFile", file_rows).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     return arriving_rows(spark, path, schema, ceil(len(table.inputFiles()) / batches))
