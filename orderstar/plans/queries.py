@@ -203,8 +203,8 @@ def _yearly_batches(staging: DataFrame) -> Iterator[tuple[str, DataFrame]]:
 
 def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Grow a star one year of loads at a time, and read its lines through the dimensions."""
-    warehouse = Warehouse.scratch(spark)
-    star_load.incremental_star_load(warehouse, _yearly_batches(read_staging(spark, folder)))
+    warehouse, batches = Warehouse.scratch(spark), _yearly_batches(read_staging(spark, folder))
+    star_load.incremental_star_load(warehouse, batches, rereadable=True)
     attributes = {
         "customer": ["customer_segment"],
         "product": ["product_name"],
@@ -219,7 +219,7 @@ def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Grow a star one year of loads at a time, and show each table's rows and sales after each."""
     warehouse, batches = Warehouse.scratch(spark), _yearly_batches(read_staging(spark, folder))
-    star_load.incremental_star_load(warehouse, batches, audited=True)
+    star_load.incremental_star_load(warehouse, batches, audited=True, rereadable=True)
     return warehouse.read("load_audit").selectExpr("int(batch) AS load_year", "* EXCEPT (batch)")
 
 

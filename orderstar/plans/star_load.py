@@ -85,6 +85,7 @@ def merge_batch(
     batch: DataFrame,
     calendar: Calendar = DEFAULT_CALENDAR,
     history: DataFrame | None = None,
+    rereadable: bool = False,
 ) -> None:
     """Merge staged rows into the star, in any order and any number of times.
 
@@ -92,15 +93,23 @@ def merge_batch(
     spelling. A replaced line joins the quarantine, whole as it is in ``history``: all rows staged
     so far, the batch included. Without one, the batch is added to the warehouse's staging table,
     less its private columns, and that is the history. ``calendar`` applies if the star has none.
+
+    A ``rereadable`` batch, such as a slice of a Parquet table, is cheap to read again and stays the
+    same. It is merged while its copy for the history is being written, rather than from that copy.
     """
     update.create_missing(*LOADED_TABLES)
-    if history is None:
-        update.create_missing(STAGING)
-        withheld = dict.fromkeys(PRIVATE_COLUMNS, F.lit(None).cast("string"))
-        batch = update.append("staging", batch.withColumns(withheld))
-        history = update.read("staging")
-    _, lines = _merge_star(update, batch, calendar)
-    _settle(update, batch, lines, history)
+    if history is not None:
+        _, lines = _merge_star(update, batch, calendar)
+    elif rereadable:
+        batch, (_, lines) = run_together(
+            update.spark,
+            partial(_add_to_history, update, batch),
+            partial(_merge_star, update, batch, calendar),
+        )
+    else:
+        batch = _add_to_history(update, batch)
+        _, lines = _merge_star(update, batch, calendar)
+    _settle(update, batch, lines, update.read("staging") if history is None else history)
 
 
 def merge_dimensions(
@@ -142,10 +151,12 @@ def incremental_star_load(
     batches: Iterable[tuple[str, DataFrame]],
     calendar: Calendar = DEFAULT_CALENDAR,
     audited: bool = False,
+    rereadable: bool = False,
 ) -> None:
     """Merge and publish named batches one by one, skipping those that an earlier run finished.
 
     If ``audited``, each batch is published together with its rows of the audit trail.
+    ``rereadable`` is as for ``merge_batch``.
     """
     with warehouse.update() as update:
         update.create_missing(*LOADED_TABLES, *[LOAD_AUDIT] * audited)
@@ -155,7 +166,7 @@ def incremental_star_load(
             if name in finished:
                 log.info("batch %s is loaded already", name)
                 continue
-            merge_batch(update, batch, calendar)
+            merge_batch(update, batch, calendar, rereadable=rereadable)
             if audited:
                 record_audit(update, name)
             update.note("fact_orders", batches=[*finished, name])
@@ -185,6 +196,12 @@ def catch_up(
         log.warning("%d rows lie outside the calendar, and wait for it to be extended", waiting)
 
 
+def _add_to_history(update: Update, batch: DataFrame) -> DataFrame:
+    update.create_missing(STAGING)
+    withheld = dict.fromkeys(PRIVATE_COLUMNS, F.lit(None).cast("string"))
+    return update.append("staging", batch.withColumns(withheld))
+
+
 def _merge_star(update: Update, batch: DataFrame, calendar: Calendar) -> tuple[NameUsage, Merged]:
     """The lines need only calendar and surrogate keys, so they wait for no dimension's files."""
 

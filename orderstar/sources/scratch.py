@@ -9,6 +9,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# A task reads whole row groups. At Parquet's own 128 MB, what few tasks wrote only few can read.
+ROW_GROUP_BYTES = 8 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -37,8 +40,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that compresses with fast Zstandard, unless the session names a codec."""
     codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
-    writer = rows.write.option("compression", codec)
-    return writer.option("parquet.compression.codec.zstd.level", 1)
+    writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    return writer.option("compression", codec).option("parquet.compression.codec.zstd.level", 1)
 
 
 def stored_copy(rows: DataFrame) -> DataFrame:
