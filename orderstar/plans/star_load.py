@@ -117,9 +117,10 @@ def merge_dimensions(
 ) -> None:
     """Make the five dimensions cover a batch of staged rows. Surrogate keys never change."""
     update.create_missing(*LOADED_TABLES)
-    members = [partial(_merge_members, update, batch, table) for table in MEMBER_TABLES]
     run_together(
-        update.spark, lambda: _number_names(update, batch, calendar).store_dimensions(), *members
+        update.spark,
+        lambda: _number_names(update, batch, calendar).store_dimensions(),
+        lambda: _merge_members(update, batch),
     )
 
 
@@ -212,13 +213,17 @@ def _merge_star(update: Update, batch: DataFrame, calendar: Calendar) -> tuple[N
         )
         return names.usage, lines
 
-    members = [partial(_merge_members, update, batch, table) for table in MEMBER_TABLES]
-    return run_together(update.spark, names_then_lines, *members)[0]
+    return run_together(update.spark, names_then_lines, lambda: _merge_members(update, batch))[0]
+
+
+def _merge_members(update: Update, batch: DataFrame) -> None:
+    candidates, rank = dimensions.member_candidates(batch), dimensions.member_rank()
 
+    def merge_into(table: Table) -> None:
+        key = table.rules.primary_key
+        merge(update, table.name, dimensions.member_rows(candidates, key), [key], rank)
 
-def _merge_members(update: Update, batch: DataFrame, table: Table) -> None:
-    key = table.rules.primary_key
-    merge(update, table.name, dimensions.member_rows(batch, key), [key], dimensions.member_rank())
+    run_together(update.spark, *[partial(merge_into, table) for table in MEMBER_TABLES])
 
 
 def _number_names(update: Update, batch: DataFrame, calendar: Calendar) -> NameLoad:

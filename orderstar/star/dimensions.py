@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import Calendar, date_key, year_month
 from orderstar.operators.dedup import first_per_key
-from orderstar.operators.joins import Census
+from orderstar.operators.joins import Census, fits_broadcast
 from orderstar.operators.numbering import numbered
+from orderstar.operators.screening import may_be_listed
 from orderstar.operators.spellings import first_spellings, spelled_rows, with_match_keys
 from orderstar.schema import (
     COLUMN_TYPES,
@@ -66,6 +67,22 @@ def member_rank() -> Column:
     return F.struct("first_item_id", "row_id")
 
 
+def member_candidates(staging: DataFrame) -> DataFrame:
+    """Few staged rows, among which is the first of every customer and of every product.
+
+    Choosing by ``member_rank`` sorts the rows with their attributes. Each member's lowest line id
+    is found without either, and only a row with such an id, or with none, can be a first row.
+    """
+    keys, attributes = ["customer_id", "product_card_id"], CUSTOMER_ATTRIBUTES + PRODUCT_ATTRIBUTES
+    rows = staging.select("row_id", "order_item_id", *keys, *attributes)
+    if fits_broadcast(rows):
+        return rows
+    members = rows.select(F.posexplode(F.array(*keys)).alias("kind", "member"), "order_item_id")
+    lowest = members.groupBy("kind", "member").agg(F.min("order_item_id").alias("order_item_id"))
+    may_be_lowest = may_be_listed(lowest.select("order_item_id"))
+    return stored_copy(rows.where(F.isnull("order_item_id") | may_be_lowest))
+
+
 def dim_customer(staging: DataFrame, columns: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
     """One row per customer, copied unchanged from its first row. No history is kept."""
     return _first_rows(staging, "customer_id", columns)
