@@ -98,7 +98,7 @@ def rejected_rows(
     judged = with_dates(staging).withColumn("reason", _fault(calendar))
     is_faulty = F.isnotnull("reason")
     suspects = measured(judged.where(is_faulty | contested).selectExpr(*REJECTED_ROWS.schema.names))
-    outranked = suspects.where(~is_faulty).join(winners, "row_id", "left_anti")
+    outranked = suspects.where(~is_faulty).join(measured(winners), "row_id", "left_anti")
     left_out = suspects.where(is_faulty).union(outranked.withColumn("reason", F.lit(REPEATED_ID)))
     return without_repeats(left_out, ["row_id"], "row_id", may_repeat(["row_id"], suspects))
 

@@ -5,9 +5,12 @@ from datetime import datetime
 
 import pytest
 
+from orderstar import DEFAULT_CALENDAR
 from orderstar.catalog import QUERIES
 from orderstar.operators import screening
 from orderstar.plain_sql import statements
+from orderstar.sources.inputs import read_staging
+from orderstar.star.lines import rejected_rows
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
@@ -94,3 +97,17 @@ def test_an_audited_load_shuffles_no_whole_rows_that_it_loads(spark, folder):
 
 def test_batches_are_merged_without_shuffling_whole_rows(spark, folder):
     assert times_shuffled(spark, folder, "incremental_star_load") < 0.25
+
+
+def test_the_few_contested_lines_of_a_large_fact_are_broadcast(spark, folder):
+    staging, left_out = read_staging(spark, folder), [2, 11, 20, 40, 398]
+    ids = spark.range(100_000)
+    lines = ids.where(~ids.id.isin(left_out)).selectExpr("id AS row_id", "id AS order_item_id")
+
+    def run() -> None:
+        contested = screening.may_be_listed(staging.select("order_item_id"))
+        rejected = rejected_rows(staging, DEFAULT_CALENDAR, lines, contested).collect()
+        assert sorted(row.row_id for row in rejected) == left_out
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert shuffled_bytes(spark, run) < 0.25 * ROW_COUNT * PADDING
