@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
+from orderstar.operators.joins import fits_broadcast
 from orderstar.plans.audit import LOAD_AUDIT, record_audit
 from orderstar.plans.merge import Merged, key_spans, merge, near_keys
 from orderstar.plans.name_load import NAMED_TABLES, NameLoad, load_names
@@ -246,11 +247,7 @@ def _merge_lines(update: Update, batch: DataFrame, names: NameLoad | None = None
 
 def _settle(update: Update, batch: DataFrame, lines: Merged, history: DataFrame) -> None:
     """Quarantine what a merge of lines has left out or displaced, and check what it has added."""
-    tables = (FACT_ORDERS, *MEMBER_TABLES)
-    reads = [partial(near_keys, update, t.name, batch, t.rules.primary_key) for t in tables]
-    parts = {table.name: part for table, part in zip(tables, run_together(update.spark, *reads))}
-    loaded = parts["fact_orders"]
-    parts["fact_orders"] = loaded.join(lines.added, list(LINE_KEY), "left_semi")
+    loaded = near_keys(update, "fact_orders", batch, *LINE_KEY)
 
     def quarantine() -> None:
         rows, like = rejected_rows(batch, stored_calendar(update), loaded, lines.contested), batch
@@ -261,7 +258,28 @@ def _settle(update: Update, batch: DataFrame, lines: Merged, history: DataFrame)
         like = like.selectExpr("row_id", "explode(array(loaded_at, NULL)) AS loaded_at")
         merge(update, "rejected_rows", rows, ["row_id"], F.isnull("loaded_at"), like)
 
-    run_together(update.spark, quarantine, lambda: _check_and_count(update, history.count, parts))
+    def check() -> None:
+        _check_and_count(update, history.count, _parts_to_check(update, batch, lines, loaded))
+
+    run_together(update.spark, quarantine, check)
+
+
+def _parts_to_check(
+    update: Update, batch: DataFrame, lines: Merged, loaded: DataFrame
+) -> dict[str, DataFrame]:
+    """At least the ``loaded`` lines that were added, and the members of them and of the batch.
+
+    Picking out many lines would shuffle them and their neighbours with all eight keys. It is
+    cheaper to check the neighbours too, as that shuffles only distinct values.
+    """
+    keys = {table.name: table.rules.primary_key for table in MEMBER_TABLES}
+    added, named = lines.added.select(*LINE_KEY), batch.select(*keys.values())
+    if fits_broadcast(added):
+        loaded = loaded.join(F.broadcast(added), list(LINE_KEY), "left_semi")
+    else:
+        named = named.union(loaded.select(*keys.values()))
+    reads = [partial(near_keys, update, name, named, key) for name, key in keys.items()]
+    return {"fact_orders": loaded, **dict(zip(keys, run_together(update.spark, *reads)))}
 
 
 def _displaced_rows(lines: DataFrame, history: DataFrame) -> DataFrame:
