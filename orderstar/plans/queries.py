@@ -4,7 +4,7 @@ Every result is read back from what the job stored.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from datetime import date
 
@@ -201,10 +201,16 @@ def _yearly_batches(staging: DataFrame) -> Iterator[tuple[str, DataFrame]]:
         yield str(year), staging.where(in_year)
 
 
+def _merge_slices(warehouse: Warehouse, slices: Iterable[tuple[str, DataFrame]]) -> None:
+    """Every read of a slice may scan its whole table, so only a sole slice is cheap to reread."""
+    batches = list(slices)
+    star_load.incremental_star_load(warehouse, batches, rereadable=len(batches) == 1)
+
+
 def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Grow a star one year of loads at a time, and read its lines through the dimensions."""
     warehouse, batches = Warehouse.scratch(spark), _yearly_batches(read_staging(spark, folder))
-    star_load.incremental_star_load(warehouse, batches, rereadable=True)
+    _merge_slices(warehouse, batches)
     attributes = {
         "customer": ["customer_segment"],
         "product": ["product_name"],

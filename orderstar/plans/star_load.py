@@ -95,7 +95,7 @@ def merge_batch(
     so far, the batch included. Without one, the batch is added to the warehouse's staging table,
     less its private columns, and that is the history. ``calendar`` applies if the star has none.
 
-    A ``rereadable`` batch, such as a slice of a Parquet table, is cheap to read again and stays the
+    A ``rereadable`` batch, such as some whole Parquet files, is cheap to read again and stays the
     same. It is merged while its copy for the history is being written, rather than from that copy.
     """
     update.create_missing(*LOADED_TABLES)
