load_audit: read each batch once instead of the whole history

Symptom: Every batch read the rows of the other batches again, so the cost grew with batches times history.
Evidence: After each merge the row counts and the audit trail each read all of staging and the fact, 12.4 of 58.1 million rows read. Filtering the source for each year five times took it to 21 scans, another 23.6 million.
Fix: Row counts and trail share one scan of the folders that are new since the last totals; a table that has lost a folder is read whole again. Each year is merged from its history copy, as in the load without an audit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2644 -> 2267 s, shuffle 2.16 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 9.56 -> 6.71 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 400 -> 400 MB; at 6 GB of input CPU 12314 -> 10046 s, shuffle 13.28 -> 13.19 GB, spill 0.00 -> 0.00 GB, read 58.78 -> 40.12 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2719 -> 2739 s, shuffle 2.15 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 9.53 -> 6.69 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 400 -> 400 MB.

@@ -1,11 +1,9 @@
 """A trail of what the warehouse held after each batch, to show where rows and sales went."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstar.functions.measures import money_sum, or_zero
+from orderstar.functions.measures import or_zero
+from orderstar.plans.totals import table_totals
 from orderstar.schema import BIGINT, CORE_TABLES, MONEY_TOTAL, TEXT, Table, schema_of
 from orderstar.sources.warehouse import Update
 
@@ -20,17 +18,12 @@ AUDITED = {table.name: table.name for table in CORE_TABLES} | {"quarantine": "re
 
 def record_audit(update: Update, batch: str) -> None:
     """Add the rows and sales that are stored now, and the growth since the batch before."""
-
-    def totals(label: str) -> DataFrame:
-        rows = update.read(AUDITED[label])
-        sales = money_sum("sales" if "sales" in rows.columns else F.lit(None))
-        counted = rows.agg(F.lit(label), F.count("*"), sales)
-        return counted.toDF("table_name", "row_count", "total_sales")
-
+    labels = {name: label for label, name in AUDITED.items()}
     previous = F.col("batch") == F.lit(update.notes(LOAD_AUDIT.name).get("last_batch"))
     before = update.read(LOAD_AUDIT.name).where(previous)
     trail = (
-        reduce(DataFrame.union, map(totals, AUDITED))
+        table_totals(update, labels, with_sales=True)
+        .replace(labels, subset="table_name")
         .join(before.selectExpr("table_name", "row_count AS rows_before"), "table_name", "left")
         .withColumn("rows_added", F.col("row_count") - or_zero("rows_before"))
     )

@@ -201,10 +201,13 @@ def _yearly_batches(staging: DataFrame) -> Iterator[tuple[str, DataFrame]]:
         yield str(year), staging.where(in_year)
 
 
-def _merge_slices(warehouse: Warehouse, slices: Iterable[tuple[str, DataFrame]]) -> None:
+def _merge_slices(
+    warehouse: Warehouse, slices: Iterable[tuple[str, DataFrame]], audited: bool = False
+) -> None:
     """Every read of a slice may scan its whole table, so only a sole slice is cheap to reread."""
     batches = list(slices)
-    star_load.incremental_star_load(warehouse, batches, rereadable=len(batches) == 1)
+    is_whole = len(batches) == 1
+    star_load.incremental_star_load(warehouse, batches, audited=audited, rereadable=is_whole)
 
 
 def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +228,7 @@ def incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Grow a star one year of loads at a time, and show each table's rows and sales after each."""
     warehouse, batches = Warehouse.scratch(spark), _yearly_batches(read_staging(spark, folder))
-    star_load.incremental_star_load(warehouse, batches, audited=True, rereadable=True)
+    _merge_slices(warehouse, batches, audited=True)
     return warehouse.read("load_audit").selectExpr("int(batch) AS load_year", "* EXCEPT (batch)")
 
 

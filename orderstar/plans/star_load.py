@@ -18,8 +18,9 @@ from orderstar.plans.audit import LOAD_AUDIT, record_audit
 from orderstar.plans.merge import Merged, key_spans, merge, near_keys
 from orderstar.plans.name_load import NAMED_TABLES, NameLoad, load_names
 from orderstar.plans.staging_load import new_deliveries
+from orderstar.plans.totals import table_totals
 from orderstar.quality.constraints import require_valid
-from orderstar.quality.profiling import name_counts, row_counts
+from orderstar.quality.profiling import name_counts
 from orderstar.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -110,7 +111,7 @@ def merge_batch(
     else:
         batch = _add_to_history(update, batch)
         _, lines = _merge_star(update, batch, calendar)
-    _settle(update, batch, lines, update.read("staging") if history is None else history)
+    _settle(update, batch, lines, history)
 
 
 def merge_dimensions(
@@ -245,8 +246,10 @@ def _merge_lines(update: Update, batch: DataFrame, names: NameLoad | None = None
     return merge(update, "fact_orders", rows, LINE_KEY, F.col("row_id"), few_repeats=True)
 
 
-def _settle(update: Update, batch: DataFrame, lines: Merged, history: DataFrame) -> None:
+def _settle(update: Update, batch: DataFrame, lines: Merged, history: DataFrame | None) -> None:
     """Quarantine what a merge of lines has left out or displaced, and check what it has added."""
+    count_staged = None if history is None else history.count
+    history = update.read("staging") if history is None else history
     loaded = near_keys(update, "fact_orders", batch, *LINE_KEY)
 
     def quarantine() -> None:
@@ -259,7 +262,7 @@ def _settle(update: Update, batch: DataFrame, lines: Merged, history: DataFrame)
         merge(update, "rejected_rows", rows, ["row_id"], F.isnull("loaded_at"), like)
 
     def check() -> None:
-        _check_and_count(update, history.count, _parts_to_check(update, batch, lines, loaded))
+        _check_and_count(update, count_staged, _parts_to_check(update, batch, lines, loaded))
 
     run_together(update.spark, quarantine, check)
 
@@ -291,14 +294,21 @@ def _displaced_rows(lines: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _check_and_count(
-    update: Update, count_staged: Callable[[], int], changed: Mapping[str, DataFrame]
+    update: Update, count_staged: Callable[[], int] | None, changed: Mapping[str, DataFrame]
 ) -> None:
-    """Validate the star, of some tables only the ``changed`` part, and store its sizes."""
+    """Validate the star, of some tables only the ``changed`` part, and store its sizes.
+
+    Without ``count_staged``, the staged rows are those of the warehouse's own staging table.
+    """
     star = {table.name: update.read(table.name) for table in STAR_TABLES}
 
     def counts() -> DataFrame:
-        staging = update.spark.sql(f"SELECT 'staging', {count_staged()}L")
-        return staging.toDF("table_name", "row_count").union(row_counts(star)).coalesce(1)
+        # An audit trail needs the sales too, and gets them from the same scan.
+        totals = partial(table_totals, update, with_sales=LOAD_AUDIT.name in update.tables)
+        if count_staged is None:
+            return totals(["staging", *star]).drop("total_sales")
+        staging = update.spark.sql(f"SELECT 'staging' table_name, {count_staged()}L row_count")
+        return staging.union(totals(star).drop("total_sales")).coalesce(1)
 
     run_together(
         update.spark,

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -20,10 +20,10 @@ DATE_COLUMNS = {"order_date": "order_day", "shipping_date": "ship_day"}
 SKETCH_MERGERS = 256
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name, row_count`` for each of the tables."""
+def row_counts(tables: Mapping[str, DataFrame], *further: Column) -> DataFrame:
+    """``table_name, row_count`` and any ``further`` aggregates for each of the tables."""
     counts = [
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *further)
         for name, rows in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)

@@ -171,6 +171,22 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows all jobs of some work read from files."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def per_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_details = gateway.new_array(gateway.jvm.double, 0), gateway.jvm.java.util.ArrayList()
+        listed = context.statusStore().stageList(None, False, False, *no_details)
+        stages = map(listed.apply, range(listed.size()))
+        return {stage.stageId(): stage.inputRecords() for stage in stages}
+
+    before = per_stage()
+    work()
+    return sum(rows for stage, rows in per_stage().items() if stage not in before)
+
+
 def star_content(snapshot: Snapshot) -> dict[str, list[tuple]]:
     """All that a load stores, with names in the place of surrogate keys."""
     tables = {table.name: snapshot.read(table.name) for table in LOADED_TABLES}

@@ -22,7 +22,7 @@ ROWS = [
 ]
 
 
-@pytest.mark.parametrize("name", ["incremental_star_load"])
+@pytest.mark.parametrize("name", ["incremental_star_load", "load_audit"])
 @pytest.mark.parametrize("rows, years", [(ROWS, 2), ([], 0)])
 def test_years_are_merged_from_their_own_copies(spark, tmp_path, monkeypatch, name, rows, years):
     folder = write_inputs(tmp_path, staging_orders=rows)
