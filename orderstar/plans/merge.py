@@ -1,8 +1,9 @@
 """Merging a batch into a stored table, touching only the partitions of the batch's keys."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +18,27 @@ from orderstar.sources.warehouse import Snapshot, Update, partition_of
 MAX_FOLDERS = 8
 
 
+class Spans(NamedTuple):
+    """The key ranges that a batch has ``touched``, and a filter for its span of keys in each."""
+
+    touched: set[int]
+    condition: str
+
+
 @dataclass(frozen=True)
 class Merged:
     """The batch rows that a merge ``added``, and the stored rows that it ``removed`` for them.
 
-    ``contested`` is a screen for the keys that several rows have competed for.
+    ``contested`` is a screen for the keys that several rows have competed for. ``standing`` are
+    batch rows that the table holds now, whether added or there before: at least the contested
+    ones. ``spans`` are those of the batch's first key, if the merge needed them.
     """
 
     added: DataFrame
     removed: DataFrame
     contested: Column
+    standing: DataFrame
+    spans: Spans | None
 
     def signed(self) -> DataFrame:
         """Added rows with ``sign`` 1, and removed rows with ``sign`` -1."""
@@ -55,24 +67,33 @@ def merge(
     """
     nothing = update.read(name, [])
     keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    is_empty = not update.folders(name)
-    rivals = nothing if is_empty else near_keys(update, name, like or rows, keys[0])
+    nearby, spans = update.folders(name), None
+    if nearby and (ranges := update.partition_by(name).get(keys[0])):
+        spans = key_spans(like or rows, keys[0], ranges)
+        nearby = update.folders(name, **{keys[0]: spans.touched})
+    rivals = near_keys(update, name, spans or rows, keys[0]) if nearby else nothing
     contested = may_repeat(keys, keyed, rivals) if few_repeats else F.lit(True)
     unrivalled = keyed.where(~contested).selectExpr(*nothing.columns)
     incoming = first_per_key(keyed.where(contested), keys, rank, nothing.columns)
-    if is_empty:
-        return Merged(update.append(name, unrivalled.union(incoming)), nothing, contested)
+    if not nearby:
+        added = update.append(name, unrivalled.union(incoming))
+        return Merged(added, nothing, contested, added, spans)
 
     partition, rivals = update.partition(name), rivals.where(contested)
     holders = rivals.select(*keys, rank.alias("_held_rank"), partition.alias("_held_in"))
     contest = incoming.join(holders, list(keys), "left").withColumn("_rank", rank)
-    winners = stored_copy(contest.where("_held_in IS NULL OR _rank < _held_rank"))
-    arrivals = unrivalled.select(partition, F.lit(None))
-    moves = winners.select(partition, "_held_in").union(arrivals).distinct().collect()
-    if not moves:
-        return Merged(nothing, nothing, contested)
+    unbeaten = stored_copy(contest.where("_held_in IS NULL OR _rank <= _held_rank"))
+    winners = unbeaten.where("_held_in IS NULL OR _rank < _held_rank")
+    standing = unbeaten.selectExpr(*nothing.columns)
+    sizes = Counter(map(partition_of, nearby))
+    arrivals = winners.select(partition, "_held_in")
+    # Rows without a rival displace nothing, so they make only a crowded partition stale.
+    if max(sizes.values()) >= MAX_FOLDERS:
+        arrivals = arrivals.union(unrivalled.select(partition, F.lit(None)))
+    moves = arrivals.distinct().collect()
+    if not moves and unrivalled.isEmpty():
+        return Merged(nothing, nothing, contested, standing, spans)
 
-    sizes = Counter(map(partition_of, update.folders(name)))
     losing = {old for _, old in moves if old is not None}
     stale = losing | {new for new, _ in moves if sizes[new] >= MAX_FOLDERS}
     folders = [folder for folder in update.folders(name) if partition_of(folder) in stale]
@@ -81,27 +102,38 @@ def merge(
     changed = challenged.join(winners, list(keys), "left_anti").unionByName(added)
     update.replace(name, changed, folders, keeping=~contested)
     removed = challenged.join(winners, list(keys), "left_semi") if losing else nothing
-    return Merged(added, removed, contested)
+    return Merged(added, removed, contested, standing, spans)
 
 
-def near_keys(snapshot: Snapshot, name: str, batch: DataFrame, key: str) -> DataFrame:
+def near_keys(snapshot: Snapshot, name: str, batch: DataFrame | Spans, key: str) -> DataFrame:
     """A part of a table that holds every row whose ``key`` is in the batch.
 
-    That is the whole table, unless it is partitioned by ranges of that key.
+    That is the whole table, unless it is partitioned by ranges of that key. The batch's spans in
+    those ranges can stand in for it, if they have been found already.
     """
     ranges = snapshot.partition_by(name).get(key)
     if ranges is None:
         return snapshot.read(name)
-    touched, in_spans = key_spans(batch, key, ranges)
+    touched, in_spans = batch if isinstance(batch, Spans) else key_spans(batch, key, ranges)
     return snapshot.read(name, snapshot.folders(name, **{key: touched})).where(in_spans)
 
 
-def key_spans(batch: DataFrame, key: str, ranges: str | None = None) -> tuple[set[int], str]:
+def key_spans(batch: DataFrame, key: str, ranges: str | None = None) -> Spans:
     """The key ranges that a batch touches, and a filter for the span of its keys in each.
 
     The filter reaches a Parquet scan, and one old key doesn't widen it to all keys since.
     """
-    per_range = batch.where(f"{key} IS NOT NULL").groupBy(F.expr(ranges or key_range(key)))
-    spans = per_range.agg(F.min(key), F.max(key)).collect()
-    conditions = [f"({key} >= {low} AND {key} <= {high})" for _, low, high in spans]
-    return {number for number, _, _ in spans}, " OR ".join(conditions) or "false"
+    return spans_per_key(batch, {key: ranges})[key]
+
+
+def spans_per_key(batch: DataFrame, ranges: Mapping[str, str | None]) -> dict[str, Spans]:
+    """``key_spans`` for several keys, each with its own ranges, from one scan."""
+    numbers = {f"_{key}_range": F.expr(ranges[key] or key_range(key)) for key in ranges}
+    per_range = batch.withColumns(numbers).groupingSets([[name] for name in numbers], *numbers)
+    found = per_range.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in ranges]).collect()
+    spans = {}
+    for key, number in zip(ranges, numbers):
+        ends = {row[number]: row[key] for row in found if None not in (row[number], *row[key])}
+        conditions = [f"({key} >= {low} AND {key} <= {high})" for low, high in ends.values()]
+        spans[key] = Spans(set(ends), " OR ".join(conditions) or "false")
+    return spans

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import DEFAULT_CALENDAR, Calendar
-from orderstar.operators.joins import fits_broadcast
+from orderstar.operators.joins import fits_broadcast, measured
 from orderstar.plans.audit import LOAD_AUDIT, record_audit
-from orderstar.plans.merge import Merged, key_spans, merge, near_keys
+from orderstar.plans.merge import Merged, key_spans, merge, near_keys, spans_per_key
 from orderstar.plans.name_load import NAMED_TABLES, NameLoad, load_names
 from orderstar.plans.staging_load import new_deliveries
 from orderstar.plans.totals import table_totals
@@ -41,7 +41,13 @@ from orderstar.sources.warehouse import Snapshot, Update, Warehouse
 from orderstar.star import dimensions
 from orderstar.star.dimensions import NameUsage
 from orderstar.star.fact import fact_rows
-from orderstar.star.lines import LINE_KEY, OUTSIDE_CALENDAR, REPEATED_ID, rejected_rows
+from orderstar.star.lines import (
+    LINE_KEY,
+    OUTSIDE_CALENDAR,
+    REPEATED_ID,
+    rejected_rows,
+    suspect_rows,
+)
 from orderstar.star.model import stored_calendar
 
 log = logging.getLogger(__name__)
@@ -250,39 +256,51 @@ def _settle(update: Update, batch: DataFrame, lines: Merged, history: DataFrame
     """Quarantine what a merge of lines has left out or displaced, and check what it has added."""
     count_staged = None if history is None else history.count
     history = update.read("staging") if history is None else history
-    loaded = near_keys(update, "fact_orders", batch, *LINE_KEY)
+    calendar = stored_calendar(update)
+    suspects = suspect_rows(batch, calendar, lines.contested)
+    rejected = partial(rejected_rows, batch, calendar, lines.standing, lines.contested, suspects)
 
     def quarantine() -> None:
-        rows, like = rejected_rows(batch, stored_calendar(update), loaded, lines.contested), batch
-        if not lines.removed.isEmpty():
-            displaced = stored_copy(_displaced_rows(lines.removed, history.where(lines.contested)))
-            rows, like = rows.unionByName(displaced), like.unionByName(displaced, True)
+        removed = measured(lines.removed)
+        if removed.isEmpty():
+            # Copies need no screen here: they meet in the shuffle that the merge makes anyway.
+            rows, like = rejected(copied=F.lit(True)), suspects
+        else:
+            displaced = stored_copy(_displaced_rows(removed, history.where(lines.contested)))
+            rows, like = rejected().unionByName(displaced), suspects.unionByName(displaced)
         # A row may be there already without its load time, if the history once lacked it.
         like = like.selectExpr("row_id", "explode(array(loaded_at, NULL)) AS loaded_at")
         merge(update, "rejected_rows", rows, ["row_id"], F.isnull("loaded_at"), like)
 
     def check() -> None:
-        _check_and_count(update, count_staged, _parts_to_check(update, batch, lines, loaded))
+        _check_and_count(update, count_staged, _parts_to_check(update, batch, lines, suspects))
 
     run_together(update.spark, quarantine, check)
 
 
 def _parts_to_check(
-    update: Update, batch: DataFrame, lines: Merged, loaded: DataFrame
+    update: Update, batch: DataFrame, lines: Merged, suspects: DataFrame
 ) -> dict[str, DataFrame]:
-    """At least the ``loaded`` lines that were added, and the members of them and of the batch.
+    """At least the stored lines that were added, and the members of them and of the batch.
 
     Picking out many lines would shuffle them and their neighbours with all eight keys. It is
     cheaper to check the neighbours too, as that shuffles only distinct values.
     """
+    if lines.spans:
+        loaded = near_keys(update, "fact_orders", lines.spans, *LINE_KEY)
+    else:
+        loaded = update.read("fact_orders")
     keys = {table.name: table.rules.primary_key for table in MEMBER_TABLES}
     added, named = lines.added.select(*LINE_KEY), batch.select(*keys.values())
     if fits_broadcast(added):
         loaded = loaded.join(F.broadcast(added), list(LINE_KEY), "left_semi")
     else:
-        named = named.union(loaded.select(*keys.values()))
-    reads = [partial(near_keys, update, name, named, key) for name, key in keys.items()]
-    return {"fact_orders": loaded, **dict(zip(keys, run_together(update.spark, *reads)))}
+        # Every row of the batch is a suspect or has been loaded.
+        named = suspects.select(*keys.values()).union(loaded.select(*keys.values()))
+    ranges = {key: update.partition_by(name).get(key) for name, key in keys.items()}
+    spans = spans_per_key(named, ranges)
+    members = {name: near_keys(update, name, spans[key], key) for name, key in keys.items()}
+    return {"fact_orders": loaded, **members}
 
 
 def _displaced_rows(lines: DataFrame, history: DataFrame) -> DataFrame:

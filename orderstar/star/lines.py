@@ -78,6 +78,8 @@ def rejected_rows(
     calendar: Calendar,
     lines: DataFrame | None = None,
     contested: Column | None = None,
+    suspects: DataFrame | None = None,
+    copied: Column | None = None,
 ) -> DataFrame:
     """Every distinct staged row that isn't a line, with the first ``reason`` that applies.
 
@@ -85,8 +87,9 @@ def rejected_rows(
     usable one can only be left out if another has its line id. Just those are joined to the lines,
     and by ``row_id``, so that no line id can skew the join.
 
-    ``lines`` are the loaded lines, if they are stored already. ``contested`` is a screen for the
-    line ids that several usable rows have, if one has been made already.
+    A load passes on what it has already: its ``lines``, or at least the contested ones among the
+    staged rows; the screen for the ``contested`` line ids, which several usable rows have; the
+    ``suspect_rows``; and a screen for the row ids that are ``copied``.
     """
     if contested is None:
         others = [] if lines is None else [lines.join(staging, "row_id", "left_anti")]
@@ -95,12 +98,21 @@ def rejected_rows(
         winners = order_lines(staging.where(contested), calendar, ["row_id"])
     else:
         winners = lines.where(contested).select("row_id")
-    judged = with_dates(staging).withColumn("reason", _fault(calendar))
+    if suspects is None:
+        suspects = suspect_rows(staging, calendar, contested)
+    if copied is None:
+        copied = may_repeat(["row_id"], suspects)
     is_faulty = F.isnotnull("reason")
-    suspects = measured(judged.where(is_faulty | contested).selectExpr(*REJECTED_ROWS.schema.names))
     outranked = suspects.where(~is_faulty).join(measured(winners), "row_id", "left_anti")
     left_out = suspects.where(is_faulty).union(outranked.withColumn("reason", F.lit(REPEATED_ID)))
-    return without_repeats(left_out, ["row_id"], "row_id", may_repeat(["row_id"], suspects))
+    return without_repeats(left_out, ["row_id"], "row_id", copied)
+
+
+def suspect_rows(staging: DataFrame, calendar: Calendar, contested: Column) -> DataFrame:
+    """The rows that may not be lines: faulty ones with their ``reason``, and contested ones."""
+    judged = with_dates(staging).withColumn("reason", _fault(calendar))
+    suspects = judged.where(F.isnotnull("reason") | contested)
+    return measured(suspects.selectExpr(*REJECTED_ROWS.schema.names))
 
 
 def _fault(calendar: Calendar) -> Column:
